@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmroll.schema import ACTIVE
+from firmroll.schema import ACTIVE, STATUS
 
 
 def is_active() -> Column:
     """Whether the status is exactly the active code; null for an unknown status."""
-    return F.col("situacao_cadastral") == ACTIVE
+    return F.col(STATUS) == ACTIVE
 
 
 def count_rows() -> Column:

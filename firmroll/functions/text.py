@@ -37,9 +37,16 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def ungarbled(text: Column | str) -> Column:
+    """The text as it was meant, if its UTF-8 bytes were once read as Latin-1; else unchanged."""
+    is_suspect = matches(text, r"[\x00-\x7F]*+[\xC2\xC3][\x00-\xFF]*+")
+    meant = F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.when(is_suspect, meant), text)
+
+
 def folded_words(text: Column | str) -> Column:
     """The words of the text in capitals without accents, for comparing spellings."""
-    plain = F.translate(F.upper(text), _ACCENTED, _UNMARKED)
+    plain = F.translate(F.upper(ungarbled(text)), _ACCENTED, _UNMARKED)
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}0-9]+"), 0)
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from firmroll.functions.measures import count_rows, is_active, total
 from firmroll.functions.text import all_present, names_where
 from firmroll.operators.layers import usable
-from firmroll.operators.skew import Windows, per_key, salted_join
-from firmroll.schema import COLUMNS, IDENTIFIER, REQUIRED, VERSION
-
-_STATUS = "situacao_cadastral"
+from firmroll.operators.skew import per_key, salted_join
+from firmroll.operators.windows import Windows
+from firmroll.schema import COLUMNS, IDENTIFIER, REQUIRED, STATUS, VERSION
 
 
 def is_accepted() -> Column:
@@ -23,36 +22,45 @@ def is_accepted() -> Column:
     return all_present(dict.fromkeys((*IDENTIFIER, *REQUIRED)))
 
 
-def accepted(updates: DataFrame) -> DataFrame:
-    """The updates that can be applied, repeats included."""
-    return updates.where(is_accepted())
+def accepted(rows: DataFrame) -> DataFrame:
+    """The updates that can be applied, or the base rows that can be updated; repeats stay."""
+    return rows.where(is_accepted())
+
 
+def newest(
+    rows: DataFrame, keys: Sequence[str] = IDENTIFIER, version: Sequence[str] = VERSION
+) -> DataFrame:
+    """The row with the greatest ``version`` of each key.
 
-def newest(rows: DataFrame, keys: Sequence[str] = IDENTIFIER, version: Sequence[str] = VERSION) -> DataFrame:
-    """The row with the greatest ``version`` of each key; every task pre-selects its own."""
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_newest"))
-    return winners.select(*keys, "_newest.*").select(*rows.columns)
+    Spark applies the limit of one row on both sides of the shuffle, so however many versions a
+    key has, no more than one from each task travels.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in version))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def changed_fields(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Per updated identifier: the columns in which its newest version matches no base row."""
     compared = [name for name in COLUMNS if name not in IDENTIFIER]
     updates = accepted(updates)
-    latest = newest(updates.select(*VERSION, *COLUMNS))
-    versions = updates.groupBy(*IDENTIFIER).agg(
-        F.count_distinct("update_id").alias("versions"),
-        F.max_by("update_id", F.struct(*VERSION)).alias("update_id"),
-    )
-    base = usable(raw).where(all_present(IDENTIFIER))
-    pairs = salted_join(base, latest.select(*IDENTIFIER, F.struct(*compared).alias("new")), IDENTIFIER)
-    changed = {name: ~F.bool_or(F.col(name).eqNullSafe(F.col("new")[name])) for name in compared}
+    latest = newest(updates).select(*IDENTIFIER, F.struct(*compared).alias("new"))
+    pairs = salted_join(accepted(raw), latest, IDENTIFIER)
+    changed = {name: ~F.bool_or(F.col(name).eqNullSafe(F.col(f"new.{name}"))) for name in compared}
     differences = pairs.groupBy(*IDENTIFIER).agg(names_where(changed).alias("changed_columns"))
+
+    versions = (
+        updates.select(*IDENTIFIER, *VERSION)
+        .distinct()
+        .groupBy(*IDENTIFIER)
+        .agg(F.max(F.struct(*VERSION)).alias("latest"), count_rows().alias("versions"))
+    )
     columns = F.col("changed_columns")
+    kind = F.when(columns.isNull(), "new").when(columns == "", "unchanged").otherwise("changed")
     return versions.join(differences, list(IDENTIFIER), "left").select(
         *IDENTIFIER,
-        "update_id",
-        F.when(columns.isNull(), "new").when(columns == "", "unchanged").otherwise("changed").alias("change_type"),
+        "latest.update_id",
+        kind.alias("change_type"),
         F.coalesce(columns, F.lit("")).alias("changed_columns"),
         "versions",
     )
@@ -63,28 +71,9 @@ def status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
     The base extract is the first version; of conflicting base rows the greatest status counts.
     """
-    base = usable(raw).where(all_present(IDENTIFIER)).select(*IDENTIFIER, _STATUS)
-    rows = accepted(updates).select(*IDENTIFIER, *VERSION, _STATUS).unionByName(base, allowMissingColumns=True)
-
-    def periods(rows: DataFrame, windows: Windows) -> DataFrame:
-        versions = rows.groupBy(*IDENTIFIER, *VERSION).agg(F.max(_STATUS).alias(_STATUS))
-        # Wrapped in a struct, so that a null status differs from there being no earlier version.
-        status = F.struct(_STATUS)
-        marked = windows.look_back(versions, VERSION, 1, lambda w: {"before": F.lag(status).over(w)})
-        starts = marked.where(~status.eqNullSafe(F.col("before"))).drop("before")
-        numbered = windows.running_sum(starts, VERSION, F.lit(1))
-        closed = windows.look_back(
-            numbered, [F.desc("running")], 1, lambda w: {"valid_to": F.lag("extracted_at").over(w)}
-        )
-        return closed.select(
-            *IDENTIFIER,
-            F.col("running").cast("int").alias("period_no"),
-            _STATUS,
-            F.col("extracted_at").alias("valid_from"),
-            "valid_to",
-        )
-
-    return per_key(rows, IDENTIFIER, periods)
+    base = accepted(raw).select(*IDENTIFIER, STATUS)
+    later = accepted(updates).select(*IDENTIFIER, *VERSION, STATUS)
+    return per_key(later.unionByName(base, allowMissingColumns=True), IDENTIFIER, _periods)
 
 
 def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -94,16 +83,16 @@ def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
     month of its successor; these spans are counted first and only the counts are expanded.
     """
     updates = accepted(updates).withColumn("since", F.last_day(F.to_date("extracted_at")))
-    state = F.struct("uf", is_active().alias("is_active"))
-    last_of_month = updates.groupBy(*IDENTIFIER, "since").agg(F.max_by(state, F.struct(*VERSION)).alias("state"))
-    base = usable(raw).groupBy(*IDENTIFIER, state.alias("state")).agg(count_rows().alias("rows"))
-    versions = last_of_month.withColumn("rows", F.lit(1)).unionByName(base, allowMissingColumns=True)
-
-    # After those aggregates an identifier has at most one row per month and per base state.
-    day = F.coalesce(F.unix_date("since"), F.lit(-(2**30)))
-    later = Window.partitionBy(*IDENTIFIER).orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
-    spans = versions.withColumn("until", F.min("since").over(later))
-    spans = spans.groupBy("state.uf", "state.is_active", "since", "until").agg(F.sum("rows").alias("rows"))
+    first_updates = updates.groupBy(*IDENTIFIER).agg(F.min("since").alias("until"))
+    base_spans = salted_join(usable(raw), first_updates, IDENTIFIER, "left")
+    # One version per month is left of an identifier before this window.
+    successor = F.lead("since").over(Window.partitionBy(*IDENTIFIER).orderBy("since"))
+    later_spans = newest(updates, [*IDENTIFIER, "since"]).withColumn("until", successor)
+    spans = (
+        later_spans.unionByName(base_spans, allowMissingColumns=True)
+        .groupBy("uf", is_active().alias("is_active"), "since", "until")
+        .agg(count_rows().alias("rows"))
+    )
 
     months = updates.select("since").distinct().agg(F.collect_list("since")).scalar()
     month_end, rows = F.col("month_end"), F.col("rows")
@@ -121,3 +110,27 @@ def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
             total(F.when(F.col("is_active").isNull(), rows)).alias("unknown_status"),
         )
     )
+
+
+def _periods(rows: DataFrame, windows: Windows) -> DataFrame:
+    versions = rows.groupBy(*IDENTIFIER, *VERSION).agg(F.max(STATUS).alias(STATUS))
+    # Wrapped in a struct, so that a null status differs from there being no earlier version.
+    status = F.struct(STATUS)
+    marked = windows.look_back(
+        versions, VERSION, 1, lambda window: {"before": F.lag(status).over(window)}
+    )
+    starts = marked.where(~status.eqNullSafe(F.col("before"))).drop("before")
+    numbered = windows.running_sum(starts, VERSION, F.lit(1))
+    closed = windows.look_back(
+        numbered,
+        [F.desc("running")],
+        1,
+        lambda window: {"valid_to": F.lag("extracted_at").over(window)},
+    )
+    return closed.select(
+        *IDENTIFIER,
+        F.col("running").cast("int").alias("period_no"),
+        STATUS,
+        F.col("extracted_at").alias("valid_from"),
+        "valid_to",
+    )

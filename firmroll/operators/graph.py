@@ -3,75 +3,85 @@
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.measures import count_rows
 from firmroll.operators.skew import salted_join
-from firmroll.sources import storage
 from firmroll.sources.parquet import Written, write_layer
+from firmroll.sources.storage import materialize, scratch_path
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Once no more links than this are left, one task is faster than another pass of the cluster.
-LINKS_PER_TASK = 500_000
+# Session setting: once no more links than this are left, one task finishes faster than another
+# pass of the cluster.
+LINKS_PER_TASK = "spark.firmroll.linksPerTask"
+_DEFAULT_LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``node``, ``component`` and ``size`` for each node of ``links(a, b)`` with ``a != b``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node``, ``component`` and ``size`` for each node that the two columns link to another.
 
     A component is named after its smallest node. The graph is contracted at random (Boegeholz,
     Brand and Todor, 2020): in each pass every node joins its neighbour of lowest hash, which
     removes a constant share of the nodes however long the chains are. Every pass is stored, so
     a lost executor costs part of one pass.
     """
-    remaining = _store_links(links)
-    merges = []
-    while remaining.row_count > links_per_task:
-        merged = storage.materialize(_choose_representatives(remaining.rows, len(merges)), "merge")
-        merges.append(merged)
-        remaining = _store_links(_rename(_rename(remaining.rows, merged, "a"), merged, "b"))
-
-    node_type = links.schema["a"].dataType.simpleString()
+    few_enough = int(links.sparkSession.conf.get(LINKS_PER_TASK, str(_DEFAULT_LINKS_PER_TASK)))
+    remaining = _store_links(links.toDF("a", "b"))
+    passes = []
+    while remaining.row_count > few_enough:
+        joined = materialize(_lowest_neighbours(remaining.rows, seed=len(passes)), "neighbours")
+        passes.append(joined)
+        remaining = _store_links(_relabel(_relabel(remaining.rows, joined, "a"), joined, "b"))
+
+    node_type = remaining.rows.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, component {node_type}, size bigint"
-    solved = remaining.rows.groupBy().applyInPandas(_solve, schema)
-    if not merges:
-        return solved
-    labels = solved.drop("size")
-    for merged in reversed(merges):
-        labels = storage.materialize(_rename(merged, labels, "component", keep_unknown=True), "labels")
-    groups = labels.groupBy("component").agg(F.min("node").alias("smallest"), count_rows().alias("size"))
-    return salted_join(labels, groups, ["component"]).select("node", F.col("smallest").alias("component"), "size")
+    labels = remaining.rows.groupBy().applyInArrow(_solve, schema)
+    if not passes:
+        return labels
+    for joined in reversed(passes):
+        labels = materialize(_relabel(joined, labels, "component"), "labels")
+    groups = labels.groupBy("component").agg(
+        F.min("node").alias("smallest"), count_rows().alias("size")
+    )
+    named = salted_join(labels, groups, ["component"])
+    return named.select("node", F.col("smallest").alias("component"), "size")
 
 
 def _store_links(links: DataFrame) -> Written:
-    unique = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return write_layer(unique.distinct(), storage.work_folder(links.sparkSession, "links"))
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    unique = ordered.where(F.col("a") != F.col("b")).distinct()
+    return write_layer(unique, scratch_path(links.sparkSession, "links"))
 
 
-def _choose_representatives(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("end")) for end in "ab"))
-    return ends.groupBy("node").agg(F.min(lower_end)["end"].alias("component"))
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the lowest hash."""
+    ends = links.withColumn("node", F.explode(F.array("a", "b")))
+    a, b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
+    lower_end = F.when(a <= b, F.col("a")).otherwise(F.col("b"))
+    lowest = F.min(F.struct(F.least(a, b).alias("hash"), lower_end.alias("end")))
+    return ends.groupBy("node").agg(lowest["end"].alias("component"))
 
 
-def _rename(rows: DataFrame, labels: DataFrame, column: str, keep_unknown: bool = False) -> DataFrame:
-    """Replace the nodes in ``column`` with their components according to ``labels``."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    joined = salted_join(rows, lookup, [column], "left" if keep_unknown else "inner")
-    return joined.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Replace the nodes in ``column`` with their components, where ``labels`` has one."""
+    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    joined = salted_join(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _solve(links: pd.DataFrame) -> pd.DataFrame:
+def _solve(links: pa.Table) -> pa.Table:
     """Components of a graph that fits in memory, by hooking roots and shortening paths."""
-    ends, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
-    a, b = np.split(ends, 2)
+    nodes = pc.unique(pa.chunked_array(links["a"].chunks + links["b"].chunks)).sort()
+    a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b"))
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root], "size": np.bincount(root)[root]})
+    return pa.table({"node": nodes, "component": nodes.take(root), "size": np.bincount(root)[root]})

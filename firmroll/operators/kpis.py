@@ -54,18 +54,18 @@ def state_totals(gold: DataFrame) -> DataFrame:
 
 def summary(gold: DataFrame) -> DataFrame:
     """The country's figures as text, one row for each of ``SUMMARY_ROWS``."""
-    figures = _figures(gold, [], TOP_ACTIVITIES)
-    exact_mean = F.try_divide(F.col("age_sum").cast("decimal(19,0)"), F.col("ages").cast("decimal(19,0)"))
-    packed = F.transform("top_codes", lambda top: F.format_string("('%s', %s)", top["cnae"], top["rows"]))
+    # In decimals, so that a mean that ends in exactly half a millionth is rounded as such.
+    mean = F.try_divide(*(F.col(name).cast("decimal(19,0)") for name in ("age_sum", "ages")))
+    pairs = F.transform("top_codes", lambda top: F.format_string("('%s', %s)", top.cnae, top.rows))
     values = [
         *(F.col(name) for name in STATUS_COUNTS),
-        F.round(exact_mean, 6),
-        F.concat(F.lit("["), F.array_join(packed, ", "), F.lit("]")),
+        F.round(mean, 6),
+        F.concat(F.lit("["), F.array_join(pairs, ", "), F.lit("]")),
         F.col("peak_year"),
         F.col("peak_openings"),
     ]
-    as_text = [value.cast("string").alias(name) for name, value in zip(SUMMARY_ROWS, values, strict=True)]
-    return figures.select(as_text).unpivot([], list(SUMMARY_ROWS), "estatistica", "valor")
+    texts = _figures(gold, [], TOP_ACTIVITIES).select([value.cast("string") for value in values])
+    return texts.toDF(*SUMMARY_ROWS).unpivot([], list(SUMMARY_ROWS), "estatistica", "valor")
 
 
 def summary_order() -> Column:
@@ -99,36 +99,41 @@ def openings_by_year(gold: DataFrame) -> DataFrame:
 
 def age_distribution(gold: DataFrame) -> DataFrame:
     """Establishments of each age by status, with the share that is no older."""
-    ages = gold.where(F.col("idade_em_anos").isNotNull()).groupBy("idade_em_anos").agg(*status_split())
+    aged = gold.where(F.col("idade_em_anos").isNotNull())
     rising = Window.orderBy("idade_em_anos")
     everyone = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("establishments").over(rising) / F.sum("establishments").over(everyone)
-    return ages.withColumn("cumulative_share", share)
+    return aged.groupBy("idade_em_anos").agg(*status_split()).withColumn("cumulative_share", share)
 
 
 def _figures(gold: DataFrame, by: Sequence[str], top_codes: int) -> DataFrame:
-    """One row per group with all its figures, from one scan that counts years and codes."""
-    rows = gold.withColumns({"year": F.year("data_abertura"), "cnae": F.col("cnae_fiscal_principal")})
-    cells = rows.groupingSets([[*by, "year"], [*by, "cnae"]], *by, "year", "cnae").agg(
+    """One row per group with all its figures, from one scan that counts totals, years and codes.
+
+    Each task keeps only its own leading years and codes before they meet to be ranked.
+    """
+    rows = gold.withColumns(
+        {"year": F.year("data_abertura"), "cnae": F.col("cnae_fiscal_principal")}
+    )
+    cells = rows.groupingSets([by, [*by, "year"], [*by, "cnae"]], *by, "year", "cnae").agg(
         (F.grouping("year") == 0).alias("per_year"),
+        (F.grouping("cnae") == 0).alias("per_code"),
         *status_split(),
         F.sum("idade_em_anos").alias("age_sum"),
         F.count("idade_em_anos").alias("ages"),
     )
-    per_year, size = F.col("per_year"), F.col("establishments")
-    unknown = F.col("year").isNull() & F.col("cnae").isNull()
-    ranking = Window.partitionBy(*by, per_year).orderBy(unknown, size.desc(), "year", "cnae")
-    rank = F.col("rank")
-    is_peak = per_year & ~unknown & (rank == 1)
-    is_top = ~per_year & ~unknown & (rank <= top_codes)
-    top = F.struct(rank, "cnae", size.alias("rows"))
-    return (
-        cells.withColumn("rank", F.row_number().over(ranking))
-        .groupBy(*by)
-        .agg(
-            *(total(F.when(per_year, F.col(name))).alias(name) for name in (*STATUS_COUNTS, "age_sum", "ages")),
-            F.max(F.when(is_peak, F.col("year"))).alias("peak_year"),
-            F.max(F.when(is_peak, size)).alias("peak_openings"),
-            F.sort_array(F.collect_list(F.when(is_top, top))).alias("top_codes"),
-        )
+    year, code, size, rank = (F.col(name) for name in ("year", "cnae", "establishments", "rank"))
+    ranking = Window.partitionBy(*by, "per_year", "per_code").orderBy(
+        year.isNull() & code.isNull(), size.desc(), year, code
+    )
+    leaders = cells.withColumn("rank", F.row_number().over(ranking)).where(rank <= top_codes)
+
+    is_total = ~F.col("per_year") & ~F.col("per_code")
+    is_peak = year.isNotNull() & (rank == 1)
+    top = F.when(code.isNotNull(), F.struct(rank, code, size.alias("rows")))
+    totals = (*STATUS_COUNTS, "age_sum", "ages")
+    return leaders.groupBy(*by).agg(
+        *(total(F.when(is_total, F.col(name))).alias(name) for name in totals),
+        F.max(F.when(is_peak, year)).alias("peak_year"),
+        F.max(F.when(is_peak, size)).alias("peak_openings"),
+        F.sort_array(F.collect_list(top)).alias("top_codes"),
     )

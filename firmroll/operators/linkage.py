@@ -10,118 +10,129 @@ from pyspark.sql import functions as F
 from firmroll.functions import contacts
 from firmroll.functions.measures import count_rows
 from firmroll.functions.text import empty_to_null, folded_words
-from firmroll.operators.graph import LINKS_PER_TASK, connected_components
-from firmroll.operators.skew import salted_join
+from firmroll.operators.graph import connected_components
+from firmroll.operators.skew import per_key, salted_join
+from firmroll.operators.windows import Windows
 from firmroll.schema import IDENTIFIER
 from firmroll.sources.storage import materialize
 
 # A contact of more companies than this is a placeholder or an accountant's, and links nobody.
 MOST_COMPANIES_PER_CONTACT = 20
 
-# Words that do not tell businesses apart: articles, legal forms, "new" and the default name.
-_NAME_FILLERS = (
-    *("A", "AS", "DA", "DAS", "DE", "DO", "DOS", "E", "O", "OS"),
-    *("CIA", "EIRELI", "EPP", "LTDA", "ME", "MEI", "SA"),
-    *("NOVA", "NOVO"),
-    *("SEM", "NOME"),
-)
-
-# Words that do not tell streets apart: street types, titles and articles, also abbreviated.
-_STREET_FILLERS = (
-    *("ALAMEDA", "AL", "AVENIDA", "AV", "ESTRADA", "PRACA", "RODOVIA", "RUA", "R", "TRAVESSA"),
-    *("CORONEL", "CEL", "DOUTOR", "DR", "DOUTORA", "DRA", "PROFESSOR", "PROF"),
-    *("DA", "DAS", "DE", "DO", "DOS"),
-)
+# Words that do not tell businesses apart: articles, legal forms, praise and the default name.
+_NAME_FILLERS = """
+    A AS DA DAS DE DO DOS E O OS
+    CIA EIRELI EPP LTDA ME MEI SA
+    BOA BOM NOVA NOVO
+    SEM NOME
+"""
+
+# Words that do not tell streets apart: articles, street types and titles, also abbreviated.
+_STREET_FILLERS = """
+    DA DAS DE DO DOS
+    ALAMEDA AL AVENIDA AV ESTRADA PRACA RODOVIA RUA R TRAVESSA
+    CORONEL CEL DOUTOR DR DOUTORA DRA PROFESSOR PROF
+"""
 
 # In a shorter name, one letter's difference is more likely another name than a slip.
 _SHORTEST_MISSPELLING = 8
 
 
-def contact_groups(
-    rows: DataFrame, most_companies: int = MOST_COMPANIES_PER_CONTACT, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def contact_groups(rows: DataFrame, most_companies: int = MOST_COMPANIES_PER_CONTACT) -> DataFrame:
     """Every company with the group that shared e-mail addresses and phones connect it to."""
     area, number = F.col("ddd_1"), F.col("telefone_1")
-    # The length keeps ('1', '23') and ('12', '3') apart.
-    phone = F.when((area != "") & (number != ""), F.concat_ws(":", F.lit("tel"), F.length(area), area, number))
-    email = F.concat(F.lit("mailto:"), contacts.email_key("correio_eletronico"))
-    held = rows.select(F.col("cnpj_basico").alias("node"), F.explode(F.array(email, phone)).alias("key"))
-    links = _links(held.where(F.col("key").isNotNull()), F.col("holders") <= most_companies)
-    groups = connected_components(links, links_per_task).withColumnRenamed("node", "cnpj_basico")
-    return rows.select("cnpj_basico").distinct().join(groups, "cnpj_basico", "left").select(
+    # The length keeps ('1', '23') and ('12', '3') apart, and phones apart from addresses.
+    phone = F.when((area != "") & (number != ""), F.concat_ws(":", F.length(area), area, number))
+    email = F.concat(F.lit(":"), contacts.email_key("correio_eletronico"))
+    held = rows.select("cnpj_basico", F.explode(F.array(email, phone)).alias("contact")).dropna()
+
+    def links(held: DataFrame, windows: Windows) -> DataFrame:
+        holders = windows.aggregate(held.distinct(), hub=F.min("cnpj_basico"), size=count_rows())
+        return holders.where(F.col("size") <= most_companies).select("cnpj_basico", "hub")
+
+    groups = connected_components(per_key(held, ["contact"], links))
+    companies = rows.select("cnpj_basico").distinct()
+    return companies.join(groups, F.col("cnpj_basico") == F.col("node"), "left").select(
         "cnpj_basico",
         F.coalesce("component", "cnpj_basico").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 
-def same_business(rows: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def same_business(rows: DataFrame) -> DataFrame:
     """The establishments that are one business under several company numbers.
 
     Two establishments match if they share a place and a name. The place is the municipality and
     house number with either the street or the postal code. Names are compared without case,
-    accents, punctuation, word order and filler words, and may differ by one slip: a letter
-    dropped, added, replaced or swapped with its neighbour. A chain's branches lie elsewhere and
-    the tenants of one building have other names, so neither match.
+    accents, punctuation and filler words. They may differ in word order or by one slip: a letter
+    dropped, added, replaced or moved. A chain's branches lie elsewhere and the tenants of one
+    building have other names, so neither match.
 
     ``business_id`` is the smallest identifier of the group, which has ``establishments`` members
     under ``companies`` numbers. Establishments without a match have no row.
     """
-    sites = _sites(rows)
-    shared = sites.groupBy("place").agg(F.min("cnpj_basico").alias("low"), F.max("cnpj_basico").alias("high"))
-    shared = shared.where(F.col("low") != F.col("high")).select("place")
-    # Only where two companies share a place is it worth spelling out the variants of a name.
-    candidates = salted_join(sites, shared, ["place"], "left_semi")
-    keys = candidates.select("node", F.explode(_name_keys(F.col("place"), F.col("name"))).alias("key"))
-    members = materialize(connected_components(_links(keys), links_per_task), "members")
-
-    identifier = F.from_json("node", "array<string>")
-    members = members.select(
-        *(F.get(identifier, index).alias(part) for index, part in enumerate(IDENTIFIER)), "component", "size"
+    named = rows.where(F.col("nome_fantasia").isNotNull()).select(
+        *IDENTIFIER,
+        "nome_fantasia",
+        "logradouro",
+        "cep",
+        "municipio",
+        # 'S/N', '0' and null all say that there is no house number.
+        F.coalesce(F.regexp_extract("numero", "[1-9][0-9]*", 0), F.lit("")).alias("house"),
+    )
+    links = per_key(named, ["municipio", "house"], _matching_sites)
+    parts = F.from_json("node", "array<string>")
+    members = materialize(connected_components(links), "members").select(
+        *(parts[index].alias(name) for index, name in enumerate(IDENTIFIER)), "component", "size"
     )
     groups = members.groupBy("component").agg(F.count_distinct("cnpj_basico").alias("companies"))
-    return salted_join(members, groups.where(F.col("companies") > 1), ["component"]).select(
+    return salted_join(members, groups, ["component"]).select(
         *IDENTIFIER,
-        F.array_join(F.from_json("component", "array<string>"), "").alias("business_id"),
+        F.array_join(F.from_json("component", "array<string>"), "-", "").alias("business_id"),
         F.col("size").alias("establishments"),
         "companies",
     )
 
 
-def _links(held: DataFrame, is_useful: Column | None = None) -> DataFrame:
-    """Link each holder in ``held(node, key)`` to the key's smallest, if ``is_useful`` allows."""
-    holders = materialize(held.select("node", "key").distinct(), "holders")
-    hubs = holders.groupBy("key").agg(F.min("node").alias("hub"), count_rows().alias("holders"))
-    hubs = hubs.where(F.col("holders") > 1)
-    hubs = hubs if is_useful is None else hubs.where(is_useful)
-    return salted_join(holders, hubs, ["key"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-
-
-def _sites(rows: DataFrame) -> DataFrame:
-    """``node``, ``cnpj_basico``, the comparable ``name`` and each ``place`` of the named rows."""
-    name = F.array_sort(F.array_except(folded_words("nome_fantasia"), F.lit(list(_NAME_FILLERS))))
-    street = F.array_except(folded_words("logradouro"), F.lit(list(_STREET_FILLERS)))
-    # 'S/N', '0' and null all say that there is no house number.
-    number = F.coalesce(F.regexp_extract("numero", "[1-9][0-9]*", 0), F.lit(""))
-    places = [
-        F.concat(F.lit(kind), F.col("municipio"), F.lit("|"), number, F.lit("|"), where)
-        for kind, where in (("street:", empty_to_null(F.array_join(street, ""))), ("code:", contacts.postal_code("cep")))
-    ]
-    sites = rows.where(F.col("nome_fantasia").isNotNull()).select(
-        F.to_json(F.array(*IDENTIFIER)).alias("node"),
+def _matching_sites(named: DataFrame, windows: Windows) -> DataFrame:
+    """Links between the establishments of different companies that share a place and a name."""
+    companies = {"low": F.min("cnpj_basico"), "high": F.max("cnpj_basico")}
+    is_shared = F.col("low") != F.col("high")
+
+    street = empty_to_null(F.array_join(_telling_words("logradouro", _STREET_FILLERS), ""))
+    places = F.array(street, contacts.postal_code("cep"))
+    sites = named.distinct().withColumn("place", F.explode(places)).dropna(subset=["place"])
+    # Only where two companies share a place is it worth spelling out the variants of a name.
+    candidates = windows.aggregate(sites, ["place"], **companies).where(is_shared)
+
+    words = candidates.withColumn("words", _telling_words("nome_fantasia", _NAME_FILLERS))
+    spelled = words.select(
+        *windows.keys,
+        "place",
         "cnpj_basico",
-        F.struct(name.alias("sorted")).alias("name"),
-        F.explode(F.array(places)).alias("place"),
+        F.to_json(F.array(*IDENTIFIER)).alias("node"),
+        _spellings(F.col("words")).alias("spellings"),
     )
-    return materialize(sites.where(F.col("place").isNotNull() & (F.size("name.sorted") > 0)), "sites")
+    keys = spelled.withColumn("spelling", F.explode_outer("spellings")).drop("spellings")
+    matched = windows.aggregate(
+        keys.where(F.col("spelling") != ""), ["place", "spelling"], hub=F.min("node"), **companies
+    )
+    return matched.where(is_shared).select("node", "hub")
 
 
-def _name_keys(place: Column, name: Column) -> Column:
-    """Keys that two names at a place share exactly if they are at most one slip apart."""
-    spelled = F.array_join(name["sorted"], "")
-    length = F.length(spelled)
-    dropped = F.sequence(F.lit(0), F.when(length >= _SHORTEST_MISSPELLING, length).otherwise(0))
-    return F.transform(
-        dropped,
-        lambda at: F.unhex(F.md5(F.concat(place, F.lit("|"), F.left(spelled, at - 1), F.substring(spelled, at + 1, length)))),
-    )
+def _telling_words(text: str, fillers: str) -> Column:
+    return F.array_except(folded_words(text), F.split(F.lit(fillers), r"\s+"))
+
+
+def _spellings(words: Column) -> Column:
+    """A name as written, with its words sorted, and with each one of its letters left out."""
+    written = F.array_join(words, "")
+    length = F.length(written)
+
+    def without(position: Column) -> Column:
+        is_digit = F.substring(written, position, 1).between("0", "9")
+        shorter = F.overlay(written, F.lit(""), position, 1)
+        return F.when((length >= _SHORTEST_MISSPELLING) & ~is_digit, shorter)
+
+    exact = F.array(written, F.array_join(F.sort_array(words), ""))
+    return F.array_union(exact, F.transform(F.sequence(F.lit(1), length), without))

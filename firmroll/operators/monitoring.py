@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.dates import month_start, seconds_between
 from firmroll.functions.measures import count_rows, rate
-from firmroll.operators.skew import Windows, per_key
+from firmroll.operators.skew import per_key
+from firmroll.operators.windows import Windows
 from firmroll.schema import BYTES_PER_MIB, STAGES
 
 ATTEMPT_KEY = ("run_id", "task", "try_number")
@@ -46,6 +47,15 @@ def run_log(attempts: DataFrame) -> DataFrame:
     return runs.select("run_id", F.inline("stages")).select("run_id", "stage_no", "task", "last.*")
 
 
+def stage_progress(attempts: DataFrame) -> DataFrame:
+    """Per run and started stage: how often it was started, and its last attempt's records."""
+    stages = attempts.where(F.col("task").isin(*STAGES)).withColumn("stage_no", _stage_no())
+    return stages.groupBy("run_id", "stage_no", "task").agg(
+        F.count_distinct("try_number").cast("int").alias("attempts"),
+        F.max_by("registros", "try_number").alias("registros_processados"),
+    )
+
+
 def run_summary(attempts: DataFrame) -> DataFrame:
     """Per run: attempts, elapsed and working time, the slowest stage and where to restart."""
     stage_no = F.array_position(F.lit(list(STAGES)), F.col("task"))
@@ -145,6 +155,10 @@ def anomalies(attempts: DataFrame) -> DataFrame:
     return flagged.where(F.col("kind").isNotNull()).select(*ATTEMPT_KEY, "kind", "feed", "observed", "baseline")
 
 
+def _stage_no() -> Column:
+    return F.array_position(F.lit(list(STAGES)), F.col("task")).cast("int")
+
+
 def _seconds() -> Column:
     return seconds_between(F.col("inicio"), F.col("fim"))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from firmroll.functions.measures import count_rows
-from firmroll.operators.skew import Windows, per_key
+from firmroll.operators.skew import per_key
+from firmroll.operators.windows import Windows
 from firmroll.schema import COLUMNS, RAW_SCHEMA
 
 # Lines are numbered within their file, so a block never holds more than this many.

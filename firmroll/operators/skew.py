@@ -8,129 +8,74 @@ result, and without hot keys the plan is the plain join or window.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.operators.windows import ChunkedWindows, Windows
 from firmroll.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.firmroll.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
 # How often a key of that size is expected in the sample.
-_SAMPLE_HITS = 50
+_SAMPLE_HITS = 40
 
-Order = Sequence[Column | str]
-WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+PerKey = Callable[[DataFrame, Windows], DataFrame]
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for keys with more than one task's share of ``rows``.
+class HotKeys:
+    """The values of ``keys`` that hold more than one task's share of ``rows``.
 
-    Returns None if there are none. There cannot be more of them than shuffle partitions.
+    There cannot be more of them than shuffle partitions. Finding them reads the key columns
+    once; the object then serves any number of joins and windows over those rows or parts of them.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLE_HITS / least_rows)
-    key = F.xxhash64(*keys)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(key.alias("key"))
-    counts = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
-    largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
-    sampled = largest.pop(None, 0)
-    hot = [hashed for hashed, count in largest.items() if count * tasks >= sampled]
-    return key.isin(hot) if hot else None
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or a left join.
-
-    The rows of a hot key are spread by the task that read them, which a retry repeats exactly,
-    and that key's lookup rows are copied to each of those places.
-    """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return rows.join(lookup, list(keys), how)
-    tasks = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(salts))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-class Windows:
-    """Ordered calculations within each key. No two rows of a key may be equal in ``order``."""
-
-    def __init__(self, keys: Sequence[str]):
-        self.keys = list(keys)
-
-    def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
-        """Add ``columns(window)``, whose frames reach at most ``depth`` rows back."""
-        return rows.withColumns(columns(self._window(order)))
-
-    def running_sum(self, rows: DataFrame, order: Order, value: Column) -> DataFrame:
-        """Add ``running``, the sum of ``value`` up to each row, and ``overall``, that of its key."""
-        return rows.withColumns(_sums(value, self._window(order)))
-
-    def _window(self, order: Order, *within: Column | str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *within).orderBy(*order)
 
-
-class ChunkedWindows(Windows):
-    """The same calculations for keys that are too large for one task.
-
-    A range shuffle cuts each key into consecutive chunks. Windows run within the chunks, and
-    only the few rows at their edges meet in one task to carry results across.
-    """
-
-    def look_back(self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns) -> DataFrame:
-        inside = self._window(order, "_chunk")
-        head, tail = F.row_number().over(inside) <= depth, F.lead("_chunk", depth).over(inside).isNull()
-        local = self._chunks(rows, order).withColumns({**columns(inside), "_head": head, "_tail": tail})
-        # All that a chunk's first rows look back on is among the first and last rows of chunks.
-        edges = self._window(order, F.when(~F.col("_head") & ~F.col("_tail"), F.col("_chunk")))
-        mended = {
-            name: F.when(F.col("_head"), across).otherwise(F.col(name))
-            for name, across in columns(edges).items()
-        }
-        return local.withColumns(mended).drop("_chunk", "_head", "_tail")
-
-    def running_sum(self, rows: DataFrame, order: Order, value: Column) -> DataFrame:
-        inside = self._window(order, "_chunk")
-        head = F.row_number().over(inside) == 1
-        local = self._chunks(rows, order).withColumns({**_sums(value, inside), "_head": head})
-        # Each chunk's first row learns the sums of the other chunks and passes them on.
-        heads = self._window(order, F.when(~F.col("_head"), F.col("_chunk")))
-        across = _sums(F.col("overall"), heads)
-        carried = local.withColumns(
-            {"_before": across["running"] - F.col("overall"), "_overall": across["overall"]}
-        )
-        spread = {
-            "running": F.col("running") + F.first("_before").over(inside),
-            "overall": F.first("_overall").over(inside),
-        }
-        return carried.withColumns(spread).drop("_chunk", "_head", "_before", "_overall")
-
-    def _chunks(self, rows: DataFrame, order: Order) -> DataFrame:
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
-        return ranges.withColumn("_chunk", F.spark_partition_id())
-
-
-def per_key(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        spark = rows.sparkSession
+        self.keys, self.tasks = list(keys), shuffle_partitions(spark)
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLE_HITS / least_rows)
+        sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+        counts = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
+        largest = dict(counts.orderBy(F.desc("count")).limit(self.tasks + 1).collect())
+        sampled = largest.pop(None, 0)
+        self.hashes = [key for key, count in largest.items() if count * self.tasks >= sampled]
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to a ``lookup`` that has few rows per key, as an inner or a left join.
+
+        The rows of a hot key are spread by the task that read them, which a retry repeats
+        exactly, and that key's lookup rows are copied to each of those places.
+        """
+        if not self.hashes:
+            return rows.join(lookup, self.keys, how)
+        salt = F.when(self._is_hot(), F.spark_partition_id() % self.tasks).otherwise(0)
+        salts = F.sequence(F.lit(0), F.when(self._is_hot(), self.tasks - 1).otherwise(0))
+        copied = lookup.withColumn("_salt", F.explode(salts))
+        return rows.withColumn("_salt", salt).join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def per_key(self, rows: DataFrame, compute: PerKey) -> DataFrame:
+        """Apply ``compute``, which treats each key on its own, with windows that fit its size.
+
+        Ordinary keys are shuffled once, and every grouping and window of ``compute`` reuses that.
+        """
+        if not self.hashes:
+            return compute(rows.repartition(*self.keys), Windows(self.keys))
+        ordinary = compute(rows.where(~self._is_hot()).repartition(*self.keys), Windows(self.keys))
+        return ordinary.unionByName(compute(rows.where(self._is_hot()), ChunkedWindows(self.keys)))
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(self.hashes)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Apply ``compute``, which treats each key on its own, with windows that fit the key's size.
-
-    Ordinary keys are shuffled once, and every grouping and window of ``compute`` reuses that.
-    """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return compute(rows.repartition(*keys), Windows(keys))
-    ordinary = compute(rows.where(~is_hot).repartition(*keys), Windows(keys))
-    return ordinary.unionByName(compute(rows.where(is_hot), ChunkedWindows(keys)))
+    """``HotKeys.join`` for a single use."""
+    return HotKeys(rows, keys).join(rows, lookup, how)
 
 
-def _sums(value: Column, window: WindowSpec) -> dict[str, Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {"running": F.sum(value).over(so_far), "overall": F.sum(value).over(whole)}
+def per_key(rows: DataFrame, keys: Sequence[str], compute: PerKey) -> DataFrame:
+    """``HotKeys.per_key`` for a single use."""
+    return HotKeys(rows, keys).per_key(rows, compute)

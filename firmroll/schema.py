@@ -68,7 +68,8 @@ DEFAULTS = {
     "data_situacao_especial": NOT_INFORMED,
 }
 
-# Codes of situacao_cadastral: void, active, suspended, unfit and closed.
+# The status column and its codes: void, active, suspended, unfit and closed.
+STATUS = "situacao_cadastral"
 STATUSES = ("01", "02", "03", "04", "08")
 ACTIVE = "02"
 CLOSED = "08"

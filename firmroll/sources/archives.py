@@ -45,6 +45,10 @@ _MANIFEST = pa.schema(
         ("error", pa.string()),
     ]
 )
+
+# Spark's readers skip names that start with an underscore.
+_MANIFEST_FOLDER = "_manifest"
+
 _CHUNK_BYTES = 1 << 20
 _NAME_TAIL = 120
 
@@ -69,11 +73,12 @@ class StorageError(Exception):
 def folder_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder as a frame of archives; only their names are read here."""
     files = spark.read.format("binaryFile").load(folder)
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return files.select(F.substring_index(path, "/", -1).alias("archive_name"), path.alias("zip_path"))
+    return files.select(
+        F.substring_index("path", "/", -1).alias("archive_name"), F.col("path").alias("zip_path")
+    )
 
 
-def unpack(archives: DataFrame, bronze_folder: str, manifest_path: str) -> Written:
+def unpack(archives: DataFrame, bronze_folder: str) -> Written:
     """Deliver the members of every sound ``.zip`` archive and write a manifest of them.
 
     The manifest has one row per member, with status ``csv`` or ``other`` and the ``file_name``
@@ -90,15 +95,15 @@ def unpack(archives: DataFrame, bronze_folder: str, manifest_path: str) -> Writt
             yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
 
     content = "zip_bytes" if "zip_bytes" in archives.columns else "zip_path"
-    complete = archives.where(F.col("archive_name").endswith(".zip")).select("archive_name", content)
+    complete = archives.where(F.col("archive_name").endswith(".zip"))
     manifest = write_layer(
-        complete.mapInArrow(deliver, from_arrow_schema(_MANIFEST)),
-        manifest_path,
-        csv_files=F.col("status") == "csv",
-        broken_archives=F.col("status") == "broken",
+        complete.select("archive_name", content).mapInArrow(deliver, from_arrow_schema(_MANIFEST)),
+        storage.join(bronze_folder, _MANIFEST_FOLDER),
+        csv_files=F.count_if(F.col("status") == "csv"),
+        broken_archives=F.count_if(F.col("status") == "broken"),
     )
     if broken := manifest.counts["broken_archives"]:
-        log.warning("Skipped %d broken archives; %s lists them.", broken, manifest_path)
+        log.warning("Skipped %d broken archives; %s lists them.", broken, manifest.path)
     return manifest
 
 

@@ -7,8 +7,6 @@ file of any size is spread over many tasks, and everything downstream works on b
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmroll.sources import storage
-
 
 class NoBronzeFile(FileNotFoundError):
     """There is nothing to load; going on would replace good layers with empty ones."""
@@ -19,14 +17,19 @@ def with_suffix(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.where(F.col("file_name").endswith(suffix))
 
 
+def has_files(lines: DataFrame, suffix: str) -> bool:
+    """Whether any file ends in ``suffix``; the scan stops at the first of its lines."""
+    return not with_suffix(lines, suffix).isEmpty()
+
+
 def count_files(lines: DataFrame, suffix: str) -> int:
     """How many files of a frame of lines end in ``suffix``."""
     return with_suffix(lines, suffix).select("file_name").distinct().count()
 
 
 def count_folder_files(spark: SparkSession, folder: str, suffix: str) -> int:
-    """How many files of a folder end in ``suffix``, empty ones included."""
-    return storage.count_matches(spark, storage.join(folder, f"[^._]*{suffix}"))
+    """How many files of a folder end in ``suffix``; none of them is opened."""
+    return len(_scan(spark, folder, suffix).inputFiles())
 
 
 def folder_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -42,9 +45,9 @@ def numbered_folder_lines(spark: SparkSession, folder: str, suffix: str = "") ->
     """
     split = ["file_name", "split_start"]
     scan = _scan(spark, folder, suffix)
-    earlier = Window.partitionBy("file_name").orderBy("split_start")
-    offsets = scan.groupBy(*split).count()
-    offsets = offsets.select(*split, (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
+    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    offset = F.sum("count").over(so_far) - F.col("count")
+    offsets = scan.groupBy(*split).count().select(*split, offset.alias("offset"))
     within = Window.partitionBy(*split).orderBy("read_order")
     ranked = scan.withColumn("read_order", F.monotonically_increasing_id())
     ranked = ranked.withColumn("rank", F.row_number().over(within))
@@ -55,9 +58,9 @@ def numbered_folder_lines(spark: SparkSession, folder: str, suffix: str = "") ->
 def _scan(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     # The text source hands over a line's bytes undecoded, whatever their encoding.
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
-    name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
     return text.select(
-        F.url_decode(name).alias("file_name"),
+        F.url_decode(escaped_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").cast("binary").alias("line_bytes"),
     )

@@ -22,25 +22,37 @@ _PLAIN_STATE = "[A-Z]{2}"
 class Written:
     """A stored result: its rows as read back, and what was counted on the way out."""
 
+    path: str
     rows: DataFrame
     row_count: int
+    partitions: int
     counts: dict[str, int]
 
 
-def write_layer(rows: DataFrame, path: str, omit: tuple[str, ...] = (), **count_if: Column) -> Written:
+def write_layer(
+    rows: DataFrame, path: str, omit: tuple[str, ...] = (), **counts: Column
+) -> Written:
     """Replace the Parquet layer at ``path``.
 
-    All rows, and those that meet each condition in ``count_if``, are counted by the write
-    itself rather than by a second scan. Columns in ``omit`` serve only those conditions.
+    The number of rows and the aggregates in ``counts`` are measured by the write itself rather
+    than by a second scan. Columns in ``omit`` serve only those aggregates and are not stored.
     """
     observation = Observation()
-    conditions = (F.count_if(condition).alias(name) for name, condition in count_if.items())
-    stored = rows.observe(observation, count_rows().alias("rows"), *conditions).drop(*omit)
+    measures = {"rows": count_rows(), "last_partition": F.max(F.spark_partition_id()), **counts}
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    stored = observed.drop(*omit)
     stored.write.mode("overwrite").parquet(path)
-    counts = dict(observation.get)
-    log.info("Wrote %s: %s", path, counts)
-    row_count = counts.pop("rows")
-    return Written(rows.sparkSession.read.schema(stored.schema).parquet(path), row_count, counts)
+
+    measured = dict(observation.get)
+    last_partition = measured.pop("last_partition")
+    log.info("Wrote %s: %s", path, measured)
+    return Written(
+        path=path,
+        rows=rows.sparkSession.read.schema(stored.schema).parquet(path),
+        row_count=measured.pop("rows"),
+        partitions=0 if last_partition is None else last_partition + 1,
+        counts=measured,
+    )
 
 
 def write_by_state(rows: DataFrame, path: str) -> DataFrame:

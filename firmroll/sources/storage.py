@@ -20,15 +20,24 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="firmroll-"))
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
+def output_path(spark: SparkSession, output_dir: str | None, *names: str) -> str:
+    """Where a job keeps a result: below ``output_dir``, or else in a new shared folder."""
+    return join(output_dir or _unused_path(spark, "output"), *names)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder for an interim result, removed when the application ends."""
+    folder = _unused_path(spark, "scratch")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return join(folder, purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -37,7 +46,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and tells the planner
     the true size, so that it broadcasts the rows only if they are small.
     """
-    path = work_folder(rows.sparkSession, purpose)
+    path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -60,17 +69,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at or below the path."""
+def size_in_bytes(spark: SparkSession, path: str) -> int | None:
+    """The bytes of all files at or below the path; None if there is nothing."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
-    return 0 if found is None else len(found)
+    return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -92,12 +94,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str = "") -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, draft = _locate(spark, join(location.getParent().toString(), f".{uuid4().hex}"))
+    draft = location.getParent().suffix(f"/.{uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(bytearray(text.encode()))
@@ -107,6 +109,10 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"Could not create {path}")
 
 
+def _unused_path(spark: SparkSession, kind: str) -> str:
+    return join(shared_folder(spark), f"firmroll-{kind}-{uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))

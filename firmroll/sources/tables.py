@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from firmroll.sources import storage
 
 # A backlog is worked off in steps of this size, so that a stop loses at most one step's work.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 1024**3)}
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 1024**3)}
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return storage.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
-    return spark.read.parquet(storage.join(tables_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, **batch_limit: str) -> DataFrame:
@@ -18,9 +23,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, **batch_limit:
 
     ``batch_limit`` is the file source's ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
     """
-    path = storage.join(tables_dir, f"{name}.parquet")
+    path = table_path(tables_dir, name)
     if not storage.is_folder(spark, path):
         # The file source takes folders and patterns only; this pattern matches the one file.
-        path = storage.join(tables_dir, f"{{{name}.parquet}}")
+        path = table_path(tables_dir, f"{{{name}}}")
     reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
     return reader.options(**(batch_limit or DEFAULT_BATCH_LIMIT)).parquet(path)
