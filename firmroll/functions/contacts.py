@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmroll.functions.text import digits_of, empty_to_null, matches, squeeze
+from firmroll.functions.text import digits_of, empty_to_null, if_matching, squeeze
 
 
 def trade_name(name: Column | str) -> Column:
@@ -13,16 +13,15 @@ def trade_name(name: Column | str) -> Column:
 
 def postal_code(code: Column | str) -> Column:
     """Eight digits, with one lost leading zero restored; null if unusable or all zeros."""
-    digits = digits_of(code)
-    return F.when(matches(digits, r"(?!0+\z)[0-9]{7,8}"), F.lpad(digits, 8, "0"))
+    return F.lpad(if_matching(digits_of(code), r"(?!0+\z)[0-9]{7,8}"), 8, "0")
 
 
 def phone(area_code: Column | str, number: Column | str) -> Column:
     """A two-digit area code followed by eight or nine digits; null if unusable or all zeros."""
-    area = F.regexp_replace(digits_of(area_code), r"\A0+", "")
-    local = digits_of(number)
-    usable = (F.length(area) == 2) & matches(local, r"(?!0+\z)[0-9]{8,9}")
-    return F.when(usable, F.concat(area, local))
+    return F.concat(
+        if_matching(digits_of(area_code), "0*([1-9][0-9])", group=1),
+        if_matching(digits_of(number), r"(?!0+\z)[0-9]{8,9}"),
+    )
 
 
 def email_key(address: Column | str) -> Column:
@@ -32,4 +31,4 @@ def email_key(address: Column | str) -> Column:
 
 def email(address: Column | str) -> Column:
     """The compared form of an address that also looks deliverable; else null."""
-    return F.when(matches(F.trim(address), r"[^ @]+@[^ @.]*\.[^ @]*"), email_key(address))
+    return F.lower(if_matching(F.trim(address), r"[^ @]+@[^ @.]*\.[^ @]*"))

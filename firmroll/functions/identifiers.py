@@ -3,15 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmroll.functions.text import all_present, is_digits
+from firmroll.functions.text import matches
 from firmroll.schema import IDENTIFIER
 
-# The digits in each part of the identifier.
-PART_LENGTHS = dict(zip(IDENTIFIER, (8, 4, 2)))
-
 # The modulo-11 weights of the first and of the second check digit.
-_FIRST_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
-_SECOND_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
+CHECK_WEIGHTS = (
+    (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2),
+    (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2),
+)
 
 
 def full_identifier() -> Column:
@@ -20,26 +19,17 @@ def full_identifier() -> Column:
 
 
 def is_well_formed() -> Column:
-    """Whether all three parts are there and have their number of digits; never null."""
-    well_formed = all_present(IDENTIFIER)
-    for part, length in PART_LENGTHS.items():
-        well_formed &= is_digits(part, length)
-    return well_formed
-
-
-def expected_check_digits() -> Column:
-    """The two check digits that belong to a well-formed company and establishment number."""
-    digits = [
-        F.ascii(F.substring(part, position + 1, 1)) - ord("0")
-        for part in IDENTIFIER[:2]
-        for position in range(PART_LENGTHS[part])
-    ]
-    first = _check_digit(digits, _FIRST_WEIGHTS)
-    second = _check_digit([*digits, first], _SECOND_WEIGHTS)
-    return F.concat(first.cast("string"), second.cast("string"))
-
-
-def _check_digit(digits: list[Column], weights: tuple[int, ...]) -> Column:
+    """Whether the three parts are there and have eight, four and two digits; never null."""
+    company, number, check = IDENTIFIER
+    joined = F.concat(company, F.lit("/"), number, F.lit("-"), check)
+    return F.coalesce(matches(joined, "[0-9]{8}/[0-9]{4}-[0-9]{2}"), F.lit(False))
+
+
+def with_check_digit(number: Column, weights: tuple[int, ...]) -> Column:
+    """A number of as many digits as there are ``weights``, with its check digit appended."""
+    weighted = sum(
+        F.call_function("div", number, F.lit(10**place)) % 10 * weight
+        for place, weight in enumerate(reversed(weights))
+    )
     # Eleven minus the remainder, where both 10 and 11 stand for 0.
-    weighted = sum(digit * weight for digit, weight in zip(digits, weights, strict=True))
-    return F.pmod(-weighted, F.lit(11)) % 10
+    return number * 10 + F.pmod(-weighted, F.lit(11)) % 10

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 _ACCENTED = "ÀÁÂÃÄÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜ"
 _UNMARKED = "AAAAACEEEEIIIINOOOOOUUUU"
 
+_LETTER = r"[\p{L}0-9]"
+
 
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches; unlike with ``$``, a trailing line feed does not."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def if_matching(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """The text, or the non-empty ``group`` of it, if all of it matches; else null."""
+    return empty_to_null(F.regexp_extract(text, rf"\A(?:{pattern})\z", group))
+
+
 def is_digits(text: Column | str, length: int) -> Column:
     """Whether the text is exactly ``length`` ASCII digits; null for null."""
     return matches(text, f"[0-9]{{{length}}}")
@@ -44,10 +51,16 @@ def ungarbled(text: Column | str) -> Column:
     return F.coalesce(F.when(is_suspect, meant), text)
 
 
-def folded_words(text: Column | str) -> Column:
-    """The words of the text in capitals without accents, for comparing spellings."""
-    plain = F.translate(F.upper(ungarbled(text)), _ACCENTED, _UNMARKED)
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}0-9]+"), 0)
+def folded_words(text: Column | str, without: Iterable[str] = ()) -> Column:
+    """The words of the text in capitals without accents, except those in ``without``."""
+    # Lowered first, because a few capitals do not come back from their own small letter.
+    unmarked = F.translate(F.upper(F.lower(text)), _ACCENTED, _UNMARKED)
+    is_ascii = F.length(text) == F.octet_length(text)
+    plain = F.when(is_ascii, F.upper(text)).otherwise(unmarked)
+    word = f"{_LETTER}+"
+    if unwanted := "|".join(without):
+        word = f"(?<!{_LETTER})(?!(?:{unwanted})(?!{_LETTER})){word}"
+    return F.regexp_extract_all(plain, F.lit(word), 0)
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -1 +1 @@
-"""Models that are learned from the registry. Spark reduces or scores the rows; models stay small."""
+"""Models that are learned from the registry. Spark reduces and scores the rows."""

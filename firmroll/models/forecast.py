@@ -48,7 +48,8 @@ def openings(gold: DataFrame, observed_until: date) -> DataFrame:
             total(F.when(F.pmod(offset, MONTHS) == ahead, weighted)).alias("weight"),
         )
 
-    states = history.groupBy("origin", "uf").agg(F.array(*map(month, range(MONTHS))).alias("months"))
+    months = F.array(*map(month, range(MONTHS))).alias("months")
+    states = history.groupBy("origin", "uf").agg(months)
     country = Window.partitionBy("origin")
     weight, last_year = (F.sum(name).over(country) for name in ("weight", "last_year"))
     # The weighted years over the same weighted years one year earlier.

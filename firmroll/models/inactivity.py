@@ -39,14 +39,11 @@ class InactivityModel:
         """The chance for an enriched row. A value that training never saw has no weight."""
         log_odds = self.intercept + self.age_slope * _log_age()
         for name, trait in _traits().items():
-            by_value = F.from_json(F.lit(json.dumps(self.weights.get(name, {}))), _WEIGHTS_TYPE)
-            log_odds += F.coalesce(by_value[trait], F.lit(0.0))
+            weights = F.lit(json.dumps(self.weights.get(name, {})))
+            log_odds += F.coalesce(F.from_json(weights, "map<string, double>")[trait], F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
 
-_WEIGHTS_TYPE = "map<string, double>"
-
-
 def score(enriched: DataFrame) -> DataFrame:
     """Learn from the rows that are not held out, and give each row with a status its chance.
 
@@ -85,7 +82,11 @@ def fit(rows: DataFrame) -> InactivityModel:
         regParam=_PRIOR_PRECISION / cells.counts["taught"],
         tol=0.01,
     )
-    model = regression.fit(cells.rows.withColumn("features", features))
+    examples = cells.rows.select(features.alias("features"), "label", "weight").persist()
+    try:
+        model = regression.fit(examples)
+    finally:
+        examples.unpersist()
     coefficients = iter(model.coefficients.toArray().tolist())
     age_slope = next(coefficients)
     weights = {name: {value: next(coefficients) for value in values[name]} for name in traits}
@@ -99,7 +100,7 @@ def _log_age() -> Column:
 def _traits() -> dict[str, Column]:
     """Activity, place and contacts as text; nothing that is recorded along with the status."""
     traits = {
-        "past_first_year": F.signum("idade_em_anos"),
+        "past_first_year": F.col("idade_em_anos") > 0,
         "division": division_of(primary_code()),
         "state": F.when(matches("uf", "[A-Z]{2}"), F.col("uf")),
         "is_head_office": F.col("identificador_matriz_filial") == HEAD_OFFICE,

@@ -1,39 +1,35 @@
 """Segments of municipalities with a similar mix of activities, by weighted k-means.
 
 Spark reduces the establishments to one profile per municipality and makes Lloyd's passes over all
-profiles. Only the starting centres are sought locally, on a fixed number of the heaviest profiles,
-where the many restarts that avoid a poor optimum cost next to nothing.
+profiles. Spark's own k-means ignores weights when it picks its first centres, and so starts from
+villages with one shop. Here they are picked among a fixed number of the heaviest profiles.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.functions.activities import DIVISION_LENGTH, division_of, primary_code
+from firmroll.functions.activities import division_of, primary_code
 from firmroll.sources.storage import materialize
 
 SEGMENTS = 6
 
-_DIVISIONS = 10**DIVISION_LENGTH
-_SEED_PROFILES = 2048
-_RESTARTS = 16
-_SEED_PASSES = 25
+_SEED_PROFILES = 256
+_SEED_TRIALS = 32
+_SEED_PASSES = 20
 
 # Once no centre moves further, no profile is nearer to another centre by more than twice this.
 _SETTLED = 0.005
 
 
-def segment(
-    rows: DataFrame, segments: int = SEGMENTS, seed_profiles: int = _SEED_PROFILES
-) -> DataFrame:
+def segment(rows: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each municipality's ``segment`` and its ``distance`` from that segment's centre.
 
     A profile is the share of each division among the rows with a well-formed primary code. A
     centre is the mean of its members' profiles, weighted by their ``establishments``.
     """
-    profiles = materialize(_profiles(rows), "profiles")
-    heaviest = profiles.orderBy(F.desc("establishments"), "municipio").limit(seed_profiles)
-    centres = _starting_centres(heaviest, segments)
+    profiles = _profiles(rows)
+    centres = _starting_centres(profiles, segments)
     while np.linalg.norm((means := _means(profiles, centres)) - centres, axis=1).max() > _SETTLED:
         centres = means
     own_centre = _literal(means)[F.col("segment")]
@@ -46,15 +42,22 @@ def segment(
 
 
 def _profiles(rows: DataFrame) -> DataFrame:
-    division = division_of(primary_code()).cast("int").alias("division")
-    counts = rows.select("municipio", division).dropna().groupBy("municipio", "division").count()
-    places = counts.groupBy("municipio").agg(
-        F.sum("count").alias("establishments"),
-        F.map_from_entries(F.collect_list(F.struct("division", "count"))).alias("counts"),
+    """Each municipality's shares of the divisions that occur, of which there are at most 100."""
+    places = (
+        rows.groupBy("municipio", division_of(primary_code()).alias("division"))
+        .count()
+        .dropna()
+        .groupBy("municipio")
+        .agg(
+            F.sum("count").alias("establishments"),
+            F.map_from_entries(F.collect_list(F.struct("division", "count"))).alias("counts"),
+        )
     )
+    places = materialize(places, "places")
+    occurring = places.select(F.explode(F.map_keys("counts"))).distinct().collect()
     shares = F.transform(
-        F.sequence(F.lit(0), F.lit(_DIVISIONS - 1)),
-        lambda at: F.coalesce(F.col("counts")[at], F.lit(0)) / F.col("establishments"),
+        F.lit(sorted(division for (division,) in occurring)).cast("array<string>"),
+        lambda division: F.coalesce(F.col("counts")[division], F.lit(0)) / F.col("establishments"),
     )
     return places.select("municipio", "establishments", shares.alias("profile"))
 
@@ -63,12 +66,12 @@ def _means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
     """The weighted mean of the profiles nearest to each centre; one without any stays put."""
     weight = F.col("establishments")
     shares = profiles.withColumn("segment", _nearest(centres)).select(
-        "segment", weight, F.posexplode("profile").alias("division", "share")
+        "segment", weight, F.posexplode("profile").alias("axis", "share")
     )
-    cells = shares.groupBy("segment", "division").agg(F.sum(weight * F.col("share")) / F.sum(weight))
+    cells = shares.groupBy("segment", "axis").agg(F.sum(weight * F.col("share")) / F.sum(weight))
     means = centres.copy()
-    for number, division, share in cells.collect():
-        means[number, division] = share
+    for number, axis, share in cells.collect():
+        means[number, axis] = share
     return means
 
 
@@ -89,22 +92,23 @@ def _literal(centres: np.ndarray) -> Column:
 
 
 def _starting_centres(profiles: DataFrame, segments: int) -> np.ndarray:
-    sample = profiles.collect()
-    if not sample:
-        return np.zeros((1, _DIVISIONS))
-    points = np.array([row.profile for row in sample])
-    weights = np.array([row.establishments for row in sample], dtype=float)
+    """The cheapest outcome of several trials on the heaviest profiles."""
+    heaviest = profiles.orderBy(F.desc("establishments"), "municipio").take(_SEED_PROFILES)
+    if not heaviest:
+        return np.zeros((1, 0))
+    points = np.array([row.profile for row in heaviest])
+    weights = np.array([row.establishments for row in heaviest], dtype=float)
     random = np.random.default_rng(0)
-    trials = (_k_means(points, weights, segments, random) for _ in range(_RESTARTS))
+    trials = (_trial(points, weights, segments, random) for _ in range(_SEED_TRIALS))
     return min(trials, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
 
 
-def _k_means(
+def _trial(
     points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
 ) -> np.ndarray:
-    """One trial of k-means++ (Arthur and Vassilvitskii, 2007)."""
+    """Centres by k-means++ (Arthur and Vassilvitskii, 2007); fewer if the points are fewer."""
     centres, odds = points[:0], weights
-    while len(centres) < segments and odds.sum() > 1e-9:
+    while len(centres) < segments and odds.any():
         centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
         odds = weights * _distances(points, centres).min(axis=1)
     for _ in range(_SEED_PASSES):
@@ -116,5 +120,4 @@ def _k_means(
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each centre."""
-    lengths = np.einsum("ij,ij->i", points, points)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(lengths - 2 * points @ centres.T, 0)
+    return ((points[:, None] - centres) ** 2).sum(axis=2)

@@ -19,19 +19,28 @@ def top_activities(rows: DataFrame, activities: DataFrame, limit: int = 10) -> D
     """The commonest primary codes with their description, active rows and share."""
     counts = (
         rows.where(F.col("cnae_fiscal_principal").isNotNull())
-        .groupBy(F.col("cnae_fiscal_principal").alias("cnae"))
-        .agg(count_rows().alias("establishments"), F.count_if(is_active()).alias("active"))
+        .groupBy(F.col("cnae_fiscal_principal").alias("cnae"), is_active().alias("is_active"))
+        .count()
+    )
+    # The total and the ranking are both made from these counts, and so share one scan.
+    with_code = counts.agg(F.sum("count")).scalar()
+    codes = counts.groupBy("cnae").agg(
+        F.sum("count").alias("establishments"),
+        F.sum(F.when(F.col("is_active"), F.col("count")).otherwise(0)).alias("active"),
     )
     order = [F.desc("establishments"), F.asc("cnae")]
-    best = counts.orderBy(*order).limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    with_code = rows.agg(F.count("cnae_fiscal_principal")).scalar()
-    return best.join(activities, "cnae", "left").select(
-        "position",
-        "cnae",
-        "descricao",
-        "establishments",
-        "active",
-        (F.col("establishments") / with_code).alias("share"),
+    return (
+        codes.orderBy(*order)
+        .limit(limit)
+        .join(activities, "cnae", "left")
+        .select(
+            F.row_number().over(Window.orderBy(*order)).alias("position"),
+            "cnae",
+            "descricao",
+            "establishments",
+            "active",
+            (F.col("establishments") / with_code).alias("share"),
+        )
     )
 
 
@@ -66,15 +75,19 @@ def leading_by_municipality(rows: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def primary_and_secondary_counts(rows: DataFrame, activities: DataFrame) -> DataFrame:
-    """Per well-formed code: the rows that have it as primary, the others that list it."""
-    coded = rows.select(primary_code().alias("primary"), is_active().alias("is_active"), all_codes().alias("codes"))
-    is_primary = F.col("cnae").eqNullSafe(F.col("primary"))
-    counts = _explode(coded, "codes", "cnae").groupBy("cnae").agg(
-        F.count_if(is_primary).alias("as_primary"),
-        F.count_if(~is_primary).alias("as_secondary"),
-        F.count_if("is_active").alias("active"),
+    """Per well-formed code: the rows that have it as primary, and the others that list it."""
+    is_primary = F.col("cnae").eqNullSafe(F.col("cnae_fiscal_principal"))
+    counts = (
+        rows.withColumn("cnae", F.explode(all_codes()))
+        .groupBy("cnae")
+        .agg(
+            F.count_if(is_primary).alias("as_primary"),
+            F.count_if(~is_primary).alias("as_secondary"),
+            F.count_if(is_active()).alias("active"),
+        )
     )
-    return counts.join(activities, "cnae", "left").select("cnae", "descricao", "as_primary", "as_secondary", "active")
+    labelled = counts.join(activities, "cnae", "left")
+    return labelled.select("cnae", "descricao", "as_primary", "as_secondary", "active")
 
 
 def co_occurrence(rows: DataFrame) -> DataFrame:
@@ -83,7 +96,8 @@ def co_occurrence(rows: DataFrame) -> DataFrame:
     Pairs arise only within one row's own list, never between rows, and are counted in the task
     that makes them. The tally is bounded by the codes, not by the rows.
     """
-    tally = materialize(_pairs(rows).groupBy("a", "b").agg(count_rows().alias("together")), "tally")
+    tally = _pairs(_tiles(rows)).groupBy("a", "b").agg(count_rows().alias("together"))
+    tally = materialize(tally, "tally")
     a, b, together = F.col("a"), F.col("b"), F.col("together")
     singles = tally.where(a == b)
     coded_rows = singles.where(a == _ANY_CODE).select(together).scalar()
@@ -103,11 +117,12 @@ def co_occurrence(rows: DataFrame) -> DataFrame:
 
 
 def active_in_division(gold: DataFrame, division: str) -> DataFrame:
-    """Name, address and e-mail of the active rows with a primary or secondary code of a division."""
+    """Name, address and e-mail of the active rows that have any code of a division."""
     by_primary = division_of(primary_code()) == division
     by_any = F.exists(all_codes(), lambda code: division_of(code) == division)
     # A cheap test first, which spares most rows the parsing of their list.
-    mentioned = F.col("cnae_fiscal_principal").startswith(division) | F.col("cnae_fiscal_secundaria").contains(division)
+    mentioned = F.col("cnae_fiscal_principal").startswith(division)
+    mentioned |= F.col("cnae_fiscal_secundaria").contains(division)
     return gold.where(is_active() & mentioned & by_any).select(
         "cnpj_completo",
         "nome_fantasia",
@@ -121,33 +136,36 @@ def active_in_division(gold: DataFrame, division: str) -> DataFrame:
     )
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """Per row: each pair ``a <= b`` of its codes as numbers, and once ``_ANY_CODE`` twice."""
-    codes = F.sort_array(all_codes().cast("array<int>"))
-    is_long = F.coalesce(F.octet_length("cnae_fiscal_secundaria"), F.lit(0)) > _TILE * (CODE_LENGTH + 1)
-    short = rows.where(~is_long).select(codes.alias("left")).select("left", F.col("left").alias("right"), F.lit(True).alias("first"))
+def _tiles(rows: DataFrame) -> DataFrame:
+    """The sorted codes to pair as ``left`` and ``right``; one tile of each row is its ``first``.
+
+    An ordinary list is a single tile and stays where it is. The tiles of a very long list are
+    spread over the cluster, because the work grows with the square of its length.
+    """
+    codes = F.sort_array(all_codes().cast("array<int>")).alias("codes")
+    listed_bytes = F.coalesce(F.octet_length("cnae_fiscal_secundaria"), F.lit(0))
+    is_long = listed_bytes > _TILE * (CODE_LENGTH + 1)
+    whole = rows.where(~is_long).select(codes).select("codes", "codes", F.lit(True))
 
-    def tile(index: str) -> Column:
+    def side(index: str) -> Column:
         return F.slice("codes", F.col(index) * _TILE + 1, _TILE)
 
     last_tile = F.floor(F.greatest(F.size("codes") - 1, F.lit(0)) / _TILE).cast("int")
-    long = (
+    pieces = (
         rows.where(is_long)
-        .select(codes.alias("codes"))
+        .select(codes)
         .withColumn("i", F.explode(F.sequence(F.lit(0), last_tile)))
         .withColumn("j", F.explode(F.sequence(F.col("i"), last_tile)))
-        .select(tile("i").alias("left"), tile("j").alias("right"), (F.col("j") == 0).alias("first"))
+        .select(side("i").alias("left"), side("j").alias("right"), (F.col("j") == 0).alias("first"))
         .repartition(shuffle_partitions(rows.sparkSession), "left", "right", F.spark_partition_id())
     )
+    return pieces.union(whole)
+
+
+def _pairs(tiles: DataFrame) -> DataFrame:
+    """Each pair ``a <= b`` of a row's codes, and once per row ``_ANY_CODE`` with itself."""
     counts_row = F.col("first") & (F.size("left") > 0)
-    tiles = short.union(long).select(F.when(counts_row, F.array_append("left", _ANY_CODE)).otherwise(F.col("left")).alias("left"), "right")
-    halves = _explode(tiles, "left", "a")
+    left = F.when(counts_row, F.array_append("left", _ANY_CODE)).otherwise(F.col("left"))
+    halves = tiles.select(F.explode(left).alias("a"), "right")
     partners = F.when(F.col("a") == _ANY_CODE, F.array("a")).otherwise(F.col("right"))
     return halves.select("a", F.explode(partners).alias("b")).where(F.col("a") <= F.col("b"))
-
-
-def _explode(rows: DataFrame, array: str, item: str) -> DataFrame:
-    # Before a plain explode, the optimizer would compute the array twice more to test it for
-    # emptiness.
-    exploded = rows.withColumn(item, F.explode_outer(array)).drop(array)
-    return exploded.where(F.col(item).isNotNull())

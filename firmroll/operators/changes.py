@@ -5,16 +5,19 @@ can be delivered twice and out of order; nothing here depends on how they arrive
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmroll.functions.dates import month_start
 from firmroll.functions.measures import count_rows, is_active, total
 from firmroll.functions.text import all_present, names_where
 from firmroll.operators.layers import usable
-from firmroll.operators.skew import per_key, salted_join
+from firmroll.operators.skew import HotKeys, per_key, salted_join
 from firmroll.operators.windows import Windows
 from firmroll.schema import COLUMNS, IDENTIFIER, REQUIRED, STATUS, VERSION
+from firmroll.sources.storage import materialize
 
 
 def is_accepted() -> Column:
@@ -41,20 +44,27 @@ def newest(
 
 
 def changed_fields(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per updated identifier: the columns in which its newest version matches no base row."""
-    compared = [name for name in COLUMNS if name not in IDENTIFIER]
-    updates = accepted(updates)
-    latest = newest(updates).select(*IDENTIFIER, F.struct(*compared).alias("new"))
-    pairs = salted_join(accepted(raw), latest, IDENTIFIER)
-    changed = {name: ~F.bool_or(F.col(name).eqNullSafe(F.col(f"new.{name}"))) for name in compared}
-    differences = pairs.groupBy(*IDENTIFIER).agg(names_where(changed).alias("changed_columns"))
+    """Per updated identifier: the columns in which its newest version matches no base row.
 
+    The base is first narrowed to the updated identifiers. Where those are few enough for Spark
+    to broadcast, as after a day's deliveries, no other base row is shuffled.
+    """
+    updates, base = accepted(updates), accepted(raw)
     versions = (
         updates.select(*IDENTIFIER, *VERSION)
         .distinct()
         .groupBy(*IDENTIFIER)
         .agg(F.max(F.struct(*VERSION)).alias("latest"), count_rows().alias("versions"))
     )
+    versions = materialize(versions, "versions")
+
+    compared = [name for name in COLUMNS if name not in IDENTIFIER]
+    hot = HotKeys(base, IDENTIFIER)
+    touched = hot.join(base, versions.select(*IDENTIFIER), "left_semi")
+    pairs = hot.join(touched, newest(updates).select(*IDENTIFIER, F.struct(*compared).alias("new")))
+    changed = {name: F.expr(f"NOT bool_or({name} <=> new.{name})") for name in compared}
+    differences = pairs.groupBy(*IDENTIFIER).agg(names_where(changed).alias("changed_columns"))
+
     columns = F.col("changed_columns")
     kind = F.when(columns.isNull(), "new").when(columns == "", "unchanged").otherwise("changed")
     return versions.join(differences, list(IDENTIFIER), "left").select(
@@ -71,9 +81,36 @@ def status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
     The base extract is the first version; of conflicting base rows the greatest status counts.
     """
-    base = accepted(raw).select(*IDENTIFIER, STATUS)
-    later = accepted(updates).select(*IDENTIFIER, *VERSION, STATUS)
-    return per_key(later.unionByName(base, allowMissingColumns=True), IDENTIFIER, _periods)
+    return per_key(_timeline(raw, updates, STATUS), IDENTIFIER, _periods)
+
+
+def transitions(raw: DataFrame, updates: DataFrame, column: str) -> DataFrame:
+    """Per month: the ``changes`` that took ``column`` from an ``old_value`` to a ``new_value``.
+
+    An establishment's first version is no change; of conflicting base rows the greatest counts.
+    """
+
+    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
+        return _turning_points(rows, windows, column).where(F.col("before").isNotNull())
+
+    return (
+        per_key(_timeline(raw, updates, column), IDENTIFIER, steps)
+        .groupBy(
+            month_start("extracted_at").alias("month_start"),
+            F.col(f"before.{column}").alias("old_value"),
+            F.col(column).alias("new_value"),
+        )
+        .agg(count_rows().alias("changes"))
+    )
+
+
+def registry_on(raw: DataFrame, updates: DataFrame, day: date) -> DataFrame:
+    """The raw rows as they stood at the end of ``day``, with the ``update_id`` of updated ones."""
+    known = accepted(updates).where(F.to_date("extracted_at") <= F.lit(day))
+    replaced = materialize(known.select(*IDENTIFIER).distinct(), "replaced")
+    untouched = salted_join(raw, replaced, IDENTIFIER, "left_anti")
+    latest = newest(known).select(*COLUMNS, "update_id")
+    return latest.unionByName(untouched, allowMissingColumns=True)
 
 
 def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -84,7 +121,8 @@ def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """
     updates = accepted(updates).withColumn("since", F.last_day(F.to_date("extracted_at")))
     first_updates = updates.groupBy(*IDENTIFIER).agg(F.min("since").alias("until"))
-    base_spans = salted_join(usable(raw), first_updates, IDENTIFIER, "left")
+    base = usable(raw).select(*IDENTIFIER, "uf", STATUS)
+    base_spans = salted_join(base, first_updates, IDENTIFIER, "left")
     # One version per month is left of an identifier before this window.
     successor = F.lead("since").over(Window.partitionBy(*IDENTIFIER).orderBy("since"))
     later_spans = newest(updates, [*IDENTIFIER, "since"]).withColumn("until", successor)
@@ -112,14 +150,26 @@ def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _periods(rows: DataFrame, windows: Windows) -> DataFrame:
-    versions = rows.groupBy(*IDENTIFIER, *VERSION).agg(F.max(STATUS).alias(STATUS))
-    # Wrapped in a struct, so that a null status differs from there being no earlier version.
-    status = F.struct(STATUS)
+def _timeline(raw: DataFrame, updates: DataFrame, column: str) -> DataFrame:
+    """Every stated value of a column. Base rows have a null version, which sorts first."""
+    base = accepted(raw).select(*IDENTIFIER, column)
+    later = accepted(updates).select(*IDENTIFIER, *VERSION, column)
+    return later.unionByName(base, allowMissingColumns=True)
+
+
+def _turning_points(timeline: DataFrame, windows: Windows, column: str) -> DataFrame:
+    """Each first version, and each later one that differs in ``column`` from that ``before``."""
+    versions = timeline.groupBy(*IDENTIFIER, *VERSION).agg(F.max(column).alias(column))
+    # Wrapped in a struct, so that a null value differs from there being no earlier version.
+    value = F.struct(column)
     marked = windows.look_back(
-        versions, VERSION, 1, lambda window: {"before": F.lag(status).over(window)}
+        versions, VERSION, 1, lambda window: {"before": F.lag(value).over(window)}
     )
-    starts = marked.where(~status.eqNullSafe(F.col("before"))).drop("before")
+    return marked.where(~value.eqNullSafe(F.col("before")))
+
+
+def _periods(timeline: DataFrame, windows: Windows) -> DataFrame:
+    starts = _turning_points(timeline, windows, STATUS).drop("before")
     numbered = windows.running_sum(starts, VERSION, F.lit(1))
     closed = windows.look_back(
         numbered,

@@ -31,6 +31,7 @@ def infer_types(rows: DataFrame) -> DataFrame:
     positions = positions.select(F.col("id").cast("int").alias("position"))
     numeric = (F.col("non_null") > 0) & (F.col("numbers") == F.col("non_null"))
     whole = F.col("integers") == F.col("non_null")
+    type_name = F.when(numeric & whole, "bigint").when(numeric, "double").otherwise("string")
     return positions.join(found, "position", "left").select(
         "position",
         F.when(numeric, "number").otherwise("text").alias("kind"),
@@ -38,7 +39,7 @@ def infer_types(rows: DataFrame) -> DataFrame:
         F.when(numeric, F.col("leading_zeros")).otherwise(0).alias("leading_zeros"),
         F.when(numeric, F.col("min_value")).alias("min_value"),
         F.when(numeric, F.col("max_value")).alias("max_value"),
-        F.when(numeric & whole, "bigint").when(numeric, "double").otherwise("string").alias("type_name"),
+        type_name.alias("type_name"),
     )
 
 

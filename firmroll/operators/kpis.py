@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmroll.functions.evaluation import computed_once
 from firmroll.functions.measures import count_rows, is_active, status_split, total
+from firmroll.schema import STATUS
 
 # The rows of the key/value summary, in the order in which it is written.
 SUMMARY_ROWS = (
@@ -99,7 +101,8 @@ def openings_by_year(gold: DataFrame) -> DataFrame:
 
 def age_distribution(gold: DataFrame) -> DataFrame:
     """Establishments of each age by status, with the share that is no older."""
-    aged = gold.where(F.col("idade_em_anos").isNotNull())
+    ages = gold.select(STATUS, computed_once(idade_em_anos=F.col("idade_em_anos")))
+    aged = ages.where(F.col("idade_em_anos").isNotNull())
     rising = Window.orderBy("idade_em_anos")
     everyone = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.sum("establishments").over(rising) / F.sum("establishments").over(everyone)

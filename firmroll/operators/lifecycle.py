@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.dates import compact_date, month_start
+from firmroll.functions.evaluation import computed_once
 from firmroll.functions.measures import count_rows
-from firmroll.schema import CLOSED, DAYS_PER_YEAR
+from firmroll.schema import CLOSED, DAYS_PER_YEAR, STATUS
 
 HORIZON_YEARS = (1, 2, 5, 10)
 
@@ -18,12 +19,10 @@ def lifespans(gold: DataFrame) -> DataFrame:
 
     ``closed`` is null unless the row is closed on a readable day that is not before it opened.
     """
-    is_closed = F.col("situacao_cadastral").eqNullSafe(CLOSED)
+    is_closed = F.col(STATUS).eqNullSafe(CLOSED)
+    closed = F.when(is_closed, compact_date("data_situacao_cadastral"))
     rows = gold.select(
-        "uf",
-        F.col("data_abertura").alias("opened"),
-        is_closed.alias("is_closed"),
-        F.when(is_closed, compact_date("data_situacao_cadastral")).alias("closed"),
+        "uf", computed_once(opened=F.col("data_abertura"), is_closed=is_closed, closed=closed)
     )
     plausible = F.when(F.col("closed") >= F.col("opened"), F.col("closed"))
     return rows.where(F.col("opened").isNotNull()).withColumn("closed", plausible)
@@ -32,28 +31,36 @@ def lifespans(gold: DataFrame) -> DataFrame:
 def monthly_flows(gold: DataFrame) -> DataFrame:
     """Openings, closures and the resulting stock per state and month."""
     months = F.array(month_start("opened"), month_start("closed"))
-    events = lifespans(gold).select("uf", F.posexplode(months).alias("is_closure", "month_start"))
+    events = lifespans(gold).select("uf", F.posexplode(months).alias("event", "month_start"))
+    is_opening = F.col("event") == 0
     flows = (
         events.where(F.col("month_start").isNotNull())
         .groupBy("uf", "month_start")
-        .agg(F.count_if(F.col("is_closure") == 0).alias("openings"), F.sum("is_closure").alias("closures"))
+        .agg(F.count_if(is_opening).alias("openings"), F.count_if(~is_opening).alias("closures"))
     )
     so_far = Window.partitionBy("uf").orderBy("month_start")
     return flows.withColumn("stock", F.sum(F.col("openings") - F.col("closures")).over(so_far))
 
 
-def cohort_survival(gold: DataFrame, observed_until: date, horizons: Sequence[int] = HORIZON_YEARS) -> DataFrame:
+def cohort_survival(
+    gold: DataFrame, observed_until: date, horizons: Sequence[int] = HORIZON_YEARS
+) -> DataFrame:
     """Per opening year and horizon: of those old enough to tell, the share that lasted so long.
 
     Closed rows without a usable closing day are left out, since they could count either way.
     """
     known = lifespans(gold).where(~F.col("is_closed") | F.col("closed").isNotNull())
-    marks = known.withColumn("horizon_years", F.explode(F.lit(list(horizons))))
-    mark = F.date_add("opened", F.col("horizon_years") * DAYS_PER_YEAR)
-    survived = F.col("closed").isNull() | (F.col("closed") > mark)
+    spans = known.select(
+        F.year("opened").alias("opening_year"),
+        F.datediff(F.lit(observed_until), "opened").alias("days_observed"),
+        F.datediff("closed", "opened").alias("days_open"),
+    )
+    horizon = F.col("horizon_years") * DAYS_PER_YEAR
+    survived = F.col("days_open").isNull() | (F.col("days_open") > horizon)
     return (
-        marks.where(mark <= F.lit(observed_until))
-        .groupBy(F.year("opened").alias("opening_year"), "horizon_years")
+        spans.withColumn("horizon_years", F.explode(F.lit(list(horizons))))
+        .where(F.col("days_observed") >= horizon)
+        .groupBy("opening_year", "horizon_years")
         .agg(count_rows().alias("observed"), F.count_if(survived).alias("survived"))
         .withColumn("survival_rate", F.col("survived") / F.col("observed"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmroll.functions import contacts
 from firmroll.functions.measures import count_rows
-from firmroll.functions.text import empty_to_null, folded_words
+from firmroll.functions.text import empty_to_null, folded_words, ungarbled
 from firmroll.operators.graph import connected_components
 from firmroll.operators.skew import per_key, salted_join
 from firmroll.operators.windows import Windows
@@ -74,7 +74,7 @@ def same_business(rows: DataFrame) -> DataFrame:
     named = rows.where(F.col("nome_fantasia").isNotNull()).select(
         *IDENTIFIER,
         "nome_fantasia",
-        "logradouro",
+        ungarbled("logradouro").alias("street"),
         "cep",
         "municipio",
         # 'S/N', '0' and null all say that there is no house number.
@@ -99,13 +99,14 @@ def _matching_sites(named: DataFrame, windows: Windows) -> DataFrame:
     companies = {"low": F.min("cnpj_basico"), "high": F.max("cnpj_basico")}
     is_shared = F.col("low") != F.col("high")
 
-    street = empty_to_null(F.array_join(_telling_words("logradouro", _STREET_FILLERS), ""))
+    street = empty_to_null(F.array_join(folded_words("street", _STREET_FILLERS.split()), ""))
     places = F.array(street, contacts.postal_code("cep"))
-    sites = named.distinct().withColumn("place", F.explode(places)).dropna(subset=["place"])
+    sites = named.withColumn("place", F.explode(places)).dropna(subset=["place"])
     # Only where two companies share a place is it worth spelling out the variants of a name.
-    candidates = windows.aggregate(sites, ["place"], **companies).where(is_shared)
+    candidates = windows.aggregate(sites.drop("street", "cep").distinct(), ["place"], **companies)
+    names = candidates.where(is_shared).withColumn("name", ungarbled("nome_fantasia"))
 
-    words = candidates.withColumn("words", _telling_words("nome_fantasia", _NAME_FILLERS))
+    words = names.withColumn("words", folded_words("name", _NAME_FILLERS.split()))
     spelled = words.select(
         *windows.keys,
         "place",
@@ -120,10 +121,6 @@ def _matching_sites(named: DataFrame, windows: Windows) -> DataFrame:
     return matched.where(is_shared).select("node", "hub")
 
 
-def _telling_words(text: str, fillers: str) -> Column:
-    return F.array_except(folded_words(text), F.split(F.lit(fillers), r"\s+"))
-
-
 def _spellings(words: Column) -> Column:
     """A name as written, with its words sorted, and with each one of its letters left out."""
     written = F.array_join(words, "")

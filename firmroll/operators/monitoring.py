@@ -25,6 +25,9 @@ FEW_RECORDS_DIVISOR = 2
 
 _QUANTILES = {"median_seconds": 0.5, "p95_seconds": 0.95}
 
+# Holds any bigint, and leaves room for sums and differences of them.
+_EXACT = "decimal(19,0)"
+
 
 def run_log(attempts: DataFrame) -> DataFrame:
     """One row per run and stage, from the stage's last attempt; nulls where there was none."""
@@ -39,12 +42,12 @@ def run_log(attempts: DataFrame) -> DataFrame:
         "num_partitions",
         "num_cols",
     )
-    stages = [
-        F.struct(F.lit(number).alias("stage_no"), F.lit(task).alias("task"), _last_try(task, F.col("measured")).alias("last"))
-        for number, task in enumerate(STAGES, 1)
-    ]
-    runs = attempts.withColumn("measured", measured).groupBy("run_id").agg(F.array(stages).alias("stages"))
-    return runs.select("run_id", F.inline("stages")).select("run_id", "stage_no", "task", "last.*")
+    last_tries = F.array(*(_last_try(task, F.col("measured")) for task in STAGES))
+    runs = attempts.withColumn("measured", measured).groupBy("run_id").agg(last_tries.alias("all"))
+    index = F.col("index")
+    return runs.select("run_id", F.posexplode("all").alias("index", "last")).select(
+        "run_id", (index + 1).alias("stage_no"), F.lit(list(STAGES))[index].alias("task"), "last.*"
+    )
 
 
 def stage_progress(attempts: DataFrame) -> DataFrame:
@@ -58,18 +61,22 @@ def stage_progress(attempts: DataFrame) -> DataFrame:
 
 def run_summary(attempts: DataFrame) -> DataFrame:
     """Per run: attempts, elapsed and working time, the slowest stage and where to restart."""
-    stage_no = F.array_position(F.lit(list(STAGES)), F.col("task"))
     finished = F.col("fim").isNotNull()
-    unfinished_stages = (F.when(~F.coalesce(_last_try(task, finished), F.lit(False)), task) for task in STAGES)
-    once = attempts.where(F.col("task").isin(*STAGES)).select(*ATTEMPT_KEY, "inicio", "fim").distinct()
-    return once.groupBy("run_id").agg(
-        count_rows().alias("attempts"),
-        F.count_if(~finished).alias("failed_attempts"),
-        F.min("inicio").alias("started"),
-        seconds_between(F.min("inicio"), F.max("fim")).cast("double").alias("wall_seconds"),
-        F.sum(_seconds()).cast("double").alias("busy_seconds"),
-        F.max_by("task", F.when(finished, F.struct(_seconds(), -stage_no))).alias("slowest_task"),
-        F.coalesce(*unfinished_stages).alias("restart_task"),
+    slowness = F.when(finished, F.struct(_seconds(), -_stage_no()))
+    unfinished = (F.when(~_last_try(task, finished).eqNullSafe(True), task) for task in STAGES)
+    staged = attempts.where(F.col("task").isin(*STAGES)).select(*ATTEMPT_KEY, "inicio", "fim")
+    return (
+        staged.distinct()
+        .groupBy("run_id")
+        .agg(
+            count_rows().alias("attempts"),
+            F.count_if(~finished).alias("failed_attempts"),
+            F.min("inicio").alias("started"),
+            seconds_between(F.min("inicio"), F.max("fim")).cast("double").alias("wall_seconds"),
+            F.sum(_seconds()).cast("double").alias("busy_seconds"),
+            F.max_by("task", slowness).alias("slowest_task"),
+            F.coalesce(*unfinished).alias("restart_task"),
+        )
     )
 
 
@@ -78,7 +85,6 @@ def resource_trends(attempts: DataFrame) -> DataFrame:
 
     The quantiles are exact. They come from ranks, so no task holds a month's durations.
     """
-    group = ["task", "month_start"]
     finished = F.col("fim").isNotNull()
     rows = attempts.select(
         *ATTEMPT_KEY,
@@ -88,71 +94,85 @@ def resource_trends(attempts: DataFrame) -> DataFrame:
         F.when(finished, _memory_mb()).alias("memory_mb"),
         "registros",
     )
-    seconds = F.col("seconds")
-
-    def quantile(q: float) -> Column:
-        position = (F.col("overall") - 1) * q
-        below, above = (
-            F.max(F.when(F.col("running") - 1 == rank, seconds.cast("double")))
-            for rank in (F.floor(position), F.ceil(position))
-        )
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    def trends(rows: DataFrame, windows: Windows) -> DataFrame:
-        order = [seconds, "run_id", "try_number"]
-        ranked = windows.running_sum(rows.distinct(), order, seconds.isNotNull().cast("int"))
-        productive = (F.col("registros") > 0) & (seconds > 0)
-        records = F.sum(F.when(productive, F.col("registros").cast("double")))
-        return ranked.groupBy(*group).agg(
-            count_rows().alias("attempts"),
-            F.count_if(seconds.isNull()).alias("failed"),
-            *(quantile(q).alias(name) for name, q in _QUANTILES.items()),
-            F.avg("cpu").alias("mean_cpu"),
-            F.max("memory_mb").alias("max_memory_mb"),
-            rate(records, F.sum(F.when(productive, seconds))).alias("records_per_second"),
-        )
-
-    return per_key(rows, group, trends)
+    return per_key(rows, ["task", "month_start"], _trends)
 
 
 def anomalies(attempts: DataFrame) -> DataFrame:
     """Finished attempts that were ``slow``, had ``few_records`` or found ``no_input``.
 
     An attempt is compared with the mean of those before it in its feed and stage. Sums are
-    compared instead of means, in decimals, so that no rounding decides a borderline case.
+    compared instead of means, in decimals, so that a borderline case is decided exactly.
     """
     rows = attempts.where(F.col("fim").isNotNull()).select(
-        "feed", "task", *ATTEMPT_ORDER, _seconds().alias("seconds"), F.col("registros").cast("decimal(19,0)").alias("records")
+        "feed",
+        "task",
+        *ATTEMPT_ORDER,
+        _seconds().alias("seconds"),
+        F.col("registros").cast(_EXACT).alias("records"),
     )
 
-    def history(window: WindowSpec) -> dict[str, Column]:
-        before = window.rowsBetween(-HISTORY_LENGTH, -1)
-        return {
-            f"{name}_{aggregate.__name__}": aggregate(name).over(before)
-            for name in ("seconds", "records")
-            for aggregate in (F.sum, F.count)
-        }
-
-    def with_history(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.look_back(rows.distinct(), ATTEMPT_ORDER, HISTORY_LENGTH, history)
+    def scaled(measure: str) -> Column:
+        """The measure times the length of its history; null if that is too short to judge by."""
+        earlier = F.col(f"{measure}_count")
+        return F.when(earlier >= LEAST_HISTORY, F.col(measure) * earlier.cast("tinyint"))
 
-    def finding(kind: str, holds: Column, measure: str, judged: bool = True) -> Column:
-        earlier, summed = F.col(f"{measure}_count"), F.col(f"{measure}_sum")
-        baseline = F.when(F.lit(judged), F.try_divide(summed.cast("double"), earlier))
-        found = F.struct(F.lit(kind).alias("kind"), F.col(measure).cast("double").alias("observed"), baseline.alias("baseline"))
-        return F.when(holds & ((earlier >= LEAST_HISTORY) | F.lit(not judged)), found)
+    def mean(measure: str) -> Column:
+        return F.try_divide(F.col(f"{measure}_sum").cast("double"), f"{measure}_count")
 
-    def scaled(measure: str) -> Column:
-        return F.col(measure) * F.col(f"{measure}_count").cast("tinyint")
+    def finding(kind: str, holds: Column, measure: str, baseline: Column) -> Column:
+        values = {"kind": F.lit(kind), "observed": F.col(measure).cast("double"), "base": baseline}
+        return F.when(holds, F.struct(*(value.alias(name) for name, value in values.items())))
 
     is_extract = F.col("task") == STAGES[0]
+    is_slow = scaled("seconds") > F.col("seconds_sum") * SLOW_FACTOR
+    has_few = scaled("records") * FEW_RECORDS_DIVISOR < F.col("records_sum")
+    has_none = F.col("records") == 0
     findings = F.array(
-        finding("slow", scaled("seconds") > F.col("seconds_sum") * SLOW_FACTOR, "seconds"),
-        finding("few_records", ~is_extract & (scaled("records") * FEW_RECORDS_DIVISOR < F.col("records_sum")), "records"),
-        finding("no_input", is_extract & (F.col("records") == 0), "records", judged=False),
+        finding("slow", is_slow, "seconds", mean("seconds")),
+        finding("few_records", ~is_extract & has_few, "records", mean("records")),
+        finding("no_input", is_extract & has_none, "records", F.lit(None).cast("double")),
+    )
+    found = per_key(rows, ["feed", "task"], _with_history).select("*", F.inline(findings))
+    return found.where(F.col("kind").isNotNull()).select(
+        *ATTEMPT_KEY, "kind", "feed", "observed", F.col("base").alias("baseline")
+    )
+
+
+def _trends(rows: DataFrame, windows: Windows) -> DataFrame:
+    seconds = F.col("seconds")
+    order = [seconds, "run_id", "try_number"]
+    ranked = windows.running_sum(rows.distinct(), order, seconds.isNotNull().cast("int"))
+
+    def quantile(fraction: float) -> Column:
+        position = (F.col("overall") - 1) * fraction
+        below, above = (
+            F.max(F.when(F.col("running") - 1 == rank, seconds.cast("double")))
+            for rank in (F.floor(position), F.ceil(position))
+        )
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    productive = (F.col("registros") > 0) & (seconds > 0)
+    records = F.sum(F.when(productive, F.col("registros").cast("double")))
+    return ranked.groupBy(*windows.keys).agg(
+        count_rows().alias("attempts"),
+        F.count_if(seconds.isNull()).alias("failed"),
+        *(quantile(fraction).alias(name) for name, fraction in _QUANTILES.items()),
+        F.avg("cpu").alias("mean_cpu"),
+        F.max("memory_mb").alias("max_memory_mb"),
+        rate(records, F.sum(F.when(productive, seconds))).alias("records_per_second"),
     )
-    flagged = per_key(rows, ["feed", "task"], with_history).select(*ATTEMPT_KEY, "feed", F.inline(findings))
-    return flagged.where(F.col("kind").isNotNull()).select(*ATTEMPT_KEY, "kind", "feed", "observed", "baseline")
+
+
+def _with_history(rows: DataFrame, windows: Windows) -> DataFrame:
+    def history(window: WindowSpec) -> dict[str, Column]:
+        before = window.rowsBetween(-HISTORY_LENGTH, -1)
+        return {
+            f"{measure}_{name}": aggregate(measure).over(before)
+            for measure in ("seconds", "records")
+            for name, aggregate in {"sum": F.sum, "count": F.count}.items()
+        }
+
+    return windows.look_back(rows.distinct(), ATTEMPT_ORDER, HISTORY_LENGTH, history)
 
 
 def _stage_no() -> Column:
@@ -168,7 +188,7 @@ def _cpu_percent() -> Column:
 
 
 def _memory_mb() -> Column:
-    return (F.col("mem_fim").cast("decimal(19,0)") - F.col("mem_inicio")).cast("double") / BYTES_PER_MIB
+    return (F.col("mem_fim").cast(_EXACT) - F.col("mem_inicio")).cast("double") / BYTES_PER_MIB
 
 
 def _last_try(task: str, value: Column) -> Column:

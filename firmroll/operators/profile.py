@@ -10,6 +10,8 @@ from firmroll.functions.dates import month_start
 from firmroll.functions.measures import count_rows, total
 from firmroll.schema import BYTES_PER_MIB, COLUMNS, DEFAULTS
 
+Measures = Callable[[str], dict[str, Column]]
+
 _STATISTICS: dict[str, Callable[[Column], Column]] = {
     "count": F.count,
     "mean": F.avg,
@@ -17,6 +19,7 @@ _STATISTICS: dict[str, Callable[[Column], Column]] = {
     "min": F.min,
     "max": F.max,
 }
+_STATISTICS_TYPE = "struct<count bigint, mean double, stddev double, min double, max double>"
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -25,48 +28,49 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def per_column(
-    rows: DataFrame, measures: Callable[[str], dict[str, Column]], columns: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, measures: Measures, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Aggregate ``measures(name)`` for all ``columns`` at once and give each column a row.
 
     The result has ``by``, ``row_count``, ``column_name`` and the measures. Only the single wide
     row of each group is turned on its side, never the table.
     """
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), *(m.alias(key) for key, m in measures(name).items()))
-        for name in columns
-    ]
-    wide = rows.groupBy(*by).agg(count_rows().alias("row_count"), F.array(entries).alias("entries"))
+
+    def entry(name: str) -> Column:
+        values = (value.alias(key) for key, value in measures(name).items())
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    entries = F.array(*map(entry, columns)).alias("entries")
+    wide = rows.groupBy(*by).agg(count_rows().alias("row_count"), entries)
     return wide.select(*by, "row_count", F.inline("entries"))
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """Per column its type, nulls, size as UTF-8 text and, if numeric, its basic statistics."""
-    fields = {field.name: (position, field.dataType) for position, field in enumerate(rows.schema, 1)}
-    numeric = numeric_columns(rows)
-    no_statistics = F.lit(None).cast("struct<count bigint, mean double, stddev double, min double, max double>")
+    names, type_names, numeric = rows.columns, dict(rows.dtypes), numeric_columns(rows)
+    no_statistics = F.lit(None).cast(_STATISTICS_TYPE)
 
     def measures(name: str) -> dict[str, Column]:
-        position, data_type = fields[name]
         value = F.col(name)
         return {
-            "position": F.lit(position),
-            "type_name": F.lit(data_type.simpleString()),
+            "position": F.lit(names.index(name) + 1),
+            "type_name": F.lit(type_names[name]),
             "non_null": F.count(value),
             "size_bytes": F.sum(F.octet_length(value.cast("string"))),
             "statistics": _statistics(value) if name in numeric else no_statistics,
         }
 
     size_bytes = F.coalesce("size_bytes", F.lit(0))
-    return per_column(rows, measures, rows.columns).select(
+    all_bytes = F.sum(size_bytes).over(Window.partitionBy("row_count"))
+    return per_column(rows, measures, names).select(
         "column_name",
         "position",
         "type_name",
         (F.col("row_count") - F.col("non_null")).alias("null_count"),
         size_bytes.alias("size_bytes"),
         F.col("row_count").alias("total_rows"),
-        F.lit(len(fields)).alias("total_columns"),
-        (F.sum(size_bytes).over(Window.partitionBy("row_count")) / BYTES_PER_MIB).alias("dataset_mib"),
+        F.lit(len(names)).alias("total_columns"),
+        (all_bytes / BYTES_PER_MIB).alias("dataset_mib"),
         F.col("statistics.count").alias("value_count"),
         F.col("statistics.mean").alias("mean"),
         F.col("statistics.stddev").alias("stddev"),
@@ -99,7 +103,7 @@ def partition_profile(rows: DataFrame) -> DataFrame:
 
 def load_check(rows: DataFrame) -> DataFrame:
     """One row by which to recognise a loaded table: rows, columns, null cells and companies."""
-    nulls = sum(F.col(name).isNull().cast("int") for name in rows.columns)
+    nulls = F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))
     return rows.agg(
         count_rows().alias("row_count"),
         F.lit(len(rows.columns)).alias("column_count"),
@@ -133,21 +137,19 @@ def top_values(rows: DataFrame, limit: int = 5) -> DataFrame:
     column with billions of distinct values never meets in one task.
     """
     cells = rows.select(F.posexplode(F.array(*rows.columns)).alias("column", "top_value"))
-    counts = cells.groupBy("column", "top_value").agg(count_rows().alias("row_count"))
-    # Nulls stay in as a value of their own, so that both uses below read the same shuffle.
-    per_table_column = counts.groupBy("column").agg(
-        F.count("top_value").alias("distinct_values"), F.sum("row_count").alias("all_rows")
-    )
-    is_null = F.col("top_value").isNull()
-    ranking = Window.partitionBy("column").orderBy(is_null, F.desc("row_count"), "top_value")
+    values = cells.where(F.col("top_value").isNotNull())
+    counts = values.groupBy("column", "top_value").agg(count_rows().alias("row_count"))
+    # Looking at row_count keeps it from being pruned, so that both uses share one shuffle.
+    distinct = F.count_if(F.col("row_count") > 0).alias("distinct_values")
+    ranking = Window.partitionBy("column").orderBy(F.desc("row_count"), "top_value")
     ranked = counts.withColumn("position", F.row_number().over(ranking))
-    best = ranked.where((F.col("position") <= limit) & ~is_null)
-    return best.join(per_table_column, "column").select(
+    best = ranked.where(F.col("position") <= limit)
+    return best.join(counts.groupBy("column").agg(distinct), "column").select(
         F.lit(rows.columns)[F.col("column")].alias("column_name"),
         "position",
         "top_value",
         "row_count",
-        (F.col("row_count") / F.col("all_rows")).alias("share"),
+        (F.col("row_count") / rows.agg(count_rows()).scalar()).alias("share"),
         "distinct_values",
     )
 
@@ -158,13 +160,16 @@ def null_share_drift(base: DataFrame, updates: DataFrame, tolerance_percent: int
     A column has ``drifted`` if the shares differ by more than the tolerance, in percentage
     points. An update that was delivered several times counts once.
     """
-    bit = {name: position for position, name in enumerate(COLUMNS)}
-    # Only one number per update goes through the shuffle that drops the repeats.
-    mask = sum(F.col(name).isNull().cast("bigint") * (1 << position) for name, position in bit.items())
-    once = updates.select("update_id", month_start("extracted_at").alias("month_start"), mask.alias("mask"))
+    # Only one number per update, with a bit for each null, goes through the shuffle of repeats.
+    bits = (f"shiftleft(bigint({name} IS NULL), {bit})" for bit, name in enumerate(COLUMNS))
+    once = updates.select(
+        "update_id",
+        month_start("extracted_at").alias("month_start"),
+        F.expr(" | ".join(bits)).alias("mask"),
+    ).distinct()
     monthly = per_column(
-        once.distinct(),
-        lambda name: {"null_count": F.sum(F.getbit("mask", F.lit(bit[name])))},
+        once,
+        lambda name: {"null_count": F.expr(f"sum(getbit(mask, {COLUMNS.index(name)}))")},
         COLUMNS,
         by=["month_start"],
     )
@@ -174,9 +179,10 @@ def null_share_drift(base: DataFrame, updates: DataFrame, tolerance_percent: int
         (F.col("row_count") - F.col("non_null")).alias("base_nulls"),
     )
     nulls, rows, base_nulls, base_rows = (
-        F.col(name).cast("decimal(16,0)") for name in ("null_count", "row_count", "base_nulls", "base_rows")
+        F.col(name).cast("decimal(16,0)")
+        for name in ("null_count", "row_count", "base_nulls", "base_rows")
     )
-    drifted = F.abs(nulls * base_rows - base_nulls * rows) * 100 > rows * base_rows * tolerance_percent
+    gap = F.abs(nulls * base_rows - base_nulls * rows)
     return monthly.join(baseline, "column_name").select(
         "month_start",
         "column_name",
@@ -184,7 +190,7 @@ def null_share_drift(base: DataFrame, updates: DataFrame, tolerance_percent: int
         "null_count",
         (F.col("null_count") / F.col("row_count")).alias("null_share"),
         (F.col("base_nulls") / F.col("base_rows")).alias("base_share"),
-        drifted.alias("drifted"),
+        (gap * 100 > rows * base_rows * tolerance_percent).alias("drifted"),
     )
 
 

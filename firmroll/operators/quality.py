@@ -6,24 +6,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.functions import contacts
+from firmroll.functions import contacts, identifiers
 from firmroll.functions.activities import CODE_LENGTH, secondary_items
 from firmroll.functions.dates import compact_date
-from firmroll.functions.identifiers import expected_check_digits, full_identifier, is_well_formed
+from firmroll.functions.evaluation import computed_once
 from firmroll.functions.measures import count_rows
 from firmroll.functions.text import all_present, is_digits, names_where
 from firmroll.operators.skew import salted_join
-from firmroll.schema import COLUMNS, IDENTIFIER, REQUIRED, STATUSES
+from firmroll.schema import COLUMNS, IDENTIFIER, REQUIRED, STATUS, STATUSES
 from firmroll.sources.storage import materialize
 
 
 def basic_rules(as_of: date) -> dict[str, Column]:
     """The conditions under which a raw row breaks each rule; null counts as not broken."""
-    status, stated_opening = F.col("situacao_cadastral"), F.col("data_inicio_atividade")
+    status, stated_opening = F.col(STATUS), F.col("data_inicio_atividade")
     opened = compact_date(stated_opening)
     return {
         "missing_required": ~all_present(REQUIRED),
-        "bad_identifier": ~is_well_formed(),
+        "bad_identifier": ~identifiers.is_well_formed(),
         "bad_status": status.isNull() | ~status.isin(*STATUSES),
         "missing_opening": stated_opening.isNull(),
         "bad_opening": stated_opening.isNotNull() & opened.isNull(),
@@ -37,7 +37,8 @@ def basic_rules(as_of: date) -> dict[str, Column]:
 def rule_report(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """How many rows break each rule, from one scan; a row can break several."""
     broken = rows.select([condition.alias(name) for name, condition in rules.items()])
-    counts = broken.agg(count_rows().alias("total_rows"), *(F.count_if(name).alias(name) for name in rules))
+    failures = (F.count_if(name).alias(name) for name in rules)
+    counts = broken.agg(count_rows().alias("total_rows"), *failures)
     return counts.unpivot("total_rows", list(rules), "rule_name", "failed_rows").select(
         "rule_name",
         "failed_rows",
@@ -48,16 +49,26 @@ def rule_report(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def invalid_identifiers(rows: DataFrame) -> DataFrame:
     """The rows whose identifier is incomplete, malformed or fails its check digits."""
-    expected = F.when(is_well_formed(), expected_check_digits())
+    well_formed, number = F.col("well_formed"), F.col("number")
+    numbers = rows.select(*IDENTIFIER, identifiers.is_well_formed().alias("well_formed"))
+    leading = F.when(well_formed, F.concat(*IDENTIFIER[:2]).cast("bigint")).otherwise(0)
+    numbers = numbers.withColumn("number", leading)
+    for weights in identifiers.CHECK_WEIGHTS:
+        numbers = numbers.withColumn("number", identifiers.with_check_digit(number, weights))
+    expected = F.when(well_formed, F.lpad((number % 100).cast("string"), 2, "0"))
+    checked = numbers.select(*IDENTIFIER, computed_once(expected_dv=expected))
+
+    is_valid = F.coalesce(F.col("expected_dv") == F.col("cnpj_dv"), F.lit(False))
     problem = (
         F.when(~all_present(IDENTIFIER), "incomplete")
         .when(F.col("expected_dv").isNull(), "format")
         .otherwise("check_digits")
     )
-    checked = rows.select(*IDENTIFIER, expected.alias("expected_dv"))
-    invalid = checked.where(~F.coalesce(F.col("expected_dv") == F.col("cnpj_dv"), F.lit(False)))
-    return invalid.select(
-        *IDENTIFIER, full_identifier().alias("cnpj_completo"), problem.alias("problem"), "expected_dv"
+    return checked.where(~is_valid).select(
+        *IDENTIFIER,
+        identifiers.full_identifier().alias("cnpj_completo"),
+        problem.alias("problem"),
+        "expected_dv",
     )
 
 
@@ -73,12 +84,13 @@ def repeated_identifiers(rows: DataFrame) -> DataFrame:
     versions = candidates.groupBy(*COLUMNS).agg(count_rows().alias("copies"))
 
     def differs(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, count_rows() - 1)
+        return F.expr(f"min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(1) - 1")
 
+    differing = names_where({name: differs(name) for name in COLUMNS if name not in IDENTIFIER})
     return versions.groupBy(*IDENTIFIER).agg(
         F.sum("copies").alias("row_count"),
         count_rows().alias("versions"),
-        names_where({name: differs(name) for name in COLUMNS if name not in IDENTIFIER}).alias("differing_columns"),
+        differing.alias("differing_columns"),
     )
 
 
@@ -90,12 +102,10 @@ def unknown_codes(rows: DataFrame, municipalities: DataFrame, activities: DataFr
     codes = F.concat(F.array("municipio", "cnae_fiscal_principal"), secondary_items())
     used = rows.select("cnpj_basico", "uf", F.posexplode(codes).alias("slot", "code"))
     used = used.where(F.col("code").isNotNull()).withColumn("is_place", F.col("slot") == 0)
-    listed = municipalities.select(
-        F.col("municipio").alias("code"), F.lit(True).alias("is_place"), F.col("uf").alias("listed_uf")
-    ).unionByName(
-        activities.select(F.col("cnae").alias("code"), F.lit(False).alias("is_place")),
-        allowMissingColumns=True,
-    )
+    places = municipalities.select("municipio", F.lit(True), "uf")
+    trades = activities.select("cnae", F.lit(False), F.lit(None))
+    listed = places.union(trades).toDF("code", "is_place", "listed_uf")
+
     unlisted = F.col("listed").isNull()
     problem = (
         F.when(unlisted & F.col("is_place"), "municipality")

@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from firmroll.functions.dates import compact_date
+from firmroll.functions.evaluation import fields_once
 from firmroll.functions.measures import count_rows
-from firmroll.operators.skew import per_key
-from firmroll.operators.windows import Windows
-from firmroll.schema import COLUMNS, RAW_SCHEMA
+from firmroll.functions.text import all_present, matches
+from firmroll.schema import COLUMNS, RAW_SCHEMA, REQUIRED
 
 # Lines are numbered within their file, so a block never holds more than this many.
 _BLOCK_LINES = 4096
 
+# Spark's CSV parser fails on a record of more fields than this.
+_MOST_FIELDS = 20_480
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -27,6 +31,14 @@ class Dialect:
     multiline: bool = False
     encoding: str = "ISO-8859-1"
 
+    @property
+    def quoted_field(self) -> str:
+        """The pattern of a quoted field, up to its closing quote or else the end of the text."""
+        if self.escape == '"':
+            return r'"(?:[^"]++|"")*+(?:"|\z)'
+        escape = re.escape(self.escape)
+        return rf'"(?:[^"{escape}]++|{escape}(?s:.)|"")*+(?:"|{escape}?\z)'
+
 
 # A backslash escapes a quote, and a line end always ends the record.
 COMMA = Dialect(".csv", ",", "\\")
@@ -44,25 +56,33 @@ def parse(lines: DataFrame, dialect: Dialect = COMMA, keep: Sequence[str] = ())
     """
     decoded = _decoded(lines, dialect)
     if dialect.multiline:
-        records = _join_open_lines(decoded, dialect).where(F.rlike("text", F.lit(r"\A(?!\r?\z)")))
+        records = _join_open_lines(decoded, dialect).where(~F.col("text").isin("", "\r"))
     else:
-        records = decoded.where(_is_record("text"))
+        records = decoded.where(_is_record())
     schema = StructType([*RAW_SCHEMA, StructField("_unfit", StringType())]).simpleString()
-    options = {"sep": dialect.separator, "escape": dialect.escape, "columnNameOfCorruptRecord": "_unfit"}
+    options = {
+        "sep": dialect.separator,
+        "escape": dialect.escape,
+        "columnNameOfCorruptRecord": "_unfit",
+    }
+    records = records.withColumn("text", _without_excess_fields(F.col("text"), dialect))
     fields = F.from_csv(_without_carriage_return(F.col("text")), schema, options)
-    # Through a generator, so that later filters cannot each parse the line once more.
-    parsed = records.select(*keep, F.inline(F.array(fields)))
+    parsed = records.select(*keep, fields_once(fields))
     return parsed.select(*keep, *COLUMNS, F.col("_unfit").isNotNull().alias("malformed"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The CSV lines with too few or too many fields, unchanged and with their origin."""
-    counted = _decoded(lines, COMMA).where(_is_record("text")).withColumn("width", _field_count("text"))
-    return counted.where(F.col("width") != len(COLUMNS)).select(
+    expected, width = len(COLUMNS), _field_count(F.col("text"))
+    # Nearly all lines pass this quick test, which knows nothing of escapes, and are not counted.
+    plain_field = r'(?:"[^"\\]*+"|[^",]*+)'
+    plainly_fits = matches("text", f"(?:{plain_field},){{{expected - 1}}}{plain_field}")
+    suspects = _decoded(lines, COMMA).where(~plainly_fits & _is_record())
+    return suspects.where(width != expected).select(
         "file_name",
         "line_no",
-        F.col("width").alias("field_count"),
-        F.when(F.col("width") < len(COLUMNS), "short").otherwise("long").alias("reason"),
+        width.alias("field_count"),
+        F.when(width < expected, "short").otherwise("long").alias("reason"),
         F.col("text").alias("line_text"),
     )
 
@@ -70,13 +90,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Each file's lines, records and bytes; for CSV files, whether the first record fits."""
     is_csv = F.col("file_name").endswith(COMMA.suffix)
+    record_no = F.when(_is_record(), F.col("line_no"))
     decoded = lines.withColumn("text", F.decode("line_bytes", COMMA.encoding))
-    record_no = F.when(_is_record("text"), F.col("line_no"))
     files = decoded.groupBy("file_name").agg(
         count_rows().alias("line_count"),
         F.count(record_no).alias("record_count"),
         F.sum(F.octet_length("line_bytes") + 1).alias("size_bytes"),
-        F.min_by(F.when(is_csv, _field_count("text")), record_no).alias("first_width"),
+        F.min_by(F.when(is_csv, _field_count(F.col("text"))), record_no).alias("first_width"),
     )
     csv_files = lines.select("file_name").where(is_csv).distinct().agg(count_rows())
     return files.select(
@@ -91,24 +111,48 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
+def load_audit(lines: DataFrame) -> DataFrame:
+    """Per CSV file with records: how many of them reach gold, and what is amiss with them."""
+    is_kept, opening = all_present(REQUIRED), F.col("data_inicio_atividade")
+    is_unreadable = is_kept & opening.isNotNull() & compact_date(opening).isNull()
+    return (
+        parse(lines, keep=["file_name"])
+        .groupBy("file_name")
+        .agg(
+            count_rows().alias("raw_rows"),
+            F.count_if("malformed").alias("malformed_rows"),
+            F.count_if(~is_kept).alias("rejected_rows"),
+            F.count_if(is_kept).alias("gold_rows"),
+            F.count_if(is_kept & F.col("malformed")).alias("malformed_in_gold"),
+            F.count_if(is_unreadable).alias("unreadable_openings"),
+        )
+    )
+
+
 def _decoded(lines: DataFrame, dialect: Dialect) -> DataFrame:
     chosen = lines.where(F.col("file_name").endswith(dialect.suffix))
-    return chosen.withColumn("text", F.decode("line_bytes", dialect.encoding)).drop("line_bytes")
+    return chosen.withColumn("text", F.decode("line_bytes", dialect.encoding))
 
 
-def _is_record(text: str) -> Column:
-    return F.rlike(text, F.lit(r"\A[ \t]*+(?!\r?\z)"))
+def _is_record() -> Column:
+    return ~matches("text", r"[ \t]*+\r?")
 
 
 def _without_carriage_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _field_count(text: str) -> Column:
+def _without_excess_fields(text: Column, dialect: Dialect) -> Column:
+    """A record that could overflow the parser, with only one field more than there are columns."""
+    separator = re.escape(dialect.separator)
+    field = f"(?:{dialect.quoted_field})?+[^{separator}]*+"
+    enough = F.regexp_extract(text, rf"\A{field}(?:{separator}{field}){{0,{len(COLUMNS)}}}", 0)
+    return F.when(F.octet_length(text) >= _MOST_FIELDS - 1, enough).otherwise(text)
+
+
+def _field_count(text: Column) -> Column:
     """The fields of a comma-separated line: its commas outside quoted fields, plus one."""
-    quoted_field = r'(?s)(?<![^,])"(?:[^"\\]++|\\.|"")*+(?:"|\\?\z)'
-    unquoted = F.regexp_replace(text, quoted_field, "")
-    return _occurrences(unquoted, ",") + 1
+    return _occurrences(F.regexp_replace(text, f"(?<![^,]){COMMA.quoted_field}", ""), ",") + 1
 
 
 def _occurrences(text: Column, character: str) -> Column:
@@ -118,37 +162,46 @@ def _occurrences(text: Column, character: str) -> Column:
 def _join_open_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Put the lines of each record that spans several together; returns ``file_name, text``.
 
-    A line with an odd number of quotes opens or closes such a record, so counting those lines
-    from the start of the file tells where each line belongs. The count is made per block of
-    lines and carried across blocks, which spreads a single huge file over the whole cluster.
+    A line with an odd number of quotes opens or closes such a record, so the number of those
+    lines since the start of the file tells where each line belongs.
     """
-    block = ["file_name", "block"]
-    marked = lines.withColumns(
-        {
-            "block": F.floor(F.col("line_no") / _BLOCK_LINES),
-            "toggles": _occurrences(F.col("text"), '"') % 2,
-        }
-    )
-
-    def carry(blocks: DataFrame, windows: Windows) -> DataFrame:
-        summed = windows.running_sum(blocks, ["block"], F.col("toggles"))
-        return summed.select(*block, (F.col("running") - F.col("toggles")).alias("before"), "overall")
-
-    offsets = per_key(marked.groupBy(*block).agg(F.sum("toggles").alias("toggles")), ["file_name"], carry)
-    within = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    counted = marked.join(offsets, block).withColumn("seen", F.col("before") + F.sum("toggles").over(within))
-
-    # A quote that never closes, or one that could not close here, must not swallow the lines
-    # after it: they stay records of their own.
+    counted = _count_toggles(lines)
     seen, toggles = F.col("seen"), F.col("toggles")
     span = F.floor((seen + 1) / 2)
     opens = (toggles == 1) & (seen % 2 == 1)
-    could_continue = F.rlike(
-        "text", F.lit(rf'\A(?:[^"]++|"")*+(?:\z|"(?:{re.escape(dialect.separator)}|\r?\z))')
-    )
-    continues = ((seen - toggles) % 2 == 1) & could_continue
+    # A quote that never closes, or one that could not close here, must not swallow the lines
+    # after it: they stay records of their own.
+    rest_of_field = rf'\A(?:[^"]++|"")*+(?:\z|"(?:{re.escape(dialect.separator)}|\r?\z))'
+    continues = ((seen - toggles) % 2 == 1) & F.col("text").rlike(rest_of_field)
     in_span = (opens | continues) & (span * 2 <= F.col("overall"))
 
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = counted.where(in_span).groupBy("file_name", span).agg(F.array_join(pieces["text"], "\n").alias("text"))
-    return counted.where(~in_span).select("file_name", "text").union(joined.select("file_name", "text"))
+    whole = F.array_join(pieces["text"], "\n").alias("text")
+    joined = counted.where(in_span).groupBy("file_name", span).agg(whole)
+    single = counted.where(~in_span).select("file_name", "text")
+    return single.union(joined.select("file_name", "text"))
+
+
+def _count_toggles(lines: DataFrame) -> DataFrame:
+    """Add whether a line ``toggles`` quoting, and the toggles ``seen`` so far and ``overall``.
+
+    They are counted per block of lines, and only the blocks' totals are carried along the file.
+    That spreads a single huge file over the whole cluster.
+    """
+    block, toggles = ["file_name", "block"], F.sum("toggles")
+    marked = lines.select(
+        "file_name",
+        "line_no",
+        "text",
+        F.floor(F.col("line_no") / _BLOCK_LINES).alias("block"),
+        (_occurrences(F.col("text"), '"') % 2).alias("toggles"),
+    )
+    file = Window.partitionBy("file_name")
+    totals = marked.groupBy(*block).agg(toggles.alias("toggles"))
+    offsets = totals.select(
+        *block,
+        (toggles.over(file.orderBy("block")) - F.col("toggles")).alias("before"),
+        toggles.over(file).alias("overall"),
+    )
+    within = toggles.over(Window.partitionBy(*block).orderBy("line_no"))
+    return marked.join(offsets, block).withColumn("seen", F.col("before") + within)

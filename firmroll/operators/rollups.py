@@ -1,28 +1,30 @@
-"""Establishments rolled up to places, companies and addresses.
-
-Distinct counts are aggregates whose first shuffle includes the counted value, so a huge state,
-company or office building is spread over all tasks.
-"""
+"""Establishments rolled up to places, companies and addresses."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.measures import count_rows, is_active
 from firmroll.functions.text import matches, squeeze
+from firmroll.operators.skew import per_key
+from firmroll.operators.windows import Windows
 from firmroll.schema import HEAD_OFFICE
 
+_LEVELS = ["municipality", "state", "country"]
+
 
 def by_geography(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Establishments, companies and active share of each municipality, state and the country."""
-    level = F.lit(["municipality", "state", "country"])[F.grouping("uf") + F.grouping("municipio")]
+    """Establishments, companies and active share of each municipality, state and the country.
+
+    The shuffle of the distinct count includes the company, so it spreads even the largest area.
+    """
     areas = rows.rollup("uf", "municipio").agg(
-        level.alias("geo_level"),
+        F.lit(_LEVELS)[F.grouping("uf") + F.grouping("municipio")].alias("geo_level"),
         count_rows().alias("establishments"),
         F.count_distinct("cnpj_basico").alias("companies"),
         F.count_if(is_active()).alias("active"),
     )
-    size = F.col("establishments")
-    siblings = Window.partitionBy("geo_level", F.when(F.col("geo_level") == "municipality", F.col("uf")))
+    level, size = F.col("geo_level"), F.col("establishments")
+    siblings = Window.partitionBy(level, F.when(level == "municipality", F.col("uf")))
     return areas.join(municipalities.select("municipio", "nome"), "municipio", "left").select(
         "geo_level",
         "uf",
@@ -32,7 +34,7 @@ def by_geography(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
         "companies",
         "active",
         (F.col("active") / size).alias("active_share"),
-        F.when(F.col("geo_level") != "country", size / F.sum(size).over(siblings)).alias("parent_share"),
+        F.when(level != "country", size / F.sum(size).over(siblings)).alias("parent_share"),
     )
 
 
@@ -41,34 +43,39 @@ def by_company(gold: DataFrame) -> DataFrame:
 
     The seat is the state of the head office with the lowest establishment number.
     """
-    is_head = F.col("identificador_matriz_filial") == HEAD_OFFICE
-    rows = gold.withColumns({"state": F.col("uf"), "is_head": is_head})
-    parts = rows.groupingSets([["cnpj_basico", "cnpj_ordem"], ["cnpj_basico", "state"]], "cnpj_basico", "cnpj_ordem", "state").agg(
-        (F.grouping("cnpj_ordem") == 0).alias("per_number"),
-        count_rows().alias("rows"),
-        F.bool_or(is_active()).alias("is_active"),
-        F.min(F.when(F.col("is_head"), F.col("uf"))).alias("head_uf"),
-        F.min("data_abertura").alias("opened"),
-    )
-    number, is_seat = F.col("cnpj_ordem"), F.col("per_number") & F.col("head_uf").isNotNull()
-    return parts.groupBy("cnpj_basico").agg(
-        F.sum(F.when(F.col("per_number"), F.col("rows"))).alias("row_count"),
-        F.count(number).alias("establishments"),
-        F.count_if(number.isNotNull() & F.col("is_active")).alias("active_establishments"),
-        F.count_if(number.isNotNull() & is_seat).alias("head_offices"),
-        F.count("state").alias("states"),
-        F.min("opened").alias("first_opening"),
-        F.min_by("head_uf", F.when(is_seat, F.struct(number.isNull(), number))).alias("head_uf"),
-    )
+    number, is_head = F.col("cnpj_ordem"), F.col("is_head")
+    seat = F.min(F.when(is_head, F.struct(number.isNull(), number, "uf")))
+
+    def roll_up(rows: DataFrame, windows: Windows) -> DataFrame:
+        return rows.groupBy("cnpj_basico").agg(
+            count_rows().alias("row_count"),
+            windows.count_distinct(number).alias("establishments"),
+            windows.count_distinct(F.when(F.col("ativo"), number)).alias("active_establishments"),
+            windows.count_distinct(F.when(is_head, number)).alias("head_offices"),
+            windows.count_distinct("uf").alias("states"),
+            F.min("data_abertura").alias("first_opening"),
+            seat["uf"].alias("head_uf"),
+        )
+
+    head_flag = (F.col("identificador_matriz_filial") == HEAD_OFFICE).alias("is_head")
+    needed = gold.select("cnpj_basico", number, "uf", "ativo", "data_abertura", head_flag)
+    return per_key(needed, ["cnpj_basico"], roll_up)
 
 
 def shared_addresses(rows: DataFrame) -> DataFrame:
     """The numbered street addresses at which at least two companies are active."""
-    street = F.upper(squeeze("logradouro"))
-    located = rows.where(is_active() & matches("numero", r"(?!0+\z)[0-9]+") & (F.ltrim("logradouro") != ""))
-    addresses = located.groupBy("municipio", street.alias("street"), "numero").agg(
-        F.count_distinct("cnpj_basico").alias("companies"),
-        count_rows().alias("establishments"),
-        F.count_distinct("cnae_fiscal_principal").alias("activities"),
+    has_address = matches("numero", r"(?!0+\z)[0-9]+") & (F.ltrim("logradouro") != "")
+    street = F.upper(squeeze("logradouro")).alias("street")
+    located = rows.where(is_active() & has_address).select(
+        "municipio", street, "numero", "cnpj_basico", "cnae_fiscal_principal"
     )
+
+    def tenants(rows: DataFrame, windows: Windows) -> DataFrame:
+        return rows.groupBy(*windows.keys).agg(
+            windows.count_distinct("cnpj_basico").alias("companies"),
+            count_rows().alias("establishments"),
+            windows.count_distinct("cnae_fiscal_principal").alias("activities"),
+        )
+
+    addresses = per_key(located, ["municipio", "street", "numero"], tenants)
     return addresses.where(F.col("companies") >= 2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.contacts import email_key
 from firmroll.functions.dates import age_in_days
-from firmroll.functions.measures import count_rows, total
+from firmroll.functions.measures import total
 from firmroll.operators.profile import per_column
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -26,21 +26,24 @@ _MERGE_LANES = 256
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column its exact number of non-null values and an estimate of the distinct ones."""
+    names = rows.columns
+    # Hashed first, because the sketch would skip the empty string.
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in names)
 
     def measures(name: str) -> dict[str, Column]:
-        # Hashed first, because the sketch would skip the empty string.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return {"non_null": F.count(name), "sketch": F.hll_sketch_agg(hashed, _HLL_BITS)}
-
-    lanes = per_column(_with_lane(rows), measures, rows.columns, by=["_lane"])
-    merged = lanes.groupBy("column_name").agg(
-        F.sum("non_null").alias("non_null"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
-    )
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
-    every_column = names.join(merged, "column_name", "left").fillna(0)
-    return every_column.select(
-        "column_name", "non_null", F.least("estimate", "non_null").alias("distinct_estimate")
+        return {"non_null": F.count(name), "sketch": F.hll_sketch_agg(name, _HLL_BITS)}
+
+    lanes = per_column(_with_lane(rows.select(*hashes)), measures, names, by=["_lane"])
+    # An empty lane, by which a table without rows still has its columns listed.
+    listed = _one_row(rows).select(F.explode(F.lit(names)).alias("column_name"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return (
+        lanes.unionByName(listed, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            total("non_null").alias("non_null"),
+            F.least(estimate, total("non_null")).alias("distinct_estimate"),
+        )
     )
 
 
@@ -65,9 +68,11 @@ def frequent_emails(rows: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     # The sketch's error is at most 3.5 times the rows divided by the items it tracks.
     tracked = F.lit(math.ceil(3.5 * 5 * one_in))
-    emails = _with_lane(rows.select(email_key("correio_eletronico").alias("email")).dropna())
+    emails = rows.select(email_key("correio_eletronico").alias("email")).dropna()
+    # Spark cannot merge no sketches at all, so there is always one row, without an address.
+    emails = _with_lane(emails.union(_one_row(rows).select(F.lit(None))))
     lanes = emails.groupBy("_lane").agg(
-        count_rows().alias("total"),
+        F.count("email").alias("total"),
         F.call_function("approx_top_k_accumulate", F.col("email"), tracked).alias("sketch"),
     )
     merged = lanes.agg(
@@ -75,10 +80,14 @@ def frequent_emails(rows: DataFrame, one_in: int = 1000) -> DataFrame:
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    items = merged.where(F.col("total") > 0).select(F.inline(top), "total")
+    items = merged.select(F.inline(top), "total").dropna()
     frequent = items.where(F.col("count") * one_in >= F.col("total"))
     return frequent.select(F.col("item").alias("email"), F.col("count").alias("estimate"), "total")
 
 
 def _with_lane(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+
+
+def _one_row(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.range(1, numPartitions=1)

@@ -6,6 +6,7 @@ large for that, and only their rows take a longer way. The sample steers the pla
 result, and without hot keys the plan is the plain join or window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 # How often a key of that size is expected in the sample.
 _SAMPLE_HITS = 40
 
+# Salts fall on tasks at random, so it takes many for each task to get about the same number.
+_SALTS_PER_TASK = 128
+
 PerKey = Callable[[DataFrame, Windows], DataFrame]
 
 
@@ -40,19 +44,24 @@ class HotKeys:
         counts = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
         largest = dict(counts.orderBy(F.desc("count")).limit(self.tasks + 1).collect())
         sampled = largest.pop(None, 0)
-        self.hashes = [key for key, count in largest.items() if count * self.tasks >= sampled]
+        shares = {key: count * self.tasks / sampled for key, count in largest.items()}
+        # How many tasks' worth of rows each hot key has, by the key's hash.
+        self.loads = {key: share for key, share in shares.items() if share >= 1}
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to a ``lookup`` that has few rows per key, as an inner or a left join.
+        """Join ``rows`` to a ``lookup`` with few rows per key: inner, or any kind of left join.
 
-        The rows of a hot key are spread by the task that read them, which a retry repeats
-        exactly, and that key's lookup rows are copied to each of those places.
+        The rows of a hot key are salted by their values and by the task that read them, both of
+        which a retry repeats exactly. That key's lookup rows are copied for each salt.
         """
-        if not self.hashes:
+        if not self.loads:
             return rows.join(lookup, self.keys, how)
-        salt = F.when(self._is_hot(), F.spark_partition_id() % self.tasks).otherwise(0)
-        salts = F.sequence(F.lit(0), F.when(self._is_hot(), self.tasks - 1).otherwise(0))
-        copied = lookup.withColumn("_salt", F.explode(salts))
+        counts = [math.ceil(load * _SALTS_PER_TASK) for load in self.loads.values()]
+        count_of = F.map_from_arrays(F.lit(list(self.loads)).cast("array<bigint>"), F.lit(counts))
+        salts = F.when(self._is_hot(), count_of[F.xxhash64(*self.keys)])
+        salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts), F.lit(0))
+        every_salt = F.sequence(F.lit(0), salts.otherwise(1) - 1)
+        copied = lookup.withColumn("_salt", F.explode(every_salt))
         return rows.withColumn("_salt", salt).join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def per_key(self, rows: DataFrame, compute: PerKey) -> DataFrame:
@@ -60,13 +69,13 @@ class HotKeys:
 
         Ordinary keys are shuffled once, and every grouping and window of ``compute`` reuses that.
         """
-        if not self.hashes:
+        if not self.loads:
             return compute(rows.repartition(*self.keys), Windows(self.keys))
         ordinary = compute(rows.where(~self._is_hot()).repartition(*self.keys), Windows(self.keys))
         return ordinary.unionByName(compute(rows.where(self._is_hot()), ChunkedWindows(self.keys)))
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.loads)
 
 
 def salted_join(

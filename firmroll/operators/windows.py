@@ -17,6 +17,10 @@ class Windows:
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    def count_distinct(self, value: Column | str) -> Column:
+        """An aggregate for the distinct non-null values of a key, without a further shuffle."""
+        return F.size(F.collect_set(value)).cast("bigint")
+
     def aggregate(
         self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column
     ) -> DataFrame:
@@ -45,6 +49,9 @@ class ChunkedWindows(Windows):
     only the few rows at their edges meet in one task to carry results across.
     """
 
+    def count_distinct(self, value: Column | str) -> Column:
+        return F.count_distinct(value)
+
     def aggregate(
         self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column
     ) -> DataFrame:

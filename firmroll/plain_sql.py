@@ -11,11 +11,15 @@ _FOLDERS = ("plans", "streaming")
 
 def statements() -> dict[str, str]:
     """A complete statement for each job that has one, by the job's name."""
-    package = files("firmroll")
-    shared = package.joinpath("plans", "sql", "_shared_views.sql").read_text()
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text())
         for folder in _FOLDERS
-        for file in sorted(package.joinpath(folder, "sql").iterdir(), key=str)
+        for file in sorted(files("firmroll").joinpath(folder, "sql").iterdir(), key=str)
         if not file.name.startswith("_")
     }
+
+
+def with_shared_views(query: str) -> str:
+    """A query preceded by the views that it may use, such as ``gold`` and ``attempts``."""
+    views = files("firmroll").joinpath("plans", "sql", "_shared_views.sql").read_text()
+    return f"{views}SELECT * FROM (\n{query})"

@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import monitoring
 from firmroll.operators.records import COMMA
 from firmroll.plans import stages
+from firmroll.plans.inputs import stand_in
 from firmroll.plans.journal import Outcome, Run
 from firmroll.schema import REPORT_DAY, STAGES
 from firmroll.session import concurrently
@@ -18,8 +20,6 @@ from firmroll.sources.databases import Catalog, Target
 from firmroll.sources.parquet import Written
 from firmroll.sources.tables import table_path
 
-JOURNAL = "journal"
-
 
 class UnreadableOpenings(ValueError):
     """A strict run found opening dates that it cannot read, and left gold as it was."""
@@ -42,12 +42,28 @@ class Locations:
         if self.zip_dir and self.archives_table:
             raise ValueError("Archives come either from a folder or from a table.")
 
+    @classmethod
+    def within(cls, spark: SparkSession, tables_dir: str, output_dir: str) -> Self:
+        """The inputs that a folder of tables has, each as a table or else as a folder of files."""
+
+        def table(name: str) -> str | None:
+            path = table_path(tables_dir, name)
+            return path if storage.exists(spark, path) else None
+
+        return cls(
+            output_dir,
+            csv_dir=stand_in(spark, tables_dir, "bronze_lines"),
+            lines_table=table("bronze_lines"),
+            zip_dir=stand_in(spark, tables_dir, "landed_archives"),
+            archives_table=table("landed_archives"),
+        )
+
 
 class DailyJob:
     """Runs the stages in order, records each in a journal and stops at the first failure.
 
     Stages hand over through stored layers only, so a new process can resume what another began.
-    Tables are published to Spark's catalog unless ``target`` says otherwise. A ``strict`` job
+    The layers become tables of Spark's catalog unless ``target`` says otherwise. A ``strict`` job
     fails rather than write gold with an unreadable opening date.
     """
 
@@ -64,11 +80,11 @@ class DailyJob:
 
     def run(self, day: date) -> Run:
         """Make a new run, which counts ages up to ``day``."""
-        return self._complete(Run.begin(self.spark, self.path(JOURNAL), self.feed, day))
+        return self._complete(Run.begin(self.spark, self.path(stages.JOURNAL), self.feed, day))
 
     def resume(self) -> Run:
         """Go on with the last run at its first unfinished stage."""
-        return self._complete(Run.latest(self.spark, self.path(JOURNAL)))
+        return self._complete(Run.latest(self.spark, self.path(stages.JOURNAL)))
 
     def path(self, *names: str) -> str:
         return storage.join(self.locations.output_dir, *names)
@@ -122,9 +138,9 @@ class DailyJob:
 
     def publish(self, run: Run) -> Outcome:
         """Publish the four tables. Bronze as text is the raw layer, so it is not parsed again."""
-        tables = {name: self.layer(name) for name in (stages.RAW, stages.CLEAN, stages.GOLD)}
-        self.target.publish(self.spark, {stages.BRONZE: tables[stages.RAW], **tables})
-        return Outcome(self.target.read(self.spark, stages.GOLD).count())
+        paths = {name: self.path(name) for name in (stages.RAW, stages.CLEAN, stages.GOLD)}
+        self.target.publish_stored(self.spark, {stages.BRONZE: paths[stages.RAW], **paths})
+        return Outcome(self.target.row_count(self.spark, stages.GOLD))
 
     def layer(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -155,11 +171,7 @@ def daily_registry_run(
     target: Target | None = None,
 ) -> DataFrame:
     """Run the whole daily job on the bronze files and landed archives; returns published gold."""
-    locations = Locations(
-        storage.output_path(spark, output_dir),
-        lines_table=table_path(tables_dir, "bronze_lines"),
-        archives_table=table_path(tables_dir, "landed_archives"),
-    )
+    locations = Locations.within(spark, tables_dir, storage.output_path(spark, output_dir))
     job = DailyJob(spark, locations, target)
     job.run(as_of)
     return job.target.read(spark, stages.GOLD)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from firmroll.operators import inference, records
 from firmroll.operators.records import COMMA, SEMICOLON
 from firmroll.plans import stages
+from firmroll.plans.inputs import archive_rows, line_rows, unnumbered_line_rows
 from firmroll.sources import archives, bronze
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.storage import output_path
-from firmroll.sources.tables import read_table
 
 
 def extract_archives(
@@ -19,14 +19,19 @@ def extract_archives(
 
     A damaged archive delivers nothing and is listed once as ``broken``; the others go on.
     """
-    landed = read_table(spark, tables_dir, "landed_archives")
+    landed = archive_rows(spark, tables_dir)
     manifest = archives.unpack(landed, output_path(spark, output_dir, stages.BRONZE))
     return manifest.rows.drop("file_name", "error")
 
 
 def bronze_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the bronze files with their size, and flag CSV files of another layout before a load."""
-    return records.file_inventory(read_table(spark, tables_dir, "bronze_lines"))
+    return records.file_inventory(line_rows(spark, tables_dir))
+
+
+def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for each CSV file's records on their way to gold, to trace a loss to its file."""
+    return records.load_audit(unnumbered_line_rows(spark, tables_dir))
 
 
 def ingest_raw_layer(
@@ -36,7 +41,7 @@ def ingest_raw_layer(
 
     Fails without touching the layer if there is no such file.
     """
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = unnumbered_line_rows(spark, tables_dir)
     if not bronze.has_files(lines, COMMA.suffix):
         raise bronze.NoBronzeFile(f"No bronze file of {tables_dir} ends in {COMMA.suffix}.")
     return stages.write_raw(lines, output_path(spark, output_dir, stages.RAW)).rows
@@ -46,7 +51,7 @@ def ingest_semicolon_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the files with semicolons, doubled quotes and multi-line fields into a raw layer."""
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = line_rows(spark, tables_dir)
     path = output_path(spark, output_dir, f"{stages.RAW}_semicolon")
     return stages.write_raw(lines, path, SEMICOLON, keep=("file_name",)).rows
 
@@ -55,7 +60,7 @@ def quarantine_malformed_lines(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set aside the CSV lines that a load would pad or cut, each with its file and line number."""
-    malformed = records.malformed_lines(read_table(spark, tables_dir, "bronze_lines"))
+    malformed = records.malformed_lines(line_rows(spark, tables_dir))
     return write_layer(malformed, output_path(spark, output_dir, "quarantine", "lines")).rows
 
 
@@ -66,7 +71,7 @@ def infer_bronze_types(
 
     Only lines with exactly 30 fields take part, since the fields of the others may be shifted.
     """
-    parsed = records.parse(read_table(spark, tables_dir, "bronze_lines"))
+    parsed = records.parse(unnumbered_line_rows(spark, tables_dir))
     well_formed = parsed.where(~F.col("malformed")).drop("malformed")
     folder = output_path(spark, output_dir)
     types = write_layer(inference.infer_types(well_formed), f"{folder}/bronze_types").rows

@@ -1,16 +1,61 @@
-"""The forms of the input tables that most jobs start from."""
+"""What the jobs read from ``tables_dir``.
+
+Each input is a Parquet table. Where that is missing, the files or the daily job's own results
+stand in for it, so that every job can also be pointed at a landing folder or at a run's output.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import layers
+from firmroll.plans import journal, stages
 from firmroll.schema import REPORT_DAY
-from firmroll.sources.tables import read_table
+from firmroll.sources import archives, bronze, storage
+from firmroll.sources.tables import read_table, table_path
+
+# The folder that stands in for each table.
+_STAND_INS = {
+    "landed_archives": "zip",
+    "bronze_lines": stages.BRONZE,
+    "establishments": stages.RAW,
+    "stage_runs": stages.JOURNAL,
+}
+
+
+def stand_in(spark: SparkSession, tables_dir: str, table: str) -> str | None:
+    """The folder to read in place of ``table``; None if the table exists or the folder does not."""
+    folder = storage.join(tables_dir, _STAND_INS[table])
+    if storage.exists(spark, table_path(tables_dir, table)) or not storage.exists(spark, folder):
+        return None
+    return folder
+
+
+def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archives that have landed."""
+    if folder := stand_in(spark, tables_dir, "landed_archives"):
+        return archives.folder_archives(spark, folder)
+    return read_table(spark, tables_dir, "landed_archives")
+
+
+def line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered lines of the bronze files."""
+    if folder := stand_in(spark, tables_dir, "bronze_lines"):
+        return bronze.numbered_folder_lines(spark, folder)
+    return read_table(spark, tables_dir, "bronze_lines")
+
+
+def unnumbered_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the bronze files without their numbers, which cost a shuffle in a folder."""
+    if folder := stand_in(spark, tables_dir, "bronze_lines"):
+        return bronze.folder_lines(spark, folder)
+    return read_table(spark, tables_dir, "bronze_lines").drop("line_no")
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base extract as it is."""
+    if folder := stand_in(spark, tables_dir, "establishments"):
+        return spark.read.parquet(folder)
     return read_table(spark, tables_dir, "establishments")
 
 
@@ -27,3 +72,10 @@ def gold_rows(spark: SparkSession, tables_dir: str, as_of: date = REPORT_DAY) ->
 def update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records that were delivered after the base extract."""
     return read_table(spark, tables_dir, "establishment_updates")
+
+
+def attempt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measured attempts at the daily job's stages."""
+    if folder := stand_in(spark, tables_dir, "stage_runs"):
+        return journal.all_measurements(spark, folder)
+    return read_table(spark, tables_dir, "stage_runs")

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from firmroll.operators import kpis, layers, profile, records
 from firmroll.plans import stages
-from firmroll.plans.inputs import gold_rows, raw_rows
+from firmroll.plans.inputs import gold_rows, raw_rows, unnumbered_line_rows
 from firmroll.schema import REPORT_DAY
 from firmroll.session import concurrently
 from firmroll.sources import bronze
 from firmroll.sources.databases import Catalog, Target
 from firmroll.sources.parquet import write_by_state, write_layer
 from firmroll.sources.storage import output_path
-from firmroll.sources.tables import read_table
 
 
 def build_clean_layer(
@@ -92,7 +91,7 @@ def publish_layer_tables(
     """
     target = target or Catalog(output_path(spark, output_dir, "tables"))
     tables = _three_layers(raw_rows(spark, tables_dir), as_of)
-    lines = read_table(spark, tables_dir, "bronze_lines")
+    lines = unnumbered_line_rows(spark, tables_dir)
     if bronze.has_files(lines, records.COMMA.suffix):
         tables = {stages.BRONZE: records.parse(lines).drop("malformed"), **tables}
     target.publish(spark, tables)

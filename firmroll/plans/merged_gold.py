@@ -29,12 +29,13 @@ class Merge:
     base: DataFrame
     changes: DataFrame
 
-    def replaced(self) -> DataFrame:
-        """The rows that were current until the added ones took their place."""
+    def replaced(self, *columns: str) -> DataFrame:
+        """Some ``columns`` of the rows that were current until the added ones took their place."""
         keys = self.added.select(_KEY)
         first_time = keys.join(self.changes, _KEY, "left_anti")
-        from_base = salted_join(self.base, first_time, _KEY, "left_semi")
-        return from_base.unionByName(newest(self.changes.join(keys, _KEY, "left_semi")))
+        from_base = salted_join(self.base.select(*_KEY, *columns), first_time, _KEY, "left_semi")
+        from_changes = newest(self.changes.join(keys, _KEY, "left_semi"))
+        return from_base.select(*columns).union(from_changes.select(*columns))
 
 
 class MergedGold:

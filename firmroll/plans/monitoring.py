@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import monitoring
 from firmroll.plans import stages
+from firmroll.plans.inputs import attempt_rows
 from firmroll.sources.csv_files import write_csv
 from firmroll.sources.storage import output_path
-from firmroll.sources.tables import read_table
 
 
 def run_log_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the run log as CSV: duration, CPU, memory, records and throughput per run and stage."""
-    log = monitoring.run_log(read_table(spark, tables_dir, "stage_runs"))
+    log = monitoring.run_log(attempt_rows(spark, tables_dir))
     return write_csv(log, output_path(spark, output_dir, stages.RUN_LOG))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum up each run: elapsed and working time, retries, slowest stage and where to restart."""
-    return monitoring.run_summary(read_table(spark, tables_dir, "stage_runs"))
+    return monitoring.run_summary(attempt_rows(spark, tables_dir))
 
 
 def stage_resource_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow each stage's duration, CPU, memory and throughput from month to month."""
-    return monitoring.resource_trends(read_table(spark, tables_dir, "stage_runs"))
+    return monitoring.resource_trends(attempt_rows(spark, tables_dir))
 
 
 def run_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag attempts that were unusually slow, loaded too few records or downloaded nothing."""
-    return monitoring.anomalies(read_table(spark, tables_dir, "stage_runs"))
+    return monitoring.anomalies(attempt_rows(spark, tables_dir))

@@ -95,7 +95,7 @@ enriched AS NOT MATERIALIZED (
         SELECT dialect AS origin, * EXCLUDE (dialect) FROM file_rows
         UNION ALL BY NAME SELECT 'extract' AS origin, * FROM establishments
         UNION ALL BY NAME
-        SELECT 'update' AS origin, * EXCLUDE (extracted_at, received_at) FROM latest
+        SELECT 'update' AS origin, * EXCLUDE (extracted_at, received_at) FROM accepted
     )
     WHERE cnpj_basico IS NOT NULL AND uf IS NOT NULL AND municipio IS NOT NULL
 ),
@@ -104,7 +104,8 @@ gold AS NOT MATERIALIZED (
 ),
 lifespans AS (
     SELECT uf, data_abertura AS opened, coalesce(situacao_cadastral = '08', false) AS is_closed,
-        CASE WHEN data_situacao_cadastral SIMILAR TO '[0-9]{8}' AND data_situacao_cadastral >= '0001'
+        CASE WHEN data_situacao_cadastral SIMILAR TO '[0-9]{8}'
+                AND data_situacao_cadastral >= '0001'
             THEN try_strptime(data_situacao_cadastral, '%Y%m%d')::DATE END AS status_day
     FROM gold WHERE data_abertura IS NOT NULL
 ),

@@ -2,7 +2,8 @@ WITH dated AS (
     SELECT *,
         CASE WHEN data_inicio_atividade SIMILAR TO '[0-9]{8}' AND data_inicio_atividade >= '0001'
             THEN try_strptime(data_inicio_atividade, '%Y%m%d')::DATE END AS opened,
-        CASE WHEN data_situacao_cadastral SIMILAR TO '[0-9]{8}' AND data_situacao_cadastral >= '0001'
+        CASE WHEN data_situacao_cadastral SIMILAR TO '[0-9]{8}'
+                AND data_situacao_cadastral >= '0001'
             THEN try_strptime(data_situacao_cadastral, '%Y%m%d')::DATE END AS status_day
     FROM establishments
 ),
@@ -11,7 +12,8 @@ counts AS (
         count(*) FILTER (cnpj_basico IS NULL OR uf IS NULL OR municipio IS NULL)
             AS missing_required,
         count(*) FILTER ((
-            cnpj_basico SIMILAR TO '[0-9]{8}' AND cnpj_ordem SIMILAR TO '[0-9]{4}' AND cnpj_dv SIMILAR TO '[0-9]{2}'
+            cnpj_basico SIMILAR TO '[0-9]{8}' AND cnpj_ordem SIMILAR TO '[0-9]{4}'
+            AND cnpj_dv SIMILAR TO '[0-9]{2}'
         ) IS NOT TRUE) AS bad_identifier,
         count(*) FILTER ((situacao_cadastral IN ('01', '02', '03', '04', '08')) IS NOT TRUE)
             AS bad_status,

@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 # The names of the layers, as folders and as published tables.
 BRONZE, RAW, CLEAN, GOLD = "bronze", "silver_raw", "silver_clean", "gold"
 
-# The folders of the reports.
+# The folders of the journal and of the reports.
+JOURNAL = "journal"
 PROFILE = "gold_profile"
 UNREADABLE_OPENINGS = "unreadable_openings"
 SUMMARY = "estatisticas_resumo.csv"

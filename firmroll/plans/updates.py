@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmroll.operators import changes
-from firmroll.plans.inputs import raw_rows, update_rows
+from firmroll.operators import changes, layers
+from firmroll.plans import stages
+from firmroll.plans.inputs import raw_rows, update_rows, usable_rows
 from firmroll.plans.merged_gold import MergedGold
-from firmroll.schema import REPORT_DAY
+from firmroll.schema import QUARTER_END, REPORT_DAY, STATUS
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
@@ -47,3 +48,22 @@ def status_history(
 def month_end_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill each state's counts by status as the registry stood at every month's end."""
     return changes.month_end_counts(raw_rows(spark, tables_dir), update_rows(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each month's changes from one status to another: closures, suspensions, revivals."""
+    return changes.transitions(raw_rows(spark, tables_dir), update_rows(spark, tables_dir), STATUS)
+
+
+def moves_between_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each month's moves from one state to another, which shift the per-state counts."""
+    return changes.transitions(raw_rows(spark, tables_dir), update_rows(spark, tables_dir), "uf")
+
+
+def gold_on_past_day(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, day: date = QUARTER_END
+) -> DataFrame:
+    """Store gold as it stood at the end of an earlier day, to reproduce that day's reports."""
+    raw = changes.registry_on(usable_rows(spark, tables_dir), update_rows(spark, tables_dir), day)
+    path = output_path(spark, output_dir, "gold_on", day.isoformat())
+    return stages.write_gold(layers.clean(raw), path, day).rows

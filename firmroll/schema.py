@@ -97,9 +97,10 @@ ATTEMPT_SCHEMA = (
     "mem_inicio bigint, mem_fim bigint, registros bigint, num_partitions int, num_cols int"
 )
 
-# Default days: when the base extract was cut, and the day up to which ages are counted.
-# Both are fixed so that a job gives the same result whenever it runs; jobs accept others.
+# Default days: when the base extract was cut, the end of the last full quarter, and the day up to
+# which ages are counted. They are fixed so that results can be reproduced; jobs accept others.
 EXTRACT_DAY = date(2025, 5, 31)
+QUARTER_END = date(2025, 9, 30)
 REPORT_DAY = date(2025, 11, 28)
 
 DAYS_PER_YEAR = 365

@@ -4,27 +4,40 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these; they only keep large runs balanced and cheap to plan.
+# No result depends on these; they only keep large runs balanced and their files small.
 RECOMMENDED_SETTINGS = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+# These have to be known before Spark starts. The first saves much time in building wide plans.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(name: str = "firmroll", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session; ``settings`` and then ``spark-submit`` win over the recommendations."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+def build_session(
+    name: str = "firmroll", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session with ``settings``, and with each recommended one that nobody has set."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_missing(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` for which no value has been chosen; returns their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

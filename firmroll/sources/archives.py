@@ -16,6 +16,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -46,10 +47,15 @@ _MANIFEST = pa.schema(
     ]
 )
 
+_LINES = pa.schema(
+    [("file_name", pa.string()), ("line_no", pa.int64()), ("line_bytes", pa.binary())]
+)
+
 # Spark's readers skip names that start with an underscore.
 _MANIFEST_FOLDER = "_manifest"
 
 _CHUNK_BYTES = 1 << 20
+_BATCH_LINES = 10_000
 _NAME_TAIL = 120
 
 # What the zipfile module and its codecs raise for damaged, encrypted or unknown content.
@@ -94,10 +100,8 @@ def unpack(archives: DataFrame, bronze_folder: str) -> Written:
             rows = [row for archive in batch.to_pylist() for row in _deliver(archive, system, path)]
             yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
 
-    content = "zip_bytes" if "zip_bytes" in archives.columns else "zip_path"
-    complete = archives.where(F.col("archive_name").endswith(".zip"))
     manifest = write_layer(
-        complete.select("archive_name", content).mapInArrow(deliver, from_arrow_schema(_MANIFEST)),
+        _complete(archives).mapInArrow(deliver, from_arrow_schema(_MANIFEST)),
         storage.join(bronze_folder, _MANIFEST_FOLDER),
         csv_files=F.count_if(F.col("status") == "csv"),
         broken_archives=F.count_if(F.col("status") == "broken"),
@@ -107,16 +111,69 @@ def unpack(archives: DataFrame, bronze_folder: str) -> Written:
     return manifest
 
 
+def csv_lines(archives: DataFrame) -> DataFrame:
+    """The numbered lines of the CSV files that ``unpack`` would deliver, without storing those.
+
+    Works on streams.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landed = (archive for batch in batches for archive in batch.to_pylist())
+        lines = (line for archive in landed if _is_sound(archive) for line in _lines(archive))
+        while some := list(islice(lines, _BATCH_LINES)):
+            yield pa.record_batch(list(zip(*some)), schema=_LINES)
+
+    return _complete(archives).mapInArrow(read, from_arrow_schema(_LINES))
+
+
+def _complete(archives: DataFrame) -> DataFrame:
+    """The name and content of each finished download."""
+    content = "zip_bytes" if "zip_bytes" in archives.columns else "zip_path"
+    chosen = archives.where(F.col("archive_name").endswith(".zip")).select("archive_name", content)
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    # Unpacking costs far more per byte than a scan, so a table of few files is spread first.
+    if archives.isStreaming or len(archives.inputFiles()) < cores:
+        return chosen.repartition(cores, "archive_name")
+    return chosen
+
+
+def _is_sound(archive: dict) -> bool:
+    try:
+        with _open_archive(archive) as zipped:
+            for entry in zipped.infolist():
+                with zipped.open(entry) as member:
+                    _verify(member)
+    except _DAMAGE:
+        return False
+    return True
+
+
+def _lines(archive: dict) -> Iterator[tuple[str, int, bytes]]:
+    with _open_archive(archive) as zipped:
+        for number, entry in enumerate(zipped.infolist()):
+            if entry.filename.endswith(".csv"):
+                file_name = _file_name(archive["archive_name"], number, entry.filename)
+                with zipped.open(entry) as member:
+                    for line_no, line in enumerate(io.BufferedReader(member), 1):
+                        yield file_name, line_no, line.removesuffix(b"\n")
+
+
+def _verify(member: io.BufferedIOBase) -> None:
+    """Read a member to its end, where its checksum is tested."""
+    while member.read(_CHUNK_BYTES):
+        pass
+
+
 def _deliver(archive: dict, system: fs.FileSystem, folder: str) -> list[dict]:
     """Unpack one archive under hidden names, which become visible only if all of it is sound."""
     name = archive["archive_name"]
     rows, drafts = [], []
     try:
-        with _open_archive(archive) as source, zipfile.ZipFile(source) as zipped:
+        with _open_archive(archive) as zipped:
             for number, entry in enumerate(zipped.infolist()):
                 with zipped.open(entry) as member:
                     if entry.is_dir():
-                        hashlib.file_digest(member, "sha256")
+                        _verify(member)
                         continue
                     drafts.append(f"{folder}/.{uuid4().hex}")
                     size, digest = _copy(member, system, drafts[-1])
@@ -176,7 +233,11 @@ class _StoredFile(io.RawIOBase):
         return True
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            # The zipfile module probes before the start of a short file and expects this error.
+            raise OSError(str(error)) from error
 
     def readinto(self, buffer: bytearray) -> int:
         if self._file.tell() >= self._file.size():
@@ -185,10 +246,14 @@ class _StoredFile(io.RawIOBase):
             return self._file.readinto(buffer)
 
 
-def _open_archive(archive: dict) -> io.BufferedIOBase:
+@contextmanager
+def _open_archive(archive: dict) -> Iterator[zipfile.ZipFile]:
     if "zip_bytes" in archive:
-        return io.BytesIO(archive["zip_bytes"])
-    return io.BufferedReader(_StoredFile(archive["zip_path"]), _CHUNK_BYTES)
+        source = io.BytesIO(archive["zip_bytes"])
+    else:
+        source = io.BufferedReader(_StoredFile(archive["zip_path"]), _CHUNK_BYTES)
+    with source, zipfile.ZipFile(source) as zipped:
+        yield zipped
 
 
 def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:

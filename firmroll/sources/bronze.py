@@ -7,6 +7,10 @@ file of any size is spread over many tasks, and everything downstream works on b
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmroll.sources import storage
+
+_LEAST_TASK_BYTES = 32 * 1024**2
+
 
 class NoBronzeFile(FileNotFoundError):
     """There is nothing to load; going on would replace good layers with empty ones."""
@@ -33,8 +37,14 @@ def count_folder_files(spark: SparkSession, folder: str, suffix: str) -> int:
 
 
 def folder_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The lines of a folder's files without ``line_no``, which loading does not need."""
-    return _scan(spark, folder, suffix).select("file_name", "line_bytes")
+    """The lines of a folder's files without ``line_no``, which loading does not need.
+
+    Spark gives a task only a few dozen files, however small they are. Such tasks are merged, or
+    else every layer after this one would be made of as many tiny files.
+    """
+    lines = _scan(spark, folder, suffix).select("file_name", "line_bytes")
+    full_tasks = storage.size_in_bytes(spark, folder) // _LEAST_TASK_BYTES
+    return lines.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
 
 
 def numbered_folder_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:

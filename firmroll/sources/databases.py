@@ -1,9 +1,9 @@
 """Where layers are published under a name: Spark's catalog or a relational database."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,47 +13,71 @@ from firmroll.sources import storage
 DEFAULT_DATABASE = "registry"
 
 
-class Target(Protocol):
+class Target(ABC):
     """A place that keeps tables by name."""
 
+    @abstractmethod
     def publish(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         """Create each table, or replace it if it exists."""
 
+    @abstractmethod
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A published table."""
 
+    def publish_stored(self, spark: SparkSession, paths: Mapping[str, str]) -> None:
+        """Like ``publish``, for layers that are stored as Parquet already."""
+        self.publish(spark, {name: spark.read.parquet(path) for name, path in paths.items()})
+
+    def row_count(self, spark: SparkSession, name: str) -> int:
+        """The rows of a published table."""
+        return self.read(spark, name).count()
+
 
 @dataclass(frozen=True)
-class Catalog:
+class Catalog(Target):
     """Parquet tables in a database of the session's catalog, with their files in ``folder``.
 
-    The tables are copies, so a later run that fails while it rewrites a layer leaves them whole.
+    A stored layer is registered where it lies, which moves no data. With ``copy_layers`` it is
+    copied instead, so that its table stays readable while the next run rewrites the layer.
     """
 
     folder: str
     database: str = DEFAULT_DATABASE
+    copy_layers: bool = False
 
     def publish(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        folder = storage.qualified(spark, self.folder)
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION '{location}'")
+        folder = self._create_database(spark)
 
         def save(name: str) -> None:
             writer = tables[name].write.format("parquet").mode("overwrite")
-            writer.saveAsTable(f"{self._database}.{name}", path=storage.join(folder, name))
+            writer.saveAsTable(self._table(name), path=storage.join(folder, name))
 
         concurrently(spark, (partial(save, name) for name in tables))
 
+    def publish_stored(self, spark: SparkSession, paths: Mapping[str, str]) -> None:
+        if self.copy_layers:
+            super().publish_stored(spark, paths)
+            return
+        self._create_database(spark)
+        for name, path in paths.items():
+            spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
+            spark.catalog.createTable(self._table(name), storage.qualified(spark, path), "parquet")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.table(f"{self._database}.{name}")
+        return spark.table(self._table(name))
 
-    @property
-    def _database(self) -> str:
-        return "`" + self.database.replace("`", "``") + "`"
+    def _create_database(self, spark: SparkSession) -> str:
+        folder = storage.qualified(spark, self.folder)
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION '{location}'")
+        return folder
+
+    def _table(self, name: str) -> str:
+        return f"{_quoted(self.database)}.{_quoted(name)}"
 
 
 @dataclass(frozen=True)
-class Jdbc:
+class Jdbc(Target):
     """Tables in a relational database, which the executors load over ``connections`` sessions.
 
     ``options`` go to Spark's JDBC source, for instance ``user`` and ``password``. Each task
@@ -66,16 +90,20 @@ class Jdbc:
     connections: int = 16
 
     def publish(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        tuning = {"numPartitions": str(self.connections), "batchsize": "10000"}
         for name, rows in tables.items():
-            writer = rows.write.format("jdbc").mode("overwrite")
-            writer.options(numPartitions=self.connections, batchsize=10_000)
-            writer.options(url=self.url, dbtable=name, **self.options).save()
-            stored = self._load(spark, query=f"SELECT COUNT(*) AS stored FROM {name}").first()[0]
-            if stored != (expected := rows.count()):
+            rows.write.jdbc(self.url, name, "overwrite", {**tuning, **self.options})
+            stored, expected = self.row_count(spark, name), rows.count()
+            if stored != expected:
                 raise RuntimeError(f"Table {name} holds {stored} rows instead of {expected}.")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return self._load(spark, dbtable=name)
+        return spark.read.jdbc(self.url, name, properties=dict(self.options))
+
+    def row_count(self, spark: SparkSession, name: str) -> int:
+        """Counted by the database, so that the rows need not come back."""
+        return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0])
+
 
-    def _load(self, spark: SparkSession, **source: str) -> DataFrame:
-        return spark.read.format("jdbc").options(url=self.url, **source, **self.options).load()
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

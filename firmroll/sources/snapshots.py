@@ -63,7 +63,7 @@ class Snapshot:
         folders = self._tables[table]["folders"]
         if len(folders) >= MOST_FOLDERS:
             smaller = sorted(folders, key=folders.get)[: MOST_FOLDERS // 2]
-            self._add_folder(table, self._scan(table, smaller))
+            self._add_folder(table, self._scan(table, smaller).hint("rebalance"))
             for name in smaller:
                 del folders[name]
         return self._add_folder(table, rows)

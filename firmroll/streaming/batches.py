@@ -1,12 +1,12 @@
 """Applying every row of a stream to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firmroll.session import set_missing
 from firmroll.sources import storage
 from firmroll.sources.snapshots import Snapshot
 
@@ -53,9 +53,14 @@ def apply_batches(
         else:
             raise RuntimeError(f"The checkpoint in {folder} does not belong to the tables there.")
 
-    with _settings_unless_set(stream.sparkSession, _STATE_SETTINGS):
+    # A query copies the session's settings when it starts, so they need to hold only that long.
+    borrowed = set_missing(stream.sparkSession, _STATE_SETTINGS)
+    try:
         writer = checkpointed(stream, folder, every).outputMode("update")
         return writer.foreachBatch(apply_once).start()
+    finally:
+        for key in borrowed:
+            stream.sparkSession.conf.unset(key)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -68,16 +73,3 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     seen = stream.withColumn("_batch_time", batch_time).groupBy(*stream.columns).agg(is_new)
     return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -1,4 +1,4 @@
-"""Bronze lines become gold rows as they land."""
+"""Bronze lines and archives become gold rows as they land."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmroll.operators import layers, records
 from firmroll.schema import REPORT_DAY
-from firmroll.sources import storage
+from firmroll.sources import archives, storage
 from firmroll.sources.tables import stream_table
 from firmroll.streaming.batches import checkpointed
 
@@ -24,6 +24,19 @@ def stream_bronze_to_gold(
     return read(spark, folder)
 
 
+def stream_archives_to_gold(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: date = REPORT_DAY
+) -> DataFrame:
+    """Append the gold rows of each newly landed archive, without unpacking it into a folder.
+
+    A damaged archive adds nothing; ``extract_archives`` tells which those are.
+    """
+    folder = storage.output_path(spark, output_dir, "gold_from_archives")
+    lines = archives.csv_lines(stream_table(spark, tables_dir, "landed_archives"))
+    start(lines, folder, as_of).awaitTermination()
+    return read(spark, folder)
+
+
 def start(lines: DataFrame, folder: str, as_of: date, every: str | None = None) -> StreamingQuery:
     """Needs no state and no shuffle; the file sink's log shows readers each batch exactly once."""
     writer = checkpointed(_to_gold(lines, as_of), folder, every)

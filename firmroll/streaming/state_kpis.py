@@ -43,7 +43,8 @@ def start(
 
     def upsert(tables: Snapshot, batch: DataFrame) -> None:
         merge = MergedGold(tables, as_of).merge(batch)
-        changes = _tally(merge.added, 1).union(_tally(merge.replaced(), -1))
+        replaced = merge.replaced("uf", "ativo", "update_id")
+        changes = _tally(merge.added, 1).union(_tally(replaced, -1))
         tables.replace(_REPORT, _totals(tables.read(_REPORT).union(changes)))
 
     return apply_batches(updates, folder, upsert, every)
