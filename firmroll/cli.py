@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from firmroll.jobs import JOBS, Job, purpose
 from firmroll.operators import monitoring
-from firmroll.plans.daily import DailyJob, Locations
+from firmroll.plans.daily import DailyJob
+from firmroll.plans.journal import Delivery
 from firmroll.session import build_session
 from firmroll.sources.databases import DEFAULT_DATABASE, Catalog, Jdbc, Target
 from firmroll.sources.parquet import write_layer
@@ -36,30 +37,35 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     daily = commands.add_parser("daily", help="Run the daily job on the given folders or tables.")
-    daily.add_argument(
-        "--day", type=date.fromisoformat, default=date.today(), help="count ages up to this day"
-    )
     resume = commands.add_parser("resume", help="Go on with the last run where it stopped.")
     for command in (daily, resume):
-        _add_daily_options(command)
+        _add_run_options(command)
+    _add_delivery_options(daily)
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         _add_job_options(command, job)
     return parser
 
 
-def _add_daily_options(command: ArgumentParser) -> None:
+def _add_run_options(command: ArgumentParser) -> None:
     command.set_defaults(action=_run_daily)
     command.add_argument("--output-dir", required=True, help="for layers, reports and the journal")
-    command.add_argument("--csv-dir", help="folder of CSV files")
-    command.add_argument("--lines-table", help="Parquet table of the lines of CSV files")
-    command.add_argument("--zip-dir", help="folder of ZIP archives")
-    command.add_argument("--archives-table", help="Parquet table of ZIP archives")
-    command.add_argument("--feed", default="registry", help="name of the feed in the journal")
     command.add_argument("--strict", action="store_true", help="fail on unreadable opening dates")
     _add_target_options(command)
 
 
+def _add_delivery_options(command: ArgumentParser) -> None:
+    group = command.add_argument_group("input")
+    group.add_argument("--csv-dir", help="folder of CSV files")
+    group.add_argument("--lines-table", help="Parquet table of the lines of CSV files")
+    group.add_argument("--zip-dir", help="folder of ZIP archives")
+    group.add_argument("--archives-table", help="Parquet table of ZIP archives")
+    group.add_argument("--feed", default=Delivery.feed, help="name of the feed in the journal")
+    group.add_argument(
+        "--day", type=date.fromisoformat, default=date.today(), help="count ages up to this day"
+    )
+
+
 def _add_job_options(command: ArgumentParser, job: Job) -> None:
     command.set_defaults(action=_run_job)
     command.add_argument("--tables-dir", required=True, help="folder of the input tables")
@@ -86,9 +92,12 @@ def _add_target_options(command: ArgumentParser) -> None:
 
 
 def _run_daily(spark: SparkSession, options: Namespace) -> None:
-    locations = Locations(*(getattr(options, field.name) for field in fields(Locations)))
-    job = DailyJob(spark, locations, _target(spark, options), options.strict, options.feed)
-    run = job.resume() if options.command == "resume" else job.run(options.day)
+    job = DailyJob(spark, options.output_dir, _target(spark, options), options.strict)
+    if options.command == "resume":
+        run = job.resume()
+    else:
+        delivery = Delivery(*(getattr(options, field.name) for field in fields(Delivery)))
+        run = job.run(delivery, options.day)
     monitoring.stage_progress(run.measurements()).orderBy("stage_no").show(truncate=False)
 
 

@@ -1,4 +1,6 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Keeping costly expressions from being built or evaluated more often than they need be."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +18,8 @@ def fields_once(struct: Column) -> Column:
     mention. It leaves alone what a generator yields.
     """
     return F.inline(F.array(struct))
+
+
+def constant(values: list, data_type: str) -> Column:
+    """A long or nested list as one constant, where ``lit`` would call into Spark for each item."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

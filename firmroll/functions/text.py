@@ -53,8 +53,7 @@ def ungarbled(text: Column | str) -> Column:
 
 def folded_words(text: Column | str, without: Iterable[str] = ()) -> Column:
     """The words of the text in capitals without accents, except those in ``without``."""
-    # Lowered first, because a few capitals do not come back from their own small letter.
-    unmarked = F.translate(F.upper(F.lower(text)), _ACCENTED, _UNMARKED)
+    unmarked = F.translate(F.upper(text), _ACCENTED, _UNMARKED)
     is_ascii = F.length(text) == F.octet_length(text)
     plain = F.when(is_ascii, F.upper(text)).otherwise(unmarked)
     word = f"{_LETTER}+"

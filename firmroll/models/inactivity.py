@@ -4,7 +4,6 @@ Every trait has few values, so the training rows are first counted per combinati
 fit on those weighted counts equals a fit on the rows, which are read once instead of once a step.
 """
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
@@ -13,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.activities import division_of, primary_code
+from firmroll.functions.evaluation import constant
 from firmroll.functions.measures import count_rows, is_active, total
-from firmroll.functions.text import matches
 from firmroll.models.holdout import is_held_out
-from firmroll.schema import HEAD_OFFICE, IDENTIFIER, STATUS
+from firmroll.schema import HEAD_OFFICE, IDENTIFIER, STATES, STATUS
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.storage import scratch_path
 
@@ -33,14 +32,15 @@ class InactivityModel:
 
     intercept: float = 0.0
     age_slope: float = 0.0
-    weights: dict[str, dict[str, float]] = field(default_factory=dict)
+    weights: dict[str, dict[int, float]] = field(default_factory=dict)
 
     def probability(self) -> Column:
         """The chance for an enriched row. A value that training never saw has no weight."""
-        log_odds = self.intercept + self.age_slope * _log_age()
-        for name, trait in _traits().items():
-            weights = F.lit(json.dumps(self.weights.get(name, {})))
-            log_odds += F.coalesce(F.from_json(weights, "map<string, double>")[trait], F.lit(0.0))
+        log_odds, traits = self.intercept + self.age_slope * _log_age(), _traits()
+        for name, weights in self.weights.items():
+            by_value = [weights.get(value) for value in range(max(weights) + 1)]
+            weight = F.get(constant(by_value, "array<double>"), traits[name])
+            log_odds += F.coalesce(weight, F.lit(0.0))
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -74,19 +74,15 @@ def fit(rows: DataFrame) -> InactivityModel:
         return InactivityModel()
 
     values = {name: sorted(cells.counts[name]) for name in traits}
-    one_hot = (_one_hot(name, values[name]) for name in traits)
-    features = array_to_vector(F.concat(F.array("log_age"), *one_hot))
+    one_hot = ", ".join(f"double({name} = {value})" for name in traits for value in values[name])
+    features = array_to_vector(F.expr(f"array(log_age, {one_hot})"))
     regression = GeneralizedLinearRegression(
         family="binomial",
         weightCol="weight",
         regParam=_PRIOR_PRECISION / cells.counts["taught"],
         tol=0.01,
     )
-    examples = cells.rows.select(features.alias("features"), "label", "weight").persist()
-    try:
-        model = regression.fit(examples)
-    finally:
-        examples.unpersist()
+    model = regression.fit(cells.rows.withColumn("features", features))
     coefficients = iter(model.coefficients.toArray().tolist())
     age_slope = next(coefficients)
     weights = {name: {value: next(coefficients) for value in values[name]} for name in traits}
@@ -98,18 +94,16 @@ def _log_age() -> Column:
 
 
 def _traits() -> dict[str, Column]:
-    """Activity, place and contacts as text; nothing that is recorded along with the status."""
+    """Activity, place and contacts, but nothing that is recorded along with the status.
+
+    The values of each trait are numbered from 1, and 0 stands for unknown.
+    """
     traits = {
         "past_first_year": F.col("idade_em_anos") > 0,
         "division": division_of(primary_code()),
-        "state": F.when(matches("uf", "[A-Z]{2}"), F.col("uf")),
+        "state": F.find_in_set("uf", F.lit(",".join(STATES))),
         "is_head_office": F.col("identificador_matriz_filial") == HEAD_OFFICE,
         "has_email": F.col("correio_eletronico").isNotNull(),
         "has_phone": F.col("telefone_1").isNotNull(),
     }
-    unknown = F.lit("unknown")
-    return {name: F.coalesce(trait.cast("string"), unknown) for name, trait in traits.items()}
-
-
-def _one_hot(name: str, values: list[str]) -> Column:
-    return F.transform(F.lit(values), lambda value: (value == F.col(name)).cast("double"))
+    return {name: F.coalesce(trait.cast("int") + 1, F.lit(0)) for name, trait in traits.items()}

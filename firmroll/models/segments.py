@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.activities import division_of, primary_code
+from firmroll.functions.evaluation import constant
 from firmroll.sources.storage import materialize
 
 SEGMENTS = 6
@@ -88,7 +89,7 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
+    return constant(centres.tolist(), "array<array<double>>")
 
 
 def _starting_centres(profiles: DataFrame, segments: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions import contacts
+from firmroll.functions.evaluation import computed_once
 from firmroll.functions.measures import count_rows
 from firmroll.functions.text import empty_to_null, folded_words, ungarbled
 from firmroll.operators.graph import connected_components
@@ -47,8 +48,10 @@ def contact_groups(rows: DataFrame, most_companies: int = MOST_COMPANIES_PER_CON
     held = rows.select("cnpj_basico", F.explode(F.array(email, phone)).alias("contact")).dropna()
 
     def links(held: DataFrame, windows: Windows) -> DataFrame:
-        holders = windows.aggregate(held.distinct(), hub=F.min("cnpj_basico"), size=count_rows())
-        return holders.where(F.col("size") <= most_companies).select("cnpj_basico", "hub")
+        is_personal = F.col("size").between(2, most_companies)
+        holders = {"hub": F.min("cnpj_basico"), "size": count_rows()}
+        linked = windows.in_groups(held.distinct(), [], is_personal, **holders)
+        return linked.select("cnpj_basico", "hub")
 
     groups = connected_components(per_key(held, ["contact"], links))
     companies = rows.select("cnpj_basico").distinct()
@@ -71,22 +74,26 @@ def same_business(rows: DataFrame) -> DataFrame:
     ``business_id`` is the smallest identifier of the group, which has ``establishments`` members
     under ``companies`` numbers. Establishments without a match have no row.
     """
-    named = rows.where(F.col("nome_fantasia").isNotNull()).select(
-        *IDENTIFIER,
-        "nome_fantasia",
-        ungarbled("logradouro").alias("street"),
-        "cep",
-        "municipio",
-        # 'S/N', '0' and null all say that there is no house number.
-        F.coalesce(F.regexp_extract("numero", "[1-9][0-9]*", 0), F.lit("")).alias("house"),
+    # 'S/N', '0' and null all say that there is no house number.
+    house = F.coalesce(F.regexp_extract("numero", "[1-9][0-9]*", 0), F.lit(""))
+    street = F.array_join(folded_words("street", _STREET_FILLERS.split()), "")
+    named = (
+        rows.where(F.col("nome_fantasia").isNotNull())
+        .withColumn("street", ungarbled("logradouro"))
+        .select(
+            F.xxhash64("municipio", house).alias("site"),
+            F.array(empty_to_null(street), contacts.postal_code("cep")).alias("places"),
+            *IDENTIFIER,
+            "nome_fantasia",
+        )
     )
-    links = per_key(named, ["municipio", "house"], _matching_sites)
     parts = F.from_json("node", "array<string>")
-    members = materialize(connected_components(links), "members").select(
+    members = connected_components(per_key(named, ["site"], _matches)).select(
         *(parts[index].alias(name) for index, name in enumerate(IDENTIFIER)), "component", "size"
     )
+    members = materialize(members, "members")
     groups = members.groupBy("component").agg(F.count_distinct("cnpj_basico").alias("companies"))
-    return salted_join(members, groups, ["component"]).select(
+    return salted_join(members, groups.where(F.col("companies") > 1), ["component"]).select(
         *IDENTIFIER,
         F.array_join(F.from_json("component", "array<string>"), "-", "").alias("business_id"),
         F.col("size").alias("establishments"),
@@ -94,42 +101,51 @@ def same_business(rows: DataFrame) -> DataFrame:
     )
 
 
-def _matching_sites(named: DataFrame, windows: Windows) -> DataFrame:
-    """Links between the establishments of different companies that share a place and a name."""
-    companies = {"low": F.min("cnpj_basico"), "high": F.max("cnpj_basico")}
-    is_shared = F.col("low") != F.col("high")
+def _matches(named: DataFrame, windows: Windows) -> DataFrame:
+    """Links between the establishments that share a place and a spelling of their name."""
+    node, hub = F.col("node"), F.col("hub")
+    names = _compared_names(_tenants(named, windows))
+    # Of equal names one is enough to spell out; the others are linked through it.
+    names = windows.in_groups(names, ["place", "written", "ordered"], F.lit(True), hub=F.min(node))
+    spellings = F.when(node == hub, _spellings()).otherwise(F.array(F.xxhash64("written")))
+    spelled = names.select("site", "place", node, F.explode(spellings).alias("spelling"))
+    matched = windows.in_groups(
+        spelled, ["place", "spelling"], F.col("size") > 1, hub=F.min(node), size=count_rows()
+    )
+    return matched.where(node != hub).select(node, hub)
 
-    street = empty_to_null(F.array_join(folded_words("street", _STREET_FILLERS.split()), ""))
-    places = F.array(street, contacts.postal_code("cep"))
-    sites = named.withColumn("place", F.explode(places)).dropna(subset=["place"])
-    # Only where two companies share a place is it worth spelling out the variants of a name.
-    candidates = windows.aggregate(sites.drop("street", "cep").distinct(), ["place"], **companies)
-    names = candidates.where(is_shared).withColumn("name", ungarbled("nome_fantasia"))
 
-    words = names.withColumn("words", folded_words("name", _NAME_FILLERS.split()))
-    spelled = words.select(
-        *windows.keys,
-        "place",
-        "cnpj_basico",
-        F.to_json(F.array(*IDENTIFIER)).alias("node"),
-        _spellings(F.col("words")).alias("spellings"),
+def _tenants(named: DataFrame, windows: Windows) -> DataFrame:
+    """A row for each ``place`` that an establishment shares with another company."""
+    placed = named.withColumn("place", F.explode_outer("places")).dropna(subset="place")
+    placed = placed.withColumn("place", F.xxhash64("place")).drop("places").distinct()
+    company, differ = F.xxhash64("cnpj_basico"), F.col("low") != F.col("high")
+    return windows.in_groups(placed, ["place"], differ, low=F.min(company), high=F.max(company))
+
+
+def _compared_names(tenants: DataFrame) -> DataFrame:
+    """Each ``node`` with the telling words of its name, as ``written`` and ``ordered``."""
+    forms = computed_once(
+        node=F.to_json(F.array(*IDENTIFIER)),
+        written=F.array_join("words", ""),
+        ordered=F.array_join(F.sort_array("words"), ""),
     )
-    keys = spelled.withColumn("spelling", F.explode_outer("spellings")).drop("spellings")
-    matched = windows.aggregate(
-        keys.where(F.col("spelling") != ""), ["place", "spelling"], hub=F.min("node"), **companies
+    return (
+        tenants.withColumn("name", ungarbled("nome_fantasia"))
+        .withColumn("words", folded_words("name", _NAME_FILLERS.split()))
+        .select("site", "place", forms)
+        .where(F.col("written") != "")
     )
-    return matched.where(is_shared).select("node", "hub")
 
 
-def _spellings(words: Column) -> Column:
-    """A name as written, with its words sorted, and with each one of its letters left out."""
-    written = F.array_join(words, "")
-    length = F.length(written)
+def _spellings() -> Column:
+    """Hashes of a name as ``written``, with its words ``ordered``, and with a letter left out."""
+    length = F.length("written")
 
     def without(position: Column) -> Column:
-        is_digit = F.substring(written, position, 1).between("0", "9")
-        shorter = F.overlay(written, F.lit(""), position, 1)
-        return F.when((length >= _SHORTEST_MISSPELLING) & ~is_digit, shorter)
+        is_digit = F.substring("written", position, 1).between("0", "9")
+        may_slip = (length >= _SHORTEST_MISSPELLING) & ~is_digit
+        return F.xxhash64(F.overlay("written", F.lit(""), position, may_slip.cast("int")))
 
-    exact = F.array(written, F.array_join(F.sort_array(words), ""))
+    exact = F.array(F.xxhash64("written"), F.xxhash64("ordered"))
     return F.array_union(exact, F.transform(F.sequence(F.lit(1), length), without))

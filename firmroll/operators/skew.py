@@ -1,52 +1,73 @@
-"""Joins and ordered windows that stay balanced when one key holds much of a table.
+"""Joins and windows that stay balanced when one key holds much of a table.
 
-Aggregates need no such care, because Spark combines each task's rows before it shuffles them.
+Plain aggregates need no such care, because Spark combines each task's rows before it shuffles.
 Joins and windows send all rows of a key to one task. Here a sample finds the keys that are too
 large for that, and only their rows take a longer way. The sample steers the plan, never the
 result, and without hot keys the plan is the plain join or window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.operators.windows import ChunkedWindows, Windows
+from firmroll.functions.evaluation import constant
+from firmroll.functions.measures import count_rows
+from firmroll.operators.windows import Order, WindowColumns, Windows
 from firmroll.session import shuffle_partitions
+from firmroll.sources.storage import materialize
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.firmroll.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 
-# How often a key of that size is expected in the sample.
+# A key with more rows than this is split even if it is less than a task's share.
+_ALWAYS_HOT_ROWS = 2_000_000
+
+# Only this many of the largest keys are split, which bounds what is fetched and broadcast.
+_MOST_HOT_KEYS = 20_000
+
+# How often the smallest hot key is expected in the sample.
 _SAMPLE_HITS = 40
 
-# Salts fall on tasks at random, so it takes many for each task to get about the same number.
+# Salts and chunks fall on tasks at random, so it takes several per task to even the load out.
 _SALTS_PER_TASK = 128
+_MOST_SALTS = 500_000
+_CHUNKS_PER_TASK = 4
 
 PerKey = Callable[[DataFrame, Windows], DataFrame]
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``HotKeys.join`` for a single use."""
+    return HotKeys(rows, keys).join(rows, lookup, how)
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], compute: PerKey) -> DataFrame:
+    """``HotKeys.per_key`` for a single use."""
+    return HotKeys(rows, keys).per_key(rows, compute)
+
+
 class HotKeys:
     """The values of ``keys`` that hold more than one task's share of ``rows``.
 
-    There cannot be more of them than shuffle partitions. Finding them reads the key columns
-    once; the object then serves any number of joins and windows over those rows or parts of them.
+    Finding them reads the key columns once; the object then serves any number of joins and
+    windows over those rows or parts of them.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
-        self.keys, self.tasks = list(keys), shuffle_partitions(spark)
+        self.keys, spark = list(keys), rows.sparkSession
         least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLE_HITS / least_rows)
-        sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-        counts = sample.rollup("key").count().where(F.col("count") >= least_rows * fraction)
-        largest = dict(counts.orderBy(F.desc("count")).limit(self.tasks + 1).collect())
-        sampled = largest.pop(None, 0)
-        shares = {key: count * self.tasks / sampled for key, count in largest.items()}
+        sample = rows.select(*keys).sample(fraction, seed=0).select(self._hash().alias("key"))
+        sizes = sample.rollup("key").agg((count_rows() / fraction).alias("size"))
+        large = sizes.where(F.col("size") >= least_rows).orderBy(F.desc("size"))
+        size_of = dict(large.take(_MOST_HOT_KEYS + 1))
+        task_rows = min(size_of.pop(None, 0) / shuffle_partitions(spark), _ALWAYS_HOT_ROWS)
         # How many tasks' worth of rows each hot key has, by the key's hash.
-        self.loads = {key: share for key, share in shares.items() if share >= 1}
+        self.loads = {key: size / task_rows for key, size in size_of.items() if size >= task_rows}
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` with few rows per key: inner, or any kind of left join.
@@ -56,9 +77,10 @@ class HotKeys:
         """
         if not self.loads:
             return rows.join(lookup, self.keys, how)
-        counts = [math.ceil(load * _SALTS_PER_TASK) for load in self.loads.values()]
-        count_of = F.map_from_arrays(F.lit(list(self.loads)).cast("array<bigint>"), F.lit(counts))
-        salts = F.when(self._is_hot(), count_of[F.xxhash64(*self.keys)])
+        counts = [min(int(load * _SALTS_PER_TASK), _MOST_SALTS) for load in self.loads.values()]
+        hashes = constant(list(self.loads), "array<bigint>")
+        count_of = F.map_from_arrays(hashes, constant(counts, "array<int>"))
+        salts = F.when(self._is_hot(), count_of[self._hash()])
         salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts), F.lit(0))
         every_salt = F.sequence(F.lit(0), salts.otherwise(1) - 1)
         copied = lookup.withColumn("_salt", F.explode(every_salt))
@@ -74,17 +96,73 @@ class HotKeys:
         ordinary = compute(rows.where(~self._is_hot()).repartition(*self.keys), Windows(self.keys))
         return ordinary.unionByName(compute(rows.where(self._is_hot()), ChunkedWindows(self.keys)))
 
+    def _hash(self) -> Column:
+        return F.xxhash64(*self.keys)
+
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.loads)
+        return self._hash().isin(*self.loads)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """``HotKeys.join`` for a single use."""
-    return HotKeys(rows, keys).join(rows, lookup, how)
+class ChunkedWindows(Windows):
+    """The calculations of ``Windows`` for the few keys that are too large for one task.
 
+    A range shuffle cuts each key into consecutive chunks. Windows run within the chunks, and
+    only the few rows at their edges meet in one task to carry results across.
+    """
 
-def per_key(rows: DataFrame, keys: Sequence[str], compute: PerKey) -> DataFrame:
-    """``HotKeys.per_key`` for a single use."""
-    return HotKeys(rows, keys).per_key(rows, compute)
+    def count_distinct(self, value: Column | str) -> Column:
+        return F.count_distinct(value)
+
+    def in_groups(
+        self, rows: DataFrame, within: Sequence[str], having: Column, **aggregates: Column
+    ) -> DataFrame:
+        if within:
+            # Most groups within a hot key are of ordinary size again.
+            return per_key(
+                materialize(rows, "groups"),
+                [*self.keys, *within],
+                lambda groups, windows: windows.in_groups(groups, [], having, **aggregates),
+            )
+        results = rows.groupBy(*self.keys).agg(*(v.alias(name) for name, v in aggregates.items()))
+        # One row for each hot key, so never more than _MOST_HOT_KEYS.
+        return rows.join(F.broadcast(results.where(having)), self.keys)
+
+    def look_back(
+        self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns
+    ) -> DataFrame:
+        inside = self._window(order, "_chunk")
+        local = self._chunks(rows, order).withColumns(
+            {
+                **columns(inside),
+                "_head": F.row_number().over(inside) <= depth,
+                "_tail": F.lead("_chunk", depth).over(inside).isNull(),
+            }
+        )
+        # All that a chunk's first rows look back on is among the first and last rows of chunks.
+        edges = self._window(order, F.when(~F.col("_head") & ~F.col("_tail"), F.col("_chunk")))
+        mended = {
+            name: F.when(F.col("_head"), across).otherwise(F.col(name))
+            for name, across in columns(edges).items()
+        }
+        return local.withColumns(mended).drop("_chunk", "_head", "_tail")
+
+    def running_sum(self, rows: DataFrame, order: Order, value: Column) -> DataFrame:
+        inside = self._window(order, "_chunk")
+        head = F.row_number().over(inside) == 1
+        local = self._chunks(rows, order).withColumns({**self._sums(value, inside), "_head": head})
+        # Each chunk's first row learns the sums of the other chunks and passes them on.
+        heads = self._window(order, F.when(~F.col("_head"), F.col("_chunk")))
+        across = self._sums(F.col("overall"), heads)
+        carried = local.withColumns(
+            {"_before": across["running"] - F.col("overall"), "_overall": across["overall"]}
+        )
+        spread = {
+            "running": F.col("running") + F.first("_before").over(inside),
+            "overall": F.first("_overall").over(inside),
+        }
+        return carried.withColumns(spread).drop("_chunk", "_head", "_before", "_overall")
+
+    def _chunks(self, rows: DataFrame, order: Order) -> DataFrame:
+        chunks = _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(chunks, *self.keys, *order)
+        return ranges.withColumn("_chunk", F.spark_partition_id())

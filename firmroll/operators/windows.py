@@ -1,32 +1,34 @@
-"""Calculations within keys, for keys that fit one task and for those that do not."""
+"""Calculations within keys that each fit one task; ``skew`` has those for larger keys."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from firmroll.session import shuffle_partitions
-
 Order = Sequence[Column | str]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 class Windows:
-    """Plain windows, one per key. Rows must be distinct, and those of a key differ in ``order``."""
+    """Plain windows, one per key. The rows of a key must differ in any ``order`` that is given."""
 
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
     def count_distinct(self, value: Column | str) -> Column:
-        """An aggregate for the distinct non-null values of a key, without a further shuffle."""
+        """An aggregate for the distinct non-null values of a key."""
         return F.size(F.collect_set(value)).cast("bigint")
 
-    def aggregate(
-        self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column
+    def in_groups(
+        self, rows: DataFrame, within: Sequence[str], having: Column, **aggregates: Column
     ) -> DataFrame:
-        """Add ``aggregates`` over the rows that agree in the keys and in ``within``, none null."""
+        """The rows of the groups whose ``aggregates`` meet ``having``, with those added.
+
+        A group is the rows that agree in the keys and in ``within``, none of which may be null.
+        """
         group = Window.partitionBy(*self.keys, *within)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        results = {name: value.over(group) for name, value in aggregates.items()}
+        return rows.withColumns(results).where(having)
 
     def look_back(
         self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns
@@ -36,76 +38,13 @@ class Windows:
 
     def running_sum(self, rows: DataFrame, order: Order, value: Column) -> DataFrame:
         """Add ``running``, the sum of ``value`` up to each row, and its key's sum, ``overall``."""
-        return rows.withColumns(_sums(value, self._window(order)))
+        return rows.withColumns(self._sums(value, self._window(order)))
 
     def _window(self, order: Order, *within: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*order)
 
-
-class ChunkedWindows(Windows):
-    """The same calculations for keys that are too large for one task.
-
-    A range shuffle cuts each key into consecutive chunks. Windows run within the chunks, and
-    only the few rows at their edges meet in one task to carry results across.
-    """
-
-    def count_distinct(self, value: Column | str) -> Column:
-        return F.count_distinct(value)
-
-    def aggregate(
-        self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column
-    ) -> DataFrame:
-        group = [*self.keys, *within]
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-        salted = rows.withColumn("_salt", salt)
-        # A group's result is copied only to the places that its rows were spread to.
-        results = salted.groupBy(*group).agg(
-            F.explode(F.collect_set("_salt")).alias("_salt"),
-            *(value.alias(name) for name, value in aggregates.items()),
-        )
-        return salted.join(results, [*group, "_salt"]).drop("_salt")
-
-    def look_back(
-        self, rows: DataFrame, order: Order, depth: int, columns: WindowColumns
-    ) -> DataFrame:
-        inside = self._window(order, "_chunk")
-        local = self._chunks(rows, order).withColumns(
-            {
-                **columns(inside),
-                "_head": F.row_number().over(inside) <= depth,
-                "_tail": F.lead("_chunk", depth).over(inside).isNull(),
-            }
-        )
-        # All that a chunk's first rows look back on is among the first and last rows of chunks.
-        edges = self._window(order, F.when(~F.col("_head") & ~F.col("_tail"), F.col("_chunk")))
-        mended = {
-            name: F.when(F.col("_head"), across).otherwise(F.col(name))
-            for name, across in columns(edges).items()
-        }
-        return local.withColumns(mended).drop("_chunk", "_head", "_tail")
-
-    def running_sum(self, rows: DataFrame, order: Order, value: Column) -> DataFrame:
-        inside = self._window(order, "_chunk")
-        head = F.row_number().over(inside) == 1
-        local = self._chunks(rows, order).withColumns({**_sums(value, inside), "_head": head})
-        # Each chunk's first row learns the sums of the other chunks and passes them on.
-        heads = self._window(order, F.when(~F.col("_head"), F.col("_chunk")))
-        across = _sums(F.col("overall"), heads)
-        carried = local.withColumns(
-            {"_before": across["running"] - F.col("overall"), "_overall": across["overall"]}
-        )
-        spread = {
-            "running": F.col("running") + F.first("_before").over(inside),
-            "overall": F.first("_overall").over(inside),
-        }
-        return carried.withColumns(spread).drop("_chunk", "_head", "_before", "_overall")
-
-    def _chunks(self, rows: DataFrame, order: Order) -> DataFrame:
-        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
-        return ranges.withColumn("_chunk", F.spark_partition_id())
-
-
-def _sums(value: Column, window: WindowSpec) -> dict[str, Column]:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {"running": F.sum(value).over(so_far), "overall": F.sum(value).over(whole)}
+    @staticmethod
+    def _sums(value: Column, window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {"running": F.sum(value).over(so_far), "overall": F.sum(value).over(whole)}

@@ -1,68 +1,44 @@
 """The daily job: from archives and bronze files through all layers to published tables."""
 
-from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import monitoring
 from firmroll.operators.records import COMMA
 from firmroll.plans import stages
-from firmroll.plans.inputs import stand_in
-from firmroll.plans.journal import Outcome, Run
-from firmroll.schema import REPORT_DAY, STAGES
+from firmroll.plans.inputs import delivery_in
+from firmroll.plans.journal import Delivery, Outcome, Run
+from firmroll.schema import RAW_SCHEMA, REPORT_DAY, STAGES
 from firmroll.session import concurrently
 from firmroll.sources import archives, bronze, storage
 from firmroll.sources.csv_files import write_report
 from firmroll.sources.databases import Catalog, Target
 from firmroll.sources.parquet import Written
-from firmroll.sources.tables import table_path
 
 
 class UnreadableOpenings(ValueError):
     """A strict run found opening dates that it cannot read, and left gold as it was."""
 
 
-@dataclass(frozen=True)
-class Locations:
-    """Where a run stores its results and finds its input; unused inputs are None.
-
-    CSV files come as a folder or as a table of lines, ZIP archives as a folder or as a table.
-    """
-
-    output_dir: str
-    csv_dir: str | None = None
-    lines_table: str | None = None
-    zip_dir: str | None = None
-    archives_table: str | None = None
-
-    def __post_init__(self):
-        if self.zip_dir and self.archives_table:
-            raise ValueError("Archives come either from a folder or from a table.")
-
-    @classmethod
-    def within(cls, spark: SparkSession, tables_dir: str, output_dir: str) -> Self:
-        """The inputs that a folder of tables has, each as a table or else as a folder of files."""
-
-        def table(name: str) -> str | None:
-            path = table_path(tables_dir, name)
-            return path if storage.exists(spark, path) else None
-
-        return cls(
-            output_dir,
-            csv_dir=stand_in(spark, tables_dir, "bronze_lines"),
-            lines_table=table("bronze_lines"),
-            zip_dir=stand_in(spark, tables_dir, "landed_archives"),
-            archives_table=table("landed_archives"),
-        )
+def daily_registry_run(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORT_DAY,
+    target: Target | None = None,
+) -> DataFrame:
+    """Run the whole daily job on the bronze files and landed archives; returns published gold."""
+    job = DailyJob(spark, storage.output_path(spark, output_dir), target)
+    job.run(delivery_in(spark, tables_dir), as_of)
+    return job.target.read(spark, stages.GOLD)
 
 
 class DailyJob:
     """Runs the stages in order, records each in a journal and stops at the first failure.
 
-    Stages hand over through stored layers only, so a new process can resume what another began.
+    Stages hand over through ``output_dir`` only, so a new process can resume what another began.
     The layers become tables of Spark's catalog unless ``target`` says otherwise. A ``strict`` job
     fails rather than write gold with an unreadable opening date.
     """
@@ -70,53 +46,53 @@ class DailyJob:
     def __init__(
         self,
         spark: SparkSession,
-        locations: Locations,
+        output_dir: str,
         target: Target | None = None,
         strict: bool = False,
-        feed: str = "registry",
     ):
-        self.spark, self.locations, self.strict, self.feed = spark, locations, strict, feed
+        self.spark, self.output_dir, self.strict = spark, output_dir, strict
         self.target = target or Catalog(self.path("tables"))
 
-    def run(self, day: date) -> Run:
-        """Make a new run, which counts ages up to ``day``."""
-        return self._complete(Run.begin(self.spark, self.path(stages.JOURNAL), self.feed, day))
+    def run(self, delivery: Delivery, day: date) -> Run:
+        """Make a new run, which loads ``delivery`` and counts ages up to ``day``."""
+        return self._complete(Run.begin(self.spark, self.path(stages.JOURNAL), delivery, day))
 
     def resume(self) -> Run:
-        """Go on with the last run at its first unfinished stage."""
+        """Go on with the last run at its first unfinished stage, with its delivery and day."""
         return self._complete(Run.latest(self.spark, self.path(stages.JOURNAL)))
 
-    def path(self, *names: str) -> str:
-        return storage.join(self.locations.output_dir, *names)
-
     def extract(self, run: Run) -> Outcome:
         """Unpack the archives and count the CSV files; there must be at least one."""
-        where, files, unpacked = self.locations, 0, None
-        if (landed := self._archives()) is not None:
+        delivery, unpacked, counts = run.delivery, None, {}
+        if (landed := self._archives(delivery)) is not None:
             # A folder of its own, so that no file of an earlier delivery is loaded again.
             unpacked = self.path(stages.BRONZE, f"{run.run_id:06d}-{len(run.attempts)}")
-            files += archives.unpack(landed, unpacked).counts["csv_files"]
-        if where.csv_dir:
-            files += bronze.count_folder_files(self.spark, where.csv_dir, COMMA.suffix)
-        if where.lines_table:
-            files += bronze.count_files(self.spark.read.parquet(where.lines_table), COMMA.suffix)
+            counts = archives.unpack(landed, unpacked).counts
+        files = counts.get("csv_files", 0)
+        if delivery.csv_dir:
+            files += bronze.count_folder_files(self.spark, delivery.csv_dir, COMMA.suffix)
+        if delivery.lines_table:
+            files += bronze.count_files(self.spark.read.parquet(delivery.lines_table), COMMA.suffix)
         if not files:
-            raise bronze.NoBronzeFile(f"No file ends in {COMMA.suffix}: {where}")
-        return Outcome(files, path=unpacked)
+            raise bronze.NoBronzeFile(f"No file ends in {COMMA.suffix}: {delivery}")
+        return Outcome(files, path=unpacked, counts=counts)
 
     def load_raw(self, run: Run) -> Outcome:
-        folders = filter(None, [self.locations.csv_dir, run.last_attempt(STAGES[0]).path])
+        """Parse the delivered and the unpacked CSV files into the raw layer."""
+        folders = filter(None, [run.delivery.csv_dir, run.last_attempt(STAGES[0]).path])
         sources = [bronze.folder_lines(self.spark, folder, COMMA.suffix) for folder in folders]
-        if self.locations.lines_table:
-            table = self.spark.read.parquet(self.locations.lines_table)
+        if run.delivery.lines_table:
+            table = self.spark.read.parquet(run.delivery.lines_table)
             sources.append(table.select("file_name", "line_bytes"))
         return _outcome(stages.write_raw(reduce(DataFrame.union, sources), self.path(stages.RAW)))
 
     def clean(self, run: Run) -> Outcome:
-        return _outcome(stages.write_clean(self.layer(stages.RAW), self.path(stages.CLEAN)))
+        """Make the clean layer from the raw one."""
+        return _outcome(stages.write_clean(self._text_layer(stages.RAW), self.path(stages.CLEAN)))
 
     def enrich(self, run: Run) -> Outcome:
-        clean, path = self.layer(stages.CLEAN), self.path(stages.GOLD)
+        """Make the gold layer from the clean one."""
+        clean, path = self._text_layer(stages.CLEAN), self.path(stages.GOLD)
         if not self.strict:
             return _outcome(stages.write_gold(clean, path, run.day))
         report_path = self.path(stages.UNREADABLE_OPENINGS)
@@ -127,7 +103,7 @@ class DailyJob:
 
     def report(self, run: Run) -> Outcome:
         """Write the profile, the summary and the state counts side by side."""
-        gold = self.layer(stages.GOLD)
+        gold = self.spark.read.parquet(self.path(stages.GOLD))
         writes = [
             partial(stages.write_profile, gold, self.path(stages.PROFILE)),
             partial(stages.write_summary, gold, self.path(stages.SUMMARY)),
@@ -142,14 +118,18 @@ class DailyJob:
         self.target.publish_stored(self.spark, {stages.BRONZE: paths[stages.RAW], **paths})
         return Outcome(self.target.row_count(self.spark, stages.GOLD))
 
-    def layer(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def path(self, *names: str) -> str:
+        """Where a result of this job lies."""
+        return storage.join(self.output_dir, *names)
+
+    def _text_layer(self, name: str) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMA).parquet(self.path(name))
 
-    def _archives(self) -> DataFrame | None:
-        if self.locations.zip_dir:
-            return archives.folder_archives(self.spark, self.locations.zip_dir)
-        if self.locations.archives_table:
-            return self.spark.read.parquet(self.locations.archives_table)
+    def _archives(self, delivery: Delivery) -> DataFrame | None:
+        if delivery.zip_dir:
+            return archives.folder_archives(self.spark, delivery.zip_dir)
+        if delivery.archives_table:
+            return self.spark.read.parquet(delivery.archives_table)
         return None
 
     def _complete(self, run: Run) -> Run:
@@ -163,19 +143,6 @@ class DailyJob:
         return run
 
 
-def daily_registry_run(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-    as_of: date = REPORT_DAY,
-    target: Target | None = None,
-) -> DataFrame:
-    """Run the whole daily job on the bronze files and landed archives; returns published gold."""
-    locations = Locations.within(spark, tables_dir, storage.output_path(spark, output_dir))
-    job = DailyJob(spark, locations, target)
-    job.run(as_of)
-    return job.target.read(spark, stages.GOLD)
-
-
 def _outcome(layer: Written) -> Outcome:
-    return Outcome(layer.row_count, layer.partitions, len(layer.rows.columns), layer.path)
+    columns = len(layer.rows.columns)
+    return Outcome(layer.row_count, layer.partitions, columns, layer.path, layer.counts)

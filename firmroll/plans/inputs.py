@@ -23,38 +23,45 @@ _STAND_INS = {
 }
 
 
-def stand_in(spark: SparkSession, tables_dir: str, table: str) -> str | None:
-    """The folder to read in place of ``table``; None if the table exists or the folder does not."""
-    folder = storage.join(tables_dir, _STAND_INS[table])
-    if storage.exists(spark, table_path(tables_dir, table)) or not storage.exists(spark, folder):
-        return None
-    return folder
+def delivery_in(spark: SparkSession, tables_dir: str) -> journal.Delivery:
+    """The bronze files and archives that there are for the daily job to load."""
+
+    def table(name: str) -> str | None:
+        path = table_path(tables_dir, name)
+        return path if storage.exists(spark, path) else None
+
+    return journal.Delivery(
+        csv_dir=_stand_in(spark, tables_dir, "bronze_lines"),
+        lines_table=table("bronze_lines"),
+        zip_dir=_stand_in(spark, tables_dir, "landed_archives"),
+        archives_table=table("landed_archives"),
+    )
 
 
 def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archives that have landed."""
-    if folder := stand_in(spark, tables_dir, "landed_archives"):
+    if folder := _stand_in(spark, tables_dir, "landed_archives"):
         return archives.folder_archives(spark, folder)
     return read_table(spark, tables_dir, "landed_archives")
 
 
 def line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbered lines of the bronze files."""
-    if folder := stand_in(spark, tables_dir, "bronze_lines"):
+    if folder := _stand_in(spark, tables_dir, "bronze_lines"):
         return bronze.numbered_folder_lines(spark, folder)
     return read_table(spark, tables_dir, "bronze_lines")
 
 
 def unnumbered_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the bronze files without their numbers, which cost a shuffle in a folder."""
-    if folder := stand_in(spark, tables_dir, "bronze_lines"):
+    if folder := _stand_in(spark, tables_dir, "bronze_lines"):
         return bronze.folder_lines(spark, folder)
     return read_table(spark, tables_dir, "bronze_lines").drop("line_no")
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base extract as it is."""
-    if folder := stand_in(spark, tables_dir, "establishments"):
+    if folder := _stand_in(spark, tables_dir, "establishments"):
         return spark.read.parquet(folder)
     return read_table(spark, tables_dir, "establishments")
 
@@ -76,6 +83,14 @@ def update_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attempt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measured attempts at the daily job's stages."""
-    if folder := stand_in(spark, tables_dir, "stage_runs"):
+    if folder := _stand_in(spark, tables_dir, "stage_runs"):
         return journal.all_measurements(spark, folder)
     return read_table(spark, tables_dir, "stage_runs")
+
+
+def _stand_in(spark: SparkSession, tables_dir: str, table: str) -> str | None:
+    """The folder to read in place of ``table``; None if the table exists or the folder does not."""
+    folder = storage.join(tables_dir, _STAND_INS[table])
+    if storage.exists(spark, table_path(tables_dir, table)) or not storage.exists(spark, folder):
+        return None
+    return folder

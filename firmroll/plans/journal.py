@@ -14,7 +14,9 @@ from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmroll.functions.evaluation import constant
 from firmroll.operators.changes import newest
 from firmroll.operators.monitoring import ATTEMPT_KEY
 from firmroll.schema import ATTEMPT_SCHEMA
@@ -23,19 +25,38 @@ from firmroll.sources import storage
 _RUN_FILE = "_run.json"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Where a run finds its input, and the name of that ``feed``; unused places are None.
+
+    CSV files come as a folder or as a table of lines, ZIP archives as a folder or as a table.
+    """
+
+    csv_dir: str | None = None
+    lines_table: str | None = None
+    zip_dir: str | None = None
+    archives_table: str | None = None
+    feed: str = "registry"
+
+    def __post_init__(self):
+        if self.zip_dir and self.archives_table:
+            raise ValueError("Archives come either from a folder or from a table.")
+
+
 @dataclass(frozen=True)
 class Outcome:
-    """What a stage reports: the records it handled, and the shape and place of its result."""
+    """What a stage reports: its records, the shape and place of its result, and its findings."""
 
     registros: int
     num_partitions: int | None = None
     num_cols: int | None = None
     path: str | None = None
+    counts: dict[str, int] | None = None
 
 
 @dataclass(frozen=True)
 class Attempt:
-    """A row of ``schema.ATTEMPT_SCHEMA``, with the place and size of the stored result."""
+    """A row of ``schema.ATTEMPT_SCHEMA``, with the rest of its outcome and the result's size."""
 
     run_id: int
     feed: str
@@ -51,27 +72,29 @@ class Attempt:
     num_partitions: int | None = None
     num_cols: int | None = None
     path: str | None = None
+    counts: dict[str, int] | None = None
     size_bytes: int | None = None
 
 
 class Run:
-    """One run in the journal ``folder``: its feed, its day and its attempts so far."""
+    """One run in the journal ``folder``: its delivery, its day and its attempts so far."""
 
     def __init__(self, spark: SparkSession, folder: str, run_id: int):
         self.spark, self.run_id = spark, run_id
         self.folder = _run_folder(folder, run_id)
         settings = self._load(_RUN_FILE)
-        self.feed, self.day = settings["feed"], date.fromisoformat(settings["day"])
+        self.day = date.fromisoformat(settings.pop("day"))
+        self.delivery = Delivery(**settings)
         # An attempt's closing file sorts after its opening one and takes its place.
         names = [name for name in storage.list_names(spark, self.folder) if name != _RUN_FILE]
         last_files = {name.partition("-")[0]: name for name in names}
         self.attempts = [Attempt(**self._load(name)) for name in last_files.values()]
 
     @classmethod
-    def begin(cls, spark: SparkSession, folder: str, feed: str, day: date) -> Self:
+    def begin(cls, spark: SparkSession, folder: str, delivery: Delivery, day: date) -> Self:
         """Open the next run."""
         run_id = max(_run_ids(spark, folder), default=0) + 1
-        settings = json.dumps({"feed": feed, "day": day.isoformat()})
+        settings = json.dumps({"day": day.isoformat(), **asdict(delivery)})
         storage.create_text(spark, storage.join(_run_folder(folder, run_id), _RUN_FILE), settings)
         return cls(spark, folder, run_id)
 
@@ -83,6 +106,7 @@ class Run:
         return cls(spark, folder, max(run_ids))
 
     def last_attempt(self, task: str) -> Attempt | None:
+        """The latest attempt at a stage, finished or not."""
         return next((attempt for attempt in reversed(self.attempts) if attempt.task == task), None)
 
     def finished_stages(self, tasks: tuple[str, ...]) -> int:
@@ -105,7 +129,8 @@ class Run:
         """Run and measure a stage. CPU and memory are those of this coordinating process."""
         last = self.last_attempt(task)
         try_number = last.try_number + 1 if last else 1
-        opened = Attempt(self.run_id, self.feed, task, try_number, _now(), 0.0, _resident_bytes())
+        identity = (self.run_id, self.delivery.feed, task, try_number)
+        opened = Attempt(*identity, inicio=_now(), cpu_inicio=0.0, mem_inicio=_resident_bytes())
         self.attempts.append(opened)
         self._save("begin")
 
@@ -123,7 +148,8 @@ class Run:
 
     def measurements(self) -> DataFrame:
         """This run's attempts in the form of the ``stage_runs`` table."""
-        return _read_attempts(self.spark, self.folder)
+        attempts = constant([*map(asdict, self.attempts)], f"array<struct<{ATTEMPT_SCHEMA}>>")
+        return self.spark.range(1, numPartitions=1).select(F.inline(attempts))
 
     def _size(self, path: str | None) -> int | None:
         return storage.size_in_bytes(self.spark, path) if path else None
@@ -138,11 +164,8 @@ class Run:
 
 def all_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """The attempts of every run in a journal, ready for ``operators.monitoring``."""
-    return _read_attempts(spark, storage.join(folder, "*"))
-
-
-def _read_attempts(spark: SparkSession, pattern: str) -> DataFrame:
-    return newest(spark.read.schema(ATTEMPT_SCHEMA).json(pattern), ATTEMPT_KEY, ["fim"])
+    entries = spark.read.schema(ATTEMPT_SCHEMA).json(storage.join(folder, "*"))
+    return newest(entries, ATTEMPT_KEY, ["fim"])
 
 
 def _run_ids(spark: SparkSession, folder: str) -> list[int]:

@@ -48,7 +48,10 @@ def write_raw(
 ) -> Written:
     """Parse the dialect's files into the raw layer, counting ``malformed`` records."""
     parsed = records.parse(lines, dialect, keep)
-    return write_layer(parsed, path, omit=("malformed",), malformed=F.count_if("malformed"))
+    raw = write_layer(parsed, path, omit=("malformed",), malformed=F.count_if("malformed"))
+    if malformed := raw.counts["malformed"]:
+        log.warning("Of %d rows in %s, %d were padded or cut.", raw.row_count, path, malformed)
+    return raw
 
 
 def write_clean(raw: DataFrame, path: str) -> Written:
@@ -59,7 +62,10 @@ def write_clean(raw: DataFrame, path: str) -> Written:
 def write_gold(clean: DataFrame, path: str, as_of: date) -> Written:
     """Enrich the clean rows into the gold layer, counting ``unreadable_openings``."""
     unreadable = F.count_if(layers.has_unreadable_opening())
-    return write_layer(layers.enrich(clean, as_of), path, unreadable_openings=unreadable)
+    gold = write_layer(layers.enrich(clean, as_of), path, unreadable_openings=unreadable)
+    if count := gold.counts["unreadable_openings"]:
+        log.warning("Of %d rows in %s, %d have an unreadable opening.", gold.row_count, path, count)
+    return gold
 
 
 def write_gold_strictly(clean: DataFrame, path: str, report_path: str, as_of: date) -> DateCheck:

@@ -74,6 +74,11 @@ STATUSES = ("01", "02", "03", "04", "08")
 ACTIVE = "02"
 CLOSED = "08"
 
+# The codes of the country's states, and that for abroad.
+STATES = tuple(
+    "AC AL AM AP BA CE DF ES GO MA MG MS MT PA PB PE PI PR RJ RN RO RR RS SC SE SP TO EX".split()
+)
+
 # Code of identificador_matriz_filial for a head office.
 HEAD_OFFICE = "1"
 

@@ -7,6 +7,9 @@ from firmroll.sources import storage
 # A backlog is worked off in steps of this size, so that a stop loses at most one step's work.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 1024**3)}
 
+# By default a stream skips any file that is a week older than the newest one it has seen.
+_NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -28,4 +31,4 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, **batch_limit:
         # The file source takes folders and patterns only; this pattern matches the one file.
         path = table_path(tables_dir, f"{{{name}}}")
     reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
-    return reader.options(**(batch_limit or DEFAULT_BATCH_LIMIT)).parquet(path)
+    return reader.options(**_NO_AGE_LIMIT, **(batch_limit or DEFAULT_BATCH_LIMIT)).parquet(path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,18 +32,17 @@ def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStrea
 
 def apply_batches(
     stream: DataFrame,
-    folder: str,
+    tables: Snapshot,
     apply: Callable[[Snapshot, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Let ``apply`` change the tables in ``folder`` for each batch, and commit with its number.
+    """Let ``apply`` change ``tables`` for each batch, and commit them with the batch's number.
 
     Spark repeats the last batch if it stopped before noting it as done. The number in the commit
     tells whether that batch is in the tables already.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        tables = Snapshot(batch.sparkSession, folder)
         if batch_id == tables.batch_id + 1:
             apply(tables, batch)
             tables.commit(batch_id)
@@ -51,12 +50,12 @@ def apply_batches(
             # The rows still have to flow, so that Spark stores its own state for this batch.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"The checkpoint in {folder} does not belong to the tables there.")
+            raise RuntimeError(f"The checkpoint in {tables.folder} does not belong to its tables.")
 
     # A query copies the session's settings when it starts, so they need to hold only that long.
     borrowed = set_missing(stream.sparkSession, _STATE_SETTINGS)
     try:
-        writer = checkpointed(stream, folder, every).outputMode("update")
+        writer = checkpointed(stream, tables.folder, every).outputMode("update")
         return writer.foreachBatch(apply_once).start()
     finally:
         for key in borrowed:

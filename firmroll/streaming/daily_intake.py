@@ -48,7 +48,7 @@ def start(updates: DataFrame, folder: str, every: str | None = None) -> Streamin
         (is_accepted() & is_active()).alias("active"),
         (F.col("received_at") - F.col("extracted_at") > LATE_AFTER).alias("late"),
     )
-    return apply_batches(first_deliveries(facts), folder, _add_counts, every)
+    return apply_batches(first_deliveries(facts), tables, _add_counts, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

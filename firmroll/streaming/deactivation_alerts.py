@@ -47,7 +47,7 @@ def start(
         tables.replace(_VERSIONS, active)
         tables.declare(_ALERT_LOG, _net(active.withColumn("change", F.lit(1))).schema)
         tables.commit()
-    return apply_batches(versions, folder, _revise, every)
+    return apply_batches(versions, tables, _revise, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def start(attempts: DataFrame, folder: str, every: str | None = None) -> Streami
         tables.declare(_OPEN_FAILURES, _failures(entries).schema)
         tables.declare(_BOARD, _board(_combined(entries), _failures(entries)).schema)
         tables.commit()
-    return apply_batches(first_deliveries(needed), folder, _enter, every)
+    return apply_batches(first_deliveries(needed), tables, _enter, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

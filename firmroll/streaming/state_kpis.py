@@ -47,7 +47,7 @@ def start(
         changes = _tally(merge.added, 1).union(_tally(replaced, -1))
         tables.replace(_REPORT, _totals(tables.read(_REPORT).union(changes)))
 
-    return apply_batches(updates, folder, upsert, every)
+    return apply_batches(updates, tables, upsert, every)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

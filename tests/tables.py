@@ -113,10 +113,11 @@ def frame(spark, table, rows):
 
 
 def add_file(folder, table, rows):
-    """Deliver one more file to a table."""
-    path = Path(folder, f"{table}.parquet")
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), path / f"{uuid4().hex}.parquet")
+    """Deliver one more file to a table; returns its path."""
+    path = Path(folder, f"{table}.parquet", f"{uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table, rows), path)
+    return path
 
 
 def write_tables(folder, **tables):

@@ -19,9 +19,9 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
 def test_the_daily_job_runs_and_resumes_on_a_folder_of_files(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text(csv_line())
-    places = ["--csv-dir", str(tmp_path / "in"), "--output-dir", str(tmp_path / "out")]
-    main(["daily", *places, "--day", "2013-06-01", "--database", "by_command"])
-    main(["resume", *places, "--database", "by_command"])
+    output = ["--output-dir", str(tmp_path / "out"), "--database", "by_command"]
+    main(["daily", "--csv-dir", str(tmp_path / "in"), "--day", "2013-06-01", *output])
+    main(["resume", *output])
     assert values_of(spark.table("by_command.gold"), "idade_em_anos") == [1]
     assert capsys.readouterr().out.count("load_database") == 2
 

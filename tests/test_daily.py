@@ -8,7 +8,8 @@ from datetime import date
 import pytest
 
 from firmroll.plans import monitoring, reports, stages
-from firmroll.plans.daily import DailyJob, Locations, UnreadableOpenings, daily_registry_run
+from firmroll.plans.daily import DailyJob, UnreadableOpenings, daily_registry_run
+from firmroll.plans.journal import Delivery
 from firmroll.schema import REPORT_DAY, STAGES
 from firmroll.sources.bronze import NoBronzeFile
 from tests.compare import STATEMENTS, assert_same_rows, query, rows_of, values_of
@@ -18,14 +19,18 @@ TABLES = (stages.BRONZE, stages.RAW, stages.CLEAN, stages.GOLD)
 
 
 @pytest.fixture
-def locations(tmp_path):
+def delivery(tmp_path):
     """Two CSV files, one of them in an archive, with four records of which three are usable."""
     for folder in ("csv", "zip"):
         (tmp_path / folder).mkdir()
     (tmp_path / "csv" / "a.csv").write_text(f"{csv_line(1)}\n{csv_line(2, uf=None)}\n")
     (tmp_path / "zip" / "b.zip").write_bytes(zipped(("b.csv", f"{csv_line(3)}\r\n{csv_line(3)}")))
-    folders = {"csv_dir": str(tmp_path / "csv"), "zip_dir": str(tmp_path / "zip")}
-    return Locations(str(tmp_path / "out"), **folders)
+    return Delivery(csv_dir=str(tmp_path / "csv"), zip_dir=str(tmp_path / "zip"))
+
+
+@pytest.fixture
+def job(spark, tmp_path):
+    return DailyJob(spark, str(tmp_path / "out"))
 
 
 def run_log(tmp_path):
@@ -58,28 +63,27 @@ def test_gold_holds_the_lines_of_all_files_and_sound_archives(spark, request, tm
     assert_same_rows(daily_registry_run(spark, tables_dir), expected)
 
 
-def test_a_run_leaves_tables_reports_and_a_log_that_other_jobs_can_use(spark, locations, tmp_path):
-    job = DailyJob(spark, locations)
-    job.run(REPORT_DAY)
+def test_a_run_leaves_tables_and_a_log_that_other_jobs_can_use(spark, job, delivery, tmp_path):
+    job.run(delivery, REPORT_DAY)
 
     assert [companies(job, table) for table in TABLES] == [[1, 2, 3, 3]] * 2 + [[1, 3, 3]] * 2
-    assert set(values_of(job.layer(stages.PROFILE), "total_rows", "total_columns")) == {(3, 34)}
+    profile = spark.read.parquet(job.path(stages.PROFILE))
+    assert set(values_of(profile, "total_rows", "total_columns")) == {(3, 34)}
     log = run_log(tmp_path)
     assert [row["task"] for row in log] == list(STAGES)
     assert [row["registros_processados"] for row in log] == ["2", "4", "3", "3", "3", "3"]
     assert all(row["inicio"] < row["fim"] and float(row["throughput_reg_s"]) > 0 for row in log)
 
-    summary = monitoring.run_summary(spark, locations.output_dir)
-    states = reports.state_count_report(spark, locations.output_dir)
+    summary = monitoring.run_summary(spark, job.output_dir)
+    states = reports.state_count_report(spark, job.output_dir)
     assert values_of(summary, "run_id", "attempts", "restart_task") == [(1, 6, None)]
     assert rows_of(states) == [{"uf": "SP", "count": 3, "position": 1}]
 
 
-def test_nothing_of_an_earlier_input_survives(spark, locations, tmp_path):
-    job = DailyJob(spark, locations)
-    job.run(REPORT_DAY)
+def test_nothing_of_an_earlier_input_survives(job, delivery, tmp_path):
+    job.run(delivery, REPORT_DAY)
     (tmp_path / "zip" / "b.zip").write_bytes(zipped(("notes.txt", ""), ("c.csv", csv_line(5))))
-    assert job.run(REPORT_DAY).run_id == 2
+    assert job.run(delivery, REPORT_DAY).run_id == 2
     assert [companies(job, table) for table in TABLES] == [[1, 2, 5]] * 2 + [[1, 5]] * 2
 
 
@@ -90,23 +94,24 @@ def test_a_run_without_files_fails_before_any_layer(spark, empty_tables, tmp_pat
     assert [bool(row["inicio"]) for row in run_log(tmp_path)] == [True] + [False] * 5
 
 
-def test_a_strict_run_stops_at_an_unreadable_date(spark, locations, tmp_path):
+def test_an_unreadable_date_stops_a_strict_run_and_is_otherwise_counted(job, delivery, tmp_path):
     (tmp_path / "csv" / "c.csv").write_text(csv_line(4, data_inicio_atividade="00000000"))
     with pytest.raises(UnreadableOpenings):
-        DailyJob(spark, locations, strict=True).run(REPORT_DAY)
+        DailyJob(job.spark, job.output_dir, strict=True).run(delivery, REPORT_DAY)
     assert not (tmp_path / "out" / stages.GOLD).exists()
     assert [bool(row["fim"]) for row in run_log(tmp_path)] == [True] * 3 + [False] * 3
+    assert job.resume().last_attempt(STAGES[3]).counts == {"unreadable_openings": 1}
 
 
-def test_resuming_redoes_only_the_stopped_stage_and_keeps_the_day(spark, locations):
+def test_resuming_redoes_only_the_stopped_stage_and_keeps_the_day(spark, job, delivery):
     class Stopping(DailyJob):
         def enrich(self, run):
-            stages.write_gold(self.layer(stages.CLEAN).limit(1), self.path(stages.GOLD), run.day)
+            one_row = spark.read.parquet(self.path(stages.CLEAN)).limit(1)
+            stages.write_gold(one_row, self.path(stages.GOLD), run.day)
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        Stopping(spark, locations).run(date(2015, 3, 1))
-    job = DailyJob(spark, locations)
+        Stopping(spark, job.output_dir).run(delivery, date(2015, 3, 1))
     run = job.resume()
 
     assert [attempt.task for attempt in run.attempts] == [*STAGES[:4], *STAGES[3:]]
@@ -114,14 +119,13 @@ def test_resuming_redoes_only_the_stopped_stage_and_keeps_the_day(spark, locatio
     assert job.resume().attempts == run.attempts
 
 
-def test_resuming_does_not_trust_a_layer_that_lost_a_file(spark, locations, tmp_path):
-    job = DailyJob(spark, locations)
-    job.run(REPORT_DAY)
-    next((tmp_path / "out" / stages.CLEAN).glob("*.parquet")).unlink()
-    assert [attempt.task for attempt in job.resume().attempts] == [*STAGES, *STAGES[2:]]
-    assert companies(job, stages.CLEAN) == companies(job, stages.GOLD) == [1, 3, 3]
+def test_resuming_does_not_trust_a_layer_that_lost_a_file(job, delivery, tmp_path):
+    job.run(delivery, REPORT_DAY)
+    next((tmp_path / "out" / stages.RAW).glob("*.parquet")).unlink()
+    assert [attempt.task for attempt in job.resume().attempts] == [*STAGES, *STAGES[1:]]
+    assert [companies(job, table) for table in TABLES] == [[1, 2, 3, 3]] * 2 + [[1, 3, 3]] * 2
 
 
-def test_there_must_be_a_run_to_resume(spark, locations):
+def test_there_must_be_a_run_to_resume(job):
     with pytest.raises(FileNotFoundError, match="no run"):
-        DailyJob(spark, locations).resume()
+        job.resume()

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from firmroll.operators.skew import HotKeys
-from firmroll.operators.windows import ChunkedWindows, Windows
+from firmroll.operators.skew import ChunkedWindows, HotKeys
+from firmroll.operators.windows import Windows
 from tests.compare import assert_same_rows, values_of
 
 ROWS = 240_000
@@ -50,9 +50,9 @@ def test_a_window_over_a_hot_key_is_evenly_spread(skewed):
     assert largest_share(numbered.where("running > 0")) < 0.25
 
 
-@pytest.mark.parametrize("chunks", [1, 4, 50])
-def test_chunked_windows_equal_plain_ones_even_with_tiny_chunks(spark, setting, chunks):
-    setting("spark.sql.shuffle.partitions", chunks)
+@pytest.mark.parametrize("tasks", [1, 4, 50])
+def test_chunked_windows_equal_plain_ones_even_with_tiny_chunks(spark, setting, tasks):
+    setting("spark.sql.shuffle.partitions", tasks)
     rows = spark.range(120).selectExpr("id", "int(log2(id + 1)) AS key", "id * 37 % 11 AS value")
 
     def earlier(window):
@@ -63,7 +63,7 @@ def test_chunked_windows_equal_plain_ones_even_with_tiny_chunks(spark, setting,
         return [
             windows.look_back(rows, [F.desc("id")], 5, earlier),
             windows.running_sum(rows, ["id"], F.col("value")),
-            windows.aggregate(rows, ["value"], least=F.min("id")),
+            windows.in_groups(rows, ["value"], F.col("least") % 4 > 0, least=F.min("id")),
             rows.groupBy("key").agg(windows.count_distinct("value").alias("values")),
         ]
 

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batches, their order and the restarts."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,14 @@ def test_a_running_query_takes_in_new_files_and_leaves_the_session_as_it_was(spa
     assert spark.conf.getAll == settings
 
 
+def test_a_file_is_never_too_old(spark, tmp_path):
+    tables_dir, output_dir = write_tables(tmp_path), str(tmp_path / "out")
+    daily_intake.stream_daily_intake(spark, tables_dir, output_dir)
+    os.utime(add_file(tables_dir, UPDATES, [update(1, 0)]), (10**9, 10**9))
+    counts = daily_intake.stream_daily_intake(spark, tables_dir, output_dir)
+    assert values_of(counts, "updates") == [1]
+
+
 def test_tables_that_are_behind_their_checkpoint_are_refused(spark, tmp_path):
     tables_dir, output_dir = write_tables(tmp_path), tmp_path / "out"
     daily_intake.stream_daily_intake(spark, tables_dir, str(output_dir))
