@@ -70,3 +70,8 @@ def all_present(names: Iterable[str]) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the given order, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def quoted(name: str) -> str:
+    """A name of a column, table or database as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"

@@ -76,6 +76,19 @@ def changed_fields(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def between_extracts(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The records that one extract has and the other lacks; ``change`` says which way.
+
+    A record that only the later extract has is ``added`` or, if the earlier one knows its
+    identifier, ``changed``. One that only the earlier has is ``removed`` or ``superseded``.
+    """
+    sides = (
+        accepted(extract).select(*COLUMNS, F.lit(is_later).alias("is_later"))
+        for extract, is_later in ((earlier, False), (later, True))
+    )
+    return per_key(DataFrame.union(*sides), IDENTIFIER, _one_sided)
+
+
 def status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Each establishment's status as numbered periods, open-ended at both ends of its history.
 
@@ -150,6 +163,22 @@ def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _one_sided(rows: DataFrame, windows: Windows) -> DataFrame:
+    is_later, is_earlier = F.col("is_later"), F.col("is_earlier")
+    records = rows.groupBy(*COLUMNS).agg(
+        F.bool_or(is_later).alias("is_later"), F.bool_or(~is_later).alias("is_earlier")
+    )
+    sides = {"was_known": F.bool_or(is_earlier), "is_known": F.bool_or(is_later)}
+    change = (
+        F.when(~F.col("was_known"), "added")
+        .when(~F.col("is_known"), "removed")
+        .when(is_later, "changed")
+        .otherwise("superseded")
+    )
+    placed = windows.in_groups(records, [], F.lit(True), **sides)
+    return placed.where(is_later != is_earlier).select(change.alias("change"), *COLUMNS)
+
+
 def _timeline(raw: DataFrame, updates: DataFrame, column: str) -> DataFrame:
     """Every stated value of a column. Base rows have a null version, which sorts first."""
     base = accepted(raw).select(*IDENTIFIER, column)

@@ -2,24 +2,21 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from firmroll.functions.dates import month_start
+from firmroll.functions.evaluation import constant
 from firmroll.functions.measures import count_rows, total
+from firmroll.functions.text import quoted
 from firmroll.schema import BYTES_PER_MIB, COLUMNS, DEFAULTS
 
-Measures = Callable[[str], dict[str, Column]]
+# Gives the SQL aggregates for one column, by the names of their results.
+Measures = Callable[[str], dict[str, str]]
 
-_STATISTICS: dict[str, Callable[[Column], Column]] = {
-    "count": F.count,
-    "mean": F.avg,
-    "stddev": F.stddev_samp,
-    "min": F.min,
-    "max": F.max,
-}
-_STATISTICS_TYPE = "struct<count bigint, mean double, stddev double, min double, max double>"
+# The SQL functions that describe a numeric column; stddev is that of a sample.
+_STATISTICS = ("count", "mean", "stddev", "min", "max")
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -32,50 +29,51 @@ def per_column(
 ) -> DataFrame:
     """Aggregate ``measures(name)`` for all ``columns`` at once and give each column a row.
 
-    The result has ``by``, ``row_count``, ``column_name`` and the measures. Only the single wide
-    row of each group is turned on its side, never the table.
+    The result has ``by``, ``row_count``, ``column_name``, its ``position`` from 1 and the
+    measures. Only the single wide row of each group is turned on its side, never the table.
     """
 
-    def entry(name: str) -> Column:
-        values = (value.alias(key) for key, value in measures(name).items())
-        return F.struct(F.lit(name).alias("column_name"), *values)
+    def entry(name: str) -> str:
+        return "struct(" + ", ".join(f"{sql} AS {key}" for key, sql in measures(name).items()) + ")"
 
-    entries = F.array(*map(entry, columns)).alias("entries")
-    wide = rows.groupBy(*by).agg(count_rows().alias("row_count"), entries)
-    return wide.select(*by, "row_count", F.inline("entries"))
+    entries = F.expr("array(" + ", ".join(map(entry, columns)) + ")")
+    wide = rows.groupBy(*by).agg(count_rows().alias("row_count"), entries.alias("entries"))
+    return wide.select(*by, "row_count", F.posexplode("entries").alias("index", "entry")).select(
+        *by,
+        "row_count",
+        constant(list(columns), "array<string>")[F.col("index")].alias("column_name"),
+        (F.col("index") + 1).alias("position"),
+        "entry.*",
+    )
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """Per column its type, nulls, size as UTF-8 text and, if numeric, its basic statistics."""
-    names, type_names, numeric = rows.columns, dict(rows.dtypes), numeric_columns(rows)
-    no_statistics = F.lit(None).cast(_STATISTICS_TYPE)
+    numeric = numeric_columns(rows)
 
-    def measures(name: str) -> dict[str, Column]:
-        value = F.col(name)
+    def measures(name: str) -> dict[str, str]:
         return {
-            "position": F.lit(names.index(name) + 1),
-            "type_name": F.lit(type_names[name]),
-            "non_null": F.count(value),
-            "size_bytes": F.sum(F.octet_length(value.cast("string"))),
-            "statistics": _statistics(value) if name in numeric else no_statistics,
+            "non_null": f"count({quoted(name)})",
+            "size_bytes": f"coalesce(sum(octet_length(string({quoted(name)}))), 0)",
+            **(_statistics(name) if name in numeric else dict.fromkeys(_STATISTICS, "NULL")),
         }
 
-    size_bytes = F.coalesce("size_bytes", F.lit(0))
-    all_bytes = F.sum(size_bytes).over(Window.partitionBy("row_count"))
-    return per_column(rows, measures, names).select(
+    type_names = constant([type_name for _, type_name in rows.dtypes], "array<string>")
+    all_bytes = F.sum("size_bytes").over(Window.partitionBy("row_count"))
+    return per_column(rows, measures, rows.columns).select(
         "column_name",
         "position",
-        "type_name",
+        F.element_at(type_names, F.col("position")).alias("type_name"),
         (F.col("row_count") - F.col("non_null")).alias("null_count"),
-        size_bytes.alias("size_bytes"),
+        "size_bytes",
         F.col("row_count").alias("total_rows"),
-        F.lit(len(names)).alias("total_columns"),
+        F.lit(len(rows.columns)).alias("total_columns"),
         (all_bytes / BYTES_PER_MIB).alias("dataset_mib"),
-        F.col("statistics.count").alias("value_count"),
-        F.col("statistics.mean").alias("mean"),
-        F.col("statistics.stddev").alias("stddev"),
-        F.col("statistics.min").alias("min_value"),
-        F.col("statistics.max").alias("max_value"),
+        F.col("count").cast("bigint").alias("value_count"),
+        F.col("mean").cast("double"),
+        F.col("stddev").cast("double"),
+        F.col("min").cast("double").alias("min_value"),
+        F.col("max").cast("double").alias("max_value"),
     )
 
 
@@ -84,9 +82,8 @@ def numeric_statistics(rows: DataFrame) -> DataFrame:
     columns = numeric_columns(rows)
     if not columns:
         raise ValueError("The table has no numeric column.")
-    wide = per_column(rows, lambda name: {"statistics": _statistics(F.col(name))}, columns)
-    flat = wide.select("column_name", "statistics.*")
-    return flat.unpivot("column_name", list(_STATISTICS), "statistic", "stat_value")
+    described = per_column(rows, _statistics, columns)
+    return described.unpivot("column_name", list(_STATISTICS), "statistic", "stat_value")
 
 
 def partition_profile(rows: DataFrame) -> DataFrame:
@@ -103,7 +100,7 @@ def partition_profile(rows: DataFrame) -> DataFrame:
 
 def load_check(rows: DataFrame) -> DataFrame:
     """One row by which to recognise a loaded table: rows, columns, null cells and companies."""
-    nulls = F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))
+    nulls = F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns))
     return rows.agg(
         count_rows().alias("row_count"),
         F.lit(len(rows.columns)).alias("column_count"),
@@ -115,8 +112,8 @@ def load_check(rows: DataFrame) -> DataFrame:
 def completeness_by_state(rows: DataFrame) -> DataFrame:
     """Per state and raw column: nulls, blanks, values that cleaning fills in, and real ones."""
 
-    def measures(name: str) -> dict[str, Column]:
-        return {"non_null": F.count(name), "blank_count": F.count_if(F.ltrim(name) == "")}
+    def measures(name: str) -> dict[str, str]:
+        return {"non_null": f"count({name})", "blank_count": f"count_if(ltrim({name}) = '')"}
 
     null_count = F.col("row_count") - F.col("non_null")
     return per_column(rows, measures, COLUMNS, by=["uf"]).select(
@@ -169,11 +166,11 @@ def null_share_drift(base: DataFrame, updates: DataFrame, tolerance_percent: int
     ).distinct()
     monthly = per_column(
         once,
-        lambda name: {"null_count": F.expr(f"sum(getbit(mask, {COLUMNS.index(name)}))")},
+        lambda name: {"null_count": f"sum(getbit(mask, {COLUMNS.index(name)}))"},
         COLUMNS,
         by=["month_start"],
     )
-    baseline = per_column(base, lambda name: {"non_null": F.count(name)}, COLUMNS).select(
+    baseline = per_column(base, lambda name: {"non_null": f"count({name})"}, COLUMNS).select(
         "column_name",
         F.nullif("row_count", F.lit(0)).alias("base_rows"),
         (F.col("row_count") - F.col("non_null")).alias("base_nulls"),
@@ -194,7 +191,6 @@ def null_share_drift(base: DataFrame, updates: DataFrame, tolerance_percent: int
     )
 
 
-def _statistics(value: Column) -> Column:
+def _statistics(name: str) -> dict[str, str]:
     # Doubles throughout: a sum of large integers or decimals would overflow.
-    number = value.cast("double")
-    return F.struct(*(statistic(number).alias(name) for name, statistic in _STATISTICS.items()))
+    return {statistic: f"{statistic}(double({quoted(name)}))" for statistic in _STATISTICS}

@@ -3,32 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmroll.functions.measures import count_rows, is_active
+from firmroll.functions.measures import count_rows, is_active, sums
 from firmroll.functions.text import matches, squeeze
 from firmroll.operators.skew import per_key
 from firmroll.operators.windows import Windows
 from firmroll.schema import HEAD_OFFICE
 
-_LEVELS = ["municipality", "state", "country"]
+_AREA = ("geo_level", "uf", "municipio")
 
 
 def by_geography(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Establishments, companies and active share of each municipality, state and the country.
 
-    The shuffle of the distinct count includes the company, so it spreads even the largest area.
+    The rows are shuffled by company, once for all three levels, so no area meets in one task.
     """
-    areas = rows.rollup("uf", "municipio").agg(
-        F.lit(_LEVELS)[F.grouping("uf") + F.grouping("municipio")].alias("geo_level"),
-        count_rows().alias("establishments"),
-        F.count_distinct("cnpj_basico").alias("companies"),
-        F.count_if(is_active()).alias("active"),
+    located = rows.select("cnpj_basico", "uf", "municipio", is_active().alias("is_active"))
+    areas = (
+        per_key(located, ["cnpj_basico"], _presences)
+        .groupBy(*_AREA)
+        .agg(count_rows().alias("companies"), *sums("establishments", "active"))
     )
     level, size = F.col("geo_level"), F.col("establishments")
     siblings = Window.partitionBy(level, F.when(level == "municipality", F.col("uf")))
     return areas.join(municipalities.select("municipio", "nome"), "municipio", "left").select(
-        "geo_level",
-        "uf",
-        "municipio",
+        *_AREA,
         "nome",
         "establishments",
         "companies",
@@ -79,3 +77,19 @@ def shared_addresses(rows: DataFrame) -> DataFrame:
 
     addresses = per_key(located, ["municipio", "street", "numero"], tenants)
     return addresses.where(F.col("companies") >= 2)
+
+
+def _presences(located: DataFrame, windows: Windows) -> DataFrame:
+    """One row for each company and each area in which it has establishments."""
+    uf, municipality, everywhere = F.col("uf"), F.col("municipio"), F.lit(None).cast("string")
+    areas = [
+        (F.lit("municipality"), uf, municipality),
+        (F.lit("state"), uf, everywhere),
+        (F.lit("country"), everywhere, everywhere),
+    ]
+    named = (F.struct(*(part.alias(name) for part, name in zip(area, _AREA))) for area in areas)
+    return (
+        located.select(*windows.keys, "is_active", F.inline(F.array(*named)))
+        .groupBy(*windows.keys, *_AREA)
+        .agg(count_rows().alias("establishments"), F.count_if("is_active").alias("active"))
+    )

@@ -3,12 +3,13 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.contacts import email_key
 from firmroll.functions.dates import age_in_days
 from firmroll.functions.measures import total
+from firmroll.functions.text import quoted
 from firmroll.operators.profile import per_column
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -28,12 +29,13 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column its exact number of non-null values and an estimate of the distinct ones."""
     names = rows.columns
     # Hashed first, because the sketch would skip the empty string.
-    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in names)
+    hashes = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(quoted, names))
 
-    def measures(name: str) -> dict[str, Column]:
-        return {"non_null": F.count(name), "sketch": F.hll_sketch_agg(name, _HLL_BITS)}
+    def measures(name: str) -> dict[str, str]:
+        hashed = quoted(name)
+        return {"non_null": f"count({hashed})", "sketch": f"hll_sketch_agg({hashed}, {_HLL_BITS})"}
 
-    lanes = per_column(_with_lane(rows.select(*hashes)), measures, names, by=["_lane"])
+    lanes = per_column(_with_lane(rows.selectExpr(*hashes)), measures, names, by=["_lane"])
     # An empty lane, by which a table without rows still has its columns listed.
     listed = _one_row(rows).select(F.explode(F.lit(names)).alias("column_name"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -95,7 +95,9 @@ class MergedGold:
         if not self.tables.row_count(_CHANGES):
             return base
         untouched = salted_join(base, changes.select(_KEY), _KEY, "left_anti")
-        return untouched.unionByName(newest(changes))
+        # A single merge stores only one version of each record.
+        latest = changes if self.tables.is_one_write(_CHANGES) else newest(changes)
+        return untouched.unionByName(latest)
 
     def _as_gold(self, raw: DataFrame) -> DataFrame:
         return layers.gold(raw.select(*COLUMNS, *VERSION), self.as_of)

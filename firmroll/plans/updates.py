@@ -12,6 +12,7 @@ from firmroll.schema import QUARTER_END, REPORT_DAY, STATUS
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
+from firmroll.sources.tables import read_table
 
 
 def merge_updates_into_gold(
@@ -37,6 +38,14 @@ def changed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.changed_fields(raw_rows(spark, tables_dir), update_rows(spark, tables_dir))
 
 
+def compare_extracts(
+    spark: SparkSession, tables_dir: str, later_table: str = "later_establishments"
+) -> DataFrame:
+    """List the records that a later full extract adds, changes or no longer has."""
+    later = read_table(spark, tables_dir, later_table)
+    return changes.between_extracts(raw_rows(spark, tables_dir), later)
+
+
 def status_history(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmroll.functions.text import quoted
 from firmroll.session import concurrently
 from firmroll.sources import storage
 
@@ -69,11 +70,11 @@ class Catalog(Target):
     def _create_database(self, spark: SparkSession) -> str:
         folder = storage.qualified(spark, self.folder)
         location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{location}'")
         return folder
 
     def _table(self, name: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(name)}"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,3 @@ class Jdbc(Target):
     def row_count(self, spark: SparkSession, name: str) -> int:
         """Counted by the database, so that the rows need not come back."""
         return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0])
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

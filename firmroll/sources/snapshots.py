@@ -48,6 +48,10 @@ class Snapshot:
         """The table's number of rows, known without reading it."""
         return sum(self._tables[table]["folders"].values())
 
+    def is_one_write(self, table: str) -> bool:
+        """Whether all of the table's rows were stored by the same call."""
+        return len(self._tables[table]["folders"]) <= 1
+
     def declare(self, table: str, schema: StructType | str) -> None:
         """Start the table afresh, without rows."""
         columns = schema if isinstance(schema, str) else schema.toDDL()
