@@ -34,6 +34,11 @@ def digits_of(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def squeeze(text: Column | str, spaces: str = " ") -> Column:
     """The text with each run of ``spaces`` made one space, and none at either end."""
     return F.trim(F.regexp_replace(text, f"[{spaces}]+", " "))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.activities import CODE_LENGTH, all_codes, division_of, primary_code
 from firmroll.functions.measures import count_rows, is_active
-from firmroll.session import shuffle_partitions
 from firmroll.sources.storage import materialize
 
-# A longer list of codes is cut into tiles of this side, each of which is one row's work.
+# A list of more codes than the first is cut into tiles with sides of at most the second.
+_SHORT_LIST = 10
 _TILE = 128
 
 # Stands in for a code in the tally that counts the rows themselves.
@@ -96,11 +96,12 @@ def co_occurrence(rows: DataFrame) -> DataFrame:
     Pairs arise only within one row's own list, never between rows, and are counted in the task
     that makes them. The tally is bounded by the codes, not by the rows.
     """
-    tally = _pairs(_tiles(rows)).groupBy("a", "b").agg(count_rows().alias("together"))
+    tally = _pairs(_tiles(rows)).groupBy("a", "b").agg(F.sum("count").alias("together"))
     tally = materialize(tally, "tally")
     a, b, together = F.col("a"), F.col("b"), F.col("together")
     singles = tally.where(a == b)
-    coded_rows = singles.where(a == _ANY_CODE).select(together).scalar()
+    coded_rows = singles.where(a == _ANY_CODE).select(together).scalar().cast("double")
+    by_chance = F.col("rows_a").cast("double") * F.col("rows_b")
     return (
         tally.where(a < b)
         .join(singles.select("a", together.alias("rows_a")), "a")
@@ -111,7 +112,7 @@ def co_occurrence(rows: DataFrame) -> DataFrame:
             "together",
             "rows_a",
             "rows_b",
-            (together / F.col("rows_a") * coded_rows / F.col("rows_b")).alias("lift"),
+            (together * coded_rows / by_chance).alias("lift"),
         )
     )
 
@@ -137,15 +138,16 @@ def active_in_division(gold: DataFrame, division: str) -> DataFrame:
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
-    """The sorted codes to pair as ``left`` and ``right``; one tile of each row is its ``first``.
+    """Sorted codes to pair, ``left`` with ``right``, and the ``count`` of rows that have them.
 
-    An ordinary list is a single tile and stays where it is. The tiles of a very long list are
-    spread over the cluster, because the work grows with the square of its length.
+    A short list is a single tile and stays where it is. The work grows with the square of the
+    length, so the tiles of longer lists are shuffled: that spreads those of one huge list, and
+    merges those of many copies. Exactly one tile of each row is its ``first``.
     """
     codes = F.sort_array(all_codes().cast("array<int>")).alias("codes")
     listed_bytes = F.coalesce(F.octet_length("cnae_fiscal_secundaria"), F.lit(0))
-    is_long = listed_bytes > _TILE * (CODE_LENGTH + 1)
-    whole = rows.where(~is_long).select(codes).select("codes", "codes", F.lit(True))
+    is_long = listed_bytes > _SHORT_LIST * (CODE_LENGTH + 1)
+    whole = rows.where(~is_long).select(codes).select("codes", "codes", F.lit(True), F.lit(1))
 
     def side(index: str) -> Column:
         return F.slice("codes", F.col(index) * _TILE + 1, _TILE)
@@ -157,15 +159,14 @@ def _tiles(rows: DataFrame) -> DataFrame:
         .withColumn("i", F.explode(F.sequence(F.lit(0), last_tile)))
         .withColumn("j", F.explode(F.sequence(F.col("i"), last_tile)))
         .select(side("i").alias("left"), side("j").alias("right"), (F.col("j") == 0).alias("first"))
-        .repartition(shuffle_partitions(rows.sparkSession), "left", "right", F.spark_partition_id())
     )
-    return pieces.union(whole)
+    return pieces.groupBy("left", "right", "first").count().union(whole)
 
 
 def _pairs(tiles: DataFrame) -> DataFrame:
     """Each pair ``a <= b`` of a row's codes, and once per row ``_ANY_CODE`` with itself."""
     counts_row = F.col("first") & (F.size("left") > 0)
     left = F.when(counts_row, F.array_append("left", _ANY_CODE)).otherwise(F.col("left"))
-    halves = tiles.select(F.explode(left).alias("a"), "right")
+    halves = tiles.select(F.explode(left).alias("a"), "right", "count")
     partners = F.when(F.col("a") == _ANY_CODE, F.array("a")).otherwise(F.col("right"))
-    return halves.select("a", F.explode(partners).alias("b")).where(F.col("a") <= F.col("b"))
+    return halves.select("a", F.explode(partners).alias("b"), "count").where("a <= b")

@@ -112,7 +112,7 @@ def anomalies(attempts: DataFrame) -> DataFrame:
     )
 
     def scaled(measure: str) -> Column:
-        """The measure times the length of its history; null if that is too short to judge by."""
+        """The measure times the length of its history; null if that history is too short."""
         earlier = F.col(f"{measure}_count")
         return F.when(earlier >= LEAST_HISTORY, F.col(measure) * earlier.cast("tinyint"))
 

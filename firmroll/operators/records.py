@@ -2,50 +2,20 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from firmroll.functions.dates import compact_date
+from firmroll.functions.delimited import COMMA, UNFIT, Dialect
 from firmroll.functions.evaluation import fields_once
 from firmroll.functions.measures import count_rows
-from firmroll.functions.text import all_present, matches
-from firmroll.schema import COLUMNS, RAW_SCHEMA, REQUIRED
+from firmroll.functions.text import all_present, matches, occurrences
+from firmroll.schema import COLUMNS, REQUIRED
 
 # Lines are numbered within their file, so a block never holds more than this many.
 _BLOCK_LINES = 4096
 
-# Spark's CSV parser fails on a record of more fields than this.
-_MOST_FIELDS = 20_480
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """How a family of headerless files is named and written."""
-
-    suffix: str
-    separator: str
-    escape: str
-    multiline: bool = False
-    encoding: str = "ISO-8859-1"
-
-    @property
-    def quoted_field(self) -> str:
-        """The pattern of a quoted field, up to its closing quote or else the end of the text."""
-        if self.escape == '"':
-            return r'"(?:[^"]++|"")*+(?:"|\z)'
-        escape = re.escape(self.escape)
-        return rf'"(?:[^"{escape}]++|{escape}(?s:.)|"")*+(?:"|{escape}?\z)'
-
-
-# A backslash escapes a quote, and a line end always ends the record.
-COMMA = Dialect(".csv", ",", "\\")
-
-# Quotes are doubled, and a quoted field may go on in the next line.
-SEMICOLON = Dialect(".dsv", ";", '"', multiline=True)
-
 
 def parse(lines: DataFrame, dialect: Dialect = COMMA, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of the dialect's files: ``keep``, the raw columns and ``malformed``.
@@ -59,31 +29,26 @@ def parse(lines: DataFrame, dialect: Dialect = COMMA, keep: Sequence[str] = ())
         records = _join_open_lines(decoded, dialect).where(~F.col("text").isin("", "\r"))
     else:
         records = decoded.where(_is_record())
-    schema = StructType([*RAW_SCHEMA, StructField("_unfit", StringType())]).simpleString()
-    options = {
-        "sep": dialect.separator,
-        "escape": dialect.escape,
-        "columnNameOfCorruptRecord": "_unfit",
-    }
-    records = records.withColumn("text", _without_excess_fields(F.col("text"), dialect))
-    fields = F.from_csv(_without_carriage_return(F.col("text")), schema, options)
-    parsed = records.select(*keep, fields_once(fields))
-    return parsed.select(*keep, *COLUMNS, F.col("_unfit").isNotNull().alias("malformed"))
+    text = F.col("text")
+    parsed = (
+        records.withColumn("text", _without_carriage_return(text))
+        .withColumn("text", dialect.prepared(text, len(COLUMNS)))
+        .select(*keep, fields_once(dialect.parse(text, COLUMNS)))
+    )
+    return parsed.select(*keep, *COLUMNS, F.col(UNFIT).isNotNull().alias("malformed"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The CSV lines with too few or too many fields, unchanged and with their origin."""
-    expected, width = len(COLUMNS), _field_count(F.col("text"))
-    # Nearly all lines pass this quick test, which knows nothing of escapes, and are not counted.
-    plain_field = r'(?:"[^"\\]*+"|[^",]*+)'
-    plainly_fits = matches("text", f"(?:{plain_field},){{{expected - 1}}}{plain_field}")
-    suspects = _decoded(lines, COMMA).where(~plainly_fits & _is_record())
+    text, expected = F.col("text"), len(COLUMNS)
+    width = COMMA.field_count(text)
+    suspects = _decoded(lines, COMMA).where(~COMMA.plainly_has(text, expected) & _is_record())
     return suspects.where(width != expected).select(
         "file_name",
         "line_no",
         width.alias("field_count"),
         F.when(width < expected, "short").otherwise("long").alias("reason"),
-        F.col("text").alias("line_text"),
+        text.alias("line_text"),
     )
 
 
@@ -96,7 +61,7 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         count_rows().alias("line_count"),
         F.count(record_no).alias("record_count"),
         F.sum(F.octet_length("line_bytes") + 1).alias("size_bytes"),
-        F.min_by(F.when(is_csv, _field_count(F.col("text"))), record_no).alias("first_width"),
+        F.min_by(F.when(is_csv, COMMA.field_count(F.col("text"))), record_no).alias("first_width"),
     )
     csv_files = lines.select("file_name").where(is_csv).distinct().agg(count_rows())
     return files.select(
@@ -135,30 +100,14 @@ def _decoded(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _is_record() -> Column:
-    return ~matches("text", r"[ \t]*+\r?")
+    """Whether a line holds more than spaces and tabs; its first byte usually settles that."""
+    return (F.substring("line_bytes", 1, 1) > F.lit(b" ")) | ~matches("text", r"[ \t]*+\r?")
 
 
 def _without_carriage_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _without_excess_fields(text: Column, dialect: Dialect) -> Column:
-    """A record that could overflow the parser, with only one field more than there are columns."""
-    separator = re.escape(dialect.separator)
-    field = f"(?:{dialect.quoted_field})?+[^{separator}]*+"
-    enough = F.regexp_extract(text, rf"\A{field}(?:{separator}{field}){{0,{len(COLUMNS)}}}", 0)
-    return F.when(F.octet_length(text) >= _MOST_FIELDS - 1, enough).otherwise(text)
-
-
-def _field_count(text: Column) -> Column:
-    """The fields of a comma-separated line: its commas outside quoted fields, plus one."""
-    return _occurrences(F.regexp_replace(text, f"(?<![^,]){COMMA.quoted_field}", ""), ",") + 1
-
-
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
 def _join_open_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Put the lines of each record that spans several together; returns ``file_name, text``.
 
@@ -194,7 +143,7 @@ def _count_toggles(lines: DataFrame) -> DataFrame:
         "line_no",
         "text",
         F.floor(F.col("line_no") / _BLOCK_LINES).alias("block"),
-        (_occurrences(F.col("text"), '"') % 2).alias("toggles"),
+        (occurrences(F.col("text"), '"') % 2).alias("toggles"),
     )
     file = Window.partitionBy("file_name")
     totals = marked.groupBy(*block).agg(toggles.alias("toggles"))

@@ -5,8 +5,8 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmroll.functions.delimited import COMMA
 from firmroll.operators import monitoring
-from firmroll.operators.records import COMMA
 from firmroll.plans import stages
 from firmroll.plans.inputs import delivery_in
 from firmroll.plans.journal import Delivery, Outcome, Run
@@ -15,6 +15,7 @@ from firmroll.session import concurrently
 from firmroll.sources import archives, bronze, storage
 from firmroll.sources.csv_files import write_report
 from firmroll.sources.databases import Catalog, Target
+from firmroll.sources.layout import spread
 from firmroll.sources.parquet import Written
 
 
@@ -83,7 +84,7 @@ class DailyJob:
         sources = [bronze.folder_lines(self.spark, folder, COMMA.suffix) for folder in folders]
         if run.delivery.lines_table:
             table = self.spark.read.parquet(run.delivery.lines_table)
-            sources.append(table.select("file_name", "line_bytes"))
+            sources.append(spread(table.select("file_name", "line_bytes")))
         return _outcome(stages.write_raw(reduce(DataFrame.union, sources), self.path(stages.RAW)))
 
     def clean(self, run: Run) -> Outcome:

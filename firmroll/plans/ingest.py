@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.functions.delimited import COMMA, SEMICOLON
 from firmroll.operators import inference, records
-from firmroll.operators.records import COMMA, SEMICOLON
 from firmroll.plans import stages
 from firmroll.plans.inputs import archive_rows, line_rows, unnumbered_line_rows
 from firmroll.sources import archives, bronze
+from firmroll.sources.layout import in_full_files, spread
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.storage import output_path
 
@@ -31,7 +32,7 @@ def bronze_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for each CSV file's records on their way to gold, to trace a loss to its file."""
-    return records.load_audit(unnumbered_line_rows(spark, tables_dir))
+    return records.load_audit(spread(unnumbered_line_rows(spark, tables_dir)))
 
 
 def ingest_raw_layer(
@@ -44,7 +45,7 @@ def ingest_raw_layer(
     lines = unnumbered_line_rows(spark, tables_dir)
     if not bronze.has_files(lines, COMMA.suffix):
         raise bronze.NoBronzeFile(f"No bronze file of {tables_dir} ends in {COMMA.suffix}.")
-    return stages.write_raw(lines, output_path(spark, output_dir, stages.RAW)).rows
+    return stages.write_raw(spread(lines), output_path(spark, output_dir, stages.RAW)).rows
 
 
 def ingest_semicolon_files(
@@ -60,7 +61,7 @@ def quarantine_malformed_lines(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set aside the CSV lines that a load would pad or cut, each with its file and line number."""
-    malformed = records.malformed_lines(line_rows(spark, tables_dir))
+    malformed = in_full_files(records.malformed_lines(line_rows(spark, tables_dir)))
     return write_layer(malformed, output_path(spark, output_dir, "quarantine", "lines")).rows
 
 
@@ -71,7 +72,7 @@ def infer_bronze_types(
 
     Only lines with exactly 30 fields take part, since the fields of the others may be shifted.
     """
-    parsed = records.parse(unnumbered_line_rows(spark, tables_dir))
+    parsed = records.parse(spread(unnumbered_line_rows(spark, tables_dir)))
     well_formed = parsed.where(~F.col("malformed")).drop("malformed")
     folder = output_path(spark, output_dir)
     types = write_layer(inference.infer_types(well_formed), f"{folder}/bronze_types").rows

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.functions.delimited import COMMA
 from firmroll.operators import kpis, layers, profile, records
 from firmroll.plans import stages
 from firmroll.plans.inputs import gold_rows, raw_rows, unnumbered_line_rows
@@ -13,6 +14,7 @@ from firmroll.schema import REPORT_DAY
 from firmroll.session import concurrently
 from firmroll.sources import bronze
 from firmroll.sources.databases import Catalog, Target
+from firmroll.sources.layout import in_full_files, spread
 from firmroll.sources.parquet import write_by_state, write_layer
 from firmroll.sources.storage import output_path
 
@@ -22,20 +24,20 @@ def build_clean_layer(
 ) -> DataFrame:
     """Store the rows that have a company, state and municipality, with defaults for nulls."""
     path = output_path(spark, output_dir, stages.CLEAN)
-    return stages.write_clean(raw_rows(spark, tables_dir), path).rows
+    return stages.write_clean(spread(raw_rows(spark, tables_dir)), path).rows
 
 
 def rejected_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the rows that cleaning drops, with what they lack, so that no loss is unexplained."""
     path = output_path(spark, output_dir, "quarantine", "rows")
-    return write_layer(layers.rejected(raw_rows(spark, tables_dir)), path).rows
+    return write_layer(in_full_files(layers.rejected(raw_rows(spark, tables_dir))), path).rows
 
 
 def build_gold_layer(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Store the clean rows with full identifier, opening date, age on ``as_of`` and active flag."""
-    clean = layers.clean(raw_rows(spark, tables_dir))
+    clean = layers.clean(spread(raw_rows(spark, tables_dir)))
     return stages.write_gold(clean, output_path(spark, output_dir, stages.GOLD), as_of).rows
 
 
@@ -71,7 +73,7 @@ def layer_partition_profile(
 ) -> DataFrame:
     """Write the three layers and report the rows, columns and partition balance of each."""
     folder = output_path(spark, output_dir)
-    frames = _three_layers(raw_rows(spark, tables_dir), as_of)
+    frames = _three_layers(spread(raw_rows(spark, tables_dir)), as_of)
     writes = (partial(write_layer, rows, f"{folder}/{name}") for name, rows in frames.items())
     shapes = (profile.partition_profile(layer.rows) for layer in concurrently(spark, writes))
     return _labelled("layer", dict(zip(frames, shapes)))
@@ -90,10 +92,10 @@ def publish_layer_tables(
     database. Bronze is skipped if it has no CSV file.
     """
     target = target or Catalog(output_path(spark, output_dir, "tables"))
-    tables = _three_layers(raw_rows(spark, tables_dir), as_of)
+    tables = _three_layers(spread(raw_rows(spark, tables_dir)), as_of)
     lines = unnumbered_line_rows(spark, tables_dir)
-    if bronze.has_files(lines, records.COMMA.suffix):
-        tables = {stages.BRONZE: records.parse(lines).drop("malformed"), **tables}
+    if bronze.has_files(lines, COMMA.suffix):
+        tables = {stages.BRONZE: records.parse(spread(lines)).drop("malformed"), **tables}
     target.publish(spark, tables)
     checks = {name: profile.load_check(target.read(spark, name)) for name in tables}
     return _labelled("table_name", checks)

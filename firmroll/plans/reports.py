@@ -9,6 +9,7 @@ from firmroll.plans import stages
 from firmroll.plans.inputs import gold_rows, usable_rows
 from firmroll.schema import EXTRACT_DAY, REPORT_DAY
 from firmroll.sources.csv_files import write_csv
+from firmroll.sources.layout import in_full_files
 from firmroll.sources.storage import output_path
 from firmroll.sources.tables import read_table
 
@@ -96,4 +97,4 @@ def export_active_by_activity(
 ) -> DataFrame:
     """Export the active establishments of one division as CSV; by default, food service."""
     chosen = activities.active_in_division(gold_rows(spark, tables_dir), division)
-    return write_csv(chosen, output_path(spark, output_dir, "active_by_activity"))
+    return write_csv(in_full_files(chosen), output_path(spark, output_dir, "active_by_activity"))

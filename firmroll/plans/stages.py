@@ -10,10 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmroll.functions.delimited import COMMA, Dialect
 from firmroll.functions.measures import total
 from firmroll.operators import kpis, layers, profile, records
-from firmroll.operators.records import COMMA, Dialect
-from firmroll.sources import bronze
 from firmroll.sources.csv_files import write_report
 from firmroll.sources.parquet import Written, write_layer
 

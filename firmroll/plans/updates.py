@@ -9,6 +9,7 @@ from firmroll.plans import stages
 from firmroll.plans.inputs import raw_rows, update_rows, usable_rows
 from firmroll.plans.merged_gold import MergedGold
 from firmroll.schema import QUARTER_END, REPORT_DAY, STATUS
+from firmroll.sources.layout import spread
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
@@ -26,7 +27,7 @@ def merge_updates_into_gold(
     tables = Snapshot(spark, output_path(spark, output_dir, "gold_merged"))
     gold = MergedGold(tables, as_of)
     if not gold.is_loaded:
-        gold.load(raw_rows(spark, tables_dir))
+        gold.load(spread(raw_rows(spark, tables_dir)))
         tables.commit()
     gold.merge(update_rows(spark, tables_dir))
     tables.commit()

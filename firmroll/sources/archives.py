@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmroll.sources import storage
+from firmroll.sources.layout import file_count
 from firmroll.sources.parquet import Written, write_layer
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -132,7 +133,7 @@ def _complete(archives: DataFrame) -> DataFrame:
     chosen = archives.where(F.col("archive_name").endswith(".zip")).select("archive_name", content)
     cores = archives.sparkSession.sparkContext.defaultParallelism
     # Unpacking costs far more per byte than a scan, so a table of few files is spread first.
-    if archives.isStreaming or len(archives.inputFiles()) < cores:
+    if archives.isStreaming or file_count(archives) < cores:
         return chosen.repartition(cores, "archive_name")
     return chosen
 

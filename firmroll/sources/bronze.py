@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmroll.sources import storage
+from firmroll.sources.layout import file_count
 
 _LEAST_TASK_BYTES = 32 * 1024**2
 
@@ -33,7 +34,7 @@ def count_files(lines: DataFrame, suffix: str) -> int:
 
 def count_folder_files(spark: SparkSession, folder: str, suffix: str) -> int:
     """How many files of a folder end in ``suffix``; none of them is opened."""
-    return len(_scan(spark, folder, suffix).inputFiles())
+    return file_count(_scan(spark, folder, suffix))
 
 
 def folder_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:

@@ -60,9 +60,13 @@ class Catalog(Target):
             super().publish_stored(spark, paths)
             return
         self._create_database(spark)
-        for name, path in paths.items():
-            spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
-            spark.catalog.createTable(self._table(name), storage.qualified(spark, path), "parquet")
+
+        def register(name: str) -> None:
+            table = self._table(name)
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.catalog.createTable(table, storage.qualified(spark, paths[name]), "parquet")
+
+        concurrently(spark, (partial(register, name) for name in paths))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._table(name))

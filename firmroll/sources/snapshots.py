@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmroll.sources import storage
+from firmroll.sources.layout import in_full_files
 from firmroll.sources.parquet import write_layer
 
 # A table that has grown by more appends than this has its smaller half of folders made one.
@@ -67,7 +68,7 @@ class Snapshot:
         folders = self._tables[table]["folders"]
         if len(folders) >= MOST_FOLDERS:
             smaller = sorted(folders, key=folders.get)[: MOST_FOLDERS // 2]
-            self._add_folder(table, self._scan(table, smaller).hint("rebalance"))
+            self._add_folder(table, in_full_files(self._scan(table, smaller)))
             for name in smaller:
                 del folders[name]
         return self._add_folder(table, rows)

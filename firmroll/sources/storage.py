@@ -1,6 +1,7 @@
 """Folders and small marker files on whichever file system the Spark cluster is set up for."""
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int | None:
     return system.getContentSummary(location).getLength() if system.exists(location) else None
 
 
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The rows in each row group of a Parquet file, from its footer."""
+    system, location = _locate(spark, path)
+    parquet = getattr(spark.sparkContext._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(parquet.open(system.getConf(), location)) as reader:
+        return [group.getRowCount() for group in reader.getRowGroups()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder, without hidden ones; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -87,11 +96,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -100,11 +106,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     if system.exists(location):
         raise FileExistsError(path)
     draft = location.getParent().suffix(f"/.{uuid4().hex}")
-    stream = system.create(draft)
-    try:
+    with closing(system.create(draft)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
     if not system.rename(draft, location):
         raise OSError(f"Could not create {path}")
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from firmroll.operators import layers, records
 from firmroll.schema import REPORT_DAY
 from firmroll.sources import archives, storage
-from firmroll.sources.tables import stream_table
+from firmroll.sources.layout import spread
+from firmroll.sources.tables import read_table, stream_table
 from firmroll.streaming.batches import checkpointed
 
 _ROWS = "rows"
@@ -20,7 +21,8 @@ def stream_bronze_to_gold(
 ) -> DataFrame:
     """Append a gold row, with its file and line number, for each new line of a CSV file."""
     folder = storage.output_path(spark, output_dir, "gold_stream")
-    start(stream_table(spark, tables_dir, "bronze_lines"), folder, as_of).awaitTermination()
+    table = (spark, tables_dir, "bronze_lines")
+    start(spread(stream_table(*table), read_table(*table)), folder, as_of).awaitTermination()
     return read(spark, folder)
 
 

@@ -10,6 +10,7 @@ from firmroll.functions.measures import sums
 from firmroll.plans.inputs import raw_rows
 from firmroll.plans.merged_gold import MergedGold
 from firmroll.schema import REPORT_DAY
+from firmroll.sources.layout import spread
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
 from firmroll.sources.tables import stream_table
@@ -24,7 +25,7 @@ def stream_state_kpis(
     """Upsert new updates into the current records and refresh the counts per state."""
     folder = output_path(spark, output_dir, "state_kpis")
     updates = stream_table(spark, tables_dir, "establishment_updates")
-    start(raw_rows(spark, tables_dir), updates, folder, as_of).awaitTermination()
+    start(spread(raw_rows(spark, tables_dir)), updates, folder, as_of).awaitTermination()
     return read(spark, folder)
 
 

@@ -62,7 +62,7 @@ def small_tables():
 
 @pytest.fixture(scope="session")
 def large_tables():
-    """Enough everyday data to judge a model or an estimate by."""
+    """Enough everyday data to measure a model or an estimate on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

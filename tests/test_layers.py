@@ -79,7 +79,7 @@ def test_writing_all_states_removes_one_that_is_gone(spark, setting, tmp_path):
 
 
 def test_csv_files_give_back_every_value(spark, odd_tables, tmp_path):
-    gold = gold_rows(spark, odd_tables)
+    gold = gold_rows(spark, odd_tables).withColumn("control", F.lit('"\x00\r'))
     assert_same_rows(write_csv(gold, str(tmp_path)), gold)
 
 

@@ -2,7 +2,9 @@
 
 import csv
 import io
+from random import Random
 
+from firmroll.functions.delimited import SEMICOLON
 from firmroll.operators import inference, records
 from firmroll.plans import ingest, stages
 from firmroll.schema import COLUMNS, RAW_SCHEMA
@@ -24,6 +26,7 @@ LINES = {
     "#10,a\rb,\x85": ("#10", "a\rb", "\x85"),
     "\x00,\x00,\xff": ("\x00", "\x00", "\xff"),
     ",": (None, None, None),
+    '"': (None, None, None),
     "11" + ",x" * 30_000: ("11", "x", "x"),
 }
 
@@ -38,6 +41,33 @@ def test_fields_of_comma_separated_lines(spark):
     assert found == [(number, *fields) for number, fields in enumerate(LINES.values(), 1)]
 
 
+def test_random_lines_in_every_style_of_quoting(spark):
+    random = Random(0)
+
+    def written_and_meant(style):
+        value = "".join(random.choices('a ,"\tç', k=random.randrange(5)))
+        if style in ("escaped", "left open"):
+            return '"' + value.replace('"', '\\"') + ('"' if style == "escaped" else ""), value
+        value = value.replace(",", "")
+        if style == "doubled" and '"' in value:
+            return ('"' + value.replace('"', '""') + '"',) * 2
+        return (value.lstrip('"'),) * 2
+
+    styles, lines, expected, widths = ["bare", "escaped", "doubled"], [], [], {}
+    for number in range(1, 3000):
+        chosen = random.choices(styles, k=random.choice([1, 2, 28, 29, 29, 30]))
+        chosen.append(random.choice([*styles, "left open"]))
+        written, meant = zip(*map(written_and_meant, chosen))
+        fields = dict.fromkeys(COLUMNS) | dict(zip(COLUMNS, (value or None for value in meant)))
+        lines.append(",".join(written))
+        expected.append({"line_no": number, **fields, "malformed": len(meant) != 30})
+        widths |= {number: len(meant)} if len(meant) != 30 else {}
+
+    lines = lines_frame(spark, *lines)
+    assert_same_rows(records.parse(lines, keep=["line_no"]), expected)
+    assert dict(values_of(records.malformed_lines(lines), "line_no", "field_count")) == widths
+
+
 def test_lines_are_read_as_the_csv_source_reads_their_file(spark, tmp_path):
     lines = [*list(LINES)[:8], '12,"a, ""q"", b",t', '13,"a"b,t', csv_line() + ",surplus"]
     (tmp_path / "a.csv").write_text("\n".join(lines), encoding="latin-1")
@@ -55,19 +85,19 @@ def test_the_load_counts_the_lines_that_the_quarantine_holds(spark, tmp_path):
 
 
 def test_records_that_span_lines_and_blocks_come_back_whole(spark):
-    notes = ["a;b", 'say "x"', "one\ntwo", '"\n\n"', "back\\", "\n;\n", "plain"]
+    notes = ["a;b", 'say "x"', "one\ntwo", '"\n\n"', "back\\", "\n;\r\n", '"\x00']
     expected = [record(number, complemento=notes[number % 7]) for number in range(6000)]
     expected.append(record(complemento="line\n" * 9000))
     text = io.StringIO()
     writer = csv.writer(text, delimiter=";", quoting=csv.QUOTE_ALL, lineterminator="\n")
     writer.writerows(row.values() for row in expected)
     lines = lines_frame(spark, *text.getvalue().split("\n"), name="a.dsv").repartition(5)
-    assert_same_rows(records.parse(lines, records.SEMICOLON).drop("malformed"), expected)
+    assert_same_rows(records.parse(lines, SEMICOLON).drop("malformed"), expected)
 
 
 def test_an_unclosed_quote_swallows_neither_later_lines_nor_the_next_file(spark):
     lines = file_lines("a.dsv", '"1"', '"2";"open', '"3"') + file_lines("b.dsv", '"4"', " ")
-    parsed = records.parse(frame(spark, "bronze_lines", lines), records.SEMICOLON)
+    parsed = records.parse(frame(spark, "bronze_lines", lines), SEMICOLON)
     assert values_of(parsed, "cnpj_basico") == [" ", "1", "2", "3", "4"]
 
 

@@ -2,10 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from firmroll.session import concurrently, set_missing
 from firmroll.sources import storage
+from firmroll.sources.layout import spread
 
 
 def test_interim_results_go_to_the_shared_folder(spark):
@@ -22,6 +26,21 @@ def test_a_cluster_must_name_its_shared_folder(master):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize(
+    ("rows", "group_rows", "is_shuffled"),
+    [(50_000, 50_000, True), (50_000, 5_000, False), (500, 500, False)],
+)
+def test_only_large_row_groups_are_spread(
+    spark, tmp_path, monkeypatch, rows, group_rows, is_shuffled
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    path = tmp_path / "a + 100%.parquet"
+    pq.write_table(pa.table({"id": range(rows)}), path, row_group_size=group_rows)
+    stored = spark.read.parquet(str(path))
+    assert (spread(stored) is not stored) == is_shuffled
+    assert spread(stored).distinct().count() == rows
+
+
 def test_a_marker_file_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "marker")
     storage.create_text(spark, path, "pronto, não?")
