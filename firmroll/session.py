@@ -15,9 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-# These have to be known before Spark starts. The first saves much time in building wide plans.
+# These have to be known before Spark starts. They make plans quicker to build and to compile,
+# and keep a job from serving a web page.
 _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -16,7 +16,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     os.environ.setdefault("SPARK_LOCAL_IP", "127.0.0.1")
     # The tests are over before the optimizing compiler would pay off.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     os.environ.setdefault("SPARK_SUBMIT_OPTS", quick_start)
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

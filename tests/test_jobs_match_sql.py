@@ -1,16 +1,20 @@
 """Every job that plain SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firmroll.jobs import JOBS
 from firmroll.operators.skew import HOT_KEY_ROWS
 from firmroll.sources.bronze import NoBronzeFile
-from tests.compare import STATEMENTS, assert_matches_sql
+from tests.compare import STATEMENTS, assert_matches_sql, rows_of
 
 # The jobs in which a large key takes another way than the rest.
 SKEW_AWARE_JOBS = (
     "changed_fields",
     "company_rollup",
+    "contact_groups",
+    "geography_rollup",
     "gold_on_past_day",
     "merge_updates_into_gold",
     "month_end_kpis",
@@ -20,36 +24,41 @@ SKEW_AWARE_JOBS = (
     "stage_resource_trends",
     "status_history",
     "status_transitions",
-    "contact_groups",
     "stream_deactivation_alerts",
     "stream_run_monitor",
     "stream_state_kpis",
 )
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_everyday_data(spark, small_tables, job):
-    assert_matches_sql(JOBS[job](spark, small_tables), job, small_tables)
+@pytest.fixture(scope="module", params=["small_tables", "odd_tables", "empty_tables"])
+def tables_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables_dir):
+    """The rows or the error of each selected job. Jobs this small are run several at a time."""
+
+    def run(job):
+        return rows_of(JOBS[job](spark, tables_dir))
+
+    cases = (case for case in request.session.items if "outcomes" in case.fixturenames)
+    jobs = {case.callspec.params["job"] for case in cases}
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job) for job in sorted(jobs, reverse=True)}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_odd_data(spark, odd_tables, job):
-    assert_matches_sql(JOBS[job](spark, odd_tables), job, odd_tables)
+def test_same_rows_as_sql(outcomes, tables_dir, empty_tables, job):
+    if (job, tables_dir) == ("ingest_raw_layer", empty_tables):
+        assert isinstance(outcomes[job].exception(), NoBronzeFile)
+    else:
+        assert_matches_sql(outcomes[job].result(), job, tables_dir)
 
 
 @pytest.mark.parametrize("job", SKEW_AWARE_JOBS)
-def test_hot_keys_without_broadcasts(spark, setting, odd_tables, job):
+def test_same_rows_with_hot_keys_and_without_broadcasts(spark, setting, odd_tables, job):
     setting(HOT_KEY_ROWS, 2)
     setting("spark.sql.shuffle.partitions", 24)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(JOBS[job](spark, odd_tables), job, odd_tables)
-
-
-@pytest.mark.parametrize("job", sorted(STATEMENTS.keys() - {"ingest_raw_layer"}))
-def test_no_data(spark, empty_tables, job):
-    assert_matches_sql(JOBS[job](spark, empty_tables), job, empty_tables)
-
-
-def test_loading_without_a_file_fails(spark, empty_tables):
-    with pytest.raises(NoBronzeFile):
-        JOBS["ingest_raw_layer"](spark, empty_tables)

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from firmroll.jobs import JOBS
 from firmroll.plans.daily import daily_registry_run
+from firmroll.schema import REPORT_DAY
 from firmroll.sources.tables import stream_table
-from firmroll.streaming import daily_intake, deactivation_alerts
+from firmroll.streaming import daily_intake, deactivation_alerts, state_kpis
 from tests import odd_data
 from tests.compare import assert_matches_sql, assert_same_rows, values_of
 from tests.tables import add_file, record, update, write_tables
@@ -64,6 +65,16 @@ def test_a_late_version_withdraws_one_alert_and_raises_another(spark, tmp_path):
     assert values_of(log, "update_id", "change") == [(1, -1), (1, 1), (2, 1)]
 
 
+def test_an_establishment_that_moved_counts_only_where_it_is_now(spark, tmp_path):
+    tables_dir, output_dir = write_tables(tmp_path, establishments=[record()] * 2), tmp_path / "out"
+    for newer_then_older in (update(1, 9, uf="RJ"), update(2, 5, uf="MG")):
+        add_file(tables_dir, UPDATES, [newer_then_older])
+        report = state_kpis.stream_state_kpis(spark, tables_dir, str(output_dir))
+    current = state_kpis.read_records(spark, str(output_dir / "state_kpis"), REPORT_DAY)
+    assert values_of(report, "uf", "establishments", "updated") == [("RJ", 1, 1)]
+    assert values_of(current, "uf", "update_id") == [("RJ", 1)]
+
+
 def test_a_running_query_takes_in_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     tables_dir, folder = write_tables(tmp_path), str(tmp_path / "out")
     settings = spark.conf.getAll
