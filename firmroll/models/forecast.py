@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.dates import month_start
-from firmroll.functions.measures import total
+from firmroll.functions.measures import sums, total
+from firmroll.sources.storage import materialize
 
 MONTHS = 12
 
@@ -27,41 +28,55 @@ def openings(gold: DataFrame, observed_until: date) -> DataFrame:
     """Per state the twelve months up to ``observed_until`` and the twelve after it.
 
     The first twelve are a back-test: they are forecast from what was known before them and show
-    their ``actual`` openings. The windows run over twelve rows per state.
+    their ``actual`` openings.
     """
-    counts = gold.groupBy("uf", month_start("data_abertura").alias("month")).count()
     first_unseen = F.add_months(month_start(F.lit(observed_until)), 1)
     origins = F.array(F.add_months(first_unseen, -MONTHS), first_unseen)
-    # Months from the origin of a forecast: negative in its history, 0 to 11 in its horizon.
-    history = counts.withColumn("origin", F.explode(origins)).withColumn(
-        "offset", F.months_between("month", "origin").cast("int")
-    )
+    history = _history(gold, origins)
+
     offset, count = F.col("offset"), F.col("count")
-    years_back = F.floor((-offset - 1) / MONTHS)
-    weighted = F.when(offset < 0, count * F.pow(_DECAY, years_back))
-
-    def month(ahead: int) -> Column:
-        return F.struct(
-            F.lit(ahead).alias("ahead"),
-            total(F.when(offset == ahead, count)).alias("actual"),
-            total(F.when(offset == ahead - MONTHS, count)).alias("last_year"),
-            total(F.when(F.pmod(offset, MONTHS) == ahead, weighted)).alias("weight"),
-        )
-
-    months = F.array(*map(month, range(MONTHS))).alias("months")
-    states = history.groupBy("origin", "uf").agg(months)
-    country = Window.partitionBy("origin")
-    weight, last_year = (F.sum(name).over(country) for name in ("weight", "last_year"))
-    # The weighted years over the same weighted years one year earlier.
-    growth = F.coalesce(F.try_divide(weight * _DECAY, weight - last_year), F.lit(1.0))
-    growth = F.least(F.greatest(growth, F.lit(_GROWTH_BOUNDS[0])), F.lit(_GROWTH_BOUNDS[1]))
-    month_share, state_share = (
-        F.try_divide(F.sum("weight").over(Window.partitionBy("origin", part)), weight)
-        for part in ("ahead", "uf")
+    actuals = F.array(*(total(F.when(offset == ahead, count)) for ahead in range(MONTHS)))
+    states = (
+        history.groupBy("origin", "uf")
+        .agg(total("weight").alias("weight"), actuals.alias("actuals"))
+        .select("origin", "uf", "weight", F.posexplode("actuals").alias("ahead", "actual"))
     )
-    return states.select("origin", "uf", F.inline("months")).select(
+    return states.join(_country(history), ["origin", "ahead"], "left").select(
         "uf",
         F.add_months("origin", "ahead").alias("month_start"),
         F.when(F.col("origin") < first_unseen, F.col("actual")).alias("actual"),
-        F.coalesce(last_year * growth * month_share * state_share, F.lit(0.0)).alias("forecast"),
+        F.coalesce(F.col("weight") * F.col("per_weight"), F.lit(0.0)).alias("forecast"),
+    )
+
+
+def _history(gold: DataFrame, origins: Column) -> DataFrame:
+    """The ``count`` of openings per state and month, as seen from each ``origin`` of a forecast.
+
+    ``offset`` is the months since the origin; only earlier months have a ``weight``.
+    """
+    counts = gold.groupBy("uf", month_start("data_abertura").alias("month")).count()
+    offset = F.col("offset")
+    years_back = F.floor((-offset - 1) / MONTHS)
+    return (
+        materialize(counts, "openings")
+        .withColumn("origin", F.explode(origins))
+        .withColumn("offset", F.months_between("month", "origin").cast("int"))
+        .withColumn("weight", F.when(offset < 0, F.col("count") * F.pow(_DECAY, years_back)))
+    )
+
+
+def _country(history: DataFrame) -> DataFrame:
+    """For each origin and month ``ahead``, the openings to expect ``per_weight`` of a state."""
+    offset = F.col("offset")
+    months = (
+        history.where(offset < 0)
+        .groupBy("origin", F.pmod(offset, MONTHS).alias("ahead"))
+        .agg(*sums("weight"), total(F.when(offset >= -MONTHS, F.col("count"))).alias("last_year"))
     )
+    year = Window.partitionBy("origin")
+    weight, last_year = F.sum("weight").over(year), F.sum("last_year").over(year)
+    # The weighted years over the same weighted years one year earlier.
+    growth = F.coalesce(F.try_divide(weight * _DECAY, weight - last_year), F.lit(1.0))
+    growth = F.least(F.greatest(growth, F.lit(_GROWTH_BOUNDS[0])), F.lit(_GROWTH_BOUNDS[1]))
+    expected = last_year * growth * F.try_divide("weight", weight)
+    return months.select("origin", "ahead", F.try_divide(expected, weight).alias("per_weight"))

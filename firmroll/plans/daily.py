@@ -51,7 +51,8 @@ class DailyJob:
         target: Target | None = None,
         strict: bool = False,
     ):
-        self.spark, self.output_dir, self.strict = spark, output_dir, strict
+        self.spark, self.strict = spark, strict
+        self.output_dir = storage.qualified(spark, output_dir)
         self.target = target or Catalog(self.path("tables"))
 
     def run(self, delivery: Delivery, day: date) -> Run:

@@ -42,6 +42,11 @@ class Delivery:
         if self.zip_dir and self.archives_table:
             raise ValueError("Archives come either from a folder or from a table.")
 
+    def qualified(self, spark: SparkSession) -> Self:
+        """With absolute places, which mean the same to a process that was started elsewhere."""
+        places = {name: path for name, path in asdict(self).items() if path and name != "feed"}
+        return replace(self, **{name: storage.qualified(spark, places[name]) for name in places})
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -94,7 +99,7 @@ class Run:
     def begin(cls, spark: SparkSession, folder: str, delivery: Delivery, day: date) -> Self:
         """Open the next run."""
         run_id = max(_run_ids(spark, folder), default=0) + 1
-        settings = json.dumps({"day": day.isoformat(), **asdict(delivery)})
+        settings = json.dumps({"day": day.isoformat(), **asdict(delivery.qualified(spark))})
         storage.create_text(spark, storage.join(_run_folder(folder, run_id), _RUN_FILE), settings)
         return cls(spark, folder, run_id)
 

@@ -78,7 +78,10 @@ class StorageError(Exception):
 
 
 def folder_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder as a frame of archives; only their names are read here."""
+    """The files of a landing folder as a frame of archives; only their names are read here.
+
+    Spark lists no file that is empty or whose name starts with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").load(folder)
     return files.select(
         F.substring_index("path", "/", -1).alias("archive_name"), F.col("path").alias("zip_path")

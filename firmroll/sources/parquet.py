@@ -1,6 +1,5 @@
 """Parquet layers: replaced as a whole, or split by state and replaced one state at a time."""
 
-import hashlib
 import logging
 import re
 from dataclasses import dataclass
@@ -15,7 +14,12 @@ from firmroll.sources import storage
 log = logging.getLogger(__name__)
 
 _STATE_FOLDER = "state"
+
+# A state's code names its folder, and a misspelt code does so in hexadecimal. Anything else got
+# into the column from a shifted field; there is no end to such values, so they share one folder.
 _PLAIN_STATE = "[A-Z]{2}"
+_MISSPELT_STATE = "[A-Za-z ]{0,3}"
+_SHARED_FOLDER = "other"
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,11 @@ def write_by_state(rows: DataFrame, path: str) -> DataFrame:
     spreads a large one over as many tasks as it needs.
     """
     uf = F.col("uf")
-    folder = F.when(matches(uf, _PLAIN_STATE), uf).otherwise(F.concat(F.lit("x"), F.md5(uf)))
+    folder = (
+        F.when(matches(uf, _PLAIN_STATE), uf)
+        .when(matches(uf, _MISSPELT_STATE), F.concat(F.lit("x"), F.hex(uf)))
+        .otherwise(_SHARED_FOLDER)
+    )
     split = rows.withColumn(_STATE_FOLDER, folder).hint("rebalance", _STATE_FOLDER)
     writer = split.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(_STATE_FOLDER).parquet(path)
@@ -71,20 +79,28 @@ def write_by_state(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_by_state(spark: SparkSession, path: str, uf: str | None = None) -> DataFrame:
-    """A layer that is split by state: all of it, or only the folder of ``uf``."""
-    return spark.read.parquet(path if uf is None else _state_path(path, uf)).drop(_STATE_FOLDER)
+    """A layer that is split by state: all of it, or the rows of ``uf`` from their folder alone."""
+    if uf is None:
+        return spark.read.parquet(path).drop(_STATE_FOLDER)
+    return spark.read.parquet(_state_path(path, uf)).where(F.col("uf") == uf)
 
 
-def replace_state(rows: DataFrame, path: str, uf: str) -> Written:
+def replace_state(rows: DataFrame, path: str, uf: str) -> None:
     """Replace one state with those of ``rows`` that lie in it; no other folder is touched.
 
     The rows are computed in full before the old ones go, so they may be derived from them.
     """
-    replacement = storage.materialize(rows.where(F.col("uf") == uf), "state")
-    return write_layer(replacement, _state_path(path, uf))
+    spark, folder, is_state = rows.sparkSession, _state_path(path, uf), F.col("uf").eqNullSafe(uf)
+    content = rows.where(is_state)
+    if folder.endswith(_SHARED_FOLDER) and storage.exists(spark, folder):
+        content = content.unionByName(spark.read.parquet(folder).where(~is_state))
+    write_layer(storage.materialize(content, "state"), folder)
 
 
 def _state_path(path: str, uf: str) -> str:
-    digest = hashlib.md5(uf.encode(), usedforsecurity=False).hexdigest()
-    folder = uf if re.fullmatch(_PLAIN_STATE, uf) else f"x{digest}"
+    folder = _SHARED_FOLDER
+    if re.fullmatch(_PLAIN_STATE, uf):
+        folder = uf
+    elif re.fullmatch(_MISSPELT_STATE, uf):
+        folder = f"x{uf.encode().hex().upper()}"
     return storage.join(path, f"{_STATE_FOLDER}={folder}")

@@ -71,6 +71,17 @@ def test_one_state_is_read_and_replaced_alone(spark, tmp_path):
     assert values_of(parquet.read_by_state(spark, path, "sp"), "uf") == ["sp"]
 
 
+def test_values_from_shifted_fields_share_a_folder_but_are_replaced_alone(spark, tmp_path):
+    path, codes = str(tmp_path), [f"0131010{digit}" for digit in range(3)]
+    rows = frame(spark, "establishments", [record(uf=code, fax="old") for code in codes])
+    parquet.write_by_state(rows, path)
+    parquet.replace_state(rows.withColumn("fax", F.lit("new")), path, codes[1])
+    stored = values_of(parquet.read_by_state(spark, path), "uf", "fax")
+    assert len(list(tmp_path.glob("state=*"))) == 1
+    assert stored == list(zip(codes, ["old", "new", "old"]))
+    assert values_of(parquet.read_by_state(spark, path, codes[1]), "fax") == ["new"]
+
+
 def test_writing_all_states_removes_one_that_is_gone(spark, setting, tmp_path):
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for uf in ("SP", "RJ"):

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from firmroll.jobs import JOBS
+from firmroll.models import forecast
 from firmroll.operators import changes, kpis, layers, profile, records
 from firmroll.plans import inputs
 from firmroll.schema import REPORT_DAY
+from firmroll.sources import storage
 
 # Jobs that answer from one scan of the extract, with the columns that this scan may read.
 SINGLE_SCAN_JOBS = {
@@ -17,7 +19,6 @@ SINGLE_SCAN_JOBS = {
     "cohort_survival": 6,
     "company_rollup": 7,
     "completeness_by_state": 30,
-    "forecast_openings": 4,
     "geography_rollup": 4,
     "invalid_identifiers": 5,
     "kpis_by_state": 6,
@@ -42,14 +43,17 @@ def plan_of(capsys, setting):
     return explain
 
 
+def assert_one_plain_scan(plan, columns):
+    (read,) = re.findall(r"ReadSchema: struct<(cnpj_basico.*)>", plan)
+    assert len(read.split(",")) == columns
+    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
+
+
 @pytest.mark.parametrize(("job", "columns"), SINGLE_SCAN_JOBS.items())
 def test_one_pruned_scan_without_python_or_forced_broadcast(
     spark, small_tables, plan_of, job, columns
 ):
-    plan = plan_of(JOBS[job](spark, small_tables))
-    (read,) = re.findall(r"ReadSchema: struct<(cnpj_basico.*)>", plan)
-    assert len(read.split(",")) == columns
-    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
+    assert_one_plain_scan(plan_of(JOBS[job](spark, small_tables)), columns)
 
 
 def test_cleaning_filters_in_the_scan_and_gold_needs_no_shuffle(spark, small_tables, plan_of):
@@ -82,3 +86,15 @@ def test_totals_and_rankings_share_one_shuffle(spark, small_tables, plan_of, job
     result = JOBS[job](spark, small_tables)
     result.collect()
     assert "ReusedExchange" in plan_of(result)
+
+
+def test_the_forecast_reads_four_columns_once(spark, small_tables, plan_of, monkeypatch):
+    plans = []
+
+    def note_and_store(rows, purpose):
+        plans.append(plan_of(rows))
+        return storage.materialize(rows, purpose)
+
+    monkeypatch.setattr(forecast, "materialize", note_and_store)
+    plans.append(plan_of(JOBS["forecast_openings"](spark, small_tables)))
+    assert_one_plain_scan("".join(plans), columns=4)
