@@ -18,6 +18,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query that ends by itself must not leave its stores, with their native threads, open behind it.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     """A writer that keeps its progress in ``folder``.
@@ -53,7 +56,7 @@ def apply_batches(
             raise RuntimeError(f"The checkpoint in {tables.folder} does not belong to its tables.")
 
     # A query copies the session's settings when it starts, so they need to hold only that long.
-    borrowed = set_missing(stream.sparkSession, _STATE_SETTINGS)
+    borrowed = set_missing(stream.sparkSession, _STATE_SETTINGS | ({} if every else _CLOSE_STORES))
     try:
         writer = checkpointed(stream, tables.folder, every).outputMode("update")
         return writer.foreachBatch(apply_once).start()
