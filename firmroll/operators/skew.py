@@ -15,7 +15,8 @@ from firmroll.functions.evaluation import constant
 from firmroll.functions.measures import count_rows
 from firmroll.operators.windows import Order, WindowColumns, Windows
 from firmroll.session import shuffle_partitions
-from firmroll.sources.storage import materialize
+from firmroll.sources.parquet import write_scratch
+from firmroll.sources.storage import materialize, size_in_bytes
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.firmroll.hotKeyRows"
@@ -35,6 +36,11 @@ _SALTS_PER_TASK = 128
 _MOST_SALTS = 500_000
 _CHUNKS_PER_TASK = 4
 
+# Session setting: ``lookup_join`` broadcasts no more rows than this, in no more stored bytes.
+BROADCAST_ROWS = "spark.firmroll.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = 500_000
+_BROADCAST_BYTES = 8 * 1024**2
+
 PerKey = Callable[[DataFrame, Windows], DataFrame]
 
 
@@ -45,6 +51,20 @@ def salted_join(
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a ``lookup`` that is usually small: it is stored, measured, and broadcast if so.
+
+    A larger one is joined by a salted shuffle, with the same result.
+    """
+    spark, stored = rows.sparkSession, write_scratch(lookup, "lookup")
+    most_rows = int(spark.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
+    if stored.row_count <= most_rows and size_in_bytes(spark, stored.path) <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored.rows), list(keys), how)
+    return salted_join(rows, stored.rows, keys, how)
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], compute: PerKey) -> DataFrame:
     """``HotKeys.per_key`` for a single use."""
     return HotKeys(rows, keys).per_key(rows, compute)
@@ -54,20 +74,25 @@ class HotKeys:
     """The values of ``keys`` that hold more than one task's share of ``rows``.
 
     Finding them reads the key columns once; the object then serves any number of joins and
-    windows over those rows or parts of them.
+    windows over those rows or parts of them. Nothing is read if ``row_count`` is known and too
+    small for any key to be hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys, spark = list(keys), rows.sparkSession
-        least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLE_HITS / least_rows)
-        sample = rows.select(*keys).sample(fraction, seed=0).select(self._hash().alias("key"))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
+        self.keys = list(keys)
+        least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        too_few = row_count is not None and row_count < least_rows
+        self.loads = {} if too_few else self._measure(rows, least_rows)
+
+    def _measure(self, rows: DataFrame, least_rows: int) -> dict[int, float]:
+        """How many tasks' worth of rows each hot key has, by the key's hash."""
+        spark, fraction = rows.sparkSession, min(1.0, _SAMPLE_HITS / least_rows)
+        sample = rows.select(*self.keys).sample(fraction, seed=0).select(self._hash().alias("key"))
         sizes = sample.rollup("key").agg((count_rows() / fraction).alias("size"))
         large = sizes.where(F.col("size") >= least_rows).orderBy(F.desc("size"))
         size_of = dict(large.take(_MOST_HOT_KEYS + 1))
         task_rows = min(size_of.pop(None, 0) / shuffle_partitions(spark), _ALWAYS_HOT_ROWS)
-        # How many tasks' worth of rows each hot key has, by the key's hash.
-        self.loads = {key: size / task_rows for key, size in size_of.items() if size >= task_rows}
+        return {key: size / task_rows for key, size in size_of.items() if size >= task_rows}
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` with few rows per key: inner, or any kind of left join.

@@ -15,12 +15,14 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def spread(rows: DataFrame, stored_like: DataFrame | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame, stored_like: DataFrame | None = None, task_rows: int = _LEAST_TASK_ROWS
+) -> DataFrame:
     """A scan that is about to be parsed or stored, shuffled if its files would leave cores idle.
 
     A Parquet row group is read by one task, however large it is. A table with at least half as
     many row groups as there are cores, as every large one has, is left as it is. A stream is
-    judged by the batch frame ``stored_like``.
+    judged by the batch frame ``stored_like``. No task gets much fewer rows than ``task_rows``.
     """
     spark, stored = rows.sparkSession, rows if stored_like is None else stored_like
     cores = spark.sparkContext.defaultParallelism
@@ -28,7 +30,7 @@ def spread(rows: DataFrame, stored_like: DataFrame | None = None) -> DataFrame:
         return rows
     files = (unquote(uri) for uri in stored.inputFiles() if uri.endswith(".parquet"))
     groups = [size for file in files for size in storage.row_group_sizes(spark, file)]
-    tasks = min(cores, sum(groups) // _LEAST_TASK_ROWS)
+    tasks = min(cores, sum(groups) // task_rows)
     return rows.repartition(tasks, "_metadata.row_index") if len(groups) * 2 < tasks else rows
 
 

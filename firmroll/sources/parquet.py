@@ -59,6 +59,11 @@ def write_layer(
     )
 
 
+def write_scratch(rows: DataFrame, purpose: str, **counts: Column) -> Written:
+    """``storage.materialize`` for an interim result whose size or other totals steer a job."""
+    return write_layer(rows, storage.scratch_path(rows.sparkSession, purpose), **counts)
+
+
 def write_by_state(rows: DataFrame, path: str) -> DataFrame:
     """Replace the layer at ``path`` with one folder per ``uf``; returns it as read back.
 
