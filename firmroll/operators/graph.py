@@ -1,87 +1,73 @@
 """Connected components of a graph of any size, depth and skew."""
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions.measures import count_rows
-from firmroll.operators.skew import salted_join
-from firmroll.sources.parquet import Written, write_layer
-from firmroll.sources.storage import materialize, scratch_path
-
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Session setting: once no more links than this are left, one task finishes faster than another
-# pass of the cluster.
-LINKS_PER_TASK = "spark.firmroll.linksPerTask"
-_DEFAULT_LINKS_PER_TASK = 500_000
+from firmroll.operators.skew import HotKeys
+from firmroll.sources.parquet import Written, write_scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` and ``size`` for each node that the two columns link to another.
 
-    A component is named after its smallest node. The graph is contracted at random (Boegeholz,
-    Brand and Todor, 2020): in each pass every node joins its neighbour of lowest hash, which
-    removes a constant share of the nodes however long the chains are. Every pass is stored, so
-    a lost executor costs part of one pass.
+    A component is named after its smallest node.
     """
-    few_enough = int(links.sparkSession.conf.get(LINKS_PER_TASK, str(_DEFAULT_LINKS_PER_TASK)))
-    remaining = _store_links(links.toDF("a", "b"))
-    passes = []
-    while remaining.row_count > few_enough:
-        joined = materialize(_lowest_neighbours(remaining.rows, seed=len(passes)), "neighbours")
-        passes.append(joined)
-        remaining = _store_links(_relabel(_relabel(remaining.rows, joined, "a"), joined, "b"))
-
-    node_type = remaining.rows.schema["a"].dataType.simpleString()
-    schema = f"node {node_type}, component {node_type}, size bigint"
-    labels = remaining.rows.groupBy().applyInArrow(_solve, schema)
-    if not passes:
-        return labels
-    for joined in reversed(passes):
-        labels = materialize(_relabel(joined, labels, "component"), "labels")
-    groups = labels.groupBy("component").agg(
+    labels = component_labels(links)
+    groups = labels.rows.groupBy("component").agg(
         F.min("node").alias("smallest"), count_rows().alias("size")
     )
-    named = salted_join(labels, groups, ["component"])
+    named = HotKeys(labels.rows, ["component"], labels.row_count).join(labels.rows, groups)
     return named.select("node", F.col("smallest").alias("component"), "size")
 
 
+def component_labels(links: DataFrame) -> Written:
+    """``node`` and ``component``, one of the component's nodes, for each node that has a link.
+
+    The graph is contracted until no link is left (Boegeholz, Brand and Todor, 2020): in each
+    pass every node joins its lowest neighbour. Passes order the nodes by value and by a fresh
+    hash in turn. The first kind settles a star or clique at once, and the second removes a
+    constant share of the nodes however long the chains are. Every pass is stored, so a lost
+    executor costs part of one pass.
+    """
+    remaining = _store_links(links.toDF("a", "b"))
+    passes = []
+    while remaining.row_count or not passes:
+        passes.append(write_scratch(_lowest_neighbours(remaining.rows, len(passes)), "neighbours"))
+        remaining = _store_links(_contract(remaining, passes[-1].rows))
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        steps = earlier.rows.toDF("start", "node")
+        ends = HotKeys(steps, ["node"], earlier.row_count).join(steps, labels.rows, "left")
+        followed = ends.select("start", F.coalesce("component", "node")).toDF("node", "component")
+        labels = write_scratch(followed, "labels")
+    return labels
+
+
 def _store_links(links: DataFrame) -> Written:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    unique = ordered.where(F.col("a") != F.col("b")).distinct()
-    return write_layer(unique, scratch_path(links.sparkSession, "links"))
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    ends = links.withColumn("node", F.explode(F.array("a", "b")))
-    a, b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
-    lower_end = F.when(a <= b, F.col("a")).otherwise(F.col("b"))
-    lowest = F.min(F.struct(F.least(a, b).alias("hash"), lower_end.alias("end")))
-    return ends.groupBy("node").agg(lowest["end"].alias("component"))
-
-
-def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in ``column`` with their components, where ``labels`` has one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = salted_join(rows, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _solve(links: pa.Table) -> pa.Table:
-    """Components of a graph that fits in memory, by hooking roots and shortening paths."""
-    nodes = pc.unique(pa.chunked_array(links["a"].chunks + links["b"].chunks)).sort()
-    a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes.take(root), "size": np.bincount(root)[root]})
+    return write_scratch(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+
+
+def _either_end() -> Column:
+    return F.explode(F.array("a", "b")).alias("node")
+
+
+def _lowest_neighbours(links: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours comes first in this pass's order."""
+    ends = links.select("a", "b", _either_end()).groupBy("node")
+    if pass_no % 2 == 0:
+        return ends.agg(F.min("a").alias("component"))
+    a, b = (
+        F.struct(F.xxhash64(end, F.lit(pass_no)).alias("hash"), F.col(end).alias("end"))
+        for end in ("a", "b")
+    )
+    return ends.agg(F.min(F.least(a, b))["end"].alias("component"))
+
+
+def _contract(links: Written, labels: DataFrame) -> DataFrame:
+    """The links with both ends replaced by their labels."""
+    hubs = HotKeys(links.rows.select(_either_end()), ["node"], links.row_count)
+    half = hubs.join(links.rows.toDF("node", "b"), labels).select("b", "component")
+    return hubs.join(half.toDF("node", "a"), labels).select("a", F.col("component").alias("b"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from firmroll.operators import linkage
-from firmroll.operators.graph import LINKS_PER_TASK, connected_components
+from firmroll.operators.graph import connected_components
 from firmroll.operators.skew import HOT_KEY_ROWS
 from firmroll.plans.linkage import resolve_same_business
 from tests.compare import rows_of, values_of
@@ -27,9 +27,9 @@ def shop(company, name, **fields):
     return record(company, nome_fantasia=name, **{**place, **fields})
 
 
-@pytest.mark.parametrize("links_per_task", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, setting, links_per_task):
-    setting(LINKS_PER_TASK, links_per_task)
+@pytest.mark.parametrize("hot_key_rows", [40, 20_000])
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, setting, hot_key_rows):
+    setting(HOT_KEY_ROWS, hot_key_rows)
     random = Random(0)
     chain = random.sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 350)), (5, 5), (-1, -1)]
