@@ -3,8 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.llm import decontamination, line_dedup, packing, sharding, token_counts
-from firmroll.llm.corpus import read_texts
+from firmroll.llm import (
+    decontamination,
+    line_dedup,
+    lm_scoring,
+    near_dedup,
+    neighbours,
+    nn_descent,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+)
+from firmroll.llm.bottom_k import Similarity
+from firmroll.llm.corpus import is_held_out, read_texts
 from firmroll.llm.vocabulary import read_pieces
 from firmroll.operators.skew import lookup_join
 from firmroll.sources.storage import output_path
@@ -42,6 +54,13 @@ def document_token_counts(
     return token_counts.count_tokens(read_texts(spark, tables_dir), read_pieces(vocabulary))
 
 
+def language_model_scores(
+    spark: SparkSession, tables_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Score each document by a self-attention model and by a word unigram model."""
+    return lm_scoring.score_documents(read_texts(spark, tables_dir), read_pieces(vocabulary))
+
+
 def packed_sequences(
     spark: SparkSession, tables_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
@@ -49,6 +68,12 @@ def packed_sequences(
     return packing.pack_documents(read_texts(spark, tables_dir), read_pieces(vocabulary))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name each document's group of near duplicates by four-word shingles, and the one to keep."""
+    docs = read_texts(spark, tables_dir)
+    return near_dedup.near_duplicates(docs, Similarity(shingle_words=4)).drop("key")
+
+
 def document_shards(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,3 +87,22 @@ def document_shards(
         {"documents": "shard_documents", "bytes": "shard_bytes"}
     )
     return lookup_join(stored, totals, ["shard"]).select("doc_id", "n_bytes", *totals.columns)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten nearest of all vectors for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 100 == 0)
+    return neighbours.nearest_neighbours(nn_descent.build_graph(embeddings), asked).rows
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document's quality, having learned from the labels of those not held out."""
+    docs = read_texts(spark, tables_dir).select("doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    return quality.score_quality(docs, model).select(
+        "document.doc_id",
+        is_held_out(F.col("document.doc_id"), quality.FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
