@@ -31,7 +31,7 @@ _MEASURED_QUERIES = 100
 _WIDENING, _WIDEST_BEAM = 3, 20_000
 
 # Every walk sets out from these many fixed nodes, and from the query's own if the graph has it.
-_ENTRY_NODES = 16
+_ENTRY_NODES = 32
 
 # A walk ends when the best of its beam, one in so many, has nothing new.
 _SETTLED_SHARE = 24
@@ -71,7 +71,7 @@ def nearest_neighbours(
     while True:
         beams = _walk(graph, probes, beam, max(wanted, beam // _SETTLED_SHARE))
         recall = _recall(beams, truth, wanted)
-        if recall >= least_recall or beam * _WIDENING > _WIDEST_BEAM:
+        if recall >= least_recall or beam >= graph.size or beam * _WIDENING > _WIDEST_BEAM:
             break
         beam *= _WIDENING
     level = logging.INFO if recall >= least_recall else logging.WARNING

@@ -23,9 +23,9 @@ DEGREE = 32
 # Within a neighbourhood, each member proposes the so many others nearest to it.
 _PROPOSALS = 2
 
-# The first neighbours come from two random groups of this size. A few of them stay as far links,
-# by which a search can leave one cluster for another.
-_GROUP_SIZE, _FAR_LINKS = 96, 4
+# The first neighbours come from two random groups of this size. A few of them stay as links, and
+# so does a ring through each group, by which a search can leave one cluster for another.
+_GROUP_SIZE, _FIRST_LINKS = 96, 3
 
 # A block's own vectors have this many components in all.
 _BLOCK_COMPONENTS, _LEAST_BLOCKS = 1 << 19, 8
@@ -83,7 +83,11 @@ def build_graph(
         neighbourhoods = materialize(_with_links(graph, degree).select("node", "links"), "links")
         graph = _descend(graph, neighbourhoods, _PROPOSALS, degree, blocks)
 
-    far = first.select("node", F.slice("neighbours", 1, _FAR_LINKS).alias("far"))
+    rings = at_random.select(F.sort_array("links").alias("ring"))
+    turned = F.array_append(F.slice("ring", 2, F.size("ring")), F.get("ring", 0))
+    successors = rings.select(F.inline(F.arrays_zip("ring", turned))).toDF("node", "far")
+    early = first.select("node", F.explode(F.slice("neighbours", 1, _FIRST_LINKS)))
+    far = successors.union(early).groupBy("node").agg(F.collect_list("far").alias("far"))
     linked = _with_links(graph, degree).join(far, "node")
     nodes = linked.select("node", "vector", F.array_union("links", "far").alias("links"))
     return NeighbourGraph(materialize(nodes, "graph"), members, size, dimensions, blocks)
