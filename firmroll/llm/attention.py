@@ -10,7 +10,7 @@ The attention weights learn by Adam, the embeddings by plain gradient steps, and
 stepwise expectation maximization (Liang and Klein, 2009).
 """
 
-from math import prod
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -240,6 +240,7 @@ def backward(
     of_scores = of_context @ done.keys
     of_scores -= expected
     of_scores *= done.attention
+    of_scores *= log(2)
     slopes["distance"][:] = np.bincount(_DISTANCES[_VISIBLE], of_scores.sum(axis=0)[_VISIBLE])
     of_queries = (of_scores @ done.inputs).reshape(-1, _WIDTH)
     slopes["match"][:] = done.last.T @ of_queries
