@@ -78,7 +78,7 @@ class _Pass(NamedTuple):
 
 
 def cut_windows(tokens: np.ndarray, bounds: np.ndarray, padding: int) -> Windows:
-    """The windows of the sequences ``tokens[bounds[i]:bounds[i + 1]]``, none reaching across two."""
+    """The windows of the sequences ``tokens[bounds[i]:bounds[i + 1]]``, each within one."""
     lengths = np.diff(bounds)
     counts = -(-lengths // STRIDE)
     spans = _OVERLAP + 1 + counts * STRIDE
@@ -119,7 +119,7 @@ class AttentionModel:
         return np.log10(chances[windows.scored])
 
     def weights(self) -> dict[str, np.ndarray]:
-        """The parts of ``state``; ``joint`` is the share of each token and class in the text seen."""
+        """The parts of ``state``; ``joint`` is the share of each token and class so far."""
         return carve(self._shapes(), self.state)
 
     def smoothed_counts(self) -> np.ndarray:
@@ -157,7 +157,7 @@ class Trainer:
         self.random = np.random.default_rng(model.seen)
 
     def learn(self, tokens: np.ndarray, bounds: np.ndarray, rate: float, embed: bool) -> None:
-        """Go once through the sequences' windows in random order; ``embed`` moves embeddings too."""
+        """Go once through all windows in random order; ``embed`` moves the embeddings too."""
         windows = cut_windows(tokens, bounds, self.model.size - 1)
         waiting = self.random.permutation(len(windows.tokens))
         while len(waiting):
@@ -171,7 +171,8 @@ class Trainer:
         return AttentionModel(self.model.size, self.model.state, self.model.seen + self.tokens)
 
     def _step(self, rows: np.ndarray, scored: np.ndarray, rate: float, embed: bool) -> None:
-        done, targets, scored = forward(self.weights, rows), rows[:, -STRIDE:].ravel(), scored.ravel()
+        done = forward(self.weights, rows)
+        targets, scored = rows[:, -STRIDE:].ravel(), scored.ravel()
         posterior = self.counts.table.take(targets, axis=0)
         by_window = posterior.reshape(len(rows), -1)
         by_window *= np.tile((1 / self.totals).astype(np.float32), STRIDE)
@@ -231,7 +232,7 @@ def backward(
     slopes: dict[str, np.ndarray],
     embed: bool = True,
 ) -> np.ndarray | None:
-    """From the loss's gradient by the logits, fill ``slopes``; ``embed`` asks for the inputs' too."""
+    """From the gradient by the logits, fill ``slopes``; ``embed`` asks for the inputs' too."""
     slopes["from_token"][:] = done.last.T @ error
     slopes["from_context"][:] = done.context.T @ error
     of_context = error @ weights["from_context"].T

@@ -53,7 +53,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = 0
 ) -> DataFrame:
-    """The rows of ``docs`` in which no window occurs; the cases are as in ``find_contamination``."""
+    """The rows of ``docs`` in which no window occurs; odd cases as in ``find_contamination``."""
     postings, windows = _index_and_windows(docs, benchmark, window)
     matches = find_phrases(postings, windows.select("phrase", "terms"), slack)
     return without(docs, matches.select("key").distinct())

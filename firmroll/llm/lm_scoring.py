@@ -69,7 +69,8 @@ def score_documents(
     rare_counts, frequent = count_words(texts.where(is_training), frequent_words)
     # The rows' numbers are stored before anything uses them, so a retry cannot change them.
     numbered = _encode(texts, pieces, frequent).withColumn("row", F.monotonically_increasing_id())
-    encoded = write_scratch(numbered, "subwords", size=F.sum(F.when(is_training, F.col("n_subwords"))))
+    training_size = F.sum(F.when(is_training, F.col("n_subwords")))
+    encoded = write_scratch(numbered, "subwords", size=training_size)
 
     model = train(encoded.rows.where(is_training), len(pieces) + 1, encoded.counts["size"] or 0)
     base = base_scores(encoded.rows, rare_counts, frequent)
@@ -78,7 +79,7 @@ def score_documents(
 
 
 def train(encoded: DataFrame, size: int, tokens: int) -> AttentionModel:
-    """A model for ids below ``size`` from all of ``encoded``, whose ``ids`` are so many ``tokens``."""
+    """A model for ids below ``size`` from all of ``encoded``, which has so many ``tokens``."""
     model = AttentionModel(size)
     if not tokens:
         return model

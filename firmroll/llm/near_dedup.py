@@ -135,8 +135,12 @@ def _rarest_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     commonest, which keeps common passages out. The home is the lowest node of any of the lists,
     so that most near copies of a text have the same one.
     """
-    postings = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    lengths = postings.groupBy("value").agg(count_rows().alias("length"), F.min("node").alias("head"))
+    postings = nodes.select(
+        "node", F.size("sketch").alias("size"), F.explode("sketch").alias("value")
+    )
+    lengths = postings.groupBy("value").agg(
+        count_rows().alias("length"), F.min("node").alias("head")
+    )
     shared = salted_join(postings, materialize(lengths.where("length > 1"), "lists"), ["value"])
     by_rarity = F.sort_array(F.collect_list(F.struct("length", "value", "head")))
     ranked = shared.groupBy("node", "size").agg(by_rarity.alias("lists"))
@@ -162,12 +166,15 @@ def _with_texts(listed: DataFrame, docs: DataFrame, similarity: Similarity) -> D
             yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
     sets = texts.select("node", "text").mapInArrow(full_sets, "node bigint, shingles array<bigint>")
-    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = sets.select(
+        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     holders = held.groupBy("shingle").agg(
         count_rows().alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
     )
     own = holders.where("holders = 1").groupBy("node", "size").count()
-    hopeless = own.where(F.col("count") * 100 > F.col("size").cast("long") * (100 - similarity.percent))
+    allowed = F.col("size").cast("long") * (100 - similarity.percent)
+    hopeless = own.where(F.col("count") * 100 > allowed)
     # A word and the space after it take two bytes at the very least, and mostly six.
     weight = F.ceil(F.octet_length("text") / (6 * _SHINGLES_PER_WEIGHT)).alias("weight")
     kept = texts.join(hopeless, "node", "left_anti").select("node", "lists", "home", "text", weight)
@@ -190,7 +197,8 @@ def _compare_within_blocks(
     chunk = F.col("chunk")
     is_bridge = (chunk > 0) & (F.pmod(F.hash("node"), F.lit(_BRIDGE_EVERY)) == 0)
     both = F.array(chunk, F.floor((chunk - 1) / _TREE_WIDTH))
-    visits = blocks.withColumn("visit", F.explode(F.when(is_bridge, both).otherwise(F.array(chunk))))
+    visited = F.when(is_bridge, both).otherwise(F.array(chunk))
+    visits = blocks.withColumn("visit", F.explode(visited))
     meetings = visits.select("family", "visit", F.col("node").alias("label"), "text")
     return component_labels(_links(meetings, ["family", "visit"], similarity)).rows
 
@@ -242,7 +250,8 @@ def _open_block_pairs(placed: DataFrame) -> DataFrame:
     present = materialize(present, "present")
     seekers = present.where(F.col("core").isNull() | (F.col("core") != F.col("largest")))
     seekers = seekers.select("value", F.col("block").alias("seeker"), F.col("core").alias("own"))
-    met = seekers.join(present, "value").where(F.coalesce(F.col("own") != F.col("core"), F.lit(True)))
+    is_foreign = F.coalesce(F.col("own") != F.col("core"), F.lit(True))
+    met = seekers.join(present, "value").where(is_foreign)
     return met.select(
         F.least("seeker", "block").alias("one"), F.greatest("seeker", "block").alias("other")
     ).distinct()

@@ -42,7 +42,7 @@ _FOUND_TYPE = "array<struct<distance: double, node: bigint>>"
 
 @dataclass(frozen=True)
 class Neighbours:
-    """``rows`` of ``query_id``, ``rank``, ``vec_id`` and ``score``, and their measured ``recall``."""
+    """``rows`` of ``query_id``, ``rank``, ``vec_id`` and ``score``, and their ``recall``."""
 
     rows: DataFrame
     recall: float
@@ -67,7 +67,8 @@ def nearest_neighbours(
     asked = write_scratch(usable.dropDuplicates(["vec_id", "node"]), "queries")
     probes = asked.rows.select(F.col("node").alias("probe"), "vector").dropDuplicates(["probe"])
     wanted, beam = count + 1, max(beam, count + 1)
-    truth = _true_distances(graph, probes.orderBy("probe").limit(_MEASURED_QUERIES).toArrow(), wanted)
+    sample = probes.orderBy("probe").limit(_MEASURED_QUERIES).toArrow()
+    truth = _true_distances(graph, sample, wanted)
     while True:
         beams = _walk(graph, probes, beam, max(wanted, beam // _SETTLED_SHARE))
         recall = _recall(beams, truth, wanted)
@@ -112,7 +113,7 @@ def _walk(graph: NeighbourGraph, probes: DataFrame, beam: int, settled: int) ->
 
 
 def _linked_nodes(graph: NeighbourGraph, walks: DataFrame, step_count: int) -> DataFrame:
-    """Each walk with the nodes that its frontier links to and that its beam lacks, as ``wanted``."""
+    """Each walk with the nodes that its frontier links to and its beam lacks, as ``wanted``."""
     steps = walks.select("probe", F.explode("frontier").alias("node"))
     links = graph.nodes.select("node", F.array_append("links", F.col("node")).alias("links"))
     followed = HotKeys(steps, ["node"], step_count).join(steps, links).select("probe", "links")
@@ -158,12 +159,13 @@ def _measure(graph: NeighbourGraph, requests: DataFrame, beam: int) -> DataFrame
 
 
 def _rows(graph: NeighbourGraph, beams: DataFrame, wanted: int) -> DataFrame:
-    """``probe`` and the nearest ``rows``. Of a node's members only the first few can be among them."""
+    """``probe`` and the nearest ``rows``. Only a node's first few members can be among them."""
     rank = F.dense_rank().over(Window.partitionBy("node").orderBy("vec_id"))
     ranked = graph.members.select("node", "vec_id", rank.alias("rank"))
     firsts = ranked.where(F.col("rank") <= wanted).distinct()
     limit = F.coalesce(F.get("found.distance", wanted - 1), F.lit(float("inf")))
-    near = beams.select("probe", F.inline(F.filter("found", lambda each: each["distance"] <= limit)))
+    within = F.filter("found", lambda each: each["distance"] <= limit)
+    near = beams.select("probe", F.inline(within))
     ordered = F.sort_array(F.collect_list(F.struct("distance", "vec_id", "node")))
     return near.join(firsts, "node").groupBy("probe").agg(F.slice(ordered, 1, wanted).alias("rows"))
 
@@ -178,7 +180,9 @@ def _true_distances(graph: NeighbourGraph, sample: pa.Table, wanted: int) -> dic
         for batch in filter(len, batches):
             vectors = as_matrix(batch["vector"])
             nearest = np.array([np.sort(_distances(vectors, point))[:wanted] for point in points])
-            yield pa.record_batch({"probe": probes.repeat(nearest.shape[1]), "distance": nearest.ravel()})
+            yield pa.record_batch(
+                {"probe": probes.repeat(nearest.shape[1]), "distance": nearest.ravel()}
+            )
 
     measured = graph.nodes.select("vector").mapInArrow(scan, "probe bigint, distance double")
     rank = F.row_number().over(Window.partitionBy("probe").orderBy("distance"))

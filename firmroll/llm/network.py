@@ -43,7 +43,9 @@ class Network:
             return self
         targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         logits = self.logits(features)
-        losses = [np.mean(np.logaddexp(0, logits / t) - targets * logits / t) for t in _TEMPERATURES]
+        losses = [
+            np.mean(np.logaddexp(0, logits / t) - targets * logits / t) for t in _TEMPERATURES
+        ]
         return replace(self, temperature=float(_TEMPERATURES[np.argmin(losses)]))
 
 

@@ -37,7 +37,7 @@ _LISTS_TYPE = "node bigint, neighbours array<bigint>, distances array<double>"
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` (``node``, ``vector``, ``links``) for the distinct vectors, and their ``members``."""
+    """``nodes`` (``node``, ``vector``, ``links``) for distinct vectors, and their ``members``."""
 
     nodes: DataFrame
     members: DataFrame
@@ -47,7 +47,7 @@ class NeighbourGraph:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` and ``node``, a hash of it, where there is an id and a sound vector."""
+    """``vec_id``, ``vector`` and ``node``, a hash of it, of the rows that can take part."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     sound = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
@@ -77,8 +77,9 @@ def build_graph(
     draws = (F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) * 2 + draw for draw in (0, 1))
     drawn = points.select(F.col("node").alias("member"), F.explode(F.array(*draws)).alias("node"))
     at_random = drawn.groupBy("node").agg(F.collect_list("member").alias("links"))
-    nothing = {"neighbours": F.array().cast("array<bigint>"), "distances": F.array().cast("array<double>")}
-    graph = first = _descend(points.withColumns(nothing), at_random, degree // 2 + 1, degree, blocks)
+    unlinked = points.withColumn("neighbours", F.array().cast("array<bigint>"))
+    unlinked = unlinked.withColumn("distances", F.array().cast("array<double>"))
+    graph = first = _descend(unlinked, at_random, degree // 2 + 1, degree, blocks)
     for _ in range(round(log(size + 1, DEGREE)) if iterations is None else iterations):
         neighbourhoods = materialize(_with_links(graph, degree).select("node", "links"), "links")
         graph = _descend(graph, neighbourhoods, _PROPOSALS, degree, blocks)
@@ -136,7 +137,8 @@ def _descend(
         merged = _nearest_lists(own["node"].to_numpy(), owners, *flat, degree)
         return merged.append_column("vector", own["vector"])
 
-    offered = hosts.groupBy("block").cogroup(guests.groupBy("visited")).applyInArrow(introduce, _LISTS_TYPE)
+    meetings = hosts.groupBy("block").cogroup(guests.groupBy("visited"))
+    offered = meetings.applyInArrow(introduce, _LISTS_TYPE)
     known = graph.select(*offered.columns, "vector")
     both = known.unionByName(offered.where(F.size("neighbours") > 0), allowMissingColumns=True)
     by_owner = both.select("*", block_of("node", blocks)).groupBy("block")

@@ -126,7 +126,9 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
 def _pack_pool(number: int, pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
-    sizes, sources, clusters = (pool[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
+    sizes, sources, clusters = (
+        pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")
+    )
     bins, offsets = np.array(best_fit(sizes, sources, clusters, capacity, per_source)).T
     filled = np.bincount(bins, weights=sizes).astype(np.int64)[bins]
     for name, values in zip(_PLACE_COLUMNS, (number << 32 | bins, offsets, filled)):

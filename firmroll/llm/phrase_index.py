@@ -65,7 +65,8 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Dat
     words = phrases.select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    starts = materialize(_candidate_starts(postings, _rarest_pairs(postings, words), slack), "starts")
+    rarest = _rarest_pairs(postings, words)
+    starts = materialize(_candidate_starts(postings, rarest, slack), "starts")
 
     expected = lookup_join(starts, words, ["phrase"]).withColumn("shift", _each_of(0, slack))
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
@@ -123,4 +124,5 @@ def _candidate_starts(postings: DataFrame, pairs: DataFrame, slack: int) -> Data
     second_lists = lookup_join(postings, second_terms, ["term"], "left_semi")
     agreed = expected.join(second_lists, ["key", "position", "term"], "left_semi")
     shifted = agreed.withColumn("shift", _each_of(0, slack))
-    return shifted.select("key", "phrase", (F.col("start") - F.col("shift")).alias("start")).distinct()
+    earlier = (F.col("start") - F.col("shift")).alias("start")
+    return shifted.select("key", "phrase", earlier).distinct()

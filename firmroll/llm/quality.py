@@ -51,7 +51,7 @@ def fit_quality(
     """
     spark, vectors = docs.sparkSession, learn_word_vectors(docs)
     usable = labels.where(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id"), FOLDS))
-    single = usable.groupBy("doc_id").agg(F.min("quality").alias("label"))
+    single = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     present = single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_rows), "labels")
     shared = share(spark, vectors)
@@ -64,13 +64,14 @@ def fit_quality(
 
     # The sample has at most ``max_rows`` rows, and so has what comes back.
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("label", F.col("label").cast("int"))
+    labelled = texts.join(F.broadcast(sample), "doc_id")
     pooled = labelled.mapInArrow(pool, "doc_id bigint, label int, features binary")
     rows = pooled.groupBy(F.xxhash64("doc_id").alias("order"), "label").agg(
         F.min("features").alias("features")
     )
     table = rows.toArrow().sort_by("order")
-    features = np.frombuffer(b"".join(table["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    packed = b"".join(table["features"].to_pylist())
+    features = np.frombuffer(packed, np.float32).reshape(-1, FEATURES)
     targets = table["label"].to_numpy()
     apart = np.arange(1, len(targets) + 1) % _CALIBRATION_EVERY == 0
     network = fit_network(features[~apart], targets[~apart])
@@ -93,7 +94,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             for batch in batches
         )
         for batch in slices(with_texts):
-            yield pa.record_batch({"document": batch["document"], "score": own.scores(batch["text"])})
+            yield pa.record_batch(
+                {"document": batch["document"], "score": own.scores(batch["text"])}
+            )
 
     rows = docs.select(F.struct("*").alias("document"))
     return rows.mapInArrow(score, StructType([*rows.schema, StructField("score", DoubleType())]))

@@ -66,7 +66,9 @@ class WordVectors:
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
     """Sum the contexts of all words of all texts in one pass. The sums are exact integers."""
-    places = np.random.default_rng(0).integers(_DIMENSIONS, size=(len(_SIGNS), _SLOTS), dtype=np.int8)
+    places = np.random.default_rng(0).integers(
+        _DIMENSIONS, size=(len(_SIGNS), _SLOTS), dtype=np.int8
+    )
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(_SLOTS * _DIMENSIONS, np.int64)

@@ -110,7 +110,8 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> Shards
 
     stored = spark.read.schema(flat.schema).parquet(storage.join(path, _SHARDS))
     document = F.struct("*").dropFields(folder).alias("document")
-    return Shards(read_directory(spark, path), stored.select(F.col(folder).alias("shard"), document))
+    rows = stored.select(F.col(folder).alias("shard"), document)
+    return Shards(read_directory(spark, path), rows)
 
 
 def read_directory(spark: SparkSession, path: str) -> DataFrame:

@@ -13,11 +13,13 @@ _CHUNK = r" ?[^ ]{1,64}| "
 
 
 class SubwordEncoder:
-    """Encodes the words of texts by a byte-level vocabulary, and closes each text with an end id."""
+    """Encodes words by a byte-level vocabulary, and closes each text with an end id."""
 
     def __init__(self, pieces: Sequence[bytes]):
         ranks = {piece: rank for rank, piece in enumerate(pieces)}
-        self.encoding = tiktoken.Encoding("subwords", pat_str=_CHUNK, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding(
+            "subwords", pat_str=_CHUNK, mergeable_ranks=ranks, special_tokens={}
+        )
         self.piece_bytes = np.array([len(piece) for piece in pieces])
         self.end = len(pieces)
 

@@ -45,7 +45,7 @@ class FrequentWords:
     distinct: int
 
     def tally(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
-        """The columns of ``TALLY_TYPE``: what can be said of some texts without their ``rare`` words.
+        """The columns of ``TALLY_TYPE``: all about some texts but their ``rare`` words.
 
         ``gain`` is how much better the known tokens score than unknown ones would.
         """
@@ -54,10 +54,11 @@ class FrequentWords:
         is_rare = counts == 0
         n_rare = words.totals(is_rare)
         rare = words.distinct.take(words.ids[is_rare[words.ids]])
+        end_gain = log10(1 + self.ends / SMOOTHING)
         return {
             "n_tokens": words.lengths() + 1,
             "n_known": words.lengths() - n_rare + (self.ends > 0),
-            "gain": words.totals(np.log10(1 + counts / SMOOTHING)) + log10(1 + self.ends / SMOOTHING),
+            "gain": words.totals(np.log10(1 + counts / SMOOTHING)) + end_gain,
             "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_rare)), rare),
         }
 
@@ -82,8 +83,10 @@ def count_words(
         tokens=F.sum(times),
         ends=F.sum(F.when(word == _END, times)),
     )
-    magnitude = F.when(F.length(word) <= _LONGEST_FREQUENT_WORD, F.length(F.bin(times))).otherwise(0)
-    bands = sorted(stored.rows.where(magnitude > 0).groupBy(magnitude).count().collect(), reverse=True)
+    # Words count as frequent in whole bands of counts that have as many binary digits.
+    is_short = F.length(word) <= _LONGEST_FREQUENT_WORD
+    magnitude = F.when(is_short, F.length(F.bin(times))).otherwise(0)
+    bands = sorted(stored.rows.where(is_short).groupBy(magnitude).count().collect(), reverse=True)
     so_far = accumulate(size for _, size in bands)
     fitting = [band for (band, _), size in zip(bands, so_far) if size <= frequent_words]
     frequent = stored.rows.where(magnitude.isin(fitting)).toArrow()
@@ -97,8 +100,9 @@ def count_words(
 
 
 def base_scores(tallies: DataFrame, rare_counts: DataFrame, frequent: FrequentWords) -> DataFrame:
-    """``row``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` from stored tallies."""
-    rare = salted_join(tallies.select("row", F.explode("rare").alias("word")), rare_counts, ["word"])
+    """``row``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` from tallies."""
+    occurrences = tallies.select("row", F.explode("rare").alias("word"))
+    rare = salted_join(occurrences, rare_counts, ["word"])
     known = rare.select("row", F.lit(0), F.lit(1), F.log10(1 + F.col("count") / SMOOTHING))
     parts = tallies.select("row", "n_tokens", "n_known", "gain").union(known)
     unknown = log10(SMOOTHING / (frequent.tokens + SMOOTHING * (frequent.distinct + 1)))

@@ -13,8 +13,8 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from firmroll.sources import storage
 from firmroll.sources.parquet import write_layer
@@ -28,14 +28,15 @@ _BLANK_LINE = b"\r\n\r\n"
 # A task hands on the records that it has made once they have this many bytes.
 _BATCH_BYTES = 8 * 1024**2
 
-_RECORDS = pa.schema([("file_name", pa.string()), ("record_no", pa.int64()), ("record", pa.binary())])
+_RECORDS = pa.schema({"file_name": pa.string(), "record_no": pa.int64(), "record": pa.binary()})
+_PLACE = pa.schema({"stored_in": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 
 # Spark's readers skip names that start with an underscore.
 _INDEX_FOLDER = "_index"
 
 
 class Record(NamedTuple):
-    """A record's headers in their order, the first of each by its lower-case name, and its block."""
+    """A record's headers in order, the first of each by its lower-case name, and its block."""
 
     headers: Headers
     fields: dict[str, str]
@@ -53,7 +54,8 @@ def digest_matches(stated: str, content: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    in_base_32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (in_base_32, actual.hex())
 
 
 def build_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
@@ -131,7 +133,7 @@ def write_warc(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
-    uri, types = storage.qualified(spark, folder), {"stored_in": "string", "offset": "long", "length": "long"}
+    uri = storage.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_file_system(uri)
@@ -151,21 +153,23 @@ def write_warc(rows: DataFrame, folder: str) -> DataFrame:
             for batch in filter(len, batches):
                 places = map(append, batch["extension"].to_pylist(), batch["record"].to_pylist())
                 index = batch.drop_columns("record")
-                for name, kind, values in zip(types, ("string", "int64", "int64"), zip(*places)):
-                    index = index.append_column(name, pa.array(values, kind))
+                for field, values in zip(_PLACE, zip(*places)):
+                    index = index.append_column(field, pa.array(values, field.type))
                 yield index
         for name in files:
             system.move(f"{path}/.{attempt}-{name}", f"{path}/{name}")
 
-    added = {name: F.lit(None).cast(kind) for name, kind in types.items()}
-    index = rows.mapInArrow(write, rows.drop("record").withColumns(added).schema)
+    schema = StructType([*rows.drop("record").schema, *from_arrow_schema(_PLACE)])
+    index = rows.mapInArrow(write, schema)
     return write_layer(index, storage.join(folder, _INDEX_FOLDER)).rows
 
 
 def _file_records(uri: str) -> Iterator[bytes | None]:
     system, path = open_file_system(uri)
     with system.open_input_stream(path, compression=None) as stored:
-        stream = gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else io.BufferedReader(stored)
+        stream = gzip.GzipFile(
+            fileobj=stored
+        ) if path.endswith(".gz") else io.BufferedReader(stored)
         try:
             while head := _next_head(stream):
                 length = parse_headers(head.decode(errors="replace"))[1].get("content-length", "")

@@ -20,7 +20,8 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 # never makes it read the rest of the page twice.
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+'|["'])*+"""
 _UNSEEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|title)\b[^<>]*+>(.*?)(?:</\1\s*>|\Z))", re.I | re.S
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template|title)\b[^<>]*+>(.*?)(?:</\1\s*>|\Z))",
+    re.I | re.S,
 )
 _TAG = re.compile(rf"<[/!?]?[A-Za-z]{_ATTRIBUTES}>")
 _LINK = re.compile(r"""<[Aa]\s[^<>]*?\b(?i:href)\s*=\s*(?:"([^<"]*)"|'([^<']*)'|([^\s<>]+))""")

@@ -14,7 +14,9 @@ SCHEMA = pa.schema(
 )
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "document", "hash", "shard", "score", "n_tokens", "cluster", "word", "row", "a.b")
+CLASHING = (
+    "key", "document", "hash", "shard", "score", "n_tokens", "cluster", "word", "row", "a.b"
+)
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 

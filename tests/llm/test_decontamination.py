@@ -30,7 +30,10 @@ def by_brute_force(text, items, width):
         for window in (item[at : at + width] for at in range(max(len(item) - width, 0) + 1)):
             for start in range(-1, len(words)) if window and present.issuperset(window) else ():
                 places = [
-                    next((at for at in (want, want + 1) if words[max(at, 0) : at + 1] == [word]), None)
+                    next(
+                        (at for at in (want, want + 1) if words[max(at, 0) : at + 1] == [word]),
+                        None,
+                    )
                     for want, word in enumerate(window, start)
                 ]
                 on_the_spot = [at == want for want, at in enumerate(places, start)]
@@ -39,7 +42,9 @@ def by_brute_force(text, items, width):
                 if all(on_the_spot):
                     hit.update(places)
                     hit_items.add(item_id)
-    runs = [[at for _, at in run] for _, run in groupby(enumerate(sorted(hit)), lambda x: x[1] - x[0])]
+    runs = [
+        [at for _, at in run] for _, run in groupby(enumerate(sorted(hit)), lambda x: x[1] - x[0])
+    ]
     spans = [{"first": run[0], "last": run[-1]} for run in runs]
     return len(words), len(hit), len(near), sorted(hit_items - {None}), spans
 
@@ -63,7 +68,9 @@ def test_odd_rows_and_texts_of_few_words_against_brute_force(spark, setting, may
 
     rows = odd_rows() + [(number, babble(random.randrange(60))) for number in range(30)]
     items = [(number, babble(number)) for number in (0, 2, 3, 4, 9, 10)]
-    items += [(20, None), (21, "..."), (None, "c c c"), (22, prose("no id")[:40]), (23, "z" * 50_000)]
+    items += [
+        (20, None), (21, "..."), (None, "c c c"), (22, prose("no id")[:40]), (23, "z" * 50_000)
+    ]
     items += [(24, prose("repeated", 5))] * 2 + [(25, "a a unseen a")]
 
     found = find_contamination(documents(spark, rows), benchmark(spark, items), window=4)
@@ -76,7 +83,9 @@ def test_odd_rows_and_texts_of_few_words_against_brute_force(spark, setting, may
 def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     rows = [(1, "The quick fox."), (2, "the very quick, brown fox"), (3, "fox quick the")]
     build_index(documents(spark, rows), path=str(tmp_path / "index"))
-    phrases = spark.createDataFrame([(7, ["the", "quick", "fox"])], "phrase int, terms array<string>")
+    phrases = spark.createDataFrame(
+        [(7, ["the", "quick", "fox"])], "phrase int, terms array<string>"
+    )
     found = find_phrases(spark.read.parquet(str(tmp_path / "index")), phrases, slack=2)
     assert values_of(found.select("key.doc_id", "*"), "doc_id", "first", "last", "exact") == [
         (1, 0, 2, True),
@@ -90,7 +99,9 @@ def test_ten_words_contaminate_and_nine_do_not(spark):
     docs = documents(spark, [*rows, (1, "clean text under the same id")])
     kept = drop_contaminated(docs, benchmark(spark, [(1, " ".join(item))]))
     assert kept.dtypes == docs.dtypes
-    assert values_of(kept, "doc_id", "text") == [rows[2], (1, "clean text under the same id"), rows[1]]
+    assert values_of(kept, "doc_id", "text") == [
+        rows[2], (1, "clean text under the same id"), rows[1]
+    ]
 
 
 def test_empty_tables(spark):

@@ -49,14 +49,18 @@ def test_derivatives_are_linked_and_keep_the_headers_and_digests():
     source = parse_record(original := response(http=http, IP_Address="192.0.2.1"))
     metadata, conversion = (parse_record(row.record) for row in derivatives(original))
 
-    assert (metadata.fields["warc-type"], conversion.fields["warc-type"]) == ("metadata", "conversion")
+    assert (metadata.fields["warc-type"], conversion.fields["warc-type"]) == (
+        "metadata", "conversion"
+    )
     for one, other in ((metadata, conversion), (conversion, metadata)):
         assert one.fields["warc-refers-to"] == "<urn:test:1>"
         assert one.fields["warc-concurrent-to"] == other.fields["warc-record-id"]
         assert one.fields["warc-block-digest"] == sha1(one.block)
         assert one.fields["warc-source-block-digest"] == sha1(source.block)
         assert one.fields["warc-source-payload-digest"] == sha1(PAGE.encode())
-        assert all(one.fields[name] == source.fields[name] for name in ("warc-date", "warc-target-uri"))
+        assert all(
+            one.fields[name] == source.fields[name] for name in ("warc-date", "warc-target-uri")
+        )
     facts = json.loads(metadata.block)
     assert facts["WARC-Headers"] == [list(header) for header in source.headers]
     assert facts["HTTP-Headers"][1:] == [["Set-Cookie", "a"], ["Set-Cookie", "b; c"]]
@@ -74,7 +78,10 @@ def test_derivatives_are_linked_and_keep_the_headers_and_digests():
         (PAGE.encode(), "Content-Type: TEXT/HTML; charset=base64"),
         (gzip.compress(PAGE.encode()), "Content-Encoding: gzip"),
         (zlib.compress(PAGE.encode())[2:-4], "Content-Encoding: deflate"),
-        (b"3\r\n<p>\r\n%x;x\r\n%s\r\n0\r\n\r\n" % (len(PAGE) + 1, PAGE.encode()), "Transfer-Encoding: chunked"),
+        (
+            b"3\r\n<p>\r\n%x;x\r\n%s\r\n0\r\n\r\n" % (len(PAGE) + 1, PAGE.encode()),
+            "Transfer-Encoding: chunked",
+        ),
         (TEXT.encode(), "Content-Type: text/plain"),
     ],
     ids=["header", "meta", "mark", "no charset", "gzip", "deflate", "chunked", "plain"],
@@ -91,7 +98,10 @@ def test_the_text_is_the_same_however_it_was_sent(payload, http):
         (response(Type="request"), []),
         (response(status=404), [("metadata", None)]),
         (response(b"\x89PNG", "Content-Type: image/png"), [("metadata", None)]),
-        (response(b"junk", "Content-Encoding: gzip"), [("metadata", "the body cannot be inflated whole")]),
+        (
+            response(b"junk", "Content-Encoding: gzip"),
+            [("metadata", "the body cannot be inflated whole")],
+        ),
         (build_record([("WARC-Type", "response")], b"dns"), [("metadata", "not an HTTP response")]),
         (
             response(Payload_Digest=sha1(b"other")),
@@ -113,10 +123,16 @@ def test_broken_markup_takes_linear_time(junk):
 
 def test_odd_rows_in_a_frame(spark):
     bare = response(b"", Record_ID=None, Date=None, Target_URI="a\r\nWARC-Type: forged")
-    records = [None, response(), response(), bare, response(b"<p>long" * 200_000, Record_ID="<long>")]
-    frame = spark.createDataFrame([(each, "mine") for each in records], "record binary, problem string")
+    records = [
+        None, response(), response(), bare, response(b"<p>long" * 200_000, Record_ID="<long>")
+    ]
+    frame = spark.createDataFrame(
+        [(each, "mine") for each in records], "record binary, problem string"
+    )
     expected = [tuple(row) for record in records for row in derivatives(record)]
-    assert sorted((tuple(row.values()) for row in rows_of(derive(frame))), key=str) == sorted(expected, key=str)
+    assert sorted(
+        (tuple(row.values()) for row in rows_of(derive(frame))), key=str
+    ) == sorted(expected, key=str)
     assert (text_of(bare), text_of(records[-1])) == ("", "\n".join(["long"] * 200_000))
     assert derive(frame.limit(0)).collect() == []
 
@@ -132,9 +148,13 @@ def test_files_become_indexed_files_that_read_back(spark, tmp_path):
     expected = {row.record_id: row.record for each in records[:6] for row in derivatives(each)}
     assert [row["record_type"] for row in index if not row["stored_in"]] == ["rejected"]
     for row in (row for row in index if row["stored_in"]):
-        member = (tmp_path / "out" / row["stored_in"]).read_bytes()[row["offset"] :][: row["length"]]
+        member = (
+            tmp_path / "out" / row["stored_in"]
+        ).read_bytes()[row["offset"] :][: row["length"]]
         assert gzip.decompress(member) == expected[row["record_id"]]
         assert (".wat." in row["stored_in"]) == (row["record_type"] == "metadata")
-    assert values_of(read_warc(spark, str(tmp_path / "out"), "*.gz"), "record") == sorted(expected.values())
+    assert values_of(
+        read_warc(spark, str(tmp_path / "out"), "*.gz"), "record"
+    ) == sorted(expected.values())
     with pytest.raises(FileExistsError):
         convert_archives(spark, str(source), str(tmp_path / "out"))

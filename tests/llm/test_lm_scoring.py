@@ -124,12 +124,16 @@ def test_chances_sum_to_one_and_do_not_depend_on_the_future(trained):
 
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(0, 0.4, x.shape) for name, x in AttentionModel(SIZE).weights().items()}
+    weights = {
+        name: random.normal(0, 0.4, x.shape) for name, x in AttentionModel(SIZE).weights().items()
+    }
     rows = random.integers(SIZE, size=(3, WINDOW + 1))
     done = forward(weights, rows)
     error = random.normal(size=done.odds.shape)
     slopes = {name: np.zeros_like(values) for name, values in weights.items() if name != "joint"}
-    np.add.at(slopes["embeddings"], rows[:, :WINDOW].ravel(), backward(weights, done, error, slopes))
+    np.add.at(
+        slopes["embeddings"], rows[:, :WINDOW].ravel(), backward(weights, done, error, slopes)
+    )
     for name, slope in slopes.items():
         nudge = 1e-6 * random.normal(size=slope.shape)
         moved = forward(weights | {name: weights[name] + nudge}, rows)

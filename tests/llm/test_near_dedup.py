@@ -54,7 +54,9 @@ def test_no_link_is_lost_when_groups_span_many_blocks(spark, setting):
     texts += [f"{prose(number, random.randrange(30))} {passage}" for number in range(120)]
     texts += ["Short  ONE", "short\none", "short one two", "É", "é", "", "", None, *["copy"] * 60]
     random.shuffle(texts)
-    found = near_duplicates(documents(spark, list(enumerate(texts))), Similarity(4), block_documents=6)
+    found = near_duplicates(
+        documents(spark, list(enumerate(texts))), Similarity(4), block_documents=6
+    )
     assert values_of(found, "doc_id", "n_shingles", "component_id") == by_brute_force(texts, 4)
 
 

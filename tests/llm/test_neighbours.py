@@ -15,7 +15,9 @@ from tests.llm.corpora import sample_query
 
 def embeddings(spark, rows):
     ids, vectors = zip(*rows) if rows else ((), ())
-    table = {"vec_id": pa.array(ids, "int64"), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    table = {
+        "vec_id": pa.array(ids, "int64"), "embedding": pa.array(vectors, pa.list_(pa.float32()))
+    }
     return spark.createDataFrame(pa.table(table)).selectExpr("*", "'mine' AS node", "0 AS vector")
 
 
@@ -61,7 +63,9 @@ def test_outside_queries_far_clusters_and_one_very_common_vector(spark):
 def test_descent_finds_most_true_neighbours(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 6)).astype("f")
     graph = build_graph(embeddings(spark, list(enumerate(vectors))), degree=12, iterations=3)
-    node_of, links = dict(graph.members.select("vec_id", "node").collect()), graph.nodes.drop("vector")
+    node_of, links = dict(
+        graph.members.select("vec_id", "node").collect()
+    ), graph.nodes.drop("vector")
     links = dict(links.collect())
     nearest = [np.argsort(np.linalg.norm(vectors - each, axis=1))[1] for each in vectors[:300]]
     assert np.mean([node_of[b] in links[node_of[a]] for a, b in enumerate(nearest)]) > 0.95

@@ -58,7 +58,12 @@ def test_each_item_goes_to_the_tightest_compatible_bin(per_source):
 def test_every_token_is_placed_once_whatever_the_layout(spark):
     random = Random(0)
     items = [
-        (number, random.choice(["hot", "hot", *"abcd"]), number % 3 and number, random.randint(1, 250))
+        (
+            number,
+            random.choice(["hot", "hot", *"abcd"]),
+            number % 3 and number,
+            random.randint(1, 250),
+        )
         for number in range(900)
     ]
     odd = [(None, None, None, 7), (901, "a", 1, 0), (902, "a", 1, None), (903, "a", None, 100)]
@@ -66,7 +71,9 @@ def test_every_token_is_placed_once_whatever_the_layout(spark):
     rows = rows_of(pack(frame, capacity=100, pool_pieces=300))
     checked_sequences(rows, 100, 1)
 
-    tokens = Counter((row["doc_id"], row["token_start"] + at) for row in rows for at in range(row["n_tokens"]))
+    tokens = Counter(
+        (row["doc_id"], row["token_start"] + at) for row in rows for at in range(row["n_tokens"])
+    )
     assert tokens == Counter((item[0], at) for item in items + odd for at in range(item[3] or 0))
     assert max(Counter(row["sequence_id"] >> 32 for row in rows).values()) < 400
     assert_same_rows(pack(frame.repartition(5), capacity=100, pool_pieces=300), rows)

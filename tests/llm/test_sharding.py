@@ -49,14 +49,20 @@ def test_a_growing_corpus_keeps_the_shards_that_still_fit(spark):
 
 def test_a_directory_too_large_to_broadcast_gives_the_same_shards(spark, setting, tmp_path):
     docs = documents(spark, [(number, prose(number)) for number in range(80)])
-    broadcast = write_shards(docs, str(tmp_path / "one"), 5000).rows.select("shard", "document.doc_id")
+    broadcast = write_shards(docs, str(tmp_path / "one"), 5000).rows.select(
+        "shard", "document.doc_id"
+    )
     setting(BROADCAST_ROWS, -1)
-    shuffled = write_shards(docs, str(tmp_path / "two"), 5000).rows.select("shard", "document.doc_id")
+    shuffled = write_shards(docs, str(tmp_path / "two"), 5000).rows.select(
+        "shard", "document.doc_id"
+    )
     assert sorted(shuffled.collect()) == sorted(broadcast.collect())
 
 
 def test_the_report_lists_every_document(spark, small_tables):
-    expected = sample_query(small_tables, "SELECT doc_id, strlen(text) + 8 AS n_bytes FROM documents")
+    expected = sample_query(
+        small_tables, "SELECT doc_id, strlen(text) + 8 AS n_bytes FROM documents"
+    )
     found = queries.document_shards(spark, small_tables)
     assert values_of(found, "doc_id", "n_bytes") == values_of(expected, "doc_id", "n_bytes")
 

@@ -59,8 +59,12 @@ def test_a_word_piece_list_counts_as_its_own_tokenizer_does(spark, tmp_path):
 
 
 def test_everyday_documents(spark, small_tables, pieces):
-    rows = [row.values() for row in sample_query(small_tables, "SELECT doc_id, text FROM documents")]
-    assert_same_rows(queries.document_token_counts(spark, small_tables), by_brute_force(rows, pieces))
+    rows = [
+        row.values() for row in sample_query(small_tables, "SELECT doc_id, text FROM documents")
+    ]
+    assert_same_rows(
+        queries.document_token_counts(spark, small_tables), by_brute_force(rows, pieces)
+    )
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "only null", "empty"])
