@@ -20,8 +20,8 @@ MONTHS = 12
 # What a year of history weighs against the year after it.
 _DECAY = 0.8
 
-# Growth beyond these bounds comes from a short or broken history, and will not go on.
-_GROWTH_BOUNDS = (0.5, 1.5)
+# A history of this many weighted openings is believed by half.
+_THIN_HISTORY = 30
 
 
 def openings(gold: DataFrame, observed_until: date) -> DataFrame:
@@ -75,8 +75,13 @@ def _country(history: DataFrame) -> DataFrame:
     )
     year = Window.partitionBy("origin")
     weight, last_year = F.sum("weight").over(year), F.sum("last_year").over(year)
-    # The weighted years over the same weighted years one year earlier.
-    growth = F.coalesce(F.try_divide(weight * _DECAY, weight - last_year), F.lit(1.0))
-    growth = F.least(F.greatest(growth, F.lit(_GROWTH_BOUNDS[0])), F.lit(_GROWTH_BOUNDS[1]))
+    # The weighted years against the same weighted years one year earlier.
+    growth = _shrunk_ratio(weight * _DECAY, weight - last_year)
     expected = last_year * growth * F.try_divide("weight", weight)
     return months.select("origin", "ahead", F.try_divide(expected, weight).alias("per_weight"))
+
+
+def _shrunk_ratio(later: Column, earlier: Column) -> Column:
+    """Their ratio, drawn smoothly towards 1 where ``earlier`` is small or the change huge."""
+    change = later - earlier
+    return 1 + change * earlier / (earlier**2 + change**2 + _THIN_HISTORY**2)

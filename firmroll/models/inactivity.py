@@ -22,9 +22,6 @@ from firmroll.sources.storage import scratch_path
 # How firmly a weight is drawn to zero: as by a normal prior with a variance of 1 over this.
 _PRIOR_PRECISION = 4.0
 
-# Ages beyond this are slips of the pen, and would otherwise sway the slope.
-_OLDEST_AGE = 100
-
 
 @dataclass(frozen=True)
 class InactivityModel:
@@ -90,7 +87,7 @@ def fit(rows: DataFrame) -> InactivityModel:
 
 
 def _log_age() -> Column:
-    return F.log1p(F.least(F.greatest("idade_em_anos", F.lit(0)), F.lit(_OLDEST_AGE)))
+    return F.log1p(F.greatest("idade_em_anos", F.lit(0)))
 
 
 def _traits() -> dict[str, Column]:

@@ -1,11 +1,18 @@
 """Segments of municipalities with a similar mix of activities, by weighted k-means.
 
-Spark reduces the establishments to one profile per municipality and makes Lloyd's passes over all
-profiles. Spark's own k-means ignores weights when it picks its first centres, and so starts from
-villages with one shop. Here they are picked among a fixed number of the heaviest profiles.
+Spark reduces the establishments to one profile per municipality. Every step after that is a pass
+over all profiles that serves several trials at once, and only centres and totals come back.
+Spark's own k-means is of no use here: it ignores weights when it picks its first centres, and so
+starts from villages with one shop.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +20,23 @@ from firmroll.functions.activities import division_of, primary_code
 from firmroll.functions.evaluation import constant
 from firmroll.sources.storage import materialize
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEGMENTS = 6
 
-_SEED_PROFILES = 256
-_SEED_TRIALS = 32
-_SEED_PASSES = 20
+# All trials make so many of Lloyd's passes. Then only the cheapest goes on.
+_TRIALS, _TRIAL_PASSES = 48, 4
 
 # Once no centre moves further, no profile is nearer to another centre by more than twice this.
 _SETTLED = 0.005
 
+# A squared distance below this is rounding: the profile is that centre.
+_SAME = 1e-13
+
+# A segment without members waits this far out, where no profile is nearest to it.
+_VACANT = 10.0
+
 
 def segment(rows: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each municipality's ``segment`` and its ``distance`` from that segment's centre.
@@ -30,9 +45,10 @@ def segment(rows: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     centre is the mean of its members' profiles, weighted by their ``establishments``.
     """
     profiles = _profiles(rows)
-    centres = _starting_centres(profiles, segments)
-    while np.linalg.norm((means := _means(profiles, centres)) - centres, axis=1).max() > _SETTLED:
-        centres = means
+    first = profiles.first()
+    centres = means = np.zeros((1, 0))
+    if first:
+        centres, means = _best_centres(profiles, segments, len(first.profile))
     own_centre = _literal(means)[F.col("segment")]
     return profiles.withColumn("segment", _nearest(centres)).select(
         "municipio",
@@ -60,20 +76,78 @@ def _profiles(rows: DataFrame) -> DataFrame:
         F.lit(sorted(division for (division,) in occurring)).cast("array<string>"),
         lambda division: F.coalesce(F.col("counts")[division], F.lit(0)) / F.col("establishments"),
     )
-    return places.select("municipio", "establishments", shares.alias("profile"))
+    profiles = places.select("municipio", "establishments", shares.alias("profile"))
+    return materialize(profiles, "profiles")
+
+
+def _best_centres(profiles: DataFrame, segments: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The settled centres of the cheapest trial, and the means of the profiles nearest to each."""
+    trials = _filled(profiles, np.full((_TRIALS, segments, width), _VACANT), seed=0)
+    for pass_no in count(1):
+        means, costs = _means(profiles, trials)
+        if pass_no >= _TRIAL_PASSES:
+            trials, means = (each[[costs.argmin()]] for each in (trials, means))
+            if np.linalg.norm(means - trials, axis=2).max() <= _SETTLED:
+                return trials[0], means[0]
+        trials = _filled(profiles, means, seed=pass_no)
 
 
-def _means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The weighted mean of the profiles nearest to each centre; one without any stays put."""
-    weight = F.col("establishments")
-    shares = profiles.withColumn("segment", _nearest(centres)).select(
-        "segment", weight, F.posexplode("profile").alias("axis", "share")
+def _filled(profiles: DataFrame, trials: np.ndarray, seed: int) -> np.ndarray:
+    """Give each vacant segment a centre by k-means++ (Arthur and Vassilvitskii, 2007).
+
+    A segment stays vacant only if every profile already is a centre.
+    """
+    trials = trials.copy()
+    for place in np.flatnonzero((trials[:, :, 0] == _VACANT).any(axis=0)).tolist():
+        for trial, profile in _draw(profiles, trials, f"{seed} {place}"):
+            if trials[trial, place, 0] == _VACANT:
+                trials[trial, place] = profile
+    return trials
+
+
+def _draw(profiles: DataFrame, trials: np.ndarray, seed: str) -> list[tuple[int, list[float]]]:
+    """A profile for each trial, drawn with a chance in proportion to what it costs there now."""
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            points, lots = _matrix(batch["profile"]), _matrix(batch["lots"])
+            for trial, centres in enumerate(trials):
+                squares = _distances(points, centres).min(axis=1)
+                costs = batch["establishments"].to_numpy() * squares * (squares > _SAME)
+                speeds = costs / lots[:, trial]
+                if speeds[winner := speeds.argmax()] > 0:
+                    yield pa.record_batch(
+                        {"trial": [trial], "speed": [speeds[winner]], "profile": [points[winner]]}
+                    )
+
+    def exponential(trial: Column) -> Column:
+        return -F.log((F.hash("municipio", trial, F.lit(seed)) + 2.0**31 + 0.5) / 2.0**32)
+
+    lots = F.transform(F.sequence(F.lit(1), F.lit(len(trials))), exponential)
+    winners = profiles.withColumn("lots", lots).mapInArrow(
+        race, "trial bigint, speed double, profile array<double>"
     )
-    cells = shares.groupBy("segment", "axis").agg(F.sum(weight * F.col("share")) / F.sum(weight))
-    means = centres.copy()
-    for number, axis, share in cells.collect():
-        means[number, axis] = share
-    return means
+    return winners.groupBy("trial").agg(F.max_by("profile", "speed")).collect()
+
+
+def _means(profiles: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each trial, the weighted mean of the profiles nearest to each centre, and its cost."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            points, weights = _matrix(batch["profile"]), batch["establishments"].to_numpy()
+            sums = []
+            for centres in trials:
+                squares = _distances(points, centres)
+                members = np.eye(len(centres))[squares.argmin(axis=1)].T * weights
+                sums.append(members @ np.c_[points, np.ones(len(points)), squares.min(axis=1)])
+            yield pa.record_batch({"cell": np.arange(np.size(sums)), "part": np.ravel(sums)})
+
+    parts = profiles.mapInArrow(add_up, "cell bigint, part double")
+    totals = [total for _, total in sorted(parts.groupBy("cell").sum("part").collect())]
+    sums, weights, costs = np.split(np.reshape(totals, (*trials.shape[:2], -1)), [-2, -1], axis=2)
+    means = np.divide(sums, weights, out=np.full_like(trials, _VACANT), where=weights > 0)
+    return means, costs.sum(axis=(1, 2))
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -92,33 +166,10 @@ def _literal(centres: np.ndarray) -> Column:
     return constant(centres.tolist(), "array<array<double>>")
 
 
-def _starting_centres(profiles: DataFrame, segments: int) -> np.ndarray:
-    """The cheapest outcome of several trials on the heaviest profiles."""
-    heaviest = profiles.orderBy(F.desc("establishments"), "municipio").take(_SEED_PROFILES)
-    if not heaviest:
-        return np.zeros((1, 0))
-    points = np.array([row.profile for row in heaviest])
-    weights = np.array([row.establishments for row in heaviest], dtype=float)
-    random = np.random.default_rng(0)
-    trials = (_trial(points, weights, segments, random) for _ in range(_SEED_TRIALS))
-    return min(trials, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-
-
-def _trial(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres by k-means++ (Arthur and Vassilvitskii, 2007); fewer if the points are fewer."""
-    centres, odds = points[:0], weights
-    while len(centres) < segments and odds.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * _distances(points, centres).min(axis=1)
-    for _ in range(_SEED_PASSES):
-        members = np.eye(len(centres))[_distances(points, centres).argmin(axis=1)].T * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-    return centres
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each centre."""
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)

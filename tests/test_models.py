@@ -135,3 +135,30 @@ def test_a_state_without_history_is_forecast_no_openings(spark):
     gold = layers.gold(frame(spark, "establishments", rows), EXTRACT_DAY)
     found = forecast.openings(gold, EXTRACT_DAY).where("uf = 'RJ'")
     assert values_of(found, "actual", "forecast") == [(None, 0.0)] * 12 + [(0, 0.0)] * 12
+
+
+def test_small_towns_get_segments_of_their_own_beside_many_larger_ones(spark):
+    divisions = ["10"] * 256 + ["20", "30", "40", "50", "60"] * 200
+    rows = [
+        record(municipio=f"{town:04d}", cnae_fiscal_principal=f"{code}00000")
+        for town, code in enumerate(divisions)
+        for _ in range(3 if code == "10" else 2)
+    ]
+    found = segments.segment(frame(spark, "establishments", rows))
+    assert Counter(values_of(found, "segment", "distance")).keys() == {(n, 0) for n in range(6)}
+
+
+def test_growth_is_believed_as_far_as_the_history_bears_it_out(spark):
+    def next_year(*yearly):
+        years = zip(range(2025 - len(yearly), 2025), yearly)
+        rows = [record(data_inicio_atividade=f"{year}0710") for year, n in years for _ in range(n)]
+        gold = layers.gold(frame(spark, "establishments", rows), EXTRACT_DAY)
+        return sum(
+            values_of(forecast.openings(gold, EXTRACT_DAY).where("actual IS NULL"), "forecast")
+        )
+
+    assert next_year(500) == pytest.approx(500)
+    assert 3 < next_year(1, 3) < 3.1
+    assert next_year(
+        *(round(100 * 1.1**year) for year in range(20))
+    ) == pytest.approx(673, rel=0.01)
