@@ -1,17 +1,16 @@
 """Companies that belong together: by shared contacts, or by being one business twice.
 
-Records are never compared in pairs. Each emits keys, the holders of a key are linked to its
-smallest holder, and connected components close the links. The work is linear in the records.
+Records emit keys, those that share a key are linked, and connected components close the links.
+No step compares all records of a street, a name or a contact with each other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmroll.functions import contacts
-from firmroll.functions.evaluation import computed_once
 from firmroll.functions.measures import count_rows
-from firmroll.functions.text import empty_to_null, folded_words, ungarbled
 from firmroll.operators.graph import connected_components
+from firmroll.operators.matching import matching_establishments
 from firmroll.operators.skew import per_key, salted_join
 from firmroll.operators.windows import Windows
 from firmroll.schema import IDENTIFIER
@@ -20,24 +19,6 @@ from firmroll.sources.storage import materialize
 # A contact of more companies than this is a placeholder or an accountant's, and links nobody.
 MOST_COMPANIES_PER_CONTACT = 20
 
-# Words that do not tell businesses apart: articles, legal forms, praise and the default name.
-_NAME_FILLERS = """
-    A AS DA DAS DE DO DOS E O OS
-    CIA EIRELI EPP LTDA ME MEI SA
-    BOA BOM NOVA NOVO
-    SEM NOME
-"""
-
-# Words that do not tell streets apart: articles, street types and titles, also abbreviated.
-_STREET_FILLERS = """
-    DA DAS DE DO DOS
-    ALAMEDA AL AVENIDA AV ESTRADA PRACA RODOVIA RUA R TRAVESSA
-    CORONEL CEL DOUTOR DR DOUTORA DRA PROFESSOR PROF
-"""
-
-# In a shorter name, one letter's difference is more likely another name than a slip.
-_SHORTEST_MISSPELLING = 8
-
 
 def contact_groups(rows: DataFrame, most_companies: int = MOST_COMPANIES_PER_CONTACT) -> DataFrame:
     """Every company with the group that shared e-mail addresses and phones connect it to."""
@@ -65,30 +46,13 @@ def contact_groups(rows: DataFrame, most_companies: int = MOST_COMPANIES_PER_CON
 def same_business(rows: DataFrame) -> DataFrame:
     """The establishments that are one business under several company numbers.
 
-    Two establishments match if they share a place and a name. The place is the municipality and
-    house number with either the street or the postal code. Names are compared without case,
-    accents, punctuation and filler words. They may differ in word order or by one slip: a letter
-    dropped, added, replaced or moved. A chain's branches lie elsewhere and the tenants of one
-    building have other names, so neither match.
+    ``operators.matching`` says when two establishments match.
 
     ``business_id`` is the smallest identifier of the group, which has ``establishments`` members
     under ``companies`` numbers. Establishments without a match have no row.
     """
-    # 'S/N', '0' and null all say that there is no house number.
-    house = F.coalesce(F.regexp_extract("numero", "[1-9][0-9]*", 0), F.lit(""))
-    street = F.array_join(folded_words("street", _STREET_FILLERS.split()), "")
-    named = (
-        rows.where(F.col("nome_fantasia").isNotNull())
-        .withColumn("street", ungarbled("logradouro"))
-        .select(
-            F.xxhash64("municipio", house).alias("site"),
-            F.array(empty_to_null(street), contacts.postal_code("cep")).alias("places"),
-            *IDENTIFIER,
-            "nome_fantasia",
-        )
-    )
     parts = F.from_json("node", "array<string>")
-    members = connected_components(per_key(named, ["site"], _matches)).select(
+    members = connected_components(matching_establishments(rows)).select(
         *(parts[index].alias(name) for index, name in enumerate(IDENTIFIER)), "component", "size"
     )
     members = materialize(members, "members")
@@ -99,53 +63,3 @@ def same_business(rows: DataFrame) -> DataFrame:
         F.col("size").alias("establishments"),
         "companies",
     )
-
-
-def _matches(named: DataFrame, windows: Windows) -> DataFrame:
-    """Links between the establishments that share a place and a spelling of their name."""
-    node, hub = F.col("node"), F.col("hub")
-    names = _compared_names(_tenants(named, windows))
-    # Of equal names one is enough to spell out; the others are linked through it.
-    names = windows.in_groups(names, ["place", "written", "ordered"], F.lit(True), hub=F.min(node))
-    spellings = F.when(node == hub, _spellings()).otherwise(F.array(F.xxhash64("written")))
-    spelled = names.select("site", "place", node, F.explode(spellings).alias("spelling"))
-    matched = windows.in_groups(
-        spelled, ["place", "spelling"], F.col("size") > 1, hub=F.min(node), size=count_rows()
-    )
-    return matched.where(node != hub).select(node, hub)
-
-
-def _tenants(named: DataFrame, windows: Windows) -> DataFrame:
-    """A row for each ``place`` that an establishment shares with another company."""
-    placed = named.withColumn("place", F.explode_outer("places")).dropna(subset="place")
-    placed = placed.withColumn("place", F.xxhash64("place")).drop("places").distinct()
-    company, differ = F.xxhash64("cnpj_basico"), F.col("low") != F.col("high")
-    return windows.in_groups(placed, ["place"], differ, low=F.min(company), high=F.max(company))
-
-
-def _compared_names(tenants: DataFrame) -> DataFrame:
-    """Each ``node`` with the telling words of its name, as ``written`` and ``ordered``."""
-    forms = computed_once(
-        node=F.to_json(F.array(*IDENTIFIER)),
-        written=F.array_join("words", ""),
-        ordered=F.array_join(F.sort_array("words"), ""),
-    )
-    return (
-        tenants.withColumn("name", ungarbled("nome_fantasia"))
-        .withColumn("words", folded_words("name", _NAME_FILLERS.split()))
-        .select("site", "place", forms)
-        .where(F.col("written") != "")
-    )
-
-
-def _spellings() -> Column:
-    """Hashes of a name as ``written``, with its words ``ordered``, and with a letter left out."""
-    length = F.length("written")
-
-    def without(position: Column) -> Column:
-        is_digit = F.substring("written", position, 1).between("0", "9")
-        may_slip = (length >= _SHORTEST_MISSPELLING) & ~is_digit
-        return F.xxhash64(F.overlay("written", F.lit(""), position, may_slip.cast("int")))
-
-    exact = F.array(F.xxhash64("written"), F.xxhash64("ordered"))
-    return F.array_union(exact, F.transform(F.sequence(F.lit(1), length), without))

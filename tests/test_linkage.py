@@ -1,5 +1,7 @@
 """Connected components, contact groups and businesses that are registered twice."""
 
+from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -82,6 +84,76 @@ def test_spellings_match_but_neighbours_and_branches_do_not(spark, setting, hot_
     ]
 
 
+def test_links_are_checked_by_name_and_address(spark):
+    pairs = {
+        "short name": (True, ("BAR LUIZ", {}), ("BAR LUIS", {})),
+        "street slip": (
+            True, ("ÓTICA SOL", {}), ("OTICA SOL", {"logradouro": "DAS ACASIAS", "cep": None})
+        ),
+        "no number": (True, ("OTICA SOL", {}), ("OTICA SOL", {"numero": None})),
+        "same letter": (True, ("OTICA SOL", {"numero": "12A"}), ("OTICA SOL", {"numero": "12-a"})),
+        "other letter": (False, ("OTICA SOL", {"numero": "12A"}), ("OTICA SOL", {"numero": "12B"})),
+        "blocks": (False, ("CONDOMINIO BLOCO B", {}), ("CONDOMINIO BLOCO C", {})),
+        "vowel blocks": (False, ("CONDOMINIO BLOCO A", {}), ("CONDOMINIO BLOCO E", {})),
+        "too short": (False, ("LUA", {}), ("LUZ", {})),
+        "praise": (
+            False,
+            ("PADARIA NOVA", {"numero": "S/N"}),
+            ("PADARIA BOA", {"numero": "S/N", "logradouro": "DO PORTO"}),
+        ),
+        "chain": (False, *(("OTICA SOL", {"numero": number}) for number in ("1", "900", None))),
+    }
+    rows = [
+        shop(number, name, cnpj_ordem=case, municipio=case, **fields)
+        for case, (_, *shops) in pairs.items()
+        for number, (name, fields) in enumerate(shops)
+    ]
+    found = linkage.same_business(frame(spark, "establishments", rows))
+    assert set(values_of(found, "cnpj_ordem")) == {case for case in pairs if pairs[case][0]}
+
+
+def test_precision_and_recall_on_planted_errors_among_look_alike_neighbours(spark):
+    random, rows = Random(0), []
+
+    def made_up_word():
+        return "".join(random.choice("BCDLMNRST") + random.choice("AEIOU") for _ in range(3))
+
+    def with_slip(text):
+        at = random.choice([at for at, letter in enumerate(text) if letter != " "])
+        return text[:at] + random.choice(["", "Z", text[at] * 2]) + text[at + 1 :]
+
+    streets = [f"{made_up_word()} {made_up_word()}" for _ in range(10)]
+    for business in range(300):
+        name, street = f"{random.choice(['BAR', 'PADARIA'])} {made_up_word()}", business % 10
+        place = {
+            "logradouro": streets[street],
+            "numero": str(business + 1),
+            "cep": f"0131010{street // 2}",
+        }
+        errors = random.choice(
+            [
+                {"nome_fantasia": with_slip(name)},
+                {"logradouro": with_slip(streets[street]), "cep": None},
+                {"nome_fantasia": with_slip(name), "logradouro": with_slip(streets[street])},
+                {"nome_fantasia": with_slip(name), "numero": None},
+            ]
+        )
+        look_alikes = [
+            {"nome_fantasia": f"{name.split()[0]} {made_up_word()}"},
+            {"nome_fantasia": f"{name} II"},
+            {"logradouro": streets[street ^ 1], "numero": "S/N"},
+        ]
+        for kind, changes in enumerate([{}, errors, *look_alikes]):
+            rows.append(shop(10 * business + kind, name, **place) | changes)
+
+    groups = defaultdict(list)
+    for row in rows_of(linkage.same_business(frame(spark, "establishments", rows))):
+        groups[row["business_id"]].append(int(row["cnpj_basico"]))
+    found = {pair for members in groups.values() for pair in combinations(sorted(members), 2)}
+    right = len(found & {(10 * business, 10 * business + 1) for business in range(300)})
+    assert right >= 0.98 * 300 and right >= 0.98 * len(found)
+
+
 def test_misspelled_copies_are_found_among_everyday_rows(spark, small_tables, tmp_path):
     random, rows = Random(0), read_rows(small_tables, "establishments")
     needed = ("cnpj_basico", "uf", "municipio", "logradouro", "nome_fantasia")
