@@ -14,6 +14,7 @@ from firmroll.functions.dates import month_start
 from firmroll.functions.measures import count_rows, is_active, total
 from firmroll.functions.text import all_present, names_where
 from firmroll.operators.layers import usable
+from firmroll.operators.sieve import possibly_among
 from firmroll.operators.skew import HotKeys, per_key, salted_join
 from firmroll.operators.windows import Windows
 from firmroll.schema import COLUMNS, IDENTIFIER, REQUIRED, STATUS, VERSION
@@ -81,12 +82,22 @@ def between_extracts(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     A record that only the later extract has is ``added`` or, if the earlier one knows its
     identifier, ``changed``. One that only the earlier has is ``removed`` or ``superseded``.
+
+    Records are compared by their identifier and a SHA-256 digest. Only those that differ are
+    fetched in full, so the others' thirty columns are never shuffled.
     """
     sides = (
         accepted(extract).select(*COLUMNS, F.lit(is_later).alias("is_later"))
         for extract, is_later in ((earlier, False), (later, True))
     )
-    return per_key(DataFrame.union(*sides), IDENTIFIER, _one_sided)
+    both, key = DataFrame.union(*sides), F.struct(*IDENTIFIER)
+    # As JSON, a null differs from an empty text and no value can run into the next.
+    digest = F.unhex(F.sha2(F.to_json(F.array(*COLUMNS)), 256)).alias("digest")
+    digests = both.select(*IDENTIFIER, digest, "is_later")
+    differences = materialize(per_key(digests, IDENTIFIER, _one_sided), "differences")
+    nearby = possibly_among(both, key, differences.select(key)).select(*COLUMNS).distinct()
+    fetched = nearby.select("*", digest).join(differences.select("digest", "change"), "digest")
+    return fetched.select("change", *COLUMNS)
 
 
 def status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -165,7 +176,7 @@ def month_end_counts(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _one_sided(rows: DataFrame, windows: Windows) -> DataFrame:
     is_later, is_earlier = F.col("is_later"), F.col("is_earlier")
-    records = rows.groupBy(*COLUMNS).agg(
+    records = rows.groupBy(*IDENTIFIER, "digest").agg(
         F.bool_or(is_later).alias("is_later"), F.bool_or(~is_later).alias("is_earlier")
     )
     sides = {"was_known": F.bool_or(is_earlier), "is_known": F.bool_or(is_later)}
@@ -176,7 +187,9 @@ def _one_sided(rows: DataFrame, windows: Windows) -> DataFrame:
         .otherwise("superseded")
     )
     placed = windows.in_groups(records, [], F.lit(True), **sides)
-    return placed.where(is_later != is_earlier).select(change.alias("change"), *COLUMNS)
+    return placed.where(is_later != is_earlier).select(
+        *IDENTIFIER, "digest", change.alias("change")
+    )
 
 
 def _timeline(raw: DataFrame, updates: DataFrame, column: str) -> DataFrame:

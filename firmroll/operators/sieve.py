@@ -19,6 +19,11 @@ def possibly_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     return _sift(rows, key, wanted, "left_semi")
 
 
+def surely_not_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows that ``possibly_among`` leaves out."""
+    return _sift(rows, key, wanted, "left_anti")
+
+
 def among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose ``key`` is wanted."""
     return possibly_among(rows, key, wanted).join(wanted, key == wanted[0], "left_semi")
@@ -27,7 +32,7 @@ def among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 def not_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose ``key`` is not wanted; a second scan takes the place of a shuffle."""
     doubtful = possibly_among(rows, key, wanted).join(wanted, key == wanted[0], "left_anti")
-    return _sift(rows, key, wanted, "left_anti").union(doubtful)
+    return surely_not_among(rows, key, wanted).union(doubtful)
 
 
 def _sift(rows: DataFrame, key: Column, wanted: DataFrame, how: str) -> DataFrame:

@@ -98,3 +98,16 @@ def test_the_forecast_reads_four_columns_once(spark, small_tables, plan_of, monk
     monkeypatch.setattr(forecast, "materialize", note_and_store)
     plans.append(plan_of(JOBS["forecast_openings"](spark, small_tables)))
     assert_one_plain_scan("".join(plans), columns=4)
+
+
+def test_extracts_are_compared_by_key_and_digest(spark, small_tables, plan_of, monkeypatch):
+    plans = []
+
+    def note_and_store(rows, purpose):
+        plans.append(plan_of(rows))
+        return storage.materialize(rows, purpose)
+
+    monkeypatch.setattr(changes, "materialize", note_and_store)
+    raw = inputs.raw_rows(spark, small_tables)
+    assert changes.between_extracts(raw, raw).isEmpty()
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plans[0]) == ["5"]
