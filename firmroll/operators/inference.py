@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.text import matches
 
-_NUMBER = r" *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *"
+_NUMBER = r" *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *"
 _LEADING_ZERO = r"\A *0[0-9]"
 
 

@@ -36,9 +36,12 @@ def enrich(rows: DataFrame, as_of: date) -> DataFrame:
     dated = rows.withColumns(
         {"cnpj_completo": full_identifier(), "data_abertura": compact_date("data_inicio_atividade")}
     )
-    return dated.withColumns(
-        {"idade_em_anos": age_in_years("data_abertura", as_of), "ativo": is_active()}
-    )
+    return aged(dated, as_of).withColumn("ativo", is_active())
+
+
+def aged(rows: DataFrame, as_of: date) -> DataFrame:
+    """Rows that have an opening date, with their age on ``as_of``."""
+    return rows.withColumn("idade_em_anos", age_in_years("data_abertura", as_of))
 
 
 def gold(raw: DataFrame, as_of: date) -> DataFrame:

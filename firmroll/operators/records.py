@@ -24,17 +24,14 @@ def parse(lines: DataFrame, dialect: Dialect = COMMA, keep: Sequence[str] = ())
     is padded and one with too many is cut; both are flagged as ``malformed``. Works on streams
     unless the dialect is multi-line, of whose records only ``file_name`` can be kept.
     """
-    decoded = _decoded(lines, dialect)
+    decoded, text = _decoded(lines, dialect), F.col("text")
     if dialect.multiline:
-        records = _join_open_lines(decoded, dialect).where(~F.col("text").isin("", "\r"))
+        joined = _join_open_lines(decoded, dialect).where(~text.isin("", "\r"))
+        records = joined.withColumn("text", _without_carriage_return(text))
     else:
         records = decoded.where(_is_record())
-    text = F.col("text")
-    parsed = (
-        records.withColumn("text", _without_carriage_return(text))
-        .withColumn("text", dialect.prepared(text, len(COLUMNS)))
-        .select(*keep, fields_once(dialect.parse(text, COLUMNS)))
-    )
+    prepared = records.withColumn("text", dialect.prepared(text, len(COLUMNS)))
+    parsed = prepared.select(*keep, fields_once(dialect.parse(text, COLUMNS)))
     return parsed.select(*keep, *COLUMNS, F.col(UNFIT).isNotNull().alias("malformed"))
 
 
@@ -52,8 +49,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_inventory(lines: DataFrame) -> DataFrame:
-    """Each file's lines, records and bytes; for CSV files, whether the first record fits."""
+def file_inventory(lines: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Each file's lines, records and bytes; for CSV files, whether the first record fits.
+
+    Files that are ``listed`` with their ``size_bytes`` appear even if they have no line.
+    """
     is_csv = F.col("file_name").endswith(COMMA.suffix)
     record_no = F.when(_is_record(), F.col("line_no"))
     decoded = lines.withColumn("text", F.decode("line_bytes", COMMA.encoding))
@@ -63,7 +63,13 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         F.sum(F.octet_length("line_bytes") + 1).alias("size_bytes"),
         F.min_by(F.when(is_csv, COMMA.field_count(F.col("text"))), record_no).alias("first_width"),
     )
-    csv_files = lines.select("file_name").where(is_csv).distinct().agg(count_rows())
+    names = lines.select("file_name")
+    if listed is not None:
+        names = names.union(listed.select("file_name"))
+        sizes = listed.select("file_name", F.col("size_bytes").alias("listed_bytes"))
+        files = files.join(sizes, "file_name", "full").fillna(0, ["line_count", "record_count"])
+        files = files.withColumn("size_bytes", F.coalesce("listed_bytes", "size_bytes"))
+    csv_files = names.where(is_csv).distinct().agg(count_rows())
     return files.select(
         "file_name",
         is_csv.alias("is_csv"),
@@ -101,7 +107,7 @@ def _decoded(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 def _is_record() -> Column:
     """Whether a line holds more than spaces and tabs; its first byte usually settles that."""
-    return (F.substring("line_bytes", 1, 1) > F.lit(b" ")) | ~matches("text", r"[ \t]*+\r?")
+    return (F.substring("line_bytes", 1, 1) > F.lit(b" ")) | ~matches("text", r"[ \t]*+")
 
 
 def _without_carriage_return(text: Column) -> Column:

@@ -4,12 +4,13 @@ from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmroll.functions.delimited import COMMA
 from firmroll.operators import monitoring
 from firmroll.plans import stages
 from firmroll.plans.inputs import delivery_in
-from firmroll.plans.journal import Delivery, Outcome, Run
+from firmroll.plans.journal import Delivery, Outcome, Run, runs
 from firmroll.schema import RAW_SCHEMA, REPORT_DAY, STAGES
 from firmroll.session import concurrently
 from firmroll.sources import archives, bronze, storage
@@ -17,6 +18,7 @@ from firmroll.sources.csv_files import write_report
 from firmroll.sources.databases import Catalog, Target
 from firmroll.sources.layout import spread
 from firmroll.sources.parquet import Written
+from firmroll.sources.task_files import without_carriage_return
 
 
 class UnreadableOpenings(ValueError):
@@ -42,6 +44,9 @@ class DailyJob:
     Stages hand over through ``output_dir`` only, so a new process can resume what another began.
     The layers become tables of Spark's catalog unless ``target`` says otherwise. A ``strict`` job
     fails rather than write gold with an unreadable opening date.
+
+    Runs take turns between slots for their layers, and only the last stage switches the tables
+    over. Until then readers see the last good load, whatever becomes of the run.
     """
 
     def __init__(
@@ -53,26 +58,58 @@ class DailyJob:
     ):
         self.spark, self.strict = spark, strict
         self.output_dir = storage.qualified(spark, output_dir)
-        self.target = target or Catalog(self.path("tables"))
+        self.target, self._named_target = target or Catalog(self.path("tables")), target
 
-    def run(self, delivery: Delivery, day: date) -> Run:
-        """Make a new run, which loads ``delivery`` and counts ages up to ``day``."""
-        return self._complete(Run.begin(self.spark, self.path(stages.JOURNAL), delivery, day))
+    def run(self, delivery: Delivery, day: date | None = None) -> Run:
+        """Make a new run, which loads ``delivery`` and counts ages up to ``day``, or today."""
+        return self._complete(self._begin(delivery, day or date.today()))
 
     def resume(self) -> Run:
-        """Go on with the last run at its first unfinished stage, with its delivery and day."""
-        return self._complete(Run.latest(self.spark, self.path(stages.JOURNAL)))
+        """Go on with the last run at its first unfinished stage, just as it was begun.
+
+        The journal keeps no credentials, so a relational target has to be named again.
+        """
+        run = Run.latest(self.spark, self.path(stages.JOURNAL))
+        self._take_target_of(run)
+        return self._complete(run)
+
+    def refresh(self, day: date) -> Run:
+        """Make a new run that only counts the ages of the published load up to ``day``."""
+        for last in runs(self.spark, self.path(stages.JOURNAL)):
+            if last.is_published:
+                self._take_target_of(last)
+                earlier = {"source_slot": last.source_slot, "unpacked": last.unpacked}
+                return self._complete(self._begin(last.delivery, day, **earlier))
+        raise FileNotFoundError(f"No run in {self.output_dir} has been published.")
+
+    def superseded_folders(self) -> list[str]:
+        """The layers and unpacked files that neither the published load nor a later run needs.
+
+        The job overwrites old layers in turn but removes nothing; this is for a retention job.
+        """
+        layers, needed = (stages.RAW, stages.CLEAN, stages.GOLD), set()
+        for run in runs(self.spark, self.path(stages.JOURNAL)):
+            needed |= {run.unpacked, *(self.layer(run, name) for name in layers)}
+            if run.is_published:
+                break
+            needed.add(self._unpacking_folder(run))
+
+        def below(folder: str) -> list[str]:
+            return [storage.join(folder, name) for name in storage.list_names(self.spark, folder)]
+
+        parents = [self.path(stages.BRONZE), *below(self.path(stages.LAYERS))]
+        unneeded = (path for parent in parents for path in below(parent) if path not in needed)
+        return [path for path in unneeded if storage.is_folder(self.spark, path)]
 
     def extract(self, run: Run) -> Outcome:
         """Unpack the archives and count the CSV files; there must be at least one."""
         delivery, unpacked, counts = run.delivery, None, {}
         if (landed := self._archives(delivery)) is not None:
-            # A folder of its own, so that no file of an earlier delivery is loaded again.
-            unpacked = self.path(stages.BRONZE, f"{run.run_id:06d}-{len(run.attempts)}")
+            unpacked = self._unpacking_folder(run)
             counts = archives.unpack(landed, unpacked).counts
         files = counts.get("csv_files", 0)
         if delivery.csv_dir:
-            files += bronze.count_folder_files(self.spark, delivery.csv_dir, COMMA.suffix)
+            files += bronze.Folder.listed(self.spark, delivery.csv_dir, COMMA.suffix).file_count
         if delivery.lines_table:
             files += bronze.count_files(self.spark.read.parquet(delivery.lines_table), COMMA.suffix)
         if not files:
@@ -81,21 +118,29 @@ class DailyJob:
 
     def load_raw(self, run: Run) -> Outcome:
         """Parse the delivered and the unpacked CSV files into the raw layer."""
-        folders = filter(None, [run.delivery.csv_dir, run.last_attempt(STAGES[0]).path])
-        sources = [bronze.folder_lines(self.spark, folder, COMMA.suffix) for folder in folders]
-        if run.delivery.lines_table:
-            table = self.spark.read.parquet(run.delivery.lines_table)
-            sources.append(spread(table.select("file_name", "line_bytes")))
-        return _outcome(stages.write_raw(reduce(DataFrame.union, sources), self.path(stages.RAW)))
+        spark, delivery, sources = self.spark, run.delivery, []
+        if delivery.csv_dir:
+            sources.append(bronze.Folder.listed(spark, delivery.csv_dir, COMMA.suffix).lines())
+        if run.unpacked:
+            counts = run.last_attempt(STAGES[0]).counts
+            known = COMMA.suffix, counts["csv_files"], counts["csv_bytes"]
+            sources.append(bronze.Folder(spark, run.unpacked, *known).lines())
+        if delivery.lines_table:
+            line = without_carriage_return(F.col("line_bytes")).alias("line_bytes")
+            table = spread(spark.read.parquet(delivery.lines_table))
+            sources.append(table.select("file_name", line))
+        lines = reduce(DataFrame.union, sources)
+        return _outcome(stages.write_raw(lines, self.layer(run, stages.RAW)))
 
     def clean(self, run: Run) -> Outcome:
         """Make the clean layer from the raw one."""
-        return _outcome(stages.write_clean(self._text_layer(stages.RAW), self.path(stages.CLEAN)))
+        raw = self._text_layer(run, stages.RAW)
+        return _outcome(stages.write_clean(raw, self.layer(run, stages.CLEAN)))
 
     def enrich(self, run: Run) -> Outcome:
         """Make the gold layer from the clean one."""
-        clean, path = self._text_layer(stages.CLEAN), self.path(stages.GOLD)
-        if not self.strict:
+        clean, path = self._text_layer(run, stages.CLEAN), self.layer(run, stages.GOLD)
+        if not (run.strict or self.strict):
             return _outcome(stages.write_gold(clean, path, run.day))
         report_path = self.path(stages.UNREADABLE_OPENINGS)
         check = stages.write_gold_strictly(clean, path, report_path, run.day)
@@ -105,7 +150,7 @@ class DailyJob:
 
     def report(self, run: Run) -> Outcome:
         """Write the profile, the summary and the state counts side by side."""
-        gold = self.spark.read.parquet(self.path(stages.GOLD))
+        gold = self.spark.read.parquet(self.layer(run, stages.GOLD))
         writes = [
             partial(stages.write_profile, gold, self.path(stages.PROFILE)),
             partial(stages.write_summary, gold, self.path(stages.SUMMARY)),
@@ -116,7 +161,7 @@ class DailyJob:
 
     def publish(self, run: Run) -> Outcome:
         """Publish the four tables. Bronze as text is the raw layer, so it is not parsed again."""
-        paths = {name: self.path(name) for name in (stages.RAW, stages.CLEAN, stages.GOLD)}
+        paths = {name: self.layer(run, name) for name in (stages.RAW, stages.CLEAN, stages.GOLD)}
         self.target.publish_stored(self.spark, {stages.BRONZE: paths[stages.RAW], **paths})
         return Outcome(self.target.row_count(self.spark, stages.GOLD))
 
@@ -124,8 +169,27 @@ class DailyJob:
         """Where a result of this job lies."""
         return storage.join(self.output_dir, *names)
 
-    def _text_layer(self, name: str) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.path(name))
+    def layer(self, run: Run, name: str) -> str:
+        """Where a run's raw, clean or gold layer lies."""
+        return run.layer_path(self.output_dir, name)
+
+    def _begin(self, delivery: Delivery, day: date, **settings: object) -> Run:
+        settings |= {"strict": self.strict, "target": self.target.description(self.spark)}
+        return Run.begin(self.spark, self.path(stages.JOURNAL), delivery, day, **settings)
+
+    def _take_target_of(self, run: Run) -> None:
+        kind = run.target["kind"]
+        if self._named_target is None and kind == Catalog.__name__:
+            self.target = Catalog(**run.target["settings"])
+        if self.target.description(self.spark)["kind"] != kind:
+            raise ValueError(f"Run {run.run_id} has a {kind} target; name that again.")
+
+    def _unpacking_folder(self, run: Run) -> str:
+        """A folder for the current attempt alone, so that no earlier file is loaded again."""
+        return self.path(stages.BRONZE, f"{run.run_id:06d}-{len(run.attempts)}")
+
+    def _text_layer(self, run: Run, name: str) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMA).parquet(self.layer(run, name))
 
     def _archives(self, delivery: Delivery) -> DataFrame | None:
         if delivery.zip_dir:
@@ -137,8 +201,8 @@ class DailyJob:
     def _complete(self, run: Run) -> Run:
         steps = (self.extract, self.load_raw, self.clean, self.enrich, self.report, self.publish)
         try:
-            for task, step in list(zip(STAGES, steps))[run.finished_stages(STAGES) :]:
-                run.attempt(task, partial(step, run))
+            for task in run.tasks[run.finished_stages(run.tasks) :]:
+                run.attempt(task, partial(steps[STAGES.index(task)], run))
         finally:
             log = monitoring.run_log(run.measurements())
             write_report(log, self.path(stages.RUN_LOG), "stage_no")

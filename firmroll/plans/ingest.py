@@ -1,16 +1,19 @@
 """Jobs that bring archives and bronze files in, and account for what is wrong with them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.functions.delimited import COMMA, SEMICOLON
 from firmroll.operators import inference, records
 from firmroll.plans import stages
-from firmroll.plans.inputs import archive_rows, line_rows, unnumbered_line_rows
+from firmroll.plans.inputs import archive_rows, bronze_places, line_rows, unnumbered_line_rows
 from firmroll.sources import archives, bronze
-from firmroll.sources.layout import in_full_files, spread
+from firmroll.sources.layout import in_full_files
 from firmroll.sources.parquet import write_layer
 from firmroll.sources.storage import output_path
+from firmroll.sources.task_files import list_files
 
 
 def extract_archives(
@@ -27,12 +30,14 @@ def extract_archives(
 
 def bronze_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the bronze files with their size, and flag CSV files of another layout before a load."""
-    return records.file_inventory(line_rows(spark, tables_dir))
+    listings = [list_files(spark, folder) for folder in bronze_places(spark, tables_dir)[0]]
+    listed = reduce(DataFrame.union, listings) if listings else None
+    return records.file_inventory(line_rows(spark, tables_dir), listed)
 
 
 def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for each CSV file's records on their way to gold, to trace a loss to its file."""
-    return records.load_audit(spread(unnumbered_line_rows(spark, tables_dir)))
+    return records.load_audit(unnumbered_line_rows(spark, tables_dir))
 
 
 def ingest_raw_layer(
@@ -42,10 +47,11 @@ def ingest_raw_layer(
 
     Fails without touching the layer if there is no such file.
     """
-    lines = unnumbered_line_rows(spark, tables_dir)
-    if not bronze.has_files(lines, COMMA.suffix):
+    as_stored = unnumbered_line_rows(spark, tables_dir, for_parsing=False)
+    if not bronze.has_files(as_stored, COMMA.suffix):
         raise bronze.NoBronzeFile(f"No bronze file of {tables_dir} ends in {COMMA.suffix}.")
-    return stages.write_raw(spread(lines), output_path(spark, output_dir, stages.RAW)).rows
+    lines = unnumbered_line_rows(spark, tables_dir)
+    return stages.write_raw(lines, output_path(spark, output_dir, stages.RAW)).rows
 
 
 def ingest_semicolon_files(
@@ -72,7 +78,7 @@ def infer_bronze_types(
 
     Only lines with exactly 30 fields take part, since the fields of the others may be shifted.
     """
-    parsed = records.parse(spread(unnumbered_line_rows(spark, tables_dir)))
+    parsed = records.parse(unnumbered_line_rows(spark, tables_dir))
     well_formed = parsed.where(~F.col("malformed")).drop("malformed")
     folder = output_path(spark, output_dir)
     types = write_layer(inference.infer_types(well_formed), f"{folder}/bronze_types").rows

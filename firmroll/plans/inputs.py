@@ -1,43 +1,53 @@
 """What the jobs read from ``tables_dir``.
 
-Each input is a Parquet table. Where that is missing, the files or the daily job's own results
-stand in for it, so that every job can also be pointed at a landing folder or at a run's output.
+Each input is a Parquet table. Where that is missing, files or the daily job's own results stand in
+for it, so that every batch job can also be pointed at a landing folder or at a run's output.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmroll.operators import layers
 from firmroll.plans import journal, stages
 from firmroll.schema import REPORT_DAY
 from firmroll.sources import archives, bronze, storage
+from firmroll.sources.layout import spread
 from firmroll.sources.tables import read_table, table_path
 
 # The folder that stands in for each table.
 _STAND_INS = {
     "landed_archives": "zip",
     "bronze_lines": stages.BRONZE,
-    "establishments": stages.RAW,
     "stage_runs": stages.JOURNAL,
 }
 
 
 def delivery_in(spark: SparkSession, tables_dir: str) -> journal.Delivery:
     """The bronze files and archives that there are for the daily job to load."""
-
-    def table(name: str) -> str | None:
-        path = table_path(tables_dir, name)
-        return path if storage.exists(spark, path) else None
-
     return journal.Delivery(
         csv_dir=_stand_in(spark, tables_dir, "bronze_lines"),
-        lines_table=table("bronze_lines"),
+        lines_table=_table(spark, tables_dir, "bronze_lines"),
         zip_dir=_stand_in(spark, tables_dir, "landed_archives"),
-        archives_table=table("landed_archives"),
+        archives_table=_table(spark, tables_dir, "landed_archives"),
     )
 
 
+def table_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Any input table by its name, or what stands in for it."""
+    readers = {
+        "bronze_lines": line_rows,
+        "establishments": raw_rows,
+        "landed_archives": archive_rows,
+        "stage_runs": attempt_rows,
+    }
+    if name in readers:
+        return readers[name](spark, tables_dir)
+    return read_table(spark, tables_dir, name)
+
+
 def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archives that have landed."""
     if folder := _stand_in(spark, tables_dir, "landed_archives"):
@@ -45,25 +55,56 @@ def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_archives")
 
 
+def bronze_places(spark: SparkSession, tables_dir: str) -> tuple[list[str], str | None]:
+    """The folders of bronze files and the table of lines; for a run's output, its last load."""
+    if table := _table(spark, tables_dir, "bronze_lines"):
+        return [], table
+    for run in journal.runs(spark, storage.join(tables_dir, stages.JOURNAL)):
+        if run.bronze_folders() or run.delivery.lines_table:
+            return run.bronze_folders(), run.delivery.lines_table
+    if folder := _stand_in(spark, tables_dir, "bronze_lines"):
+        return [folder], None
+    raise bronze.NoBronzeFile(f"{tables_dir} has neither bronze files nor a table of their lines.")
+
+
 def line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbered lines of the bronze files."""
-    if folder := _stand_in(spark, tables_dir, "bronze_lines"):
-        return bronze.numbered_folder_lines(spark, folder)
-    return read_table(spark, tables_dir, "bronze_lines")
+    folders, table = bronze_places(spark, tables_dir)
+    sources = [bronze.Folder.listed(spark, folder).numbered_lines() for folder in folders]
+    if table:
+        sources.append(spark.read.parquet(table).select("file_name", "line_no", "line_bytes"))
+    return reduce(DataFrame.union, sources)
 
 
-def unnumbered_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lines of the bronze files without their numbers, which cost a shuffle in a folder."""
-    if folder := _stand_in(spark, tables_dir, "bronze_lines"):
-        return bronze.folder_lines(spark, folder)
-    return read_table(spark, tables_dir, "bronze_lines").drop("line_no")
+def unnumbered_line_rows(
+    spark: SparkSession, tables_dir: str, for_parsing: bool = True
+) -> DataFrame:
+    """The lines without their numbers, which cost a shuffle in a folder; spread ``for_parsing``."""
+    folders, table = bronze_places(spark, tables_dir)
+    sources = [bronze.Folder.listed(spark, folder).lines() for folder in folders]
+    if table:
+        lines = spark.read.parquet(table).select("file_name", "line_bytes")
+        sources.append(spread(lines) if for_parsing else lines)
+    return reduce(DataFrame.union, sources)
+
+
+def layer_path(spark: SparkSession, folder: str, layer: str) -> str:
+    """Where a layer lies: with the last run that was published, or else directly in ``folder``."""
+    runs = journal.runs(spark, storage.join(folder, stages.JOURNAL))
+    published = next((run for run in runs if run.is_published), None)
+    return published.layer_path(folder, layer) if published else storage.join(folder, layer)
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base extract as it is."""
-    if folder := _stand_in(spark, tables_dir, "establishments"):
-        return spark.read.parquet(folder)
-    return read_table(spark, tables_dir, "establishments")
+    return spark.read.parquet(_extract_path(spark, tables_dir))
+
+
+def extract_identity(spark: SparkSession, tables_dir: str) -> str:
+    """A mark of the base extract that changes with the name, size or time of any of its files."""
+    files = spark.read.load(_extract_path(spark, tables_dir), "binaryFile")
+    mark = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return files.agg(F.hex(F.coalesce(F.bit_xor(mark), F.lit(0)))).first()[0]
 
 
 def usable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +129,20 @@ def attempt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stage_runs")
 
 
+def _extract_path(spark: SparkSession, tables_dir: str) -> str:
+    if table := _table(spark, tables_dir, "establishments"):
+        return table
+    layer = layer_path(spark, tables_dir, stages.RAW)
+    return layer if storage.exists(spark, layer) else table_path(tables_dir, "establishments")
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    path = table_path(tables_dir, name)
+    return path if storage.exists(spark, path) else None
+
+
 def _stand_in(spark: SparkSession, tables_dir: str, table: str) -> str | None:
     """The folder to read in place of ``table``; None if the table exists or the folder does not."""
     folder = storage.join(tables_dir, _STAND_INS[table])
-    if storage.exists(spark, table_path(tables_dir, table)) or not storage.exists(spark, folder):
-        return None
-    return folder
+    is_needed = not _table(spark, tables_dir, table)
+    return folder if is_needed and storage.exists(spark, folder) else None

@@ -7,9 +7,10 @@ when its result is safely stored, so an attempt that was killed is known by the
 import json
 import mmap
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
 from typing import Self
 
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from firmroll.functions.evaluation import constant
 from firmroll.operators.changes import newest
 from firmroll.operators.monitoring import ATTEMPT_KEY
-from firmroll.schema import ATTEMPT_SCHEMA
+from firmroll.plans import stages
+from firmroll.schema import ATTEMPT_SCHEMA, STAGES
 from firmroll.sources import storage
 
 _RUN_FILE = "_run.json"
+_GOLD_STAGE = "transformar_dados"
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,22 @@ class Attempt:
 
 
 class Run:
-    """One run in the journal ``folder``: its delivery, its day and its attempts so far."""
+    """One run in the journal ``folder``: what it was asked to do, and its attempts so far.
+
+    It writes its layers to a numbered ``slot`` that no published table points at. A run that only
+    refreshes ages names the slot that it takes the earlier layers from as ``source_slot``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, run_id: int):
         self.spark, self.run_id = spark, run_id
         self.folder = _run_folder(folder, run_id)
         settings = self._load(_RUN_FILE)
         self.day = date.fromisoformat(settings.pop("day"))
+        self.strict: bool = settings.pop("strict")
+        self.target: dict = settings.pop("target")
+        self.slot: int = settings.pop("slot")
+        self.source_slot: int = settings.pop("source_slot", self.slot)
+        self._unpacked: str | None = settings.pop("unpacked", None)
         self.delivery = Delivery(**settings)
         # An attempt's closing file sorts after its opening one and takes its place.
         names = [name for name in storage.list_names(spark, self.folder) if name != _RUN_FILE]
@@ -96,19 +108,53 @@ class Run:
         self.attempts = [Attempt(**self._load(name)) for name in last_files.values()]
 
     @classmethod
-    def begin(cls, spark: SparkSession, folder: str, delivery: Delivery, day: date) -> Self:
-        """Open the next run."""
+    def begin(
+        cls, spark: SparkSession, folder: str, delivery: Delivery, day: date, **settings: object
+    ) -> Self:
+        """Open the next run; ``settings`` say if it is ``strict`` and describe its ``target``."""
+        taken = set()
+        for earlier in runs(spark, folder):
+            # A run that stopped while it published may have switched some of the tables.
+            if earlier.last_attempt(STAGES[-1]):
+                taken |= {earlier.slot, earlier.source_slot}
+            if earlier.is_published:
+                break
+        settings |= {"day": day.isoformat(), "slot": next(n for n in count(1) if n not in taken)}
         run_id = max(_run_ids(spark, folder), default=0) + 1
-        settings = json.dumps({"day": day.isoformat(), **asdict(delivery.qualified(spark))})
-        storage.create_text(spark, storage.join(_run_folder(folder, run_id), _RUN_FILE), settings)
+        path = storage.join(_run_folder(folder, run_id), _RUN_FILE)
+        storage.create_text(spark, path, json.dumps(settings | asdict(delivery.qualified(spark))))
         return cls(spark, folder, run_id)
 
     @classmethod
-    def latest(cls, spark: SparkSession, folder: str) -> Self:
+    def latest(cls, spark: SparkSession, folder: str) -> "Run":
         """The run that was opened last."""
-        if not (run_ids := _run_ids(spark, folder)):
-            raise FileNotFoundError(f"There is no run in {folder}.")
-        return cls(spark, folder, max(run_ids))
+        for run in runs(spark, folder):
+            return run
+        raise FileNotFoundError(f"There is no run in {folder}.")
+
+    @property
+    def is_published(self) -> bool:
+        return any(attempt.task == STAGES[-1] and attempt.fim for attempt in self.attempts)
+
+    @property
+    def tasks(self) -> tuple[str, ...]:
+        """The stages that this run has to go through."""
+        return STAGES if self.source_slot == self.slot else STAGES[STAGES.index(_GOLD_STAGE) :]
+
+    @property
+    def unpacked(self) -> str | None:
+        """The folder that the archives were unpacked into, if there were any."""
+        extraction = self.last_attempt(STAGES[0])
+        return extraction.path if extraction else self._unpacked
+
+    def bronze_folders(self) -> list[str]:
+        """The folders whose CSV files are loaded."""
+        return [folder for folder in (self.delivery.csv_dir, self.unpacked) if folder]
+
+    def layer_path(self, output_dir: str, layer: str) -> str:
+        """Where one of this run's layers lies."""
+        slot = self.slot if layer == stages.GOLD else self.source_slot
+        return storage.join(output_dir, stages.LAYERS, str(slot), layer)
 
     def last_attempt(self, task: str) -> Attempt | None:
         """The latest attempt at a stage, finished or not."""
@@ -121,12 +167,12 @@ class Run:
         left a result that still has the size it had then.
         """
         earlier = -1
-        for count, task in enumerate(tasks):
+        for finished, task in enumerate(tasks):
             attempt = self.last_attempt(task)
             if attempt is None or attempt.fim is None or self.attempts.index(attempt) < earlier:
-                return count
+                return finished
             if attempt.size_bytes != self._size(attempt.path):
-                return count
+                return finished
             earlier = self.attempts.index(attempt)
         return len(tasks)
 
@@ -167,6 +213,11 @@ class Run:
         storage.create_text(self.spark, path, json.dumps(asdict(self.attempts[-1])))
 
 
+def runs(spark: SparkSession, folder: str) -> Iterator[Run]:
+    """The runs of a journal from the last one back; each is read only when it is reached."""
+    return (Run(spark, folder, run_id) for run_id in sorted(_run_ids(spark, folder), reverse=True))
+
+
 def all_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """The attempts of every run in a journal, ready for ``operators.monitoring``."""
     entries = spark.read.schema(ATTEMPT_SCHEMA).json(storage.join(folder, "*"))

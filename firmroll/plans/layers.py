@@ -1,5 +1,6 @@
 """Jobs that build the clean and gold layers from the raw one, and publish them."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmroll.functions.delimited import COMMA
-from firmroll.operators import kpis, layers, profile, records
+from firmroll.operators import kpis, layers, mart, profile
 from firmroll.plans import stages
 from firmroll.plans.inputs import gold_rows, raw_rows, unnumbered_line_rows
 from firmroll.schema import REPORT_DAY
@@ -16,7 +17,8 @@ from firmroll.sources import bronze
 from firmroll.sources.databases import Catalog, Target
 from firmroll.sources.layout import in_full_files, spread
 from firmroll.sources.parquet import write_by_state, write_layer
-from firmroll.sources.storage import output_path
+from firmroll.sources.storage import join, materialize, output_path
+from firmroll.sources.tables import read_table
 
 
 def build_clean_layer(
@@ -89,15 +91,50 @@ def publish_layer_tables(
     """Publish bronze and the three layers as named tables, and measure each as read back.
 
     The tables go to Spark's catalog unless ``target`` names another place, such as a relational
-    database. Bronze is skipped if it has no CSV file.
+    database. Bronze is skipped if it has no CSV file. Each layer is made from the stored one
+    before it, so the extract is read once.
     """
-    target = target or Catalog(output_path(spark, output_dir, "tables"))
-    tables = _three_layers(spread(raw_rows(spark, tables_dir)), as_of)
-    lines = unnumbered_line_rows(spark, tables_dir)
-    if bronze.has_files(lines, COMMA.suffix):
-        tables = {stages.BRONZE: records.parse(spread(lines)).drop("malformed"), **tables}
+    folder = output_path(spark, output_dir, "tables")
+
+    def three_layers() -> list[str]:
+        raw = write_layer(spread(raw_rows(spark, tables_dir)), join(folder, stages.RAW))
+        clean = stages.write_clean(raw.rows, join(folder, stages.CLEAN))
+        stages.write_gold(clean.rows, join(folder, stages.GOLD), as_of)
+        return [stages.RAW, stages.CLEAN, stages.GOLD]
+
+    def bronze_layer() -> list[str]:
+        lines = partial(unnumbered_line_rows, spark, tables_dir)
+        if not bronze.has_files(lines(for_parsing=False), COMMA.suffix):
+            return []
+        stages.write_raw(lines(), join(folder, stages.BRONZE))
+        return [stages.BRONZE]
+
+    names = [name for some in concurrently(spark, [bronze_layer, three_layers]) for name in some]
+    target = target or Catalog(join(folder, "copies"))
+    target.publish_stored(spark, {name: join(folder, name) for name in names})
+    return measure_tables(spark, target, names)
+
+
+def publish_registry_mart(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORT_DAY,
+    target: Target | None = None,
+) -> DataFrame:
+    """Publish gold as tables of records, places, activity codes and links; returns them joined."""
+    target = target or Catalog(output_path(spark, output_dir, "mart"))
+    gold = layers.gold(spread(raw_rows(spark, tables_dir)), as_of)
+    records = materialize(mart.numbered(gold), "records")
+    code_lists = (read_table(spark, tables_dir, name) for name in ("municipalities", "activities"))
+    tables = {mart.RECORDS: records, **mart.related_tables(records, *code_lists)}
     target.publish(spark, tables)
-    checks = {name: profile.load_check(target.read(spark, name)) for name in tables}
+    return mart.read_together({name: target.read(spark, name) for name in tables})
+
+
+def measure_tables(spark: SparkSession, target: Target, names: Sequence[str]) -> DataFrame:
+    """For each ``table_name``, what a reader finds there: rows, columns, nulls and companies."""
+    checks = {name: profile.load_check(target.read(spark, name)) for name in names}
     return _labelled("table_name", checks)
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import profile, sketches
 from firmroll.plans import stages
-from firmroll.plans.inputs import gold_rows, raw_rows, update_rows, usable_rows
+from firmroll.plans.inputs import gold_rows, raw_rows, table_rows, update_rows, usable_rows
 from firmroll.schema import REPORT_DAY
 from firmroll.sources.storage import output_path
-from firmroll.sources.tables import read_table
 
 
 def profile_gold_layer(
@@ -24,7 +23,7 @@ def numeric_stats_long(
     spark: SparkSession, tables_dir: str, table: str = "stage_runs"
 ) -> DataFrame:
     """Give count, mean, deviation and extremes of a table's numeric columns, one per row."""
-    return profile.numeric_statistics(read_table(spark, tables_dir, table))
+    return profile.numeric_statistics(table_rows(spark, tables_dir, table))
 
 
 def completeness_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

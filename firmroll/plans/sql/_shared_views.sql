@@ -31,11 +31,11 @@ csv_lines AS NOT MATERIALIZED (
             ELSE field
         END, '')
         FOR field IN regexp_extract_all(
-            ',' || regexp_replace(line, '\r$', ''), ',("(?:[^"\\]|\\.|"")*"?[^,]*|[^,]*)', 1
+            ',' || line, ',("(?:[^"\\]|\\.|"")*"?[^,]*|[^,]*)', 1
         )
     ] AS f
     FROM text_lines
-    WHERE ends_with(file_name, '.csv') AND NOT regexp_full_match(line, '[ \t]*\r?')
+    WHERE ends_with(file_name, '.csv') AND NOT regexp_full_match(line, '[ \t]*')
 ),
 dsv_records AS NOT MATERIALIZED (
     SELECT file_name, [

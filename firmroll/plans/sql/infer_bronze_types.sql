@@ -3,7 +3,7 @@ WITH cells AS (
     FROM csv_lines WHERE len(f) = 30
 )
 SELECT position::INTEGER AS position,
-    if(bool_and(cell SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), 'number', 'text')
+    if(bool_and(cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), 'number', 'text')
         AS kind,
     count(cell) AS non_null,
     if(kind = 'number', count(*) FILTER (cell SIMILAR TO '0[0-9].*'), 0) AS leading_zeros,

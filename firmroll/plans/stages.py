@@ -20,8 +20,10 @@ log = logging.getLogger(__name__)
 
 # The names of the layers, as folders and as published tables.
 BRONZE, RAW, CLEAN, GOLD = "bronze", "silver_raw", "silver_clean", "gold"
+TABLES = (BRONZE, RAW, CLEAN, GOLD)
 
-# The folders of the journal and of the reports.
+# The folders of the daily job's layers, of its journal and of the reports.
+LAYERS = "layers"
 JOURNAL = "journal"
 PROFILE = "gold_profile"
 UNREADABLE_OPENINGS = "unreadable_openings"

@@ -14,10 +14,9 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import islice
-from urllib.parse import quote
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -27,9 +26,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from firmroll.functions.measures import total
+from firmroll.session import shuffle_partitions
 from firmroll.sources import storage
 from firmroll.sources.layout import file_count
 from firmroll.sources.parquet import Written, write_layer
+from firmroll.sources.task_files import (
+    line_blocks,
+    list_files,
+    open_file_system,
+    split_blocks,
+    without_carriage_return,
+)
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,15 +56,34 @@ _MANIFEST = pa.schema(
     ]
 )
 
-_LINES = pa.schema(
-    [("file_name", pa.string()), ("line_no", pa.int64()), ("line_bytes", pa.binary())]
+_DRAFTS = _MANIFEST.append(pa.field("draft", pa.string()))
+
+_PARTS = pa.schema(
+    {"archive_name": pa.string(), "zip_path": pa.string(), "first": pa.int64(), "end": pa.int64()}
+)
+
+_BLOCKS = pa.schema(
+    [
+        ("archive_name", pa.string()),
+        ("member_no", pa.int64()),
+        ("member_name", pa.string()),
+        ("line_no", pa.int64()),
+        ("block", pa.binary()),
+        ("error", pa.string()),
+    ]
 )
 
-# Spark's readers skip names that start with an underscore.
-_MANIFEST_FOLDER = "_manifest"
+# Readers of a bronze folder do not look into folders like these.
+_MANIFEST_FOLDER, _DRAFTS_FOLDER = "_manifest", "_drafts"
 
 _CHUNK_BYTES = 1 << 20
-_BATCH_LINES = 10_000
+_BATCH_ROWS, _BATCH_BYTES = 10_000, 8 << 20
+
+# An archive in storage is dealt to tasks in parts of about this size; a member counts for at least
+# a chunk, which is about what opening a file costs.
+PART_BYTES = 128 << 20
+
+# File systems limit a name's length. The manifest has each member's name in full.
 _NAME_TAIL = 120
 
 # What the zipfile module and its codecs raise for damaged, encrypted or unknown content.
@@ -78,14 +105,8 @@ class StorageError(Exception):
 
 
 def folder_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder as a frame of archives; only their names are read here.
-
-    Spark lists no file that is empty or whose name starts with a dot or an underscore.
-    """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("archive_name"), F.col("path").alias("zip_path")
-    )
+    """All files of a landing folder as a frame of archives; only their names are read here."""
+    return list_files(spark, folder).select("file_name", "path").toDF("archive_name", "zip_path")
 
 
 def unpack(archives: DataFrame, bronze_folder: str) -> Written:
@@ -93,21 +114,28 @@ def unpack(archives: DataFrame, bronze_folder: str) -> Written:
 
     The manifest has one row per member, with status ``csv`` or ``other`` and the ``file_name``
     it got in the folder. A damaged archive delivers nothing and has one ``broken`` row with the
-    ``error``. The result counts ``csv_files`` and ``broken_archives``.
-    """
-    folder = storage.qualified(archives.sparkSession, bronze_folder)
+    ``error``. The result counts ``csv_files``, their ``csv_bytes`` and ``broken_archives``.
 
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _open_file_system(folder)
-        system.create_dir(path)
-        for batch in batches:
-            rows = [row for archive in batch.to_pylist() for row in _deliver(archive, system, path)]
-            yield pa.RecordBatch.from_pylist(rows, _MANIFEST)
+    Members are written as drafts and get their names once all of their archive has proved sound.
+    Those of an archive given by path are spread over tasks, so it may be of any size.
+    """
+    folder, complete = storage.qualified(archives.sparkSession, bronze_folder), _complete(archives)
+    if "zip_path" in complete.columns:
+        parts = _each(complete, partial(_parts, limit=PART_BYTES), _PARTS)
+        dealt = parts.repartition(
+            shuffle_partitions(archives.sparkSession), "archive_name", "first"
+        )
+        drafts = storage.materialize(_each(dealt, _draft, _DRAFTS, folder), "drafts")
+        delivered = _each(_with_verdicts(drafts), _settle, _MANIFEST, folder)
+    else:
+        delivered = _each(complete, _deliver, _MANIFEST, folder)
 
+    is_csv = F.col("status") == "csv"
     manifest = write_layer(
-        _complete(archives).mapInArrow(deliver, from_arrow_schema(_MANIFEST)),
+        delivered,
         storage.join(bronze_folder, _MANIFEST_FOLDER),
-        csv_files=F.count_if(F.col("status") == "csv"),
+        csv_files=F.count_if(is_csv),
+        csv_bytes=total(F.when(is_csv, F.col("size_bytes"))),
         broken_archives=F.count_if(F.col("status") == "broken"),
     )
     if broken := manifest.counts["broken_archives"]:
@@ -115,19 +143,29 @@ def unpack(archives: DataFrame, bronze_folder: str) -> Written:
     return manifest
 
 
-def csv_lines(archives: DataFrame) -> DataFrame:
-    """The numbered lines of the CSV files that ``unpack`` would deliver, without storing those.
+def csv_blocks(archives: DataFrame) -> DataFrame:
+    """The CSV members in blocks of whole lines, each inflated once and none stored as a file.
 
-    Works on streams.
+    Where an archive turns out to be damaged, its blocks end with a row that has an ``error``.
     """
+    return _each(_complete(archives), _blocks, _BLOCKS)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landed = (archive for batch in batches for archive in batch.to_pylist())
-        lines = (line for archive in landed if _is_sound(archive) for line in _lines(archive))
-        while some := list(islice(lines, _BATCH_LINES)):
-            yield pa.record_batch(list(zip(*some)), schema=_LINES)
 
-    return _complete(archives).mapInArrow(read, from_arrow_schema(_LINES))
+def broken_archives(blocks: DataFrame) -> DataFrame:
+    """``archive_name`` and ``error`` of the archives that ``csv_blocks`` found damaged."""
+    return blocks.where(F.col("error").isNotNull()).select("archive_name", "error")
+
+
+def csv_lines(blocks: DataFrame, broken: DataFrame) -> DataFrame:
+    """The numbered lines of the archives that are not ``broken``, each with its whole origin."""
+    lines = split_blocks(blocks.drop("error").join(broken, "archive_name", "left_anti"))
+    return lines.select(
+        "archive_name",
+        "member_no",
+        F.col("member_name").alias("file_name"),
+        (F.col("line_no") + F.col("place")).alias("line_no"),
+        without_carriage_return(F.col("line_bytes")).alias("line_bytes"),
+    )
 
 
 def _complete(archives: DataFrame) -> DataFrame:
@@ -136,30 +174,67 @@ def _complete(archives: DataFrame) -> DataFrame:
     chosen = archives.where(F.col("archive_name").endswith(".zip")).select("archive_name", content)
     cores = archives.sparkSession.sparkContext.defaultParallelism
     # Unpacking costs far more per byte than a scan, so a table of few files is spread first.
-    if archives.isStreaming or file_count(archives) < cores:
-        return chosen.repartition(cores, "archive_name")
-    return chosen
+    return chosen.repartition(cores, "archive_name") if file_count(archives) < cores else chosen
+
+
+def _each(
+    rows: DataFrame, work: Callable[..., Iterable[dict]], schema: pa.Schema, folder: str = ""
+) -> DataFrame:
+    """The rows that ``work`` makes of each row; with a folder, also of its file system and path."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, waiting, size = open_file_system(folder) if folder else (), [], 0
+        for given in (row for batch in batches for row in batch.to_pylist()):
+            for made in work(given, *place):
+                waiting.append(made)
+                size += len(made.get("block", b""))
+                if len(waiting) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(waiting, schema)
+                    waiting, size = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, schema)
 
+    return rows.mapInArrow(task, from_arrow_schema(schema))
 
-def _is_sound(archive: dict) -> bool:
+
+def _with_verdicts(drafts: DataFrame) -> DataFrame:
+    """Each draft with the ``error`` of any part of its archive, and one row per broken archive."""
+    broken = drafts.where("status = 'broken'").groupBy("archive_name", "status")
+    errors = broken.agg(F.min("error").alias("error"))
+    members = drafts.where("status != 'broken'").drop("error")
+    judged = members.join(errors.drop("status"), "archive_name", "left")
+    both = judged.unionByName(errors, allowMissingColumns=True)
+    return both.repartition(shuffle_partitions(drafts.sparkSession), "archive_name", "file_name")
+
+
+def _parts(archive: dict, limit: int) -> list[dict]:
+    """The archive's entries in runs from ``first`` to ``end``; only its directory is read."""
+    firsts, size = [0], 0
     try:
         with _open_archive(archive) as zipped:
-            for entry in zipped.infolist():
-                with zipped.open(entry) as member:
-                    _verify(member)
+            for number, entry in enumerate(zipped.infolist()):
+                if size >= limit:
+                    firsts, size = [*firsts, number], 0
+                size += max(entry.file_size, _CHUNK_BYTES)
     except _DAMAGE:
-        return False
-    return True
+        # The task that gets the single part meets the same damage and reports it.
+        firsts = [0]
+    ends = [*firsts[1:], None]
+    return [{**archive, "first": first, "end": end} for first, end in zip(firsts, ends)]
 
 
-def _lines(archive: dict) -> Iterator[tuple[str, int, bytes]]:
-    with _open_archive(archive) as zipped:
-        for number, entry in enumerate(zipped.infolist()):
-            if entry.filename.endswith(".csv"):
-                file_name = _file_name(archive["archive_name"], number, entry.filename)
+def _blocks(archive: dict) -> Iterator[dict]:
+    origin = {"archive_name": archive["archive_name"]}
+    try:
+        with _open_archive(archive) as zipped:
+            for number, entry in enumerate(zipped.infolist()):
+                place = {**origin, "member_no": number, "member_name": entry.filename, "line_no": 1}
                 with zipped.open(entry) as member:
-                    for line_no, line in enumerate(io.BufferedReader(member), 1):
-                        yield file_name, line_no, line.removesuffix(b"\n")
+                    for block in line_blocks(member) if entry.filename.endswith(".csv") else ():
+                        yield {**place, "block": block}
+                        place["line_no"] += block.count(b"\n") + 1
+                    _verify(member)
+    except _DAMAGE as error:
+        yield {**origin, "error": repr(error)}
 
 
 def _verify(member: io.BufferedIOBase) -> None:
@@ -169,18 +244,25 @@ def _verify(member: io.BufferedIOBase) -> None:
 
 
 def _deliver(archive: dict, system: fs.FileSystem, folder: str) -> list[dict]:
-    """Unpack one archive under hidden names, which become visible only if all of it is sound."""
-    name = archive["archive_name"]
+    drafts = _draft(archive, system, folder)
+    return [row for draft in drafts for row in _settle(draft, system, folder)]
+
+
+def _draft(part: dict, system: fs.FileSystem, folder: str) -> list[dict]:
+    """Unpack an archive or a part of one into drafts; if it is damaged, leave none of them."""
+    name = part["archive_name"]
     rows, drafts = [], []
+    system.create_dir(f"{folder}/{_DRAFTS_FOLDER}")
     try:
-        with _open_archive(archive) as zipped:
-            for number, entry in enumerate(zipped.infolist()):
+        with _open_archive(part) as zipped:
+            entries = list(enumerate(zipped.infolist()))
+            for number, entry in entries[part.get("first") : part.get("end")]:
                 with zipped.open(entry) as member:
                     if entry.is_dir():
                         _verify(member)
                         continue
-                    drafts.append(f"{folder}/.{uuid4().hex}")
-                    size, digest = _copy(member, system, drafts[-1])
+                    drafts.append(uuid4().hex)
+                    size, digest = _copy(member, system, f"{folder}/{_DRAFTS_FOLDER}/{drafts[-1]}")
                 rows.append(
                     {
                         "archive_name": name,
@@ -189,17 +271,33 @@ def _deliver(archive: dict, system: fs.FileSystem, folder: str) -> list[dict]:
                         "size_bytes": size,
                         "sha256": digest,
                         "file_name": _file_name(name, number, entry.filename),
+                        "draft": drafts[-1],
                     }
                 )
     except _DAMAGE as error:
         for draft in drafts:
-            system.delete_file(draft)
+            system.delete_file(f"{folder}/{_DRAFTS_FOLDER}/{draft}")
         return [{"archive_name": name, "status": "broken", "error": repr(error)}]
-    for draft, row in zip(drafts, rows):
-        system.move(draft, f"{folder}/{row['file_name']}")
     return rows
 
 
+def _settle(row: dict, system: fs.FileSystem, folder: str) -> list[dict]:
+    """Give a draft of this run its name, or drop it if its archive is broken; safe to repeat."""
+    if row["status"] == "broken":
+        return [row]
+    draft, final = f"{folder}/{_DRAFTS_FOLDER}/{row['draft']}", f"{folder}/{row['file_name']}"
+    if row.get("error"):
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
+        return []
+    try:
+        system.move(draft, final)
+    except OSError:
+        if system.get_file_info(final).size != row["size_bytes"]:
+            raise
+    return [row]
+
+
 def _file_name(archive_name: str, number: int, member_name: str) -> str:
     """A flat name that no other member has, and that a repeated task arrives at again."""
     archive = hashlib.sha256(archive_name.encode()).hexdigest()[:32]
@@ -227,7 +325,7 @@ class _StoredFile(io.RawIOBase):
 
     def __init__(self, uri: str):
         with _storage_access():
-            system, path = _open_file_system(uri)
+            system, path = open_file_system(uri)
             self._file = system.open_input_file(path)
 
     def readable(self) -> bool:
@@ -260,11 +358,6 @@ def _open_archive(archive: dict) -> Iterator[zipfile.ZipFile]:
         yield zipped
 
 
-def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a URI as Hadoop writes it: unescaped, and S3 as ``s3a``."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe="/:@")))
-
-
 @contextmanager
 def _storage_access() -> Iterator[None]:
     try:

@@ -1,17 +1,41 @@
 """The bronze files as a frame of lines: ``file_name``, ``line_no`` and ``line_bytes``.
 
 Lines come from a table that already has this form or from a folder of text files. Either way a
-file of any size is spread over many tasks, and everything downstream works on both.
+file of any size is spread over many tasks, and everything downstream works on both. A line has no
+line end; in CSV files that may be a line feed or a carriage return and a line feed.
 """
 
+import io
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmroll.sources import storage
-from firmroll.sources.layout import file_count
+from firmroll.functions.delimited import COMMA
+from firmroll.functions.measures import total
+from firmroll.session import shuffle_partitions
+from firmroll.sources.parquet import write_scratch
+from firmroll.sources.task_files import (
+    line_blocks,
+    list_files,
+    open_file_system,
+    split_blocks,
+    without_carriage_return,
+)
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEAST_TASK_BYTES = 32 * 1024**2
 
+# A file that Spark's reader would pass over is read in splits of this size.
+HIDDEN_SPLIT_BYTES = 64 * 1024**2
+
 
 class NoBronzeFile(FileNotFoundError):
     """There is nothing to load; going on would replace good layers with empty ones."""
@@ -32,46 +56,96 @@ def count_files(lines: DataFrame, suffix: str) -> int:
     return with_suffix(lines, suffix).select("file_name").distinct().count()
 
 
-def count_folder_files(spark: SparkSession, folder: str, suffix: str) -> int:
-    """How many files of a folder end in ``suffix``; none of them is opened."""
-    return file_count(_scan(spark, folder, suffix))
-
-
-def folder_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The lines of a folder's files without ``line_no``, which loading does not need.
+@dataclass(frozen=True)
+class Folder:
+    """The files in ``path`` whose names end in ``suffix``, whatever they begin with.
 
-    Spark gives a task only a few dozen files, however small they are. Such tasks are merged, or
-    else every layer after this one would be made of as many tiny files.
+    ``hidden`` lists those whose names Spark's reader would pass over, if there are any.
     """
-    lines = _scan(spark, folder, suffix).select("file_name", "line_bytes")
-    full_tasks = storage.size_in_bytes(spark, folder) // _LEAST_TASK_BYTES
-    return lines.coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
 
-
-def numbered_folder_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The lines of a folder's files with their position in the file.
-
-    A first scan counts the lines of each file split. A line's number is then its rank within
-    its split plus the lines of the earlier splits, so no task has to see a whole file.
-    """
-    split = ["file_name", "split_start"]
-    scan = _scan(spark, folder, suffix)
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    offset = F.sum("count").over(so_far) - F.col("count")
-    offsets = scan.groupBy(*split).count().select(*split, offset.alias("offset"))
-    within = Window.partitionBy(*split).orderBy("read_order")
-    ranked = scan.withColumn("read_order", F.monotonically_increasing_id())
-    ranked = ranked.withColumn("rank", F.row_number().over(within))
-    line_no = (F.col("offset") + F.col("rank")).alias("line_no")
-    return ranked.join(offsets, split).select("file_name", line_no, "line_bytes")
-
-
-def _scan(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    # The text source hands over a line's bytes undecoded, whatever their encoding.
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
-    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(escaped_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("line_bytes"),
+    spark: SparkSession
+    path: str
+    suffix: str
+    file_count: int
+    size_bytes: int
+    hidden: DataFrame | None = None
+
+    @classmethod
+    def listed(cls, spark: SparkSession, path: str, suffix: str = "") -> Self:
+        """Find out what a folder holds; no file is opened."""
+        is_hidden = F.col("file_name").rlike(r"\A[._]") & ~F.col("file_name").rlike(r"\A_.*=")
+        files = write_scratch(
+            with_suffix(list_files(spark, path), suffix),
+            "files",
+            size_bytes=total("size_bytes"),
+            hidden=F.count_if(is_hidden),
+        )
+        hidden = files.rows.where(is_hidden) if files.counts["hidden"] else None
+        return cls(spark, path, suffix, files.row_count, files.counts["size_bytes"], hidden)
+
+    def lines(self) -> DataFrame:
+        """The lines without ``line_no``, which loading does not need.
+
+        Spark gives a task only a few dozen files, however small they are. Such tasks are merged,
+        or else every layer after this one would be made of as many tiny files.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(self.size_bytes // _LEAST_TASK_BYTES, cores)
+        return self._scan().select("file_name", "line_bytes").coalesce(tasks)
+
+    def numbered_lines(self) -> DataFrame:
+        """The lines with their position in the file.
+
+        A first scan counts the lines of each file split. A line's number is then its rank within
+        its split plus the lines of the earlier splits, so no task has to see a whole file.
+        """
+        split, scan = ["file_name", "split_start"], self._scan()
+        so_far = Window.partitionBy("file_name").orderBy("split_start")
+        offset = F.sum("count").over(so_far) - F.col("count")
+        offsets = scan.groupBy(*split).count().select(*split, offset.alias("offset"))
+        within = Window.partitionBy(*split).orderBy("read_order")
+        ranked = scan.withColumn("read_order", F.monotonically_increasing_id())
+        ranked = ranked.withColumn("rank", F.row_number().over(within))
+        line_no = (F.col("offset") + F.col("rank")).alias("line_no")
+        return ranked.join(offsets, split).select("file_name", line_no, "line_bytes")
+
+    def _scan(self) -> DataFrame:
+        # The text source hands over a line's bytes undecoded, whatever their encoding.
+        text = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=f"*{self.suffix}")
+        escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+        lines = text.select(
+            F.url_decode(escaped_name).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").cast("binary").alias("line_bytes"),
+        )
+        if self.hidden is not None:
+            lines = lines.union(_hidden_lines(self.hidden).select(*lines.columns))
+        # In the other dialect a field may hold line ends, so its parser deals with them.
+        line, is_csv = F.col("line_bytes"), F.col("file_name").endswith(COMMA.suffix)
+        return lines.withColumn(
+            "line_bytes", F.when(is_csv, without_carriage_return(line)).otherwise(line)
+        )
+
+
+def _hidden_lines(files: DataFrame) -> DataFrame:
+    """The lines of listed files. A line belongs to the split that it begins in."""
+    split_bytes = HIDDEN_SPLIT_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, uri, start in (row.values() for batch in batches for row in batch.to_pylist()):
+            system, path = open_file_system(uri)
+            with io.BufferedReader(system.open_input_file(path)) as file:
+                if start:
+                    file.seek(start - 1)
+                    file.readline()
+                for block in line_blocks(file, start + split_bytes - file.tell()):
+                    yield pa.record_batch(
+                        {"file_name": [name], "split_start": [start], "block": [block]}
+                    )
+
+    starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(split_bytes))).alias("split_start")
+    splits = files.select("file_name", "path", starts)
+    dealt = splits.repartition(shuffle_partitions(files.sparkSession), "path", "split_start")
+    return split_blocks(
+        dealt.mapInArrow(read, "file_name string, split_start bigint, block binary")
     )

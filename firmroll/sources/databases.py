@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,10 @@ class Target(ABC):
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A published table."""
 
+    def description(self, spark: SparkSession) -> dict:
+        """What a journal may keep about this target; never an address or a credential."""
+        return {"kind": type(self).__name__}
+
     def publish_stored(self, spark: SparkSession, paths: Mapping[str, str]) -> None:
         """Like ``publish``, for layers that are stored as Parquet already."""
         self.publish(spark, {name: spark.read.parquet(path) for name, path in paths.items()})
@@ -39,13 +43,17 @@ class Catalog(Target):
     """Parquet tables in a database of the session's catalog, with their files in ``folder``.
 
     A stored layer is registered where it lies, which moves no data. With ``copy_layers`` it is
-    copied instead, so that its table stays readable while the next run rewrites the layer.
+    copied instead, so that the table has files of its own.
     """
 
     folder: str
     database: str = DEFAULT_DATABASE
     copy_layers: bool = False
 
+    def description(self, spark: SparkSession) -> dict:
+        settings = asdict(self) | {"folder": storage.qualified(spark, self.folder)}
+        return {"kind": Catalog.__name__, "settings": settings}
+
     def publish(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         folder = self._create_database(spark)
 
@@ -62,9 +70,14 @@ class Catalog(Target):
         self._create_database(spark)
 
         def register(name: str) -> None:
-            table = self._table(name)
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            spark.catalog.createTable(table, storage.qualified(spark, paths[name]), "parquet")
+            table, path = self._table(name), storage.qualified(spark, paths[name])
+            exists = spark.catalog.tableExists(table)
+            if exists and spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+                # In one step, so that there is no moment without the table.
+                spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+                spark.catalog.createTable(table, path, "parquet")
 
         concurrently(spark, (partial(register, name) for name in paths))
 
@@ -73,8 +86,8 @@ class Catalog(Target):
 
     def _create_database(self, spark: SparkSession) -> str:
         folder = storage.qualified(spark, self.folder)
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION '{location}'")
+        database = quoted(self.database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder)}")
         return folder
 
     def _table(self, name: str) -> str:
@@ -108,3 +121,7 @@ class Jdbc(Target):
     def row_count(self, spark: SparkSession, name: str) -> int:
         """Counted by the database, so that the rows need not come back."""
         return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0])
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -112,6 +112,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has named and written in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def _unused_path(spark: SparkSession, kind: str) -> str:
     return join(shared_folder(spark), f"firmroll-{kind}-{uuid4().hex}")
 

@@ -1,16 +1,73 @@
-"""Reaching the cluster's storage from Python code inside a task, through Arrow's file systems."""
+"""Reaching the cluster's storage from inside tasks, through Arrow's file systems.
 
+This serves where Spark's own readers cannot: they do not open ZIP files, and they pass over files
+that are empty or whose names start with a dot or an underscore.
+"""
+
+import io
 import re
 import sys
+from collections.abc import Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from firmroll.sources import storage
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FILES = pa.schema({"file_name": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
+
+# Hadoop keeps such a checksum beside each file on a local disk. It is no file of the user's.
+_CHECKSUM_NAME = r"\..+\.crc"
+
+_BLOCK_BYTES = 1 << 20
+
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a URI as Hadoop writes it: unescaped, and S3 as ``s3a``."""
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe="/:@")))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``path`` and ``size_bytes`` of every file directly in a folder."""
+    uri = storage.qualified(spark, folder).rstrip("/")
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = open_file_system(uri)
+        files = [
+            dict(zip(_FILES.names, (each.base_name, f"{uri}/{each.base_name}", each.size)))
+            for each in system.get_file_info(fs.FileSelector(path))
+            if each.is_file and not re.fullmatch(_CHECKSUM_NAME, each.base_name)
+        ]
+        yield pa.RecordBatch.from_pylist(files, _FILES)
+
+    return spark.range(0, 1, numPartitions=1).mapInArrow(look, from_arrow_schema(_FILES))
+
+
+def line_blocks(stream: io.BufferedIOBase, length: float = float("inf")) -> Iterator[bytes]:
+    """The lines that begin in the next ``length`` bytes, in blocks without their last line feed."""
+    while length > 0 and (block := stream.read(min(length, _BLOCK_BYTES))):
+        block += b"" if block.endswith(b"\n") else stream.readline()
+        length -= len(block)
+        yield block.removesuffix(b"\n")
+
+
+def split_blocks(blocks: DataFrame) -> DataFrame:
+    """One row for each line of a ``block``: its ``line_bytes`` and its ``place`` there, from 0."""
+    # In this encoding every byte is one character, so any bytes come through unchanged.
+    lines = F.posexplode_outer(F.split(F.decode("block", "ISO-8859-1"), "\n"))
+    split = blocks.select(*blocks.drop("block").columns, lines.alias("place", "line_bytes"))
+    return split.withColumn("line_bytes", F.encode("line_bytes", "ISO-8859-1"))
+
+
+def without_carriage_return(line: Column) -> Column:
+    """The bytes of a line that was cut at a line feed, without the rest of a CR LF line end."""
+    shortened = F.substring(line, 1, F.length(line) - 1)
+    return F.when(F.substring(line, -1, 1) == b"\r", shortened).otherwise(line)

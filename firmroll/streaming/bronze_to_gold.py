@@ -1,5 +1,6 @@
 """Bronze lines and archives become gold rows as they land."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,14 @@ from firmroll.operators import layers, records
 from firmroll.schema import REPORT_DAY
 from firmroll.sources import archives, storage
 from firmroll.sources.layout import spread
+from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.tables import read_table, stream_table
-from firmroll.streaming.batches import checkpointed
+from firmroll.streaming.batches import apply_batches, checkpointed
 
-_ROWS = "rows"
+log = logging.getLogger(__name__)
+
+_ROWS, _REJECTS = "rows", "rejects"
+_ORIGIN = ("archive_name", "member_no", "file_name", "line_no")
 _LINE_SCHEMA = "file_name string, line_no bigint, line_bytes binary"
 
 
@@ -31,12 +36,43 @@ def stream_archives_to_gold(
 ) -> DataFrame:
     """Append the gold rows of each newly landed archive, without unpacking it into a folder.
 
-    A damaged archive adds nothing; ``extract_archives`` tells which those are.
+    Each row names its archive, the member's number and name, and its line. A damaged archive adds
+    no row; it is logged, and ``read_rejects`` lists it.
     """
     folder = storage.output_path(spark, output_dir, "gold_from_archives")
-    lines = archives.csv_lines(stream_table(spark, tables_dir, "landed_archives"))
-    start(lines, folder, as_of).awaitTermination()
-    return read(spark, folder)
+    landed = stream_table(spark, tables_dir, "landed_archives")
+    start_archives(landed, folder, as_of).awaitTermination()
+    return Snapshot(spark, folder).read(_ROWS)
+
+
+def start_archives(
+    landed: DataFrame, folder: str, as_of: date, every: str | None = None
+) -> StreamingQuery:
+    """Follow a stream of archives; each batch's gold rows and rejects are committed together."""
+    spark, tables = landed.sparkSession, Snapshot(landed.sparkSession, folder)
+    if _ROWS not in tables:
+        nothing = archives.csv_blocks(spark.read.schema(landed.schema).parquet())
+        tables.declare(_REJECTS, archives.broken_archives(nothing).schema)
+        no_lines = archives.csv_lines(nothing, tables.read(_REJECTS))
+        tables.declare(_ROWS, _to_gold(no_lines, as_of).schema)
+        tables.commit()
+
+    def convert(tables: Snapshot, batch: DataFrame) -> None:
+        blocks, before = archives.csv_blocks(batch).persist(), tables.row_count(_REJECTS)
+        try:
+            broken = tables.append(_REJECTS, archives.broken_archives(blocks))
+            tables.append(_ROWS, _to_gold(archives.csv_lines(blocks, broken), as_of))
+        finally:
+            blocks.unpersist()
+        if rejected := tables.row_count(_REJECTS) - before:
+            log.warning("Skipped %d broken archives; see the rejects in %s.", rejected, folder)
+
+    return apply_batches(landed, tables, convert, every)
+
+
+def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """``archive_name`` and ``error`` of each damaged archive that ``start_archives`` has met."""
+    return Snapshot(spark, folder).read(_REJECTS)
 
 
 def start(lines: DataFrame, folder: str, as_of: date, every: str | None = None) -> StreamingQuery:
@@ -53,4 +89,5 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _to_gold(lines: DataFrame, as_of: date) -> DataFrame:
-    return layers.gold(records.parse(lines, keep=("file_name", "line_no")).drop("malformed"), as_of)
+    origin = [name for name in _ORIGIN if name in lines.columns]
+    return layers.gold(records.parse(lines, keep=origin).drop("malformed"), as_of)

@@ -60,13 +60,13 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def small_tables():
     """A few hundred rows of everyday data."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
     """Enough everyday data to measure a model or an estimate on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +77,9 @@ def odd_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

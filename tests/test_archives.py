@@ -6,6 +6,7 @@ import zipfile
 import pytest
 
 from firmroll.sources import archives, bronze
+from firmroll.sources.storage import materialize
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.tables import frame, landed, zipped
 
@@ -22,7 +23,7 @@ MEMBERS = [
 SOUND = zipped(("in/", ""), *MEMBERS)
 STORED = zipped(("good.csv", "fine"), ("bad.csv", "payload"), compression=zipfile.ZIP_STORED)
 ARCHIVES = {
-    "one.zip": SOUND,
+    "_one.zip": SOUND,
     "two + 100%.zip": SOUND,
     "nothing.zip": zipped(),
     "later.zip.download": SOUND,
@@ -31,11 +32,14 @@ ARCHIVES = {
     "cut.zip": SOUND[:-30],
     "headless.zip": SOUND[40:],
     "page.zip": b"<html>Not found</html>",
+    "zero.zip": b"",
 }
 
 
 @pytest.fixture(params=["table", "folder"])
-def landed_archives(request, spark, tmp_path_factory):
+def landed_archives(request, spark, monkeypatch, tmp_path_factory):
+    # Each member of an archive in a folder is then unpacked by a task of its own.
+    monkeypatch.setattr(archives, "PART_BYTES", 1)
     if request.param == "table":
         return frame(spark, "landed_archives", [landed(*item) for item in ARCHIVES.items()])
     folder = tmp_path_factory.mktemp("zip")
@@ -57,7 +61,7 @@ def test_members_arrive_unchanged_and_only_in_the_folder(landed_archives, tmp_pa
         assert (row["status"] == "csv") == row["file_name"].endswith(".csv")
         found.append((row["member_name"], content.decode("latin-1")))
     assert sorted(found) == sorted(MEMBERS * 2)
-    assert manifest.counts == {"csv_files": 12, "broken_archives": 4}
+    assert manifest.counts == {"csv_files": 12, "csv_bytes": 100_064, "broken_archives": 5}
 
     files = {path for path in tmp_path.rglob("*") if path.is_file()}
     files -= set(folder.glob("_manifest/*"))
@@ -66,7 +70,7 @@ def test_members_arrive_unchanged_and_only_in_the_folder(landed_archives, tmp_pa
 
 def test_a_broken_archive_is_listed_once(landed_archives, tmp_path):
     broken = archives.unpack(landed_archives, str(tmp_path)).rows.where("status = 'broken'")
-    names = ["checksum.zip", "cut.zip", "headless.zip", "page.zip"]
+    names = ["checksum.zip", "cut.zip", "headless.zip", "page.zip", "zero.zip"]
     assert values_of(broken, "archive_name", "member_name") == [(name, None) for name in names]
 
 
@@ -74,10 +78,30 @@ def test_unpacking_twice_gives_the_lines_that_reading_in_place_gives(
     spark, landed_archives, tmp_path
 ):
     for _ in range(2):
-        archives.unpack(landed_archives, str(tmp_path))
-    unpacked = bronze.numbered_folder_lines(spark, str(tmp_path), ".csv")
-    direct = archives.csv_lines(landed_archives)
-    assert values_of(direct, *direct.columns) == values_of(unpacked, *direct.columns)
+        manifest = archives.unpack(landed_archives, str(tmp_path))
+    unpacked = bronze.Folder.listed(spark, str(tmp_path), ".csv").numbered_lines()
+    named = unpacked.join(manifest.rows, "file_name").withColumn(
+        "file_name", manifest.rows.member_name
+    )
+    blocks = archives.csv_blocks(landed_archives)
+    direct = archives.csv_lines(blocks, archives.broken_archives(blocks)).drop("member_no")
+    assert values_of(direct, *direct.columns) == values_of(named, *direct.columns)
+
+
+def test_the_members_of_one_archive_are_spread_over_tasks(spark, monkeypatch, tmp_path):
+    stored = []
+
+    def note_and_store(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(archives.storage, "materialize", note_and_store)
+    (tmp_path / "all.zip").write_bytes(zipped(*((f"{number}.csv", "x") for number in range(600))))
+    manifest = archives.unpack(
+        archives.folder_archives(spark, str(tmp_path)), str(tmp_path / "out")
+    )
+    assert manifest.counts["csv_files"] == len(list(tmp_path.glob("out/*.csv"))) == 600
+    assert stored[0].select("_metadata.file_name").distinct().count() > 1
 
 
 def test_a_storage_failure_is_not_blamed_on_the_archive(spark, tmp_path):
@@ -90,4 +114,4 @@ def test_a_storage_failure_is_not_blamed_on_the_archive(spark, tmp_path):
 def test_no_archives_deliver_nothing(spark, tmp_path):
     manifest = archives.unpack(frame(spark, "landed_archives", []), str(tmp_path))
     assert_same_rows(manifest.rows, [])
-    assert manifest.counts == {"csv_files": 0, "broken_archives": 0}
+    assert manifest.counts == {"csv_files": 0, "csv_bytes": 0, "broken_archives": 0}

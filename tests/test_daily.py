@@ -7,16 +7,17 @@ from datetime import date
 
 import pytest
 
-from firmroll.plans import monitoring, reports, stages
+from firmroll.plans import ingest, layers, monitoring, profiles, reports, stages
 from firmroll.plans.daily import DailyJob, UnreadableOpenings, daily_registry_run
 from firmroll.plans.journal import Delivery
+from firmroll.plans.refresh import refresh_ages
+from firmroll.plans.stages import TABLES
 from firmroll.schema import REPORT_DAY, STAGES
 from firmroll.sources.bronze import NoBronzeFile
+from firmroll.sources.databases import Catalog, Jdbc
 from tests.compare import STATEMENTS, assert_same_rows, query, rows_of, values_of
 from tests.tables import csv_line, file_lines, read_rows, write_tables, zipped
 
-TABLES = (stages.BRONZE, stages.RAW, stages.CLEAN, stages.GOLD)
-
 
 @pytest.fixture
 def delivery(tmp_path):
@@ -49,7 +50,7 @@ def unpacked_lines(archive):
     except zipfile.BadZipFile:
         return []
     text = b"\n".join(data for name, data in members if name.endswith(".csv")).decode("latin-1")
-    return file_lines(f"{archive['archive_name']}.csv", *text.split("\n"))
+    return file_lines(f"{archive['archive_name']}.csv", *text.replace("\r\n", "\n").split("\n"))
 
 
 @pytest.mark.parametrize("data", ["small_tables", "odd_tables"])
@@ -90,7 +91,7 @@ def test_nothing_of_an_earlier_input_survives(job, delivery, tmp_path):
 def test_a_run_without_files_fails_before_any_layer(spark, empty_tables, tmp_path):
     with pytest.raises(NoBronzeFile):
         daily_registry_run(spark, empty_tables, str(tmp_path / "out"))
-    assert not (tmp_path / "out" / stages.RAW).exists()
+    assert not (tmp_path / "out" / stages.LAYERS).exists()
     assert [bool(row["inicio"]) for row in run_log(tmp_path)] == [True] + [False] * 5
 
 
@@ -98,16 +99,18 @@ def test_an_unreadable_date_stops_a_strict_run_and_is_otherwise_counted(job, del
     (tmp_path / "csv" / "c.csv").write_text(csv_line(4, data_inicio_atividade="00000000"))
     with pytest.raises(UnreadableOpenings):
         DailyJob(job.spark, job.output_dir, strict=True).run(delivery, REPORT_DAY)
-    assert not (tmp_path / "out" / stages.GOLD).exists()
+    assert not list(tmp_path.rglob(stages.GOLD))
     assert [bool(row["fim"]) for row in run_log(tmp_path)] == [True] * 3 + [False] * 3
-    assert job.resume().last_attempt(STAGES[3]).counts == {"unreadable_openings": 1}
+    with pytest.raises(UnreadableOpenings):
+        job.resume()
+    assert job.run(delivery).last_attempt(STAGES[3]).counts == {"unreadable_openings": 1}
 
 
 def test_resuming_redoes_only_the_stopped_stage_and_keeps_the_day(spark, job, delivery):
     class Stopping(DailyJob):
         def enrich(self, run):
-            one_row = spark.read.parquet(self.path(stages.CLEAN)).limit(1)
-            stages.write_gold(one_row, self.path(stages.GOLD), run.day)
+            one_row = spark.read.parquet(self.layer(run, stages.CLEAN)).limit(1)
+            stages.write_gold(one_row, self.layer(run, stages.GOLD), run.day)
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
@@ -121,7 +124,7 @@ def test_resuming_redoes_only_the_stopped_stage_and_keeps_the_day(spark, job, de
 
 def test_resuming_does_not_trust_a_layer_that_lost_a_file(job, delivery, tmp_path):
     job.run(delivery, REPORT_DAY)
-    next((tmp_path / "out" / stages.RAW).glob("*.parquet")).unlink()
+    next(tmp_path.rglob(f"{stages.RAW}/*.parquet")).unlink()
     assert [attempt.task for attempt in job.resume().attempts] == [*STAGES, *STAGES[1:]]
     assert [companies(job, table) for table in TABLES] == [[1, 2, 3, 3]] * 2 + [[1, 3, 3]] * 2
 
@@ -129,3 +132,80 @@ def test_resuming_does_not_trust_a_layer_that_lost_a_file(job, delivery, tmp_pat
 def test_there_must_be_a_run_to_resume(job):
     with pytest.raises(FileNotFoundError, match="no run"):
         job.resume()
+
+
+def test_the_tables_keep_the_last_good_load_wherever_the_next_one_stops(
+    spark, job, delivery, tmp_path
+):
+    job.run(delivery, REPORT_DAY)
+    (tmp_path / "zip" / "b.zip").write_bytes(zipped(("c.csv", csv_line(5))))
+    for step in ("extract", "load_raw", "clean", "enrich", "report"):
+        stopping = DailyJob(spark, job.output_dir)
+
+        def write_and_stop(run):
+            getattr(job, step)(run)
+            raise InterruptedError
+
+        setattr(stopping, step, write_and_stop)
+        with pytest.raises(InterruptedError):
+            stopping.run(delivery, REPORT_DAY) if step == "extract" else stopping.resume()
+        assert [companies(job, table) for table in TABLES] == [[1, 2, 3, 3]] * 2 + [[1, 3, 3]] * 2
+    job.resume()
+    assert [companies(job, table) for table in TABLES] == [[1, 2, 5]] * 2 + [[1, 5]] * 2
+
+    assert job.run(delivery, REPORT_DAY).slot == 1
+    assert [path.partition("/out/")[2] for path in job.superseded_folders()] == [
+        *("bronze/000001-1", "bronze/000002-1", "bronze/000002-2"),
+        *("layers/2/gold", "layers/2/silver_clean", "layers/2/silver_raw"),
+    ]
+
+
+def test_every_landed_file_reaches_gold_and_the_audits(spark, job, delivery, tmp_path):
+    (tmp_path / "csv" / "_c.csv").write_text(csv_line(4))
+    # The short line is broken on purpose.
+    (tmp_path / "zip" / "_d.zip").write_bytes(zipped(("d.csv", f"{csv_line(5)}\n6,short")))
+    (tmp_path / "zip" / "empty.zip").touch()
+    run = job.run(delivery, REPORT_DAY)
+    assert companies(job, stages.GOLD) == [1, 3, 3, 4, 5]
+    assert run.last_attempt(STAGES[0]).counts["broken_archives"] == 1
+
+    output = (spark, job.output_dir)
+    assert values_of(ingest.quarantine_malformed_lines(*output), "line_text") == ["6,short"]
+    assert values_of(ingest.bronze_load_audit(*output), "malformed_rows") == [0, 0, 0, 1]
+    assert values_of(ingest.bronze_file_inventory(*output), "record_count") == [1, 2, 2, 2]
+    assert "registros" in values_of(profiles.numeric_stats_long(*output), "column_name")
+    assert values_of(layers.publish_layer_tables(*output), "row_count") == [5, 5, 7, 7]
+
+
+def test_a_run_resumes_into_the_target_that_it_began_with(spark, job, tmp_path):
+    (tmp_path / "csv").mkdir()
+    late = Delivery(csv_dir=str(tmp_path / "csv"))
+    # The address and the password are made up for this test; nothing connects to them.
+    database = Jdbc("jdbc:postgresql://db.example/registry", {"password": "made-up"})
+    with pytest.raises(NoBronzeFile):
+        DailyJob(spark, job.output_dir, database).run(late)
+    with pytest.raises(ValueError, match="Jdbc"):
+        job.resume()
+    journal = "".join(path.read_text() for path in tmp_path.rglob("*.json"))
+    assert "made-up" not in journal and "db.example" not in journal
+
+    with pytest.raises(NoBronzeFile):
+        DailyJob(spark, job.output_dir, Catalog(str(tmp_path / "tables"), "elsewhere")).run(late)
+    (tmp_path / "csv" / "a.csv").write_text(csv_line(8))
+    job.resume()
+    assert values_of(spark.table("elsewhere.gold"), "cnpj_basico") == ["00000008"]
+
+
+def test_refreshing_a_run_needs_no_delivery_and_publishes_the_new_ages(
+    spark, job, delivery, tmp_path
+):
+    job.run(delivery, REPORT_DAY)
+    (tmp_path / "csv" / "a.csv").unlink()
+    for _ in range(2):
+        shown = refresh_ages(spark, job.output_dir, date(2032, 3, 1))
+        assert values_of(shown, "row_count", "mean_age") == [(3, 20)] * 3
+        assert values_of(job.target.read(spark, stages.GOLD), "idade_em_anos") == [20] * 3
+    assert companies(job, stages.RAW) == [1, 2, 3, 3]
+    assert [path.partition("/out/")[2] for path in job.superseded_folders()] == [
+        "layers/1/gold", "layers/2/gold"
+    ]

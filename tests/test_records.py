@@ -22,9 +22,10 @@ LINES = {
     '06,"a ""q"" b",t': ("06", '"a ""q"" b"', "t"),
     '07,a "q" b,t': ("07", 'a "q" b', "t"),
     '08,"left, open': ("08", "left, open", None),
-    "09,a\\b,c\r": ("09", "a\\b", "c"),
+    "09,a\\b,c\r": ("09", "a\\b", "c\r"),
     "#10,a\rb,\x85": ("#10", "a\rb", "\x85"),
     "\x00,\x00,\xff": ("\x00", "\x00", "\xff"),
+    "\r": ("\r", None, None),
     ",": (None, None, None),
     '"': (None, None, None),
     "11" + ",x" * 30_000: ("11", "x", "x"),
@@ -36,7 +37,7 @@ def lines_frame(spark, *lines, name="a.csv"):
 
 
 def test_fields_of_comma_separated_lines(spark):
-    parsed = records.parse(lines_frame(spark, *LINES, "", " \t", "\r"), keep=["line_no"])
+    parsed = records.parse(lines_frame(spark, *LINES, "", " \t"), keep=["line_no"])
     found = values_of(parsed, "line_no", *COLUMNS[:3])
     assert found == [(number, *fields) for number, fields in enumerate(LINES.values(), 1)]
 
@@ -101,13 +102,17 @@ def test_an_unclosed_quote_swallows_neither_later_lines_nor_the_next_file(spark)
     assert values_of(parsed, "cnpj_basico") == [" ", "1", "2", "3", "4"]
 
 
-def test_lines_of_a_split_file_are_numbered_in_order(spark, setting, tmp_path):
+def test_lines_of_a_split_file_are_numbered_in_order(spark, setting, monkeypatch, tmp_path):
+    monkeypatch.setattr(bronze, "HIDDEN_SPLIT_BYTES", 1000)
     setting("spark.sql.files.maxPartitionBytes", 2048)
     files = {"a b+ç%20.csv": [f"{number},ção" for number in range(2000)], "b.txt": ["x", "", "y"]}
+    files |= {
+        "_c.csv": ["ção " + "x" * 95] * 45 + ["y" * 2500, "", "z"], ".d.csv": ["1"], "_e=f": ["2"]
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="latin-1")
     expected = [line for name, lines in files.items() for line in file_lines(name, *lines)]
-    assert_same_rows(bronze.numbered_folder_lines(spark, str(tmp_path)), expected)
+    assert_same_rows(bronze.Folder.listed(spark, str(tmp_path)).numbered_lines(), expected)
 
 
 def test_a_bronze_folder_stands_in_for_the_table_of_lines(spark, tmp_path):
@@ -120,6 +125,28 @@ def test_a_bronze_folder_stands_in_for_the_table_of_lines(spark, tmp_path):
     assert values_of(quarantined, "file_name", "line_no") == [("a.csv", 3)]
 
 
+def test_the_inventory_of_a_folder_has_hidden_and_empty_files(spark, tmp_path):
+    (tmp_path / "bronze").mkdir()
+    for name, content in {"_a.csv": b"1,2\r\n\r\n3", "empty.csv": b"", ".notes": b"x\n"}.items():
+        (tmp_path / "bronze" / name).write_bytes(content)
+    found = ingest.bronze_file_inventory(spark, str(tmp_path))
+    assert values_of(
+        found, "file_name", "line_count", "record_count", "size_bytes", "csv_files"
+    ) == [
+        (".notes", 1, 1, 2, 2),
+        ("_a.csv", 3, 2, 8, 2),
+        ("empty.csv", 0, 0, 0, 2),
+    ]
+
+
+def test_a_point_may_stand_before_or_after_the_digits_but_not_alone(spark):
+    rows = spark.createDataFrame(
+        [(".5", "5.", "-.5e1", ".")], "a string, b string, c string, d string"
+    )
+    found = values_of(inference.infer_types(rows), "position", "max_value")
+    assert found == [(0, 0.5), (1, 5), (2, -5), (3, None)]
+
+
 def test_inferred_types_hold_every_value(spark):
     values = [("007", " -1.5e2 ", "1,5", None, "1"), ("+8", "2", "3", None, "9" * 20)]
     rows = spark.createDataFrame(values, "a string, b string, c string, d string, e string")
