@@ -1,72 +1,49 @@
-"""A stored gold layer that takes in later deliveries without being rewritten."""
+"""A stored gold layer that takes in later deliveries without being built again."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmroll.functions.dates import age_in_years
-from firmroll.operators import layers
+from firmroll.operators import layers, sieve
 from firmroll.operators.changes import accepted, newest
-from firmroll.operators.skew import salted_join
+from firmroll.operators.skew import HotKeys
 from firmroll.schema import COLUMNS, IDENTIFIER, VERSION
 from firmroll.sources.snapshots import Snapshot
 
-# Changes are folded into the base once they have this many rows for each of its rows. A row is
-# then rewritten only a few times on average, and readers never join more than that.
-FOLD_RATIO = 0.5
+# Changes are folded into the base at the latest when they have this many rows for each of its
+# rows. A row is then rewritten only a few times on average, however small the merges are.
+FOLD_RATIO = 0.1
 
 _BASE, _CHANGES = "base", "changes"
-_KEY = list(IDENTIFIER)
-
-
-@dataclass(frozen=True)
-class Merge:
-    """What one merge did: the rows it ``added``, and the tables that it found."""
-
-    added: DataFrame
-    base: DataFrame
-    changes: DataFrame
-
-    def replaced(self, *columns: str) -> DataFrame:
-        """Some ``columns`` of the rows that were current until the added ones took their place."""
-        keys = self.added.select(_KEY)
-        first_time = keys.join(self.changes, _KEY, "left_anti")
-        from_base = salted_join(self.base.select(*_KEY, *columns), first_time, _KEY, "left_semi")
-        from_changes = newest(self.changes.join(keys, _KEY, "left_semi"))
-        return from_base.select(*columns).union(from_changes.select(*columns))
 
 
 class MergedGold:
     """Gold as a large base and the newer versions that were appended to it.
 
-    A merge writes only the records that change, and reading puts them in place of the old ones.
-    Nothing is seen by other readers until the caller commits ``tables``.
+    A merge writes only the records that change. Until they are folded in, reading puts them in
+    place of the old ones; a sieve keeps the untouched rows out of that join's shuffle. Nothing is
+    seen by other readers until the caller commits ``tables``.
     """
 
     def __init__(self, tables: Snapshot, as_of: date):
         self.tables, self.as_of = tables, as_of
 
-    @property
-    def is_loaded(self) -> bool:
-        return _BASE in self.tables
-
     def load(self, raw: DataFrame) -> DataFrame:
         """Start afresh from an extract; returns its gold rows as stored."""
-        unversioned = raw.withColumns(
-            {
-                "extracted_at": F.lit(None).cast("timestamp_ntz"),
-                "update_id": F.lit(None).cast("bigint"),
-            }
-        )
+        unversioned = raw.withColumns(dict.fromkeys(VERSION, F.lit(None)))
         return self._set_base(self._as_gold(unversioned))
 
-    def merge(self, updates: DataFrame) -> Merge:
-        """Store each identifier's newest update, unless that or a newer one is stored already."""
-        base, changes = self.tables.read(_BASE), self.tables.read(_CHANGES)
-        versioned = changes.unionByName(base.where(F.col("update_id").isNotNull()))
-        stored = versioned.select(
+    def merge(self, updates: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+        """Store each identifier's newest update, unless that or a newer one is stored already.
+
+        Returns the rows that were added. A caller that knows the stored ``versions`` of these
+        identifiers spares the search for them.
+        """
+        if versions is None:
+            folded = self.tables.read(_BASE).where(F.col("update_id").isNotNull())
+            versions = self.tables.read(_CHANGES).unionByName(folded)
+        stored = versions.select(
             *(F.col(part).alias(f"stored_{part}") for part in IDENTIFIER),
             F.struct(*VERSION).alias("stored_version"),
         )
@@ -78,29 +55,34 @@ class MergedGold:
         added = self.tables.append(_CHANGES, self._as_gold(fresh))
         if self.tables.row_count(_CHANGES) > self.tables.row_count(_BASE) * FOLD_RATIO:
             self.fold()
-        return Merge(added, base, changes)
+        return added
 
     def fold(self) -> None:
-        """Rewrite the base with all changes in place, after which reading is a plain scan."""
-        self._set_base(self._current())
+        """Rewrite the base with any changes in place, after which reading is a plain scan."""
+        if self.tables.row_count(_CHANGES):
+            self._set_base(self._current())
 
     def read(self) -> DataFrame:
         """The current gold rows, each with its ``update_id``; null for rows of the extract."""
-        current = self._current()
-        aged = current.withColumn("idade_em_anos", age_in_years("data_abertura", self.as_of))
+        aged = layers.aged(self._current(), self.as_of)
         return aged.select(*(name for name in aged.columns if name not in VERSION), "update_id")
 
     def _current(self) -> DataFrame:
         base, changes = self.tables.read(_BASE), self.tables.read(_CHANGES)
         if not self.tables.row_count(_CHANGES):
             return base
-        untouched = salted_join(base, changes.select(_KEY), _KEY, "left_anti")
+        key, hot = F.struct(*IDENTIFIER), HotKeys(base, IDENTIFIER, self.tables.row_count(_BASE))
+        doubtful = sieve.possibly_among(base, key, changes.select(key))
+        untouched = sieve.surely_not_among(base, key, changes.select(key)).unionByName(
+            hot.join(doubtful, changes.select(*IDENTIFIER), "left_anti")
+        )
         # A single merge stores only one version of each record.
         latest = changes if self.tables.is_one_write(_CHANGES) else newest(changes)
         return untouched.unionByName(latest)
 
     def _as_gold(self, raw: DataFrame) -> DataFrame:
-        return layers.gold(raw.select(*COLUMNS, *VERSION), self.as_of)
+        version = F.col("extracted_at").cast("timestamp_ntz"), F.col("update_id").cast("bigint")
+        return layers.gold(raw.select(*COLUMNS, *version), self.as_of)
 
     def _set_base(self, gold: DataFrame) -> DataFrame:
         self.tables.declare(_CHANGES, gold.schema)

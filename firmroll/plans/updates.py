@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmroll.operators import changes, layers
 from firmroll.plans import stages
-from firmroll.plans.inputs import raw_rows, update_rows, usable_rows
+from firmroll.plans.inputs import extract_identity, raw_rows, update_rows, usable_rows
 from firmroll.plans.merged_gold import MergedGold
 from firmroll.schema import QUARTER_END, REPORT_DAY, STATUS
 from firmroll.sources.layout import spread
@@ -22,14 +22,19 @@ def merge_updates_into_gold(
     """Upsert the deliveries into the stored gold layer, which the first run loads from the extract.
 
     An older version never replaces a newer one, so updates may come again and in any order. A
-    merge that stops midway leaves gold as it was.
+    merge that stops midway leaves gold as it was, and one that ends leaves it as a plain table.
+    If the extract has changed since gold was loaded, it is loaded anew.
     """
     tables = Snapshot(spark, output_path(spark, output_dir, "gold_merged"))
-    gold = MergedGold(tables, as_of)
-    if not gold.is_loaded:
+    gold, extract = MergedGold(tables, as_of), extract_identity(spark, tables_dir)
+    if tables.origin != extract:
+        tables.origin = extract
         gold.load(spread(raw_rows(spark, tables_dir)))
-        tables.commit()
+        # Where there is an earlier gold, readers keep that until the updates are in again.
+        if not tables.number:
+            tables.commit()
     gold.merge(update_rows(spark, tables_dir))
+    gold.fold()
     tables.commit()
     return gold.read()
 

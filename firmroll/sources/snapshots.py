@@ -6,9 +6,11 @@ therefore never seen, and the tables as they were before stay readable.
 """
 
 import json
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmroll.sources import storage
@@ -18,14 +20,26 @@ from firmroll.sources.parquet import write_layer
 # A table that has grown by more appends than this has its smaller half of folders made one.
 MOST_FOLDERS = 32
 
+# A writer removes what it has itself written once so many of its commits have done without it.
+# Until then, readers that began earlier can finish.
+KEPT_COMMITS = 10
+
+# A table with keys is stored in the order of this many buckets of their hash.
+_BUCKETS, _BUCKET = 1 << 14, "_bucket"
+
 _COMMITS = "commits"
 
 
+class ChangedExtract(RuntimeError):
+    """The stored tables were built from another base extract than the one that is there now."""
+
+
 class Snapshot:
     """The tables in ``folder`` as last committed, with this object's own changes on top.
 
     A folder can have any number of readers but only one writer at a time. ``batch_id`` is the
-    last batch of a stream that the tables include, or -1.
+    last batch of a stream that the tables include, or -1. ``origin`` identifies the extract that
+    they were first loaded from, and is committed with them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,14 +50,29 @@ class Snapshot:
             state = json.loads(storage.read_text(spark, self._path(_COMMITS, commits[-1])))
         self.number: int = state["number"]
         self.batch_id: int = state["batch_id"]
+        self.origin: str | None = state.get("origin")
         self._tables: dict[str, dict] = state["tables"]
+        # What this object has written, each with the last commit that needs it.
+        self._written: dict[str, int] = {}
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
         """The table's rows now; later changes do not alter the returned frame."""
-        return self._scan(table, list(self._tables[table]["folders"]))
+        return self._scan(table, list(self._tables[table]["folders"])).drop(_BUCKET)
+
+    def read_around(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table with keys that lie in the same buckets as the ``wanted`` rows.
+
+        Parquet's statistics let the scan skip all other buckets, so a few keys cost a few pages.
+        """
+        entry = self._tables[table]
+        buckets = wanted.select(_bucket(entry["keys"])).distinct().collect()
+        listed = ", ".join(["-1", *(str(number) for (number,) in buckets)])
+        rows = self._scan(table, list(entry["folders"]))
+        is_selective = len(buckets) < _BUCKETS // 4
+        return (rows.where(f"{_BUCKET} IN ({listed})") if is_selective else rows).drop(_BUCKET)
 
     def row_count(self, table: str) -> int:
         """The table's number of rows, known without reading it."""
@@ -53,22 +82,29 @@ class Snapshot:
         """Whether all of the table's rows were stored by the same call."""
         return len(self._tables[table]["folders"]) <= 1
 
-    def declare(self, table: str, schema: StructType | str) -> None:
-        """Start the table afresh, without rows."""
+    def require_origin(self, origin: str | None) -> None:
+        """Note the extract that new tables come from, and refuse old ones from another."""
+        if self._tables and origin != self.origin:
+            raise ChangedExtract(f"{self.folder} rests on an earlier extract; use a new folder.")
+        self.origin = origin
+
+    def declare(self, table: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
+        """Start the table afresh, without rows. ``keys`` are those for ``read_around``."""
         columns = schema if isinstance(schema, str) else schema.toDDL()
-        self._tables[table] = {"schema": columns, "folders": {}}
+        self._tables[table] = {"schema": columns, "keys": list(keys), "folders": {}}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its only rows; returns them."""
-        self.declare(table, rows.schema)
-        return self._add_folder(table, rows)
+        self.declare(table, rows.schema, keys)
+        return self._add_folder(table, self._regrouped(table, rows) if keys else rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table; returns only them, as stored."""
         folders = self._tables[table]["folders"]
         if len(folders) >= MOST_FOLDERS:
             smaller = sorted(folders, key=folders.get)[: MOST_FOLDERS // 2]
-            self._add_folder(table, in_full_files(self._scan(table, smaller)))
+            merged = self._scan(table, smaller).drop(_BUCKET)
+            self._add_folder(table, self._regrouped(table, merged))
             for name in smaller:
                 del folders[name]
         return self._add_folder(table, rows)
@@ -76,31 +112,56 @@ class Snapshot:
     def commit(self, batch_id: int | None = None) -> None:
         """Show all changes since the last commit to other readers, in one step."""
         number, batch_id = self.number + 1, self.batch_id if batch_id is None else batch_id
-        state = json.dumps({"number": number, "batch_id": batch_id, "tables": self._tables})
-        storage.create_text(self.spark, self._path(_COMMITS, f"{number:012d}.json"), state)
+        state = dict(number=number, batch_id=batch_id, origin=self.origin, tables=self._tables)
+        commit = self._path(_COMMITS, f"{number:012d}.json")
+        storage.create_text(self.spark, commit, json.dumps(state))
         self.number, self.batch_id = number, batch_id
 
+        own_and_used = self._used_folders() & self._written.keys()
+        self._written |= dict.fromkeys([commit, *own_and_used], number)
+        for path, needed in list(self._written.items()):
+            if needed <= number - KEPT_COMMITS:
+                storage.discard(self.spark, path)
+                del self._written[path]
+
     def unused_folders(self) -> list[str]:
-        """What earlier commits and stopped changes left behind, for a retention job to remove."""
-        return [
+        """What earlier writers and stopped changes left behind, for a retention job to remove."""
+        present = (
             self._path(table, name)
-            for table, entry in self._tables.items()
+            for table in self._tables
             for name in storage.list_names(self.spark, self._path(table))
-            if name not in entry["folders"]
-        ]
+        )
+        return sorted(set(present) - self._used_folders())
+
+    def _used_folders(self) -> set[str]:
+        entries = self._tables.items()
+        return {self._path(table, name) for table, entry in entries for name in entry["folders"]}
+
+    def _regrouped(self, table: str, rows: DataFrame) -> DataFrame:
+        """In files of full size; with keys, each a range of buckets or part of a hot one."""
+        if keys := self._tables[table].get("keys"):
+            return rows.repartitionByRange(_bucket(keys), F.hash(*rows.columns))
+        return in_full_files(rows)
 
     def _add_folder(self, table: str, rows: DataFrame) -> DataFrame:
+        if keys := self._tables[table].get("keys"):
+            rows = rows.withColumn(_BUCKET, _bucket(keys)).sortWithinPartitions(_BUCKET)
         name = f"{self.number + 1:012d}-{uuid4().hex}"
         written = write_layer(rows, self._path(table, name))
+        self._written[written.path] = self.number + 1
         if written.row_count:
             self._tables[table]["folders"][name] = written.row_count
-        return written.rows
+        return written.rows.drop(_BUCKET)
 
     def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._tables[table]["schema"])
+        reader = self.spark.read.schema(f"{self._tables[table]['schema']}, {_BUCKET} int")
         rows = reader.parquet(*(self._path(table, name) for name in folders))
         # Told that a table is empty, the planner leaves out the joins with it.
         return rows if folders else rows.where("false")
 
     def _path(self, *names: str) -> str:
         return storage.join(self.folder, *names)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")

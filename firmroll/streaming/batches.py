@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from firmroll.session import set_missing
+from firmroll.session import set_missing, shuffle_partitions
 from firmroll.sources import storage
 from firmroll.sources.snapshots import Snapshot
 
@@ -68,10 +68,8 @@ def apply_batches(
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives, however late it comes again.
 
-    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a row that is
-    delivered a billion times does not overload the task that keeps its state.
+    Copies are first dropped within lanes that follow the input's tasks, so a row that is delivered
+    a billion times reaches the task that has the last word on it only once per lane.
     """
-    batch_time = F.current_timestamp()
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    seen = stream.withColumn("_batch_time", batch_time).groupBy(*stream.columns).agg(is_new)
-    return seen.where("_is_new").drop("_is_new")
+    lane = F.spark_partition_id() % shuffle_partitions(stream.sparkSession)
+    return stream.withColumn("_lane", lane).dropDuplicates().drop("_lane").dropDuplicates()

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmroll.functions.measures import is_active
 from firmroll.operators.changes import accepted
+from firmroll.operators.sieve import possibly_among
 from firmroll.operators.skew import HotKeys
 from firmroll.operators.windows import Windows
-from firmroll.plans.inputs import raw_rows
+from firmroll.plans.inputs import extract_identity, raw_rows
 from firmroll.schema import IDENTIFIER, STATUS, VERSION
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
@@ -30,22 +31,31 @@ def stream_deactivation_alerts(
     """Raise an alert for each update by which an active establishment stops being active."""
     folder = output_path(spark, output_dir, "deactivation_alerts")
     updates = stream_table(spark, tables_dir, "establishment_updates")
-    start(raw_rows(spark, tables_dir), updates, folder).awaitTermination()
+    origin = extract_identity(spark, tables_dir)
+    start(raw_rows(spark, tables_dir), updates, folder, origin=origin).awaitTermination()
     return read(spark, folder)
 
 
 def start(
-    base: DataFrame, updates: DataFrame, folder: str, every: str | None = None
+    base: DataFrame,
+    updates: DataFrame,
+    folder: str,
+    every: str | None = None,
+    origin: str | None = None,
 ) -> StreamingQuery:
-    """Note on the first start who is active in ``base``, then follow ``updates``."""
+    """Note on the first start who is active in ``base``, then follow ``updates``.
+
+    A later start with a base of another ``origin`` is refused.
+    """
     versions = accepted(updates).where(F.col(STATUS).isNotNull()).select(*_ALERT)
     tables = Snapshot(base.sparkSession, folder)
+    tables.require_origin(origin)
     if _VERSIONS not in tables:
         # Null sorts first, which puts the base rows before all updates.
         no_version = {name: F.lit(None).cast(versions.schema[name].dataType) for name in VERSION}
         active = accepted(base).where(is_active()).withColumns(no_version).select(*_ALERT)
-        tables.replace(_VERSIONS, active)
-        tables.declare(_ALERT_LOG, _net(active.withColumn("change", F.lit(1))).schema)
+        tables.replace(_VERSIONS, active.distinct(), IDENTIFIER)
+        tables.declare(_ALERT_LOG, _net(active.withColumn("change", F.lit(1))).schema, IDENTIFIER)
         tables.commit()
     return apply_batches(versions, tables, _revise, every)
 
@@ -62,10 +72,14 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def _revise(tables: Snapshot, batch: DataFrame) -> None:
     mentioned = tables.append(_VERSIONS, batch).select(*IDENTIFIER).distinct()
-    versions = tables.read(_VERSIONS)
-    hot = HotKeys(versions, IDENTIFIER)
+    key = F.struct(*IDENTIFIER)
+    versions, log = (
+        possibly_among(tables.read_around(table, mentioned), key, mentioned.select(key))
+        for table in (_VERSIONS, _ALERT_LOG)
+    )
+    hot = HotKeys(versions, IDENTIFIER, tables.row_count(_VERSIONS))
     due = hot.per_key(hot.join(versions, mentioned, "left_semi"), _deactivations)
-    logged = hot.join(tables.read(_ALERT_LOG), mentioned, "left_semi")
+    logged = hot.join(log, mentioned, "left_semi")
     undone = logged.withColumn("change", -F.col("change"))
     tables.append(_ALERT_LOG, _net(due.withColumn("change", F.lit(1)).unionByName(undone)))
 

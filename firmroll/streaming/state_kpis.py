@@ -2,21 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmroll.functions.measures import sums
-from firmroll.plans.inputs import raw_rows
+from firmroll.operators import sieve
+from firmroll.operators.changes import accepted
+from firmroll.operators.skew import salted_join
+from firmroll.plans.inputs import extract_identity, raw_rows
 from firmroll.plans.merged_gold import MergedGold
-from firmroll.schema import REPORT_DAY
+from firmroll.schema import IDENTIFIER, REPORT_DAY, VERSION
 from firmroll.sources.layout import spread
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
 from firmroll.sources.tables import stream_table
 from firmroll.streaming.batches import apply_batches
 
-_REPORT = "report"
+_REPORT, _INDEX = "report", "index"
 
 
 def stream_state_kpis(
@@ -25,28 +28,40 @@ def stream_state_kpis(
     """Upsert new updates into the current records and refresh the counts per state."""
     folder = output_path(spark, output_dir, "state_kpis")
     updates = stream_table(spark, tables_dir, "establishment_updates")
-    start(spread(raw_rows(spark, tables_dir)), updates, folder, as_of).awaitTermination()
+    base, origin = spread(raw_rows(spark, tables_dir)), extract_identity(spark, tables_dir)
+    start(base, updates, folder, as_of, origin=origin).awaitTermination()
     return read(spark, folder)
 
 
 def start(
-    base: DataFrame, updates: DataFrame, folder: str, as_of: date, every: str | None = None
+    base: DataFrame,
+    updates: DataFrame,
+    folder: str,
+    as_of: date,
+    every: str | None = None,
+    origin: str | None = None,
 ) -> StreamingQuery:
-    """Load ``base`` on the first start, then follow ``updates``.
+    """Load ``base`` on the first start, then follow ``updates``; another ``origin`` is refused.
 
     The report is not counted anew: each batch adds the rows that it stores and subtracts those
-    that they replace. Records and report are committed together, so they always agree.
+    that they replace. It looks those up in a narrow index and never scans the records. Records,
+    index and report are committed together, so they always agree.
     """
     tables = Snapshot(base.sparkSession, folder)
+    tables.require_origin(origin)
     if _REPORT not in tables:
-        tables.replace(_REPORT, _totals(_tally(MergedGold(tables, as_of).load(base), 1)))
+        loaded = MergedGold(tables, as_of).load(base)
+        tables.replace(_INDEX, _index_rows(loaded), IDENTIFIER)
+        tables.replace(_REPORT, _totals(_tally(loaded, F.lit(1))))
         tables.commit()
 
     def upsert(tables: Snapshot, batch: DataFrame) -> None:
-        merge = MergedGold(tables, as_of).merge(batch)
-        replaced = merge.replaced("uf", "ativo", "update_id")
-        changes = _tally(merge.added, 1).union(_tally(replaced, -1))
+        current = _current_entries(tables, accepted(batch).select(*IDENTIFIER))
+        added = MergedGold(tables, as_of).merge(batch, current.dropna(subset="update_id"))
+        replaced = salted_join(current, added.select(*IDENTIFIER), IDENTIFIER, "left_semi")
+        changes = _tally(added, F.lit(1)).union(_tally(replaced, -F.col("count")))
         tables.replace(_REPORT, _totals(tables.read(_REPORT).union(changes)))
+        tables.append(_INDEX, _index_rows(added))
 
     return apply_batches(updates, tables, upsert, every)
 
@@ -61,12 +76,25 @@ def read_records(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     return MergedGold(Snapshot(spark, folder), as_of).read()
 
 
-def _tally(gold: DataFrame, sign: int) -> DataFrame:
+def _index_rows(gold: DataFrame) -> DataFrame:
+    """What the report needs of the rows that can be replaced, with a ``count`` of repeats."""
+    return accepted(gold).groupBy(*IDENTIFIER, *VERSION, "uf", "ativo").count()
+
+
+def _current_entries(tables: Snapshot, wanted: DataFrame) -> DataFrame:
+    """The index rows of the latest version of the ``wanted`` identifiers, and of a few others."""
+    key = F.struct(*IDENTIFIER)
+    entries = sieve.possibly_among(tables.read_around(_INDEX, wanted), key, wanted.select(key))
+    newest_first = Window.partitionBy(*IDENTIFIER).orderBy(*map(F.desc, VERSION))
+    return entries.withColumn("rank", F.rank().over(newest_first)).where("rank = 1")
+
+
+def _tally(gold: DataFrame, weight: Column) -> DataFrame:
     return gold.select(
         "uf",
-        F.lit(sign).alias("establishments"),
-        F.when(F.col("ativo"), sign).alias("active"),
-        F.when(F.col("update_id").isNotNull(), sign).alias("updated"),
+        weight.alias("establishments"),
+        F.when(F.col("ativo"), weight).alias("active"),
+        F.when(F.col("update_id").isNotNull(), weight).alias("updated"),
     )
 
 

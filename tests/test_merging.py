@@ -56,16 +56,45 @@ def test_updates_may_come_in_any_batches_and_again(spark, odd_tables, tmp_path):
     gold.merge(updates.where("month(extracted_at) > 7"))
     gold.merge(updates)
     assert_matches_sql(gold.read(), "merge_updates_into_gold", odd_tables)
-    assert gold.merge(updates).added.isEmpty()
+    assert gold.merge(updates).isEmpty()
 
 
-def test_a_later_merge_leaves_the_base_files_alone(spark, tmp_path):
-    tables_dir = write_tables(tmp_path / "in", establishments=[*map(record, range(9))])
-    base = set(merge_updates_into_gold(spark, tables_dir, str(tmp_path / "out")).inputFiles())
+def test_a_small_merge_leaves_the_base_files_alone(spark, tmp_path):
+    gold = MergedGold(Snapshot(spark, str(tmp_path)), REPORT_DAY)
+    rows = [*map(record, range(30)), record(8, cnpj_dv=None)]
+    base = set(gold.load(frame(spark, "establishments", rows)).inputFiles())
+    for update_id in (70, 71):
+        gold.merge(frame(spark, "establishment_updates", [update(update_id, 1, company=8)]))
+        assert base < set(gold.read().inputFiles())
+        assert values_of(gold.read(), "update_id") == [None] * 30 + [update_id]
+
+
+def test_the_job_leaves_a_plain_table_that_follows_the_extract(spark, setting, capsys, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables_dir = write_tables(tmp_path / "in", establishments=[*map(record, range(19))])
+    merge_updates_into_gold(spark, tables_dir, str(tmp_path / "out"))
     add_file(tables_dir, "establishment_updates", [update(70, 1, company=8)])
     merged = merge_updates_into_gold(spark, tables_dir, str(tmp_path / "out"), date(2032, 6, 1))
-    assert base < set(merged.inputFiles())
-    assert values_of(merged, "update_id", "idade_em_anos") == [(None, 20)] * 8 + [(70, 20)]
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert values_of(merged, "update_id", "idade_em_anos") == [(None, 20)] * 18 + [(70, 20)]
+    again = merge_updates_into_gold(spark, tables_dir, str(tmp_path / "out"))
+    assert set(again.inputFiles()) == set(merged.inputFiles())
+
+    later = write_tables(tmp_path / "later", establishments=[record(30), record(31)])
+    reloaded = merge_updates_into_gold(spark, later, str(tmp_path / "out"))
+    assert values_of(reloaded, "cnpj_basico") == ["00000030", "00000031"]
+
+
+def test_a_writer_clears_up_after_itself_and_after_nobody_else(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(snapshots, "KEPT_COMMITS", 2)
+    for commits in (1, 6):
+        tables = Snapshot(spark, str(tmp_path))
+        for number in range(commits):
+            tables.replace("numbers", spark.range(number + 1, numPartitions=1))
+            tables.commit()
+    assert sorted(int(path.name[:12]) for path in tmp_path.glob("numbers/*")) == [1, 6, 7]
+    assert Snapshot(spark, str(tmp_path)).read("numbers").count() == 6
 
 
 def test_a_stopped_merge_leaves_the_previous_gold_readable(spark, tmp_path):

@@ -5,15 +5,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from firmroll.jobs import JOBS
 from firmroll.plans.daily import daily_registry_run
 from firmroll.schema import REPORT_DAY
+from firmroll.sources.snapshots import ChangedExtract
 from firmroll.sources.tables import stream_table
-from firmroll.streaming import daily_intake, deactivation_alerts, state_kpis
+from firmroll.streaming import bronze_to_gold, daily_intake, deactivation_alerts, state_kpis
 from tests import odd_data
 from tests.compare import assert_matches_sql, assert_same_rows, values_of
-from tests.tables import add_file, record, update, write_tables
+from tests.tables import add_file, csv_line, landed, record, update, write_tables, zipped
 
 UPDATES = "establishment_updates"
 STREAMED_TABLES = {
@@ -52,7 +54,54 @@ def test_archives_that_land_one_by_one_give_the_gold_of_a_daily_run(spark, tmp_p
         add_file(tables_dir, "landed_archives", odd_data.tables()["landed_archives"][part::2])
         streamed = JOBS["stream_archives_to_gold"](spark, tables_dir, output_dir)
         forget_last_batch(output_dir)
-    assert_same_rows(streamed.drop("file_name", "line_no"), daily_registry_run(spark, tables_dir))
+    without_origin = streamed.drop("archive_name", "member_no", "file_name", "line_no")
+    assert_same_rows(without_origin, daily_registry_run(spark, tables_dir))
+
+
+def test_streamed_rows_keep_their_whole_origin_and_broken_archives_are_listed(spark, tmp_path):
+    name = "pasta ç/" + "long " * 40 + ".csv"
+    sound = zipped(("notes", "x"), (name, f"\n{csv_line()}"))
+    # The second archive is cut off on purpose.
+    tables_dir = write_tables(
+        tmp_path, landed_archives=[landed("a.zip", sound), landed("b.zip", sound[:-9])]
+    )
+    gold = bronze_to_gold.stream_archives_to_gold(spark, tables_dir, str(tmp_path / "out"))
+    rejects = bronze_to_gold.read_rejects(spark, str(tmp_path / "out" / "gold_from_archives"))
+    assert values_of(gold, "archive_name", "member_no", "file_name", "line_no") == [
+        ("a.zip", 1, name, 2)
+    ]
+    assert values_of(rejects, "archive_name") == ["b.zip"]
+
+
+def records_scanned(spark):
+    """For each stage that the session still remembers, the rows that it read from files."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(
+        None, False, False, no_quantiles, jvm.java.util.ArrayList()
+    )
+    latest = (stages.apply(at) for at in range(min(stages.size(), 200)))
+    return {stage.stageId(): stage.inputRecords() for stage in latest}
+
+
+@pytest.mark.parametrize("job", ["stream_state_kpis", "stream_deactivation_alerts"])
+def test_one_update_reads_little_of_a_large_base_and_a_new_base_is_refused(spark, tmp_path, job):
+    tables_dir, output_dir, size = write_tables(tmp_path / "in"), str(tmp_path / "out"), 600_000
+    fields = {name: F.lit(value).cast("string") for name, value in record().items()}
+    base = spark.range(size).withColumns(fields | {"cnpj_basico": F.lpad("id", 8, "0")})
+    base.drop("id").write.parquet(f"{tables_dir}/establishments.parquet", "append")
+    JOBS[job](spark, tables_dir, output_dir)
+
+    add_file(tables_dir, UPDATES, [update(1, 0, situacao_cadastral="08", uf="RJ")])
+    last_stage = max(records_scanned(spark))
+    result = JOBS[job](spark, tables_dir, output_dir)
+    scanned = sum(rows for stage, rows in records_scanned(spark).items() if stage > last_stage)
+    assert "RJ" in values_of(result, "uf") and 0 < scanned < size / 5
+
+    add_file(tables_dir, "establishments", [record()])
+    with pytest.raises(ChangedExtract):
+        JOBS[job](spark, tables_dir, output_dir)
 
 
 def test_a_late_version_withdraws_one_alert_and_raises_another(spark, tmp_path):
