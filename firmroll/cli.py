@@ -1,4 +1,4 @@
-"""The command line: ``firmroll daily``, ``firmroll resume`` and one command for each job."""
+"""The command line: the commands of the daily job, and one for each other job."""
 
 import inspect
 import json
@@ -15,10 +15,12 @@ from firmroll.jobs import JOBS, Job, purpose
 from firmroll.operators import monitoring
 from firmroll.plans.daily import DailyJob
 from firmroll.plans.journal import Delivery
+from firmroll.plans.refresh import refresh_ages
 from firmroll.session import build_session
 from firmroll.sources.databases import DEFAULT_DATABASE, Catalog, Jdbc, Target
 from firmroll.sources.parquet import write_layer
-from firmroll.sources.storage import output_path
+from firmroll.sources.snapshots import Snapshot
+from firmroll.sources.storage import join, list_names, output_path
 
 # How an option is read, by the type of the job's parameter.
 _READERS = {int: int, str: str, str | None: str, date: date.fromisoformat}
@@ -41,6 +43,14 @@ def _parser() -> ArgumentParser:
     for command in (daily, resume):
         _add_run_options(command)
     _add_delivery_options(daily)
+    refresh = commands.add_parser("refresh", help="Bring stored gold and its reports up to a day.")
+    refresh.set_defaults(action=_refresh)
+    refresh.add_argument("--day", type=date.fromisoformat, help="default: today")
+    _add_target_options(refresh)
+    superseded = commands.add_parser("superseded", help="List what earlier runs left behind.")
+    superseded.set_defaults(action=_list_superseded)
+    for command in (refresh, superseded):
+        command.add_argument("--output-dir", required=True, help="where the results are stored")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         _add_job_options(command, job)
@@ -78,14 +88,14 @@ def _add_job_options(command: ArgumentParser, job: Job) -> None:
         command.add_argument(
             "--" + name.replace("_", "-"),
             type=_READERS[parameter.annotation],
-            default=parameter.default,
+            default=date.today() if name == "as_of" else parameter.default,
             help="default: %(default)s",
         )
 
 
 def _add_target_options(command: ArgumentParser) -> None:
     group = command.add_argument_group("publishing")
-    group.add_argument("--database", default=DEFAULT_DATABASE, help="database in Spark's catalog")
+    group.add_argument("--database", help=f"in Spark's catalog; default: {DEFAULT_DATABASE}")
     group.add_argument("--copy-layers", action="store_true", help="give tables their own files")
     group.add_argument("--jdbc-url", help="publish to this relational database instead")
     group.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
@@ -101,6 +111,18 @@ def _run_daily(spark: SparkSession, options: Namespace) -> None:
     monitoring.stage_progress(run.measurements()).orderBy("stage_no").show(truncate=False)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    refresh_ages(spark, options.output_dir, options.day, _target(spark, options)).show()
+
+
+def _list_superseded(spark: SparkSession, options: Namespace) -> None:
+    folders = DailyJob(spark, options.output_dir).superseded_folders()
+    for name in list_names(spark, options.output_dir):
+        folders += Snapshot(spark, join(options.output_dir, name)).unused_folders()
+    for folder in folders:
+        print(folder)
+
+
 def _run_job(spark: SparkSession, options: Namespace) -> None:
     job = JOBS[options.command]
     arguments = {
@@ -114,12 +136,15 @@ def _run_job(spark: SparkSession, options: Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
-def _target(spark: SparkSession, options: Namespace) -> Target:
+def _target(spark: SparkSession, options: Namespace) -> Target | None:
+    """The target that the options name; None leaves the choice to the job or its journal."""
     if options.jdbc_url:
         settings = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
         return Jdbc(options.jdbc_url, {key: str(value) for key, value in settings.items()})
-    folder = output_path(spark, options.output_dir, "tables")
-    return Catalog(folder, options.database, options.copy_layers)
+    if not options.database and not options.copy_layers:
+        return None
+    folder = output_path(spark, options.output_dir, "tables", "copies")
+    return Catalog(folder, options.database or DEFAULT_DATABASE, options.copy_layers)
 
 
 def _optional_parameters(job: Job) -> dict[str, inspect.Parameter]:

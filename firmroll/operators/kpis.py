@@ -13,13 +13,15 @@ from firmroll.functions.evaluation import computed_once
 from firmroll.functions.measures import count_rows, is_active, status_split, total
 from firmroll.schema import STATUS
 
+TOTAL_ROW, MEAN_AGE_ROW = "total_empresas", "idade_media_empresas"
+
 # The rows of the key/value summary, in the order in which it is written.
 SUMMARY_ROWS = (
-    "total_empresas",
+    TOTAL_ROW,
     "empresas_ativas",
     "empresas_inativas",
     "empresas_sem_situacao",
-    "idade_media_empresas",
+    MEAN_AGE_ROW,
     "top_10_cnae",
     "ano_com_mais_aberturas",
     "quantidade_aberturas_no_top_ano",

@@ -3,14 +3,15 @@
 An attempt can be logged more than once; it always counts once.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from firmroll.functions.dates import month_start, seconds_between
 from firmroll.functions.measures import count_rows, rate
-from firmroll.operators.skew import per_key
+from firmroll.operators.skew import per_key, salted_join
 from firmroll.operators.windows import Windows
 from firmroll.schema import BYTES_PER_MIB, STAGES
+from firmroll.sources.parquet import write_scratch
 
 ATTEMPT_KEY = ("run_id", "task", "try_number")
 
@@ -138,6 +139,44 @@ def anomalies(attempts: DataFrame) -> DataFrame:
     )
 
 
+def missed_loads(attempts: DataFrame) -> DataFrame:
+    """Per feed, each longest stretch of days on which its last stage did not finish.
+
+    A feed is due daily from its first attempt up to the last attempt of any feed. Gaps are found
+    between the days that have attempts, so the days of a long gap are never spelled out.
+    """
+    day, is_loaded = F.col("day"), F.col("is_loaded")
+    tried = attempts.select("feed", F.to_date("inicio").alias("day"), "run_id")
+    last_stage = attempts.where(F.col("task") == STAGES[-1])
+    loads = last_stage.select("feed", F.to_date("fim").alias("day"))
+    events = tried.unionByName(loads.dropna(), allowMissingColumns=True).groupBy("feed", "day")
+    is_load = F.isnull("run_id")
+    flags = F.bool_or(is_load).alias("is_loaded"), F.bool_or(~is_load).alias("is_tried")
+    tried_day = F.when(F.col("is_tried"), day)
+    days = write_scratch(events.agg(*flags), "days", last_due=F.max(tried_day).cast("string"))
+
+    # A feed has one row per day, so its window is bounded by the calendar.
+    feed, last_due = Window.partitionBy("feed"), F.lit(days.counts["last_due"]).cast("date")
+    before = F.max(F.when(is_loaded, day)).over(feed.orderBy(day))
+    later_days = feed.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = F.min(F.when(is_loaded, day)).over(later_days)
+    # Each day names the gap that it lies in or, if it has a load, the one that follows it.
+    placed = days.rows.select(
+        "feed",
+        "day",
+        "is_loaded",
+        F.greatest(F.date_add(before, 1), F.min(tried_day).over(feed)).alias("first_day"),
+        F.least(F.date_sub(after, 1), last_due).alias("last_day"),
+    ).where("first_day <= last_day")
+    in_gaps = salted_join(tried, placed.where(~is_loaded), ["feed", "day"])
+    gaps = placed.unionByName(in_gaps, allowMissingColumns=True)
+    return gaps.groupBy("feed", "first_day", "last_day").agg(
+        (F.datediff("last_day", "first_day") + 1).alias("missed_days"),
+        F.count_distinct("run_id").alias("runs_tried"),
+        (F.col("last_day") == last_due).alias("ongoing"),
+    )
+
+
 def _trends(rows: DataFrame, windows: Windows) -> DataFrame:
     seconds = F.col("seconds")
     order = [seconds, "run_id", "try_number"]

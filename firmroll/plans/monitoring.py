@@ -30,3 +30,8 @@ def stage_resource_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag attempts that were unusually slow, loaded too few records or downloaded nothing."""
     return monitoring.anomalies(attempt_rows(spark, tables_dir))
+
+
+def missed_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the stretches of days without a finished load, in which a feed's tables went stale."""
+    return monitoring.missed_loads(attempt_rows(spark, tables_dir))

@@ -1,5 +1,6 @@
 """The command line."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,13 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
     assert values_of(spark.read.parquet(saved), "idade_em_anos", "active") == [(5, 1)]
 
 
+def test_ages_are_counted_up_to_today_by_default(spark, tmp_path):
+    opened = date.fromordinal(date.today().toordinal() - 3 * 365).strftime("%Y%m%d")
+    tables_dir = write_tables(tmp_path, establishments=[record(data_inicio_atividade=opened)])
+    main(["age_distribution", "--tables-dir", tables_dir, "--save", str(tmp_path / "ages")])
+    assert values_of(spark.read.parquet(str(tmp_path / "ages")), "idade_em_anos") == [3]
+
+
 def test_the_daily_job_runs_and_resumes_on_a_folder_of_files(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text(csv_line())
@@ -25,6 +33,11 @@ def test_the_daily_job_runs_and_resumes_on_a_folder_of_files(spark, tmp_path, ca
     assert values_of(spark.table("by_command.gold"), "idade_em_anos") == [1]
     assert capsys.readouterr().out.count("load_database") == 2
 
+    main(["refresh", "--day", "2014-06-01", *output[:2]])
+    assert values_of(spark.table("by_command.gold"), "idade_em_anos") == [2]
+    main(["superseded", *output[:2]])
+    assert capsys.readouterr().out.endswith("/out/layers/1/gold\n")
+
 
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
