@@ -9,14 +9,15 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.evaluation import constant
-from firmroll.llm.nn_descent import NeighbourGraph, as_matrix, block_of, usable_vectors
+from firmroll.llm.nn_descent import DEGREE, NeighbourGraph, as_matrix, block_of, usable_vectors
 from firmroll.operators.skew import HotKeys
 from firmroll.sources.parquet import write_scratch
 
@@ -30,9 +31,13 @@ LEAST_RECALL = 0.93
 _MEASURED_QUERIES = 100
 _WIDENING, _WIDEST_BEAM = 3, 20_000
 
-# Every walk sets out from these many fixed nodes, and from the query's own if the graph has it.
+# A walk sets out from about so many random nodes, and from the query's own if the graph has it.
+# Each query draws its own, since fixed ones would be visited by all of them.
 _ENTRY_NODES = 32
 
+# A block that can expect more visitors than this in a hop receives them in several lanes.
+VISITORS_PER_LANE = 20_000
+
 # A walk ends when the best of its beam, one in so many, has nothing new.
 _SETTLED_SHARE = 24
 
@@ -90,17 +95,27 @@ def nearest_neighbours(
 
 def _walk(graph: NeighbourGraph, probes: DataFrame, beam: int, settled: int) -> DataFrame:
     """``probe`` and the sorted ``found``, once the first ``settled`` of those are all explored."""
-    entries = [row.node for row in graph.nodes.select("node").orderBy("node").take(_ENTRY_NODES)]
-    start = F.array_union(F.array("probe"), constant(entries, "array<bigint>"))
-    walks = probes.withColumns({"found": F.array().cast(_FOUND_TYPE), "frontier": start})
+    def lot(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(max(graph.size // _ENTRY_NODES, 1))).alias("lot")
+
+    entries = graph.nodes.groupBy(lot("node")).agg(F.collect_list("node").alias("entries"))
+    walks = probes.select("*", lot("probe")).join(entries, "lot").select(
+        "probe",
+        "vector",
+        F.array().cast(_FOUND_TYPE).alias("found"),
+        F.array_union(F.array("probe"), "entries").alias("frontier"),
+    )
     ended = []
     while True:
-        stored = write_scratch(walks, "walks", steps=F.sum(F.array_size("frontier")))
+        steps = F.sum(F.array_size("frontier"))
+        stored = write_scratch(walks, "walks", going=F.count("frontier"), steps=steps)
         ended.append(stored.rows.where("frontier IS NULL").select("probe", "found"))
         if not stored.counts["steps"]:
             return reduce(DataFrame.union, ended)
         going = stored.rows.where("frontier IS NOT NULL")
-        offers = _measure(graph, _linked_nodes(graph, going, stored.counts["steps"]), beam)
+        requests = _linked_nodes(graph, going, stored.counts["steps"])
+        visitors = min(stored.counts["going"], stored.counts["steps"] * 2 * DEGREE / graph.blocks)
+        offers = _measure(graph, requests, beam, lanes=ceil(visitors / VISITORS_PER_LANE))
         before = going.select("probe", "vector", "found", F.col("found.node").alias("before"))
         merged = before.unionByName(offers, allowMissingColumns=True).groupBy("probe").agg(
             F.first("vector", ignorenulls=True).alias("vector"),
@@ -126,7 +141,7 @@ def _linked_nodes(graph: NeighbourGraph, walks: DataFrame, step_count: int) -> D
     )
 
 
-def _measure(graph: NeighbourGraph, requests: DataFrame, beam: int) -> DataFrame:
+def _measure(graph: NeighbourGraph, requests: DataFrame, beam: int, lanes: int) -> DataFrame:
     """``probe`` and ``found``: from each block, the wanted nodes that would enter the beam."""
     blocks = graph.blocks
 
@@ -151,10 +166,12 @@ def _measure(graph: NeighbourGraph, requests: DataFrame, beam: int) -> DataFrame
         return pa.table({"probe": visitors["probe"], "found": pa.chunked_array(found, _FOUND)})
 
     bound = F.coalesce(F.get("distances", beam - 1), F.lit(float("inf"))).alias("bound")
-    bounded = requests.select("probe", "vector", bound, "wanted")
+    lane = F.pmod(F.hash("probe"), F.lit(lanes)).alias("lane")
+    bounded = requests.select("probe", "vector", bound, lane, "wanted")
     routed = bounded.mapInArrow(route, bounded.select("*", block_of("probe", blocks)).schema)
-    stored = graph.nodes.select("node", "vector", block_of("node", blocks))
-    meetings = routed.groupBy("block").cogroup(stored.groupBy("block"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+    stored = graph.nodes.select("node", "vector", block_of("node", blocks), every_lane)
+    meetings = routed.groupBy("block", "lane").cogroup(stored.groupBy("block", "lane"))
     return meetings.applyInArrow(measure, f"probe bigint, found {_FOUND_TYPE}")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from firmroll.llm import queries
+from firmroll.llm import neighbours, queries
 from firmroll.llm.neighbours import nearest_neighbours
 from firmroll.llm.nn_descent import build_graph
 from tests.compare import values_of
@@ -46,7 +46,8 @@ def test_recall_on_everyday_vectors(spark, large_tables):
     assert recall_by_brute_force(found, vectors, asked) >= 0.95
 
 
-def test_outside_queries_far_clusters_and_one_very_common_vector(spark):
+def test_outside_queries_far_clusters_and_one_very_common_vector(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_PER_LANE", 15)
     random = np.random.default_rng(0)
     centres = 50 * random.normal(size=(25, 8))
     points = (centres[random.integers(25, size=3040)] + random.normal(size=(3040, 8))).astype("f")
