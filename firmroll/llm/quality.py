@@ -14,7 +14,7 @@ from firmroll.llm.exchange import share
 from firmroll.llm.network import Network, fit_network
 from firmroll.llm.random_indexing import FEATURES, WordVectors, learn_word_vectors
 from firmroll.llm.words import slices
-from firmroll.sources.storage import materialize
+from firmroll.sources.parquet import write_scratch
 
 # A good document that is lost costs more than a poor one that is kept, hence less than one half.
 THRESHOLD = 0.3
@@ -52,8 +52,7 @@ def fit_quality(
     spark, vectors = docs.sparkSession, learn_word_vectors(docs)
     usable = labels.where(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id"), FOLDS))
     single = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    present = single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    sample = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_rows), "labels")
+    sample = _sample(single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), max_rows)
     shared = share(spark, vectors)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,3 +104,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, with the same columns."""
     return score_quality(docs, model).where(F.col("score") >= threshold).select("document.*")
+
+
+def _sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` with the lowest hashes. Most others are dropped before they are sorted."""
+    stored, lot = write_scratch(labels, "labels"), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = stored.rows.where(lot * stored.row_count <= 1.1 * max_rows + 1000)
+    return likely.orderBy(lot, "doc_id").limit(max_rows)

@@ -176,12 +176,21 @@ def _file_records(uri: str) -> Iterator[bytes | None]:
                 if not head.startswith(b"WARC/") or not length.isdecimal():
                     yield None
                     return
-                block = stream.read(int(length))
+                block = _read_up_to(stream, int(length))
                 yield head + block + (_BLANK_LINE if len(block) == int(length) else b"")
         except (EOFError, gzip.BadGzipFile, zlib.error):
             yield None
 
 
+def _read_up_to(stream: io.BufferedIOBase, length: int) -> bytes:
+    """In steps, so that a length that is garbled does not reserve all memory."""
+    parts = []
+    while length and (part := stream.read(min(length, _BATCH_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _next_head(stream: io.BufferedIOBase) -> bytes:
     """The next lines up to and with a blank one, after any blank lines between records."""
     lines = []
