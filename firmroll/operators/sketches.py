@@ -17,8 +17,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# The rank error of a quantile is at most the rows divided by this.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size has a rank error of about 0.1%.
+_KLL_SIZE = 4000
 
 # Every task makes a sketch. They are merged in this many lanes first, as a million tasks'
 # sketches would be too much for one.
@@ -50,12 +50,17 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
 
 
 def age_quantiles(gold: DataFrame, as_of: date) -> DataFrame:
-    """Per state the ages in days at ``PERCENTILES``, each within 0.05% of its true rank."""
+    """Per state the ages in days at ``PERCENTILES``, each within 0.1% of its true rank."""
     age = age_in_days("data_abertura", as_of)
     fractions = [percent / 100 for percent in PERCENTILES]
-    states = gold.groupBy("uf").agg(
-        F.count("data_abertura").alias("row_count"),
-        F.percentile_approx(age, fractions, _QUANTILE_ACCURACY).alias("ages"),
+    ages = _with_lane(gold.select("uf", age.alias("age")))
+    lanes = ages.groupBy("uf", "_lane").agg(
+        F.count("age").alias("row_count"), F.kll_sketch_agg_bigint("age", _KLL_SIZE).alias("sketch")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    states = lanes.where("row_count > 0").groupBy("uf").agg(
+        total("row_count").alias("row_count"),
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(fractions)).alias("ages"),
     )
     quantiles = states.select("uf", "row_count", F.posexplode("ages").alias("index", "age_days"))
     percent = F.lit(list(PERCENTILES))[F.col("index")]
