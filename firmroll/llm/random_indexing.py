@@ -38,8 +38,11 @@ _SLOTS = _WORD_SLOTS + (2 << len(_KINDS)) * (len(_LENGTH_STEPS) + 1)
 # The words of a long text whose vectors are in memory at once.
 _POOLED_AT_ONCE = 4096
 
-# The mean and the spread of both halves of the word vectors, and the logarithm of the length.
-FEATURES = 4 * _DIMENSIONS + 1
+_FEW_WORDS = 8
+
+# For both halves of the word vectors: their mean, their spread, and how much each is like the next
+# one, which shows repetition. Then the logarithm of the length.
+FEATURES = 2 * (2 * _DIMENSIONS + 1) + 1
 
 
 @dataclass(frozen=True)
@@ -52,16 +55,21 @@ class WordVectors:
         """``FEATURES`` numbers for each whole text; all zero for one without words."""
         words = split_words(texts)
         vectors = np.hstack([self.table[slots] for slots in _slots(words)])
-        sums = np.zeros((len(texts), 2, 2 * _DIMENSIONS))
+        sums = np.zeros((len(texts), 3, 2 * _DIMENSIONS))
         for text, start, end in zip(sums, words.bounds.tolist(), words.bounds[1:].tolist()):
             for first in range(start, end, _POOLED_AT_ONCE):
-                some = vectors.take(words.ids[first : min(first + _POOLED_AT_ONCE, end)], axis=0)
+                with_next = vectors.take(words.ids[first:end][: _POOLED_AT_ONCE + 1], axis=0)
+                some, steps = with_next[:_POOLED_AT_ONCE], with_next[1:] - with_next[:-1]
                 text[0] += np.einsum("ij->j", some)
                 text[1] += np.einsum("ij,ij->j", some, some)
+                text[2] += np.einsum("ij,ij->j", steps, steps)
         lengths = words.lengths()[:, None]
-        mean, square = sums.transpose(1, 0, 2) / np.maximum(lengths, 1)
-        spread = np.sqrt(np.maximum(square - mean**2, 0))
-        return np.hstack([mean, spread, np.log1p(lengths)], dtype=np.float32)
+        mean, square, step = sums.transpose(1, 0, 2) / np.maximum(lengths, 1)
+        variance = np.maximum(square - mean**2, 0)
+        moved, varied = (each.reshape(-1, 2, _DIMENSIONS).sum(axis=2) for each in (step, variance))
+        # In random order a squared step is twice the variance. A few words prove little either way.
+        likeness = (1 - moved / (2 * varied + 1e-3)) * lengths / (lengths + _FEW_WORDS)
+        return np.hstack([mean, np.sqrt(variance), likeness, np.log1p(lengths)], dtype=np.float32)
 
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
