@@ -42,11 +42,17 @@ _LOGIT_LIMIT = 30
 _PRIOR_COUNT = 0.02
 
 # The classes forget old evidence at a rate that falls as evidence grows: they rest on about the
-# last fifth of it. What a task is given counts as no more than this many tokens.
-_FORGETTING, _INHERITED_TOKENS = 5, 500_000
+# last seventh of it. What a task is given counts as no more than this many tokens.
+_FORGETTING, _INHERITED_TOKENS = 7, 500_000
+
+# Counts that have grown to this in all are scaled down, before single precision gives out.
+_LARGEST_COUNT = 1e10
 
 # An embedding's steps begin at this multiple of the learning rate and shrink with its visits.
-_EMBEDDING_RATE = 100
+_EMBEDDING_RATE = 50
+
+# The other weights shrink by this share of the learning rate in each step.
+_WEIGHT_DECAY = 0.1
 
 _SHAPES = {
     "match": (_WIDTH, _WIDTH),
@@ -183,6 +189,7 @@ class Trainer:
 
         of_inputs = backward(self.weights, done, error, self.slopes, embed)
         self.optimizer.step(self.gradient, rate)
+        self.optimizer.weights *= 1 - rate * _WEIGHT_DECAY
         if embed:
             inputs = rows[:, :WINDOW].ravel()
             before = self.visits.take(inputs)
@@ -196,6 +203,12 @@ class Trainer:
         posterior *= np.float32(_FORGETTING * self.totals.sum() / (self.inherited + self.tokens))
         self.counts.add(targets, posterior)
         self.totals += np.ones(len(posterior), np.float32) @ posterior
+        if self.totals.sum() > _LARGEST_COUNT:
+            table = self.counts.table
+            np.maximum(
+                table * (_INHERITED_TOKENS / self.totals.sum()), 1 / _LARGEST_COUNT, out=table
+            )
+            self.totals = table.sum(axis=0, dtype=float)
 
 
 class _Rows:

@@ -2,6 +2,7 @@
 
 Training is local SGD: in each round every task goes on from the same model with its own
 documents, and the results are averaged. Every training document takes part in exactly one round.
+The same files give the same model; dealt into other tasks, they give one that is as good.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,11 +34,11 @@ FOLDS = 10
 # Copies that set out from random weights would settle on different meanings for them, and their
 # mean would be of no use. So a single copy first burns in on a share of about so many tokens, or
 # goes several times through a smaller one.
-_BURN_IN_TOKENS, _BURN_IN_SHARE, _BURN_IN_EPOCHS, _BURN_IN_RATE = 2_000_000, 1 / 4, 3, 0.015
+_BURN_IN_TOKENS, _BURN_IN_SHARE, _BURN_IN_EPOCHS, _BURN_IN_RATE = 2_000_000, 1 / 4, 3, 0.025
 
 # The rounds after that: the share of the corpus that has been seen when each ends, its learning
 # rate, and whether it still moves the embeddings, which is the costliest part of a step.
-_ROUNDS = ((1 / 8, 0.005, True), (1, 0.001, False))
+_ROUNDS = ((1 / 8, 0.005, True), (1, 0.002, False))
 
 
 def score_documents(

@@ -62,13 +62,13 @@ def trained():
     return trainer.result()
 
 
-def test_everyday_documents_score_about_as_well_as_by_whole_words(spark, corpus_tables):
+def test_everyday_documents_score_better_than_by_whole_words(spark, corpus_tables):
     rows = rows_of(queries.language_model_scores(spark, corpus_tables))
     texts = sample_query(corpus_tables, "SELECT doc_id, text FROM documents")
     assert_same_rows(without_model(rows), base_by_brute_force([row.values() for row in texts]))
     held_out = [row for row in rows if row["held_out"]]
     ratio = sum(row["score"] for row in held_out) / sum(row["base_score"] for row in held_out)
-    assert 0.8 < ratio < 1.03
+    assert 0.8 < ratio < 1
 
 
 @pytest.mark.parametrize("frequent_words", [0, 10**6])
