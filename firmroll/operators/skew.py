@@ -106,7 +106,8 @@ class HotKeys:
         hashes = constant(list(self.loads), "array<bigint>")
         count_of = F.map_from_arrays(hashes, constant(counts, "array<int>"))
         salts = F.when(self._is_hot(), count_of[self._hash()])
-        salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts), F.lit(0))
+        hashable = [name for name, type_name in rows.dtypes if "map<" not in type_name]
+        salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *hashable), salts), F.lit(0))
         every_salt = F.sequence(F.lit(0), salts.otherwise(1) - 1)
         copied = lookup.withColumn("_salt", F.explode(every_salt))
         return rows.withColumn("_salt", salt).join(copied, [*self.keys, "_salt"], how).drop("_salt")

@@ -74,7 +74,10 @@ class DailyJob:
         return self._complete(run)
 
     def refresh(self, day: date) -> Run:
-        """Make a new run that only counts the ages of the published load up to ``day``."""
+        """Make a new run that only counts the ages of the published load up to ``day``.
+
+        Like any new run, it takes the place of one that has stopped.
+        """
         for last in runs(self.spark, self.path(stages.JOURNAL)):
             if last.is_published:
                 self._take_target_of(last)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from firmroll.functions.delimited import COMMA, SEMICOLON
 from firmroll.operators import inference, records
 from firmroll.plans import stages
-from firmroll.plans.inputs import archive_rows, bronze_places, line_rows, unnumbered_line_rows
+from firmroll.plans.inputs import (
+    archive_rows,
+    bronze_places,
+    has_csv_files,
+    line_rows,
+    unnumbered_line_rows,
+)
 from firmroll.sources import archives, bronze
 from firmroll.sources.layout import in_full_files
 from firmroll.sources.parquet import write_layer
@@ -47,8 +53,7 @@ def ingest_raw_layer(
 
     Fails without touching the layer if there is no such file.
     """
-    as_stored = unnumbered_line_rows(spark, tables_dir, for_parsing=False)
-    if not bronze.has_files(as_stored, COMMA.suffix):
+    if not has_csv_files(spark, tables_dir):
         raise bronze.NoBronzeFile(f"No bronze file of {tables_dir} ends in {COMMA.suffix}.")
     lines = unnumbered_line_rows(spark, tables_dir)
     return stages.write_raw(lines, output_path(spark, output_dir, stages.RAW)).rows

@@ -1,7 +1,7 @@
 """What the jobs read from ``tables_dir``.
 
 Each input is a Parquet table. Where that is missing, files or the daily job's own results stand in
-for it, so that every batch job can also be pointed at a landing folder or at a run's output.
+for it, so that the jobs can also be pointed at a landing folder or at a run's output.
 """
 
 from datetime import date
@@ -10,12 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.functions.delimited import COMMA
 from firmroll.operators import layers
 from firmroll.plans import journal, stages
 from firmroll.schema import REPORT_DAY
 from firmroll.sources import archives, bronze, storage
 from firmroll.sources.layout import spread
-from firmroll.sources.tables import read_table, table_path
+from firmroll.sources.tables import read_table, stream_table, table_path
 
 # The folder that stands in for each table.
 _STAND_INS = {
@@ -67,27 +68,45 @@ def bronze_places(spark: SparkSession, tables_dir: str) -> tuple[list[str], str
     raise bronze.NoBronzeFile(f"{tables_dir} has neither bronze files nor a table of their lines.")
 
 
+def has_csv_files(spark: SparkSession, tables_dir: str) -> bool:
+    """Whether any bronze file is a CSV file, be it an empty one."""
+    try:
+        folders, table = bronze_places(spark, tables_dir)
+    except bronze.NoBronzeFile:
+        return False
+    if any(bronze.Folder.listed(spark, folder, COMMA.suffix).file_count for folder in folders):
+        return True
+    return bool(table) and bronze.has_files(_line_table(spark, table), COMMA.suffix)
+
+
 def line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbered lines of the bronze files."""
     folders, table = bronze_places(spark, tables_dir)
     sources = [bronze.Folder.listed(spark, folder).numbered_lines() for folder in folders]
     if table:
-        sources.append(spark.read.parquet(table).select("file_name", "line_no", "line_bytes"))
+        sources.append(_line_table(spark, table))
     return reduce(DataFrame.union, sources)
 
 
-def unnumbered_line_rows(
-    spark: SparkSession, tables_dir: str, for_parsing: bool = True
-) -> DataFrame:
-    """The lines without their numbers, which cost a shuffle in a folder; spread ``for_parsing``."""
+def unnumbered_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines, spread for parsing, without the numbers that cost a shuffle in a folder."""
     folders, table = bronze_places(spark, tables_dir)
     sources = [bronze.Folder.listed(spark, folder).lines() for folder in folders]
     if table:
-        lines = spark.read.parquet(table).select("file_name", "line_bytes")
-        sources.append(spread(lines) if for_parsing else lines)
+        sources.append(spread(_line_table(spark, table).drop("line_no")))
     return reduce(DataFrame.union, sources)
 
 
+def line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered lines of the bronze files as they land."""
+    table = (spark, tables_dir, "bronze_lines")
+    if not (folder := _stand_in(*table)):
+        return spread(stream_table(*table), read_table(*table))
+    if storage.exists(spark, storage.join(tables_dir, stages.JOURNAL)):
+        raise bronze.NoBronzeFile(f"{tables_dir} is a run's output; no files land there.")
+    return bronze.Folder.listed(spark, folder, COMMA.suffix).line_stream()
+
+
 def layer_path(spark: SparkSession, folder: str, layer: str) -> str:
     """Where a layer lies: with the last run that was published, or else directly in ``folder``."""
     runs = journal.runs(spark, storage.join(folder, stages.JOURNAL))
@@ -129,6 +148,17 @@ def attempt_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stage_runs")
 
 
+def attempt_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measured attempts as they are logged."""
+    if folder := _stand_in(spark, tables_dir, "stage_runs"):
+        return journal.stream_measurements(spark, folder)
+    return stream_table(spark, tables_dir, "stage_runs")
+
+
+def _line_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(bronze.LINE_SCHEMA).parquet(path)
+
+
 def _extract_path(spark: SparkSession, tables_dir: str) -> str:
     if table := _table(spark, tables_dir, "establishments"):
         return table

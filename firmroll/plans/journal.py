@@ -1,7 +1,8 @@
 """The lasting record of the daily job's runs, from which a stopped run is resumed.
 
 Each run has a folder. An attempt at a stage leaves one small JSON file when it starts and another
-when its result is safely stored, so an attempt that was killed is known by the missing second file.
+when it is over; only if its result is safely stored does the second have an end time. An attempt
+that was killed gets its second file when the next one starts.
 """
 
 import json
@@ -23,8 +24,9 @@ from firmroll.operators.monitoring import ATTEMPT_KEY
 from firmroll.plans import stages
 from firmroll.schema import ATTEMPT_SCHEMA, STAGES
 from firmroll.sources import storage
+from firmroll.sources.tables import file_stream
 
-_RUN_FILE = "_run.json"
+_RUN_FILE, _BEGIN, _END = "_run.json", "begin", "end"
 _GOLD_STAGE = "transformar_dados"
 
 
@@ -106,6 +108,7 @@ class Run:
         names = [name for name in storage.list_names(spark, self.folder) if name != _RUN_FILE]
         last_files = {name.partition("-")[0]: name for name in names}
         self.attempts = [Attempt(**self._load(name)) for name in last_files.values()]
+        self._is_open = bool(names) and _BEGIN in names[-1]
 
     @classmethod
     def begin(
@@ -114,6 +117,7 @@ class Run:
         """Open the next run; ``settings`` say if it is ``strict`` and describe its ``target``."""
         taken = set()
         for earlier in runs(spark, folder):
+            earlier._close()
             # A run that stopped while it published may have switched some of the tables.
             if earlier.last_attempt(STAGES[-1]):
                 taken |= {earlier.slot, earlier.source_slot}
@@ -178,24 +182,27 @@ class Run:
 
     def attempt(self, task: str, stage: Callable[[], Outcome]) -> None:
         """Run and measure a stage. CPU and memory are those of this coordinating process."""
+        self._close()
         last = self.last_attempt(task)
         try_number = last.try_number + 1 if last else 1
         identity = (self.run_id, self.delivery.feed, task, try_number)
         opened = Attempt(*identity, inicio=_now(), cpu_inicio=0.0, mem_inicio=_resident_bytes())
         self.attempts.append(opened)
-        self._save("begin")
+        self._save(_BEGIN)
 
         wall, cpu = time.perf_counter(), time.process_time()
-        outcome = stage()
-        self.attempts[-1] = replace(
-            opened,
-            fim=_now(),
-            cpu_fim=100 * (time.process_time() - cpu) / (time.perf_counter() - wall),
-            mem_fim=_resident_bytes(),
-            size_bytes=self._size(outcome.path),
-            **asdict(outcome),
-        )
-        self._save("end")
+        try:
+            outcome = stage()
+            self.attempts[-1] = replace(
+                opened,
+                fim=_now(),
+                cpu_fim=100 * (time.process_time() - cpu) / (time.perf_counter() - wall),
+                mem_fim=_resident_bytes(),
+                size_bytes=self._size(outcome.path),
+                **asdict(outcome),
+            )
+        finally:
+            self._close()
 
     def measurements(self) -> DataFrame:
         """This run's attempts in the form of the ``stage_runs`` table."""
@@ -208,9 +215,14 @@ class Run:
     def _load(self, name: str) -> dict:
         return json.loads(storage.read_text(self.spark, storage.join(self.folder, name)))
 
+    def _close(self) -> None:
+        if self._is_open:
+            self._save(_END)
+
     def _save(self, event: str) -> None:
         path = storage.join(self.folder, f"{len(self.attempts):06d}-{event}.json")
         storage.create_text(self.spark, path, json.dumps(asdict(self.attempts[-1])))
+        self._is_open = event == _BEGIN
 
 
 def runs(spark: SparkSession, folder: str) -> Iterator[Run]:
@@ -224,6 +236,11 @@ def all_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return newest(entries, ATTEMPT_KEY, ["fim"])
 
 
+def stream_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """The attempts of a journal as a stream; each arrives once it is over."""
+    return file_stream(spark, ATTEMPT_SCHEMA).json(storage.join(folder, "*", f"*-{_END}.json"))
+
+
 def _run_ids(spark: SparkSession, folder: str) -> list[int]:
     return [int(name) for name in storage.list_names(spark, folder)]
 

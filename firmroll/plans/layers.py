@@ -7,13 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmroll.functions.delimited import COMMA
 from firmroll.operators import kpis, layers, mart, profile
 from firmroll.plans import stages
-from firmroll.plans.inputs import gold_rows, raw_rows, unnumbered_line_rows
+from firmroll.plans.inputs import gold_rows, has_csv_files, raw_rows, unnumbered_line_rows
 from firmroll.schema import REPORT_DAY
 from firmroll.session import concurrently
-from firmroll.sources import bronze
 from firmroll.sources.databases import Catalog, Target
 from firmroll.sources.layout import in_full_files, spread
 from firmroll.sources.parquet import write_by_state, write_layer
@@ -103,10 +101,9 @@ def publish_layer_tables(
         return [stages.RAW, stages.CLEAN, stages.GOLD]
 
     def bronze_layer() -> list[str]:
-        lines = partial(unnumbered_line_rows, spark, tables_dir)
-        if not bronze.has_files(lines(for_parsing=False), COMMA.suffix):
+        if not has_csv_files(spark, tables_dir):
             return []
-        stages.write_raw(lines(), join(folder, stages.BRONZE))
+        stages.write_raw(unnumbered_line_rows(spark, tables_dir), join(folder, stages.BRONZE))
         return [stages.BRONZE]
 
     names = [name for some in concurrently(spark, [bronze_layer, three_layers]) for name in some]

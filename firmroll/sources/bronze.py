@@ -20,6 +20,7 @@ from firmroll.functions.delimited import COMMA
 from firmroll.functions.measures import total
 from firmroll.session import shuffle_partitions
 from firmroll.sources.parquet import write_scratch
+from firmroll.sources.tables import file_stream
 from firmroll.sources.task_files import (
     line_blocks,
     list_files,
@@ -31,6 +32,9 @@ from firmroll.sources.task_files import (
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINE_SCHEMA = "file_name string, line_no bigint, line_bytes binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _LEAST_TASK_BYTES = 32 * 1024**2
 
 # A file that Spark's reader would pass over is read in splits of this size.
@@ -109,6 +113,31 @@ class Folder:
         line_no = (F.col("offset") + F.col("rank")).alias("line_no")
         return ranked.join(offsets, split).select("file_name", line_no, "line_bytes")
 
+    def line_stream(self) -> DataFrame:
+        """The numbered lines of the files that are there and of each that lands, as a stream.
+
+        One task counts its way through a file, and its blocks are then dealt out to be parsed. A
+        stream cannot see hidden files, so it refuses to start rather than pass over them.
+        """
+        if self.hidden is not None:
+            raise ValueError(f"A stream cannot read {self.hidden.first().path}; rename it.")
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+                (system, path), name, line_no = open_file_system(uri), uri.rpartition("/")[2], 1
+                with io.BufferedReader(system.open_input_file(path)) as file:
+                    for block in line_blocks(file):
+                        yield pa.record_batch(
+                            [[name], [line_no], [block]], ["file_name", "line_no", "block"]
+                        )
+                        line_no += block.count(b"\n") + 1
+
+        reader = file_stream(self.spark, _FILE_SCHEMA).option("pathGlobFilter", f"*{self.suffix}")
+        files = reader.load(self.path, "binaryFile").select("path")
+        blocks = files.mapInArrow(read, "file_name string, line_no bigint, block binary")
+        lines = _without_line_ends(split_blocks(blocks.repartition("file_name", "line_no")))
+        return lines.withColumn("line_no", F.col("line_no") + F.col("place")).drop("place")
+
     def _scan(self) -> DataFrame:
         # The text source hands over a line's bytes undecoded, whatever their encoding.
         text = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=f"*{self.suffix}")
@@ -120,11 +149,14 @@ class Folder:
         )
         if self.hidden is not None:
             lines = lines.union(_hidden_lines(self.hidden).select(*lines.columns))
-        # In the other dialect a field may hold line ends, so its parser deals with them.
-        line, is_csv = F.col("line_bytes"), F.col("file_name").endswith(COMMA.suffix)
-        return lines.withColumn(
-            "line_bytes", F.when(is_csv, without_carriage_return(line)).otherwise(line)
-        )
+        return _without_line_ends(lines)
+
+
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    """In the other dialect a field may hold line ends, so there they are left to the parser."""
+    line, is_csv = F.col("line_bytes"), F.col("file_name").endswith(COMMA.suffix)
+    bare = F.when(is_csv, without_carriage_return(line)).otherwise(line)
+    return lines.withColumn("line_bytes", bare)
 
 
 def _hidden_lines(files: DataFrame) -> DataFrame:

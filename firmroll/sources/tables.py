@@ -1,6 +1,8 @@
 """The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from firmroll.sources import storage
 
@@ -30,5 +32,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, **batch_limit:
     if not storage.is_folder(spark, path):
         # The file source takes folders and patterns only; this pattern matches the one file.
         path = table_path(tables_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
-    return reader.options(**_NO_AGE_LIMIT, **(batch_limit or DEFAULT_BATCH_LIMIT)).parquet(path)
+    schema = read_table(spark, tables_dir, name).schema
+    return file_stream(spark, schema, **batch_limit).parquet(path)
+
+
+def file_stream(
+    spark: SparkSession, schema: StructType | str, **batch_limit: str
+) -> DataStreamReader:
+    """A reader of a stream of files for which no file is too old and no batch too large."""
+    limits = batch_limit or DEFAULT_BATCH_LIMIT
+    return spark.readStream.schema(schema).options(**_NO_AGE_LIMIT, **limits)

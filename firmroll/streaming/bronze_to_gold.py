@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firmroll.operators import layers, records
+from firmroll.plans.inputs import line_stream
 from firmroll.schema import REPORT_DAY
 from firmroll.sources import archives, storage
-from firmroll.sources.layout import spread
+from firmroll.sources.bronze import LINE_SCHEMA
 from firmroll.sources.snapshots import Snapshot
-from firmroll.sources.tables import read_table, stream_table
+from firmroll.sources.tables import stream_table
 from firmroll.streaming.batches import apply_batches, checkpointed
 
 log = logging.getLogger(__name__)
 
 _ROWS, _REJECTS = "rows", "rejects"
 _ORIGIN = ("archive_name", "member_no", "file_name", "line_no")
-_LINE_SCHEMA = "file_name string, line_no bigint, line_bytes binary"
 
 
 def stream_bronze_to_gold(
@@ -26,8 +26,7 @@ def stream_bronze_to_gold(
 ) -> DataFrame:
     """Append a gold row, with its file and line number, for each new line of a CSV file."""
     folder = storage.output_path(spark, output_dir, "gold_stream")
-    table = (spark, tables_dir, "bronze_lines")
-    start(spread(stream_table(*table), read_table(*table)), folder, as_of).awaitTermination()
+    start(line_stream(spark, tables_dir), folder, as_of).awaitTermination()
     return read(spark, folder)
 
 
@@ -84,7 +83,7 @@ def start(lines: DataFrame, folder: str, as_of: date, every: str | None = None)
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The gold rows so far."""
     # Stated rather than read from a file, because there may be none yet.
-    schema = _to_gold(spark.read.schema(_LINE_SCHEMA).parquet(), REPORT_DAY).schema
+    schema = _to_gold(spark.read.schema(LINE_SCHEMA).parquet(), REPORT_DAY).schema
     return spark.read.schema(schema).parquet(storage.join(folder, _ROWS))
 
 

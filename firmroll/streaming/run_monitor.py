@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from firmroll.functions.measures import count_rows, sums
 from firmroll.operators.monitoring import ATTEMPT_ORDER
 from firmroll.operators.skew import salted_join
+from firmroll.plans.inputs import attempt_stream
 from firmroll.sources.snapshots import Snapshot
 from firmroll.sources.storage import output_path
-from firmroll.sources.tables import stream_table
 from firmroll.streaming.batches import apply_batches, first_deliveries
 
 _BOARD, _OPEN_FAILURES = "board", "open_failures"
@@ -21,7 +21,7 @@ def stream_run_monitor(
 ) -> DataFrame:
     """Enter new stage attempts on the board: totals, last success and the failures since."""
     folder = output_path(spark, output_dir, "run_monitor")
-    start(stream_table(spark, tables_dir, "stage_runs"), folder).awaitTermination()
+    start(attempt_stream(spark, tables_dir), folder).awaitTermination()
     return read(spark, folder)
 
 

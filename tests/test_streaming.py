@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from firmroll.jobs import JOBS
 from firmroll.plans.daily import daily_registry_run
-from firmroll.schema import REPORT_DAY
+from firmroll.plans.journal import Delivery, Outcome, Run
+from firmroll.schema import NOT_INFORMED, REPORT_DAY
 from firmroll.sources.snapshots import ChangedExtract
 from firmroll.sources.tables import stream_table
 from firmroll.streaming import bronze_to_gold, daily_intake, deactivation_alerts, state_kpis
@@ -153,3 +154,35 @@ def test_tables_that_are_behind_their_checkpoint_are_refused(spark, tmp_path):
     add_file(tables_dir, UPDATES, [update(1, 0)])
     with pytest.raises(StreamingQueryException, match="does not belong"):
         daily_intake.stream_daily_intake(spark, tables_dir, str(output_dir))
+
+
+def test_a_stream_follows_a_folder_of_csv_files_and_passes_over_none(spark, tmp_path):
+    (folder := tmp_path / "bronze").mkdir()
+    for name in ("a 1.csv", "b.csv"):
+        (folder / name).write_bytes(f"{csv_line(1)}\r\n\r\n{csv_line(2)}".encode())
+        gold = bronze_to_gold.stream_bronze_to_gold(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = [(name, line, NOT_INFORMED) for name in ("a 1.csv", "b.csv") for line in (1, 3)]
+    assert values_of(gold, "file_name", "line_no", "data_situacao_especial") == expected
+    (folder / "_c.csv").write_text(csv_line(3))
+    with pytest.raises(ValueError, match="_c.csv"):
+        bronze_to_gold.stream_bronze_to_gold(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_the_monitor_follows_a_journal_with_failed_and_killed_attempts(spark, tmp_path):
+    def begin():
+        return Run.begin(
+            spark, str(tmp_path / "journal"), Delivery(), REPORT_DAY, strict=False, target={}
+        )
+
+    def board():
+        rows = JOBS["stream_run_monitor"](spark, str(tmp_path), str(tmp_path / "out"))
+        return values_of(rows, "attempts", "failed", "last_records")
+
+    for _ in range(2):
+        with pytest.raises(ZeroDivisionError):
+            begin().attempt("extract_bronze", lambda: 1 / 0)
+    # As if the second process had been killed before it could note its failure.
+    next(tmp_path.glob("journal/000002/*-end.json")).unlink()
+    assert board() == [(1, 1, None)]
+    begin().attempt("extract_bronze", lambda: Outcome(7))
+    assert board() == [(3, 2, 7)]
