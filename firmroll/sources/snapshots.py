@@ -52,8 +52,7 @@ class Snapshot:
         self.batch_id: int = state["batch_id"]
         self.origin: str | None = state.get("origin")
         self._tables: dict[str, dict] = state["tables"]
-        # What this object has written, each with the last commit that needs it.
-        self._written: dict[str, int] = {}
+        self._own = storage.OwnPaths(spark)
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -113,16 +112,10 @@ class Snapshot:
         """Show all changes since the last commit to other readers, in one step."""
         number, batch_id = self.number + 1, self.batch_id if batch_id is None else batch_id
         state = dict(number=number, batch_id=batch_id, origin=self.origin, tables=self._tables)
-        commit = self._path(_COMMITS, f"{number:012d}.json")
+        commit = self._own.claim(self._path(_COMMITS, f"{number:012d}.json"), number)
         storage.create_text(self.spark, commit, json.dumps(state))
         self.number, self.batch_id = number, batch_id
-
-        own_and_used = self._used_folders() & self._written.keys()
-        self._written |= dict.fromkeys([commit, *own_and_used], number)
-        for path, needed in list(self._written.items()):
-            if needed <= number - KEPT_COMMITS:
-                storage.discard(self.spark, path)
-                del self._written[path]
+        self._own.expire(number, self._used_folders(), KEPT_COMMITS)
 
     def unused_folders(self) -> list[str]:
         """What earlier writers and stopped changes left behind, for a retention job to remove."""
@@ -147,8 +140,7 @@ class Snapshot:
         if keys := self._tables[table].get("keys"):
             rows = rows.withColumn(_BUCKET, _bucket(keys)).sortWithinPartitions(_BUCKET)
         name = f"{self.number + 1:012d}-{uuid4().hex}"
-        written = write_layer(rows, self._path(table, name))
-        self._written[written.path] = self.number + 1
+        written = write_layer(rows, self._own.claim(self._path(table, name), self.number + 1))
         if written.row_count:
             self._tables[table]["folders"][name] = written.row_count
         return written.rows.drop(_BUCKET)

@@ -112,10 +112,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder that the caller itself has named and written in this run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+class OwnPaths:
+    """The files and folders that one writer makes, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._last_needed = spark, {}
+
+    def claim(self, path: str, step: int) -> str:
+        """Note a path that is about to be written in a numbered step; it must not exist yet."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        self._last_needed[path] = step
+        return path
+
+    def expire(self, step: int, in_use: set[str], kept_steps: int) -> None:
+        """Remove the claimed paths that have not been in use for ``kept_steps`` steps."""
+        self._last_needed |= dict.fromkeys(in_use & self._last_needed.keys(), step)
+        for path, needed in list(self._last_needed.items()):
+            if needed <= step - kept_steps:
+                system, location = _locate(self._spark, path)
+                system.delete(location, True)
+                del self._last_needed[path]
 
 
 def _unused_path(spark: SparkSession, kind: str) -> str:
