@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from firmroll.llm import decontamination, line_dedup, near_dedup, packing, quality
 from firmroll.llm.corpus import read_texts
 from firmroll.llm.vocabulary import read_pieces
-from firmroll.sources.parquet import write_layer
 from firmroll.sources.storage import join, scratch_path
 from firmroll.sources.tables import read_table
 
@@ -52,10 +51,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``; each is stored as Parquet and read back by the next.
 
-    The results lie below ``output_dir`` under the stages' names. Without it they lie in the
-    cluster's shared folder until the session ends.
+    The results lie below ``output_dir`` under the stages' names, which must be free. Without it
+    they lie in the cluster's shared folder until the session ends.
     """
     folder, docs = output_dir or scratch_path(spark, "corpus"), read_texts(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_layer(stage(spark, docs, sf_dir), join(folder, name)).rows
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(join(folder, name))
+        docs = spark.read.schema(result.schema).parquet(join(folder, name))
     return docs
