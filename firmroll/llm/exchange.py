@@ -15,7 +15,7 @@ Model = TypeVar("Model")
 # An array travels in parts of this many numbers, and a part that is all zeros does not travel.
 _PART_SIZE = 8192
 
-# The first of two rounds of additions gathers the parts of this many tasks in one place.
+# The first of two steps of additions gathers the parts of this many tasks in one place.
 _TASKS_PER_LANE = 1024
 
 _PARTS = pa.schema([("part", pa.int32()), ("values", pa.binary())])
@@ -33,7 +33,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the flat arrays of ``size`` numbers that ``summarize`` makes of each task's rows.
 
-    Executors do the additions, part by part and in two rounds. Only the sum comes back, so what
+    Executors do the additions, part by part and in two steps. Only the sum comes back, so what
     the caller receives does not grow with the number of tasks. Tasks without rows add nothing.
     """
 

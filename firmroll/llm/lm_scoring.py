@@ -1,7 +1,7 @@
 """Scoring documents by a self-attention language model that is trained on the corpus itself.
 
-Training is local SGD: in each round every task goes on from the same model with its own
-documents, and the results are averaged. Every training document takes part in exactly one round.
+Training is local SGD: in each phase every task goes on from the same model with its own
+documents, and the results are averaged. Every training document takes part in exactly one phase.
 The same files give the same model; dealt into other tasks, they give one that is as good.
 """
 
@@ -36,9 +36,9 @@ FOLDS = 10
 # goes several times through a smaller one.
 _BURN_IN_TOKENS, _BURN_IN_SHARE, _BURN_IN_EPOCHS, _BURN_IN_RATE = 2_000_000, 1 / 4, 3, 0.025
 
-# The rounds after that: the share of the corpus that has been seen when each ends, its learning
+# The phases after that: the share of the corpus that has been seen when each ends, its learning
 # rate, and whether it still moves the embeddings, which is the costliest part of a step.
-_ROUNDS = ((1 / 8, 0.005, True), (1, 0.002, False))
+_PHASES = ((1 / 8, 0.005, True), (1, 0.002, False))
 
 
 def score_documents(
@@ -89,15 +89,15 @@ def train(encoded: DataFrame, size: int, tokens: int) -> AttentionModel:
     epochs = min(_BURN_IN_EPOCHS, round(_BURN_IN_TOKENS / (seen * tokens)))
     # Copies go in once, or one text that is repeated without end could flood the single task.
     first = encoded.where(lot < seen).select("ids").distinct().repartition(1)
-    model = _round(first.sortWithinPartitions(F.hash("ids")), model, _BURN_IN_RATE, True, epochs)
-    for until, rate, embed in _ROUNDS:
+    model = _phase(first.sortWithinPartitions(F.hash("ids")), model, _BURN_IN_RATE, True, epochs)
+    for until, rate, embed in _PHASES:
         if until > seen:
             rows = encoded.where((lot >= seen) & (lot < until)).select("ids")
-            model, seen = _round(rows, model, rate, embed), until
+            model, seen = _phase(rows, model, rate, embed), until
     return model
 
 
-def _round(
+def _phase(
     rows: DataFrame, model: AttentionModel, rate: float, embed: bool, epochs: int = 1
 ) -> AttentionModel:
     """The mean, weighted by tokens, of the models that the tasks make of ``model``."""

@@ -4,9 +4,9 @@
 2. The retained values are inverted. Two sketches that overlap enough must share one of the
    rarest few values of each, so a node stays only in those lists, and most stay in none.
 3. Nodes of the same lists are compared in blocks of bounded size, inside tasks. A task returns
-   a spanning forest and never the pairs, so this round is linear however large a group is.
+   a spanning forest and never the pairs, so this pass is linear however large a group is.
 4. Where a list still holds nodes that are neither connected nor compared, their blocks meet in
-   a second round. No list is cut, and blocks of one group are never compared with each other.
+   a second pass. No list is cut, and blocks of one group are never compared with each other.
 
 Only near misses of a very large group cost more than linear work, since each block of them has
 to meet each block of the group.
