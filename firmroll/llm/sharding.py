@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firmroll.functions.measures import count_rows
 from firmroll.operators.skew import lookup_join
+from firmroll.session import shuffle_partitions
 from firmroll.sources import storage
 from firmroll.sources.parquet import write_scratch
 
@@ -77,7 +78,7 @@ def build_directory(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
-    """``shard`` and ``document``, the input row as a struct, for the rows that it was built from.
+    """Each row that the directory was built from, as the struct ``document`` with its shard.
 
     The directory is laid out as a table indexed by the first bits of the hash, in which a
     shallow bucket fills several slots. It gets about as many slots as there are shards; the rare
@@ -92,7 +93,7 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
     hashed = docs.select(F.struct("*").alias("document"), _hash(docs).alias("hash"))
     slotted = hashed.withColumn("slot", _first_bits("hash", F.lit(index_bits)))
     found = lookup_join(slotted, index, ["slot"]).where(_first_bits("hash", depth) == prefix)
-    return found.select("shard", "document")
+    return found.select("shard", "depth", "prefix", "document")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> Shards:
@@ -103,8 +104,12 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> Shards
     """
     spark, directory = docs.sparkSession, build_directory(docs, limit)
     folder = _folder_column(docs.columns)
-    flat = assign_shards(docs, directory).select(F.col("shard").alias(folder), "document.*")
-    ordered = flat.repartition(folder).sortWithinPartitions(folder, _hash(flat))
+    # Each task gets an equal stretch of the hashes. Dealt by name, several shards would collide.
+    tasks = shuffle_partitions(spark)
+    task = F.floor(F.col("prefix") / F.pow(2, "depth") * tasks).cast("int")
+    dealt = assign_shards(docs, directory).repartitionById(tasks, task)
+    flat = dealt.select(F.col("shard").alias(folder), "document.*")
+    ordered = flat.sortWithinPartitions(folder, _hash(flat))
     ordered.write.partitionBy(folder).parquet(storage.join(path, _SHARDS), compression="zstd")
     directory.write.parquet(storage.join(path, _DIRECTORY))
 
