@@ -17,7 +17,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from firmroll.llm.adam import Adam, carve
-from firmroll.llm.words import ranges, segment_sums
+from firmroll.llm.words import segment_sums
 
 # Windows of WINDOW tokens begin every STRIDE tokens. Only the last STRIDE positions of a window
 # are scored, so each token is scored once, and with more than the overlap as its context.
@@ -89,9 +89,10 @@ def cut_windows(tokens: np.ndarray, bounds: np.ndarray, padding: int) -> Windows
     counts = -(-lengths // STRIDE)
     spans = _OVERLAP + 1 + counts * STRIDE
     starts = np.cumsum(spans) - spans
-    padded = np.full(spans.sum() + WINDOW + 1, padding, np.int32)
-    padded[ranges(starts + _OVERLAP + 1, lengths)] = tokens
-    done = ranges(np.zeros_like(counts), counts) * STRIDE
+    padded = np.full(spans.sum() + WINDOW + 1, padding, tokens.dtype)
+    for start, sequence in zip(starts + _OVERLAP + 1, np.split(tokens, bounds[1:-1])):
+        padded[start : start + len(sequence)] = sequence
+    done = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * STRIDE
     rows = sliding_window_view(padded, WINDOW + 1)[np.repeat(starts, counts) + done]
     return Windows(rows, np.arange(STRIDE) < (np.repeat(lengths, counts) - done)[:, None])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firmroll.llm.attention import AttentionModel, Trainer
 from firmroll.llm.corpus import is_held_out
 from firmroll.llm.exchange import share, sum_over_tasks
-from firmroll.llm.subwords import SubwordEncoder
+from firmroll.llm.subwords import SubwordEncoder, id_type
 from firmroll.llm.unigrams import (
     FREQUENT_WORDS,
     SLICE_BYTES,
@@ -120,7 +120,7 @@ def _encode(
     texts: DataFrame, pieces: Sequence[bytes], frequent: FrequentWords
 ) -> DataFrame:
     """Replace each ``text`` with its packed subword ``ids``, their number and its unigram tally."""
-    shared, id_type = share(texts.sparkSession, (pieces, frequent)), _id_type(len(pieces) + 1)
+    shared = share(texts.sparkSession, (pieces, frequent))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -130,7 +130,7 @@ def _encode(
                 encoder = SubwordEncoder(own_pieces)
             words = split_words(batch["text"], lower=True)
             ids, bounds = encoder.encode(words)
-            packed = [each.tobytes() for each in np.split(ids.astype(id_type), bounds[1:-1])]
+            packed = [each.tobytes() for each in np.split(ids, bounds[1:-1])]
             kept = {name: batch[name] for name in ("doc_id", "held_out")}
             subwords = {"ids": packed, "n_subwords": np.diff(bounds)}
             yield pa.record_batch(kept | subwords | own_words.tally(words))
@@ -152,12 +152,8 @@ def _score(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     return rows.mapInArrow(score, rows.drop("ids").withColumn("score", F.lit(0.0)).schema)
 
 
-def _id_type(size: int) -> np.dtype:
-    return np.min_scalar_type(size - 1)
-
-
 def _unpack(packed: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of some texts in a row, and the bounds between the texts."""
-    lengths = pc.binary_length(packed).to_numpy() // _id_type(size).itemsize
-    ids = np.frombuffer(b"".join(packed.to_pylist()), _id_type(size))
+    lengths = pc.binary_length(packed).to_numpy() // id_type(size).itemsize
+    ids = np.frombuffer(b"".join(packed.to_pylist()), id_type(size))
     return ids, np.append(0, np.cumsum(lengths))

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
-from firmroll.llm.words import Words, ranges
+from firmroll.llm.words import Words
 
 # Pairs are merged within a word and its leading space. A very long word is merged part by part,
 # which keeps the time linear and loses none of it.
@@ -21,7 +22,7 @@ class SubwordEncoder:
             "subwords", pat_str=_CHUNK, mergeable_ranks=ranks, special_tokens={}
         )
         self.piece_bytes = np.array([len(piece) for piece in pieces])
-        self.end = len(pieces)
+        self.end, self.id_type = len(pieces), id_type(len(pieces) + 1)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts.
@@ -30,11 +31,20 @@ class SubwordEncoder:
         """
         spelled = b" ".join([b"", *words.distinct.to_numpy(zero_copy_only=False)])
         readable = spelled.decode(errors="replace")
-        pieces = self.encoding.encode_to_numpy(readable, disallowed_special=()).astype(np.int32)
+        pieces = self.encoding.encode_to_numpy(readable, disallowed_special=())
         spaces = np.flatnonzero(np.frombuffer(readable.encode(), np.uint8) == ord(" "))
         firsts = np.searchsorted(np.cumsum(self.piece_bytes[pieces]), spaces, "right")
-        counts = np.diff(firsts, append=len(pieces))
 
-        tokens = pieces[ranges(firsts[words.ids], counts[words.ids])]
-        ends = np.cumsum(words.totals(counts))
-        return np.insert(tokens, ends, self.end), np.append(0, ends + np.arange(len(ends)) + 1)
+        # The end is spelled like one more word.
+        offsets = np.append(firsts, [len(pieces), len(pieces) + 1])
+        spellings = pa.ListArray.from_arrays(
+            offsets, np.append(pieces, self.end).astype(self.id_type)
+        )
+        ids = spellings.take(np.insert(words.ids, words.bounds[1:], len(firsts)))
+        bounds = ids.offsets.to_numpy()[words.bounds + np.arange(len(words.bounds))]
+        return ids.values.to_numpy(), bounds.astype(np.int64)
+
+
+def id_type(size: int) -> np.dtype:
+    """The smallest type that holds the ids below ``size``."""
+    return np.min_scalar_type(size - 1)

@@ -65,9 +65,3 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     filled = np.diff(bounds) > 0
     sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=sums.dtype)
     return sums
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its length, one run after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
