@@ -19,7 +19,6 @@ from firmroll.llm.exchange import share, sum_over_tasks
 from firmroll.llm.subwords import SubwordEncoder, id_type
 from firmroll.llm.unigrams import (
     FREQUENT_WORDS,
-    SLICE_BYTES,
     TALLY_TYPE,
     FrequentWords,
     base_scores,
@@ -124,7 +123,7 @@ def _encode(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             if encoder is None:
                 own_pieces, own_words = shared()
                 encoder = SubwordEncoder(own_pieces)
@@ -134,6 +133,8 @@ def _encode(
             kept = {name: batch[name] for name in ("doc_id", "held_out")}
             subwords = {"ids": packed, "n_subwords": np.diff(bounds)}
             yield pa.record_batch(kept | subwords | own_words.tally(words))
+        # The worker goes on to train in NumPy, which cannot use what Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
 
     schema = f"doc_id bigint, held_out boolean, ids binary, n_subwords bigint, {TALLY_TYPE}"
     return texts.mapInArrow(encode, schema)

@@ -25,9 +25,6 @@ SMOOTHING = 0.1
 # At most so many words, of at most so many bytes each, are sent to every task.
 FREQUENT_WORDS, _LONGEST_FREQUENT_WORD = 1_000_000, 32
 
-# The more text is counted at once, the fewer partial counts leave Python.
-SLICE_BYTES = 16 * 1024**2
-
 # No word is empty, so the empty word can stand for the end of a text.
 _END = b""
 
@@ -69,11 +66,12 @@ def count_words(
     """The stored ``word`` and ``count`` of the rare tokens of ``text``, and the frequent ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=SLICE_BYTES):
+        for batch in slices(batches):
             words = split_words(batch["text"], lower=True)
             counts = np.bincount(words.ids, minlength=len(words.distinct))
             yield pa.record_batch({"word": words.distinct, "count": counts})
             yield pa.record_batch({"word": [_END], "count": [batch.num_rows]})
+        pa.default_memory_pool().release_unused()
 
     word, times = F.col("word"), F.col("count")
     partial = texts.select("text").mapInArrow(count, "word binary, count bigint")
