@@ -46,8 +46,10 @@ class FrequentWords:
 
         ``gain`` is how much better the known tokens score than unknown ones would.
         """
-        places = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        counts = np.append(self.counts, 0)[places]
+        # Arrow hashes the second argument anew in every call, so that is the shorter list.
+        places = pc.index_in(self.words, words.distinct).fill_null(-1).to_numpy()
+        counts = np.zeros(len(words.distinct), np.int64)
+        counts[places[places >= 0]] = self.counts[places >= 0]
         is_rare = counts == 0
         n_rare = words.totals(is_rare)
         rare = words.distinct.take(words.ids[is_rare[words.ids]])
