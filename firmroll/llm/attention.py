@@ -130,7 +130,8 @@ class AttentionModel:
         return carve(self._shapes(), self.state)
 
     def smoothed_counts(self) -> np.ndarray:
-        joint = self.weights()["joint"]
+        # Rounding in a mean of changes can take a share that is all but gone below zero.
+        joint = np.maximum(self.weights()["joint"], 0)
         return joint * max(self.seen, 1) + _PRIOR_COUNT * (joint.sum(axis=0) + 1e-6)
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:

@@ -29,37 +29,42 @@ def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
 
 
 def sum_over_tasks(
-    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    sent_as: type[np.floating] = np.float64,
 ) -> np.ndarray:
     """The sum of the flat arrays of ``size`` numbers that ``summarize`` makes of each task's rows.
 
     Executors do the additions, part by part and in two steps. Only the sum comes back, so what
     the caller receives does not grow with the number of tasks. Tasks without rows add nothing.
+    The numbers travel in the type ``sent_as`` and are always added in double precision.
     """
 
     def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            values = summarize(chain([first], batches)).astype(np.float64)
-            yield from _send(dict(enumerate(np.split(values, range(_PART_SIZE, size, _PART_SIZE)))))
+            values = summarize(chain([first], batches))
+            parts = np.split(values, range(_PART_SIZE, size, _PART_SIZE))
+            yield from _send(dict(enumerate(parts)), sent_as)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, packed in zip(batch["part"].to_pylist(), batch["values"]):
+                values = np.frombuffer(packed.as_buffer(), sent_as)
+                sums[part] = np.add(sums.get(part, 0), values, dtype=np.float64)
+        return _send(sums, sent_as)
 
     lane = (F.spark_partition_id() / _TASKS_PER_LANE).cast("int")
     parts = rows.mapInArrow(in_parts, _PARTS_TYPE).withColumn("lane", lane)
-    by_lane = parts.repartition("part", "lane").mapInArrow(_add, _PARTS_TYPE)
+    by_lane = parts.repartition("part", "lane").mapInArrow(add, _PARTS_TYPE)
     total = np.zeros(size)
-    for part, values in by_lane.repartition("part").mapInArrow(_add, _PARTS_TYPE).collect():
-        total[part * _PART_SIZE : (part + 1) * _PART_SIZE] = np.frombuffer(values)
+    for part, values in by_lane.repartition("part").mapInArrow(add, _PARTS_TYPE).collect():
+        total[part * _PART_SIZE : (part + 1) * _PART_SIZE] = np.frombuffer(values, sent_as)
     return total
 
 
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = {}
-    for batch in batches:
-        for part, values in zip(batch["part"].to_pylist(), batch["values"]):
-            sums[part] = sums.get(part, 0) + np.frombuffer(values.as_buffer())
-    return _send(sums)
-
-
-def _send(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _send(parts: dict[int, np.ndarray], sent_as: type[np.floating]) -> Iterator[pa.RecordBatch]:
     for part, values in parts.items():
         if values.any():
-            yield pa.record_batch([[part], [values.tobytes()]], schema=_PARTS)
+            yield pa.record_batch([[part], [values.astype(sent_as).tobytes()]], schema=_PARTS)

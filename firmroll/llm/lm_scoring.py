@@ -99,25 +99,29 @@ def train(encoded: DataFrame, size: int, tokens: int) -> AttentionModel:
 def _phase(
     rows: DataFrame, model: AttentionModel, rate: float, embed: bool, epochs: int = 1
 ) -> AttentionModel:
-    """The mean, weighted by tokens, of the models that the tasks make of ``model``."""
+    """The mean, weighted by tokens, of the models that the tasks make of ``model``.
+
+    A task sends its changes rather than its model, so weights that stood still do not travel.
+    """
     shared, size = share(rows.sparkSession, model), model.size
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        trainer = Trainer(shared())
+        start = shared()
+        trainer = Trainer(start)
         for batch in slices(batches, "ids"):
             for _ in range(epochs):
                 trainer.learn(*_unpack(batch["ids"], size), rate, embed)
-        return np.append(trainer.result().state, 1.0) * trainer.tokens
+        changes = trainer.result().state - start.state
+        return np.append(changes, np.float32(1)) * np.float32(trainer.tokens)
 
-    total = sum_over_tasks(rows, learn, len(model.state) + 1)
+    total = sum_over_tasks(rows, learn, len(model.state) + 1, np.float32)
     if not total[-1]:
         return model
-    return AttentionModel(size, total[:-1] / total[-1], model.seen + int(total[-1]) // epochs)
+    state = model.state + total[:-1] / total[-1]
+    return AttentionModel(size, state, model.seen + int(total[-1]) // epochs)
 
 
-def _encode(
-    texts: DataFrame, pieces: Sequence[bytes], frequent: FrequentWords
-) -> DataFrame:
+def _encode(texts: DataFrame, pieces: Sequence[bytes], frequent: FrequentWords) -> DataFrame:
     """Replace each ``text`` with its packed subword ``ids``, their number and its unigram tally."""
     shared = share(texts.sparkSession, (pieces, frequent))
 
