@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmroll.session import shuffle_partitions
+
 Model = TypeVar("Model")
 
 # An array travels in parts of this many numbers, and a part that is all zeros does not travel.
@@ -57,9 +59,13 @@ def sum_over_tasks(
 
     lane = (F.spark_partition_id() / _TASKS_PER_LANE).cast("int")
     parts = rows.mapInArrow(in_parts, _PARTS_TYPE).withColumn("lane", lane)
-    by_lane = parts.repartition("part", "lane").mapInArrow(add, _PARTS_TYPE)
+    # The parts are dealt in turn. They are so few that a hash would give some tasks several.
+    tasks = shuffle_partitions(rows.sparkSession)
+    turn = F.col("lane") * -(-size // _PART_SIZE) + F.col("part")
+    by_lane = parts.repartitionById(tasks, turn % tasks).mapInArrow(add, _PARTS_TYPE)
+    by_part = by_lane.repartition("part").mapInArrow(add, _PARTS_TYPE)
     total = np.zeros(size)
-    for part, values in by_lane.repartition("part").mapInArrow(add, _PARTS_TYPE).collect():
+    for part, values in by_part.collect():
         total[part * _PART_SIZE : (part + 1) * _PART_SIZE] = np.frombuffer(values, sent_as)
     return total
 
