@@ -24,13 +24,13 @@ from firmroll.llm.words import segment_sums
 WINDOW, STRIDE = 16, 12
 _OVERLAP = WINDOW - STRIDE
 
-_WIDTH, _CLASSES = 16, 32
+_WIDTH, _CLASSES = 16, 64
 
 # So many windows are worked on at once; their arrays then stay in the processor's cache.
 _BATCH_WINDOWS = 256
 
 # Training begins with batches this small and adds a window for every so many tokens seen.
-_FIRST_BATCH_WINDOWS, _TOKENS_PER_WINDOW = 24, 16_384
+_FIRST_BATCH_WINDOWS, _TOKENS_PER_WINDOW = 64, 16_384
 
 # The learning rate rises over the first steps. Else one class may take all before any has learned.
 _WARM_UP_STEPS = 60
@@ -57,8 +57,7 @@ _WEIGHT_DECAY = 0.1
 _SHAPES = {
     "match": (_WIDTH, _WIDTH),
     "distance": (WINDOW,),
-    "from_token": (_WIDTH, _CLASSES),
-    "from_context": (_WIDTH, _CLASSES),
+    "output": (2 * _WIDTH, _CLASSES),
 }
 
 # How far each key lies before each query; negative for the future, which the mask hides.
@@ -80,6 +79,7 @@ class _Pass(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
+    features: np.ndarray
     odds: np.ndarray
 
 
@@ -141,8 +141,8 @@ class AttentionModel:
         random, shapes = np.random.default_rng(0), self._shapes()
         state = random.standard_normal(sum(map(prod, shapes.values())), np.float32)
         weights = carve(shapes, state)
-        spreads = {"match": 0.02, "distance": 0, "from_token": 0.3, "from_context": 0.3}
-        for name, spread in (spreads | {"embeddings": 0.3}).items():
+        spreads = {"match": 0.02, "distance": 0, "output": 0.3, "embeddings": 0.3}
+        for name, spread in spreads.items():
             weights[name] *= spread
         weights["joint"][:] = 1 / weights["joint"].size
         return state
@@ -218,11 +218,11 @@ class _Rows:
 
     def __init__(self, table: np.ndarray):
         self.table, self.pairs = table, table.view(np.complex64).ravel()
-        self.cells = np.arange(len(self.pairs)).reshape(len(table), -1)
+        self.columns = np.arange(table.shape[1] // 2)
 
     def add(self, rows: np.ndarray, values: np.ndarray) -> None:
-        cells = self.cells.take(rows, axis=0).ravel()
-        np.add.at(self.pairs, cells, values.view(np.complex64).ravel())
+        cells = rows.astype(np.intp)[:, None] * len(self.columns) + self.columns
+        np.add.at(self.pairs, cells.ravel(), values.view(np.complex64).ravel())
 
 
 def forward(weights: dict[str, np.ndarray], rows: np.ndarray) -> _Pass:
@@ -235,9 +235,9 @@ def forward(weights: dict[str, np.ndarray], rows: np.ndarray) -> _Pass:
     attention *= np.exp2(weights["distance"])[_DISTANCES] * _VISIBLE
     attention = _scaled(attention, 1 / _row_sums(attention))
     context = (attention @ inputs).reshape(-1, _WIDTH)
-    logits = last @ weights["from_token"]
-    logits += context @ weights["from_context"]
-    return _Pass(inputs, keys, last, queries, attention, context, _powers(logits))
+    features = np.hstack([last, context])
+    odds = _powers(features @ weights["output"])
+    return _Pass(inputs, keys, last, queries, attention, context, features, odds)
 
 
 def backward(
@@ -248,9 +248,9 @@ def backward(
     embed: bool = True,
 ) -> np.ndarray | None:
     """From the gradient by the logits, fill ``slopes``; ``embed`` asks for the inputs' too."""
-    slopes["from_token"][:] = done.last.T @ error
-    slopes["from_context"][:] = done.context.T @ error
-    of_context = error @ weights["from_context"].T
+    slopes["output"][:] = done.features.T @ error
+    from_token, from_context = np.split(weights["output"], 2)
+    of_context = error @ from_context.T
     expected = np.einsum("ij,ij->i", of_context, done.context).reshape(-1, STRIDE, 1)
     of_context = of_context.reshape(-1, STRIDE, _WIDTH)
     of_scores = of_context @ done.keys
@@ -263,7 +263,7 @@ def backward(
     if not embed:
         return None
 
-    of_last = error @ weights["from_token"].T
+    of_last = error @ from_token.T
     of_last += of_queries @ weights["match"].T
     of_inputs = done.attention.transpose(0, 2, 1) @ of_context
     of_inputs += of_scores.transpose(0, 2, 1) @ done.queries

@@ -33,9 +33,9 @@ FOLDS = 10
 # Copies that set out from random weights would settle on different meanings for them, and their
 # mean would be of no use. So a single copy first burns in on a share of about so many tokens, or
 # goes several times through a smaller one.
-_BURN_IN_TOKENS, _BURN_IN_SHARE, _BURN_IN_EPOCHS, _BURN_IN_RATE = 2_000_000, 1 / 4, 3, 0.025
+_BURN_IN_TOKENS, _BURN_IN_SHARE, _BURN_IN_EPOCHS, _BURN_IN_RATE = 2_000_000, 1 / 4, 5, 0.025
 
-# The phases after that: the share of the corpus that has been seen when each ends, its learning
+# The phases after that: the share that each takes of the documents still unseen, its learning
 # rate, and whether it still moves the embeddings, which is the costliest part of a step.
 _PHASES = ((1 / 8, 0.005, True), (1, 0.002, False))
 
@@ -89,10 +89,10 @@ def train(encoded: DataFrame, size: int, tokens: int) -> AttentionModel:
     # Copies go in once, or one text that is repeated without end could flood the single task.
     first = encoded.where(lot < seen).select("ids").distinct().repartition(1)
     model = _phase(first.sortWithinPartitions(F.hash("ids")), model, _BURN_IN_RATE, True, epochs)
-    for until, rate, embed in _PHASES:
-        if until > seen:
-            rows = encoded.where((lot >= seen) & (lot < until)).select("ids")
-            model, seen = _phase(rows, model, rate, embed), until
+    for share_of_rest, rate, embed in _PHASES:
+        until = 1 - (1 - seen) * (1 - share_of_rest)
+        rows = encoded.where((lot >= seen) & (lot < until)).select("ids")
+        model, seen = _phase(rows, model, rate, embed), until
     return model
 
 
