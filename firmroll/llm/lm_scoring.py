@@ -123,20 +123,22 @@ def _phase(
 
 def _encode(texts: DataFrame, pieces: Sequence[bytes], frequent: FrequentWords) -> DataFrame:
     """Replace each ``text`` with its packed subword ``ids``, their number and its unigram tally."""
-    shared = share(texts.sparkSession, (pieces, frequent))
+    spelled = SubwordEncoder(pieces).spell(frequent.words)
+    shared = share(texts.sparkSession, (pieces, frequent, spelled))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in slices(batches):
             if encoder is None:
-                own_pieces, own_words = shared()
+                own_pieces, own_words, own_spellings = shared()
                 encoder = SubwordEncoder(own_pieces)
             words = split_words(batch["text"], lower=True)
-            ids, bounds = encoder.encode(words)
+            places = own_words.places(words)
+            ids, bounds = encoder.encode(words, own_spellings.take(places))
             packed = [each.tobytes() for each in np.split(ids, bounds[1:-1])]
             kept = {name: batch[name] for name in ("doc_id", "held_out")}
             subwords = {"ids": packed, "n_subwords": np.diff(bounds)}
-            yield pa.record_batch(kept | subwords | own_words.tally(words))
+            yield pa.record_batch(kept | subwords | own_words.tally(words, places))
         # The worker goes on to train in NumPy, which cannot use what Arrow keeps in reserve.
         pa.default_memory_pool().release_unused()
 

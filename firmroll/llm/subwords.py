@@ -12,6 +12,8 @@ from firmroll.llm.words import Words
 # which keeps the time linear and loses none of it.
 _CHUNK = r" ?[^ ]{1,64}| "
 
+_WORDS_AT_ONCE = 50_000
+
 
 class SubwordEncoder:
     """Encodes words by a byte-level vocabulary, and closes each text with an end id."""
@@ -24,25 +26,37 @@ class SubwordEncoder:
         self.piece_bytes = np.array([len(piece) for piece in pieces])
         self.end, self.id_type = len(pieces), id_type(len(pieces) + 1)
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def spell(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each word."""
+        starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+        return pa.concat_arrays([self._spell(words.slice(at, _WORDS_AT_ONCE)) for at in starts])
+
+    def encode(
+        self, words: Words, known: pa.ListArray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts.
 
-        Each distinct word is encoded once, and all in one call; its bytes tell where it ends.
+        Each distinct word is spelled once, unless its entry in ``known`` has its ids already.
         """
-        spelled = b" ".join([b"", *words.distinct.to_numpy(zero_copy_only=False)])
+        # The end is spelled like one more word.
+        end = pa.array([np.array([self.end], self.id_type)])
+        if known is None:
+            known = pa.nulls(len(words.distinct), end.type)
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        spellings = pa.concat_arrays([known, end, self.spell(words.distinct.filter(is_new))])
+        places = np.where(is_new, len(known) + np.cumsum(is_new), np.arange(len(known)))
+        ids = spellings.take(np.insert(places[words.ids], words.bounds[1:], len(known)))
+        bounds = ids.offsets.to_numpy()[words.bounds + np.arange(len(words.bounds))]
+        return ids.values.to_numpy(), bounds.astype(np.int64)
+
+    def _spell(self, words: pa.BinaryArray) -> pa.ListArray:
+        """All words are encoded in one call; the pieces' bytes tell where each one ends."""
+        spelled = b" ".join([b"", *words.to_numpy(zero_copy_only=False)])
         readable = spelled.decode(errors="replace")
         pieces = self.encoding.encode_to_numpy(readable, disallowed_special=())
         spaces = np.flatnonzero(np.frombuffer(readable.encode(), np.uint8) == ord(" "))
         firsts = np.searchsorted(np.cumsum(self.piece_bytes[pieces]), spaces, "right")
-
-        # The end is spelled like one more word.
-        offsets = np.append(firsts, [len(pieces), len(pieces) + 1])
-        spellings = pa.ListArray.from_arrays(
-            offsets, np.append(pieces, self.end).astype(self.id_type)
-        )
-        ids = spellings.take(np.insert(words.ids, words.bounds[1:], len(firsts)))
-        bounds = ids.offsets.to_numpy()[words.bounds + np.arange(len(words.bounds))]
-        return ids.values.to_numpy(), bounds.astype(np.int64)
+        return pa.ListArray.from_arrays(np.append(firsts, len(pieces)), pieces.astype(self.id_type))
 
 
 def id_type(size: int) -> np.dtype:

@@ -96,6 +96,14 @@ def test_subwords_spell_the_words_again(pieces):
         assert b"".join(pieces[at] for at in body).decode() == " ".join(["", *words_of(text)])
 
 
+def test_words_that_were_spelled_beforehand_get_the_same_ids(pieces):
+    encoder, words = SubwordEncoder(pieces), split_words(pa.array([prose(1), "", prose(2)]))
+    some = pa.array([at if at % 3 else None for at in range(len(words.distinct))])
+    known = encoder.spell(words.distinct).take(some)
+    for expected, actual in zip(encoder.encode(words), encoder.encode(words, known)):
+        assert actual.dtype == expected.dtype and actual.tolist() == expected.tolist()
+
+
 def test_overlapping_windows_score_each_token_once():
     bounds = np.cumsum([0, 1, STRIDE, STRIDE + 1, 0, 5 * WINDOW])
     tokens = np.arange(bounds[-1])
