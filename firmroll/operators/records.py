@@ -16,6 +16,9 @@ from firmroll.schema import COLUMNS, REQUIRED
 # Lines are numbered within their file, so a block never holds more than this many.
 _BLOCK_LINES = 4096
 
+# Two quotes with more text than this between them are strays, not the ends of one field.
+LONGEST_FIELD_BYTES = 64 * 1024**2
+
 
 def parse(lines: DataFrame, dialect: Dialect = COMMA, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record of the dialect's files: ``keep``, the raw columns and ``malformed``.
@@ -124,11 +127,11 @@ def _join_open_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     seen, toggles = F.col("seen"), F.col("toggles")
     span = F.floor((seen + 1) / 2)
     opens = (toggles == 1) & (seen % 2 == 1)
-    # A quote that never closes, or one that could not close here, must not swallow the lines
-    # after it: they stay records of their own.
+    # A quote that never closes, closes too far away or could not close here must not swallow the
+    # lines after it: they stay records of their own.
     rest_of_field = rf'\A(?:[^"]++|"")*+(?:\z|"(?:{re.escape(dialect.separator)}|\r?\z))'
     continues = ((seen - toggles) % 2 == 1) & F.col("text").rlike(rest_of_field)
-    in_span = (opens | continues) & (span * 2 <= F.col("overall"))
+    in_span = (opens | continues) & (span * 2 <= F.col("overall")) & ~F.col("runaway")
 
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))
     whole = F.array_join(pieces["text"], "\n").alias("text")
@@ -141,7 +144,8 @@ def _count_toggles(lines: DataFrame) -> DataFrame:
     """Add whether a line ``toggles`` quoting, and the toggles ``seen`` so far and ``overall``.
 
     They are counted per block of lines, and only the blocks' totals are carried along the file.
-    That spreads a single huge file over the whole cluster.
+    That spreads a single huge file over the whole cluster. Blocks without a toggle are ``runaway``
+    if so many follow each other that no field could hold them.
     """
     block, toggles = ["file_name", "block"], F.sum("toggles")
     marked = lines.select(
@@ -152,11 +156,16 @@ def _count_toggles(lines: DataFrame) -> DataFrame:
         (occurrences(F.col("text"), '"') % 2).alias("toggles"),
     )
     file = Window.partitionBy("file_name")
-    totals = marked.groupBy(*block).agg(toggles.alias("toggles"))
+    quiet_bytes = F.when(toggles == 0, F.sum(F.octet_length("text") + 1)).alias("quiet_bytes")
+    totals = marked.groupBy(*block).agg(toggles.alias("toggles"), quiet_bytes)
     offsets = totals.select(
         *block,
         (toggles.over(file.orderBy("block")) - F.col("toggles")).alias("before"),
         toggles.over(file).alias("overall"),
+        "quiet_bytes",
     )
+    stretch = F.sum("quiet_bytes").over(Window.partitionBy("file_name", "before"))
+    runaway = F.col("quiet_bytes").isNotNull() & (stretch > LONGEST_FIELD_BYTES)
+    offsets = offsets.withColumn("runaway", runaway).drop("quiet_bytes")
     within = toggles.over(Window.partitionBy(*block).orderBy("line_no"))
     return marked.join(offsets, block).withColumn("seen", F.col("before") + within)

@@ -4,6 +4,8 @@ import csv
 import io
 from random import Random
 
+import pytest
+
 from firmroll.functions.delimited import SEMICOLON
 from firmroll.operators import inference, records
 from firmroll.plans import ingest, stages
@@ -102,6 +104,18 @@ def test_an_unclosed_quote_swallows_neither_later_lines_nor_the_next_file(spark)
     assert values_of(parsed, "cnpj_basico") == [" ", "1", "2", "3", "4"]
 
 
+@pytest.mark.parametrize(("longest_field", "apart"), [(10**6, 0), (10**4, 2 * 4096)])
+def test_far_apart_quotes_do_not_gather_a_file_in_one_value(
+    spark, monkeypatch, longest_field, apart
+):
+    monkeypatch.setattr(records, "LONGEST_FIELD_BYTES", longest_field)
+    between = [str(number) for number in range(3 * 4096)]
+    lines = file_lines("a.dsv", '"first', *between, 'last"', '"two', 'lines"')
+    found = values_of(records.parse(frame(spark, "bronze_lines", lines), SEMICOLON), "cnpj_basico")
+    assert len(found) == apart + 2 and "two\nlines" in found
+    assert sorted("\n".join(found).split()) == sorted([*between, "first", "last", "two", "lines"])
+
+
 def test_lines_of_a_split_file_are_numbered_in_order(spark, setting, monkeypatch, tmp_path):
     monkeypatch.setattr(bronze, "HIDDEN_SPLIT_BYTES", 1000)
     setting("spark.sql.files.maxPartitionBytes", 2048)
