@@ -10,7 +10,7 @@ The attention weights learn by Adam, the embeddings by plain gradient steps, and
 stepwise expectation maximization (Liang and Klein, 2009).
 """
 
-from math import log, prod
+from math import gcd, log, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,12 @@ _OVERLAP = WINDOW - STRIDE
 
 _WIDTH, _CLASSES = 16, 64
 
-# So many windows are worked on at once; their arrays then stay in the processor's cache.
-_BATCH_WINDOWS = 256
+# So many windows are worked on at once in training, and in scoring, where the number has no effect
+# on the result; their arrays then stay in the processor's cache.
+_BATCH_WINDOWS, _SCORING_WINDOWS = 256, 128
+
+# Tall matrices are multiplied in blocks of up to so many rows, which BLAS takes without a copy.
+_BLOCK_ROWS = 32 * STRIDE
 
 # Training begins with batches this small and adds a window for every so many tokens seen.
 _FIRST_BATCH_WINDOWS, _TOKENS_PER_WINDOW = 64, 16_384
@@ -108,31 +112,45 @@ class AttentionModel:
         self.size, self.seen = size, seen
         self.state = self._initial_state() if state is None else state.astype(np.float32)
 
-    def log10_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log probability of each sequence, as the sum over its tokens."""
-        return segment_sums(self.token_scores(tokens, bounds), bounds)
+    def log10_probabilities(
+        self, tokens: np.ndarray, bounds: np.ndarray, emissions: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log probability of each sequence, as the sum of its ``token_scores``."""
+        return segment_sums(self.token_scores(tokens, bounds, emissions), bounds)
+
+    def token_scores(
+        self, tokens: np.ndarray, bounds: np.ndarray, emissions: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The base-10 log probability of each token, given those before it in its sequence.
 
-    def token_scores(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The base-10 log probability of each token, given those before it in its sequence."""
+        Whoever calls this often can work out the model's ``emissions`` once and hand them in.
+        """
         windows, weights = cut_windows(tokens, bounds, self.size - 1), self.weights()
-        emissions = self.smoothed_counts()
-        emissions /= emissions.sum(axis=0, dtype=float)
+        if emissions is None:
+            emissions = self.emissions()
         chances = np.empty(windows.scored.shape, np.float32)
-        for start in range(0, len(chances), _BATCH_WINDOWS):
-            rows = windows.tokens[start : start + _BATCH_WINDOWS]
-            odds, targets = forward(weights, rows).odds, rows[:, -STRIDE:].ravel()
-            mixed = np.einsum("ij,ij->i", odds, emissions.take(targets, axis=0)) / _row_sums(odds)
-            chances[start : start + _BATCH_WINDOWS] = mixed.reshape(-1, STRIDE)
+        for start in range(0, len(chances), _SCORING_WINDOWS):
+            batch = slice(start, start + _SCORING_WINDOWS)
+            chances[batch] = _chances(weights, emissions, windows.tokens[batch])
         return np.log10(chances[windows.scored])
 
     def weights(self) -> dict[str, np.ndarray]:
         """The parts of ``state``; ``joint`` is the share of each token and class so far."""
         return carve(self._shapes(), self.state)
 
+    def emissions(self) -> np.ndarray:
+        """P(token | class), with a row for each token."""
+        counts = self.smoothed_counts()
+        counts /= counts.sum(axis=0, dtype=float)
+        return counts
+
     def smoothed_counts(self) -> np.ndarray:
         # Rounding in a mean of changes can take a share that is all but gone below zero.
-        joint = np.maximum(self.weights()["joint"], 0)
-        return joint * max(self.seen, 1) + _PRIOR_COUNT * (joint.sum(axis=0) + 1e-6)
+        counts = np.maximum(self.weights()["joint"], 0)
+        prior = _PRIOR_COUNT * (counts.sum(axis=0) + 1e-6)
+        counts *= max(self.seen, 1)
+        counts += prior
+        return counts
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         return _SHAPES | {"embeddings": (self.size, _WIDTH), "joint": (self.size, _CLASSES)}
@@ -170,25 +188,32 @@ class Trainer:
         waiting = self.random.permutation(len(windows.tokens))
         while len(waiting):
             grown = _FIRST_BATCH_WINDOWS + (self.model.seen + self.tokens) // _TOKENS_PER_WINDOW
-            batch, waiting = np.split(waiting, [min(grown, _BATCH_WINDOWS)])
+            size = min(grown, _BATCH_WINDOWS)
+            batch, waiting = waiting[:size], waiting[size:]
             warmth = min(1, (1 + self.optimizer.steps) / _WARM_UP_STEPS)
             self._step(*(part.take(batch, axis=0) for part in windows), rate * warmth, embed)
 
     def result(self) -> AttentionModel:
-        self.weights["joint"][:] = self.counts.table / self.counts.table.sum(dtype=float)
+        np.divide(self.counts.table, self.counts.table.sum(dtype=float), out=self.weights["joint"])
         return AttentionModel(self.model.size, self.model.state, self.model.seen + self.tokens)
 
     def _step(self, rows: np.ndarray, scored: np.ndarray, rate: float, embed: bool) -> None:
         done = forward(self.weights, rows)
         targets, scored = rows[:, -STRIDE:].ravel(), scored.ravel()
         posterior = self.counts.table.take(targets, axis=0)
-        by_window = posterior.reshape(len(rows), -1)
-        by_window *= np.tile((1 / self.totals).astype(np.float32), STRIDE)
+        blocks = _blocks(posterior)
+        blocks *= (1 / self.totals[None]).astype(np.float32).repeat(blocks.shape[1], axis=0)
         posterior *= done.odds
-        posterior = _scaled(posterior, scored / _row_sums(posterior))
-        error = _scaled(done.odds, scored / _row_sums(done.odds))
+        _scale(posterior, scored / _row_sums(posterior))
+        error = _scale(done.odds, scored / _row_sums(done.odds))
         error -= posterior
 
+        # New evidence weighs ever more, which spares scaling down all that is there.
+        self.tokens += int(np.count_nonzero(scored))
+        posterior *= np.float32(_FORGETTING * self.totals.sum() / (self.inherited + self.tokens))
+        self.totals += np.ones(len(posterior), np.float32) @ posterior
+        self.counts.add(targets, posterior)
+
         of_inputs = backward(self.weights, done, error, self.slopes, embed)
         self.optimizer.step(self.gradient, rate)
         self.optimizer.weights *= 1 - rate * _WEIGHT_DECAY
@@ -197,14 +222,9 @@ class Trainer:
             before = self.visits.take(inputs)
             np.add.at(self.visits, inputs, np.float32(1))
             damping = np.sqrt(before) + self.visits.take(inputs) - before
-            steps = _scaled(of_inputs.clip(-1, 1), -_EMBEDDING_RATE * rate / damping)
+            steps = _scale(of_inputs.clip(-1, 1, out=of_inputs), -_EMBEDDING_RATE * rate / damping)
             self.embeddings.add(inputs, steps)
 
-        # New evidence weighs ever more, which spares scaling down all that is there.
-        self.tokens += int(np.count_nonzero(scored))
-        posterior *= np.float32(_FORGETTING * self.totals.sum() / (self.inherited + self.tokens))
-        self.counts.add(targets, posterior)
-        self.totals += np.ones(len(posterior), np.float32) @ posterior
         if self.totals.sum() > _LARGEST_COUNT:
             table = self.counts.table
             np.maximum(
@@ -218,10 +238,10 @@ class _Rows:
 
     def __init__(self, table: np.ndarray):
         self.table, self.pairs = table, table.view(np.complex64).ravel()
-        self.columns = np.arange(table.shape[1] // 2)
+        self.cells = np.arange(len(self.pairs)).reshape(len(table), -1)
 
     def add(self, rows: np.ndarray, values: np.ndarray) -> None:
-        cells = rows.astype(np.intp)[:, None] * len(self.columns) + self.columns
+        cells = self.cells.take(rows, axis=0)
         np.add.at(self.pairs, cells.ravel(), values.view(np.complex64).ravel())
 
 
@@ -229,14 +249,16 @@ def forward(weights: dict[str, np.ndarray], rows: np.ndarray) -> _Pass:
     """Masked attention over a batch of windows, up to the classes' unnormalized ``odds``."""
     inputs = weights["embeddings"].take(rows[:, :WINDOW], axis=0)
     keys = np.ascontiguousarray(inputs.transpose(0, 2, 1))
-    last = inputs[:, _OVERLAP:].reshape(-1, _WIDTH)
+    by_window = np.empty((len(rows), STRIDE, 2 * _WIDTH), inputs.dtype)
+    by_window[..., :_WIDTH] = inputs[:, _OVERLAP:]
+    features = by_window.reshape(-1, 2 * _WIDTH)
+    last, context = features[:, :_WIDTH], features[:, _WIDTH:]
     queries = (last @ weights["match"]).reshape(-1, STRIDE, _WIDTH)
     attention = _powers(queries @ keys)
     attention *= np.exp2(weights["distance"])[_DISTANCES] * _VISIBLE
-    attention = _scaled(attention, 1 / _row_sums(attention))
-    context = (attention @ inputs).reshape(-1, _WIDTH)
-    features = np.hstack([last, context])
-    odds = _powers(features @ weights["output"])
+    _scale(attention, 1 / _row_sums(attention))
+    np.matmul(attention, inputs, out=by_window[..., _WIDTH:])
+    odds = _powers(_product(features, weights["output"]))
     return _Pass(inputs, keys, last, queries, attention, context, features, odds)
 
 
@@ -249,7 +271,7 @@ def backward(
 ) -> np.ndarray | None:
     """From the gradient by the logits, fill ``slopes``; ``embed`` asks for the inputs' too."""
     slopes["output"][:] = done.features.T @ error
-    from_token, from_context = np.split(weights["output"], 2)
+    from_token, from_context = weights["output"][:_WIDTH], weights["output"][_WIDTH:]
     of_context = error @ from_context.T
     expected = np.einsum("ij,ij->i", of_context, done.context).reshape(-1, STRIDE, 1)
     of_context = of_context.reshape(-1, STRIDE, _WIDTH)
@@ -271,6 +293,13 @@ def backward(
     return of_inputs.reshape(-1, _WIDTH)
 
 
+def _chances(weights: dict[str, np.ndarray], emissions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    odds = forward(weights, rows).odds
+    sums, joint = _row_sums(odds), emissions.take(rows[:, -STRIDE:].ravel(), axis=0)
+    joint *= odds
+    return (_row_sums(joint) / sums).reshape(-1, STRIDE)
+
+
 def _powers(logits: np.ndarray) -> np.ndarray:
     if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
         logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
@@ -283,5 +312,15 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(values.shape[:-1])
 
 
-def _scaled(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return np.einsum("...j,...->...j", values, factors)
+def _scale(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Multiply each row by its factor, in place."""
+    values *= factors[..., None]
+    return values
+
+
+def _product(tall: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(tall) @ np.ascontiguousarray(matrix)).reshape(len(tall), -1)
+
+
+def _blocks(tall: np.ndarray) -> np.ndarray:
+    return tall.reshape(-1, gcd(len(tall), _BLOCK_ROWS), tall.shape[1])

@@ -24,6 +24,7 @@ from firmroll.llm.unigrams import (
     base_scores,
     count_words,
 )
+from firmroll.llm.word_index import WordIndex
 from firmroll.llm.words import slices, split_words
 from firmroll.sources.parquet import write_scratch
 
@@ -111,8 +112,10 @@ def _phase(
         for batch in slices(batches, "ids"):
             for _ in range(epochs):
                 trainer.learn(*_unpack(batch["ids"], size), rate, embed)
-        changes = trainer.result().state - start.state
-        return np.append(changes, np.float32(1)) * np.float32(trainer.tokens)
+        changes = np.ones(len(start.state) + 1, np.float32)
+        np.subtract(trainer.result().state, start.state, out=changes[:-1])
+        changes *= np.float32(trainer.tokens)
+        return changes
 
     total = sum_over_tasks(rows, learn, len(model.state) + 1, np.float32)
     if not total[-1]:
@@ -131,9 +134,9 @@ def _encode(texts: DataFrame, pieces: Sequence[bytes], frequent: FrequentWords)
         for batch in slices(batches):
             if encoder is None:
                 own_pieces, own_words, own_spellings = shared()
-                encoder = SubwordEncoder(own_pieces)
+                encoder, index = SubwordEncoder(own_pieces), WordIndex(own_words.words)
             words = split_words(batch["text"], lower=True)
-            places = own_words.places(words)
+            places = index.places(words.distinct)
             ids, bounds = encoder.encode(words, own_spellings.take(places))
             packed = [each.tobytes() for each in np.split(ids, bounds[1:-1])]
             kept = {name: batch[name] for name in ("doc_id", "held_out")}
@@ -151,8 +154,9 @@ def _score(encoded: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared()
+        emissions = own.emissions()
         for batch in slices(batches, "ids"):
-            scores = own.log10_probabilities(*_unpack(batch["ids"], own.size))
+            scores = own.log10_probabilities(*_unpack(batch["ids"], own.size), emissions)
             yield batch.drop_columns("ids").append_column("score", pa.array(scores))
 
     rows = encoded.select("row", "doc_id", "held_out", "n_subwords", "ids")

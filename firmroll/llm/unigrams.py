@@ -41,17 +41,10 @@ class FrequentWords:
     tokens: int
     distinct: int
 
-    def places(self, words: Words) -> pa.Array:
-        """Where each distinct word of some texts is among the frequent ones; null if it is rare."""
-        # Arrow hashes the second argument anew in every call, so that is the shorter list.
-        found = pc.index_in(self.words, words.distinct).fill_null(-1).to_numpy()
-        places = np.full(len(words.distinct), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        return pa.array(places, mask=places < 0)
-
     def tally(self, words: Words, places: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         """The columns of ``TALLY_TYPE``: all about some texts but their ``rare`` words.
 
+        ``places`` says where each distinct word is among the frequent ones, null if it is rare.
         ``gain`` is how much better the known tokens score than unknown ones would.
         """
         counts = pc.take(self.counts, places).fill_null(0).to_numpy()

@@ -1,5 +1,6 @@
 """Scoring documents by a language model."""
 
+import tracemalloc
 from collections import Counter
 from math import log, log10
 from zlib import crc32
@@ -147,3 +148,43 @@ def test_gradients_agree_with_finite_differences():
         moved = forward(weights | {name: weights[name] + nudge}, rows)
         change = np.sum(error * np.log(moved.odds / done.odds)) / log(2)
         assert change == pytest.approx(np.sum(slope * nudge), rel=1e-3)
+
+
+def test_a_step_counts_the_posterior_and_follows_its_gradient(trained):
+    tokens, bounds = echoes(2, 16)
+    trainer, windows = Trainer(trained), cut_windows(tokens, bounds, SIZE - 1)
+    counts, done = trainer.counts.table.astype(float), forward(trained.weights(), windows.tokens)
+    targets, scored = windows.tokens[:, -STRIDE:].ravel(), windows.scored.reshape(-1, 1)
+    prior = done.odds / done.odds.sum(axis=1, keepdims=True)
+    posterior = prior * (counts / counts.sum(axis=0))[targets]
+    posterior *= scored / posterior.sum(axis=1, keepdims=True)
+    slopes = {name: np.zeros(slope.shape) for name, slope in trainer.slopes.items()}
+    backward(trained.weights(), done, prior * scored - posterior, slopes)
+    gradient = np.concatenate([slope.ravel() for slope in slopes.values()])
+
+    trainer.learn(tokens, bounds, rate=0.01, embed=False)
+    gained = trainer.counts.table - counts
+    expected = np.eye(SIZE)[targets].T @ posterior / len(tokens)
+    assert trainer.optimizer.steps == 1
+    assert gained / gained.sum() == pytest.approx(expected, abs=1e-4)
+    assert trainer.optimizer.mean == pytest.approx(0.1 * gradient, abs=1e-4)
+
+
+def test_a_step_makes_few_copies_of_the_odds(trained):
+    trainer = Trainer(AttentionModel(SIZE, trained.state, seen=10**8))
+    tokens, bounds = echoes(3, 64)
+    odds = forward(trainer.weights, cut_windows(tokens, bounds, SIZE - 1).tokens).odds
+    tracemalloc.start()
+    try:
+        trainer.learn(tokens, bounds, rate=0.01, embed=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert trainer.optimizer.steps == 1
+    assert peak / odds.nbytes < 5.5
+
+
+def test_emissions_that_are_handed_in_are_not_worked_out_again(trained, monkeypatch):
+    expected, emissions = trained.log10_probabilities(*echoes(4, 5)), trained.emissions()
+    monkeypatch.delattr(AttentionModel, "smoothed_counts")
+    assert trained.log10_probabilities(*echoes(4, 5), emissions).tolist() == expected.tolist()
