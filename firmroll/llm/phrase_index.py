op2 decontamination: look phrases up after the shuffle

Symptom: Finding benchmark passages shuffled 826 MB for 0.51 GB of documents, 1.62 times the input.
Evidence: Rows were multiplied before they moved: 165 MB of rare postings copied for each phrase and shift, 337 MB of starts copied for each word and shift, and 129 MB of matched words moved again to be counted.
Fix: Postings and starts now meet by document and block of positions, and are held against the phrases there. The index, the search from the two rarest terms and the results stay the same, also in the corpus pipeline.
Effect: at 0.6 GB of input CPU 553 -> 586 s, shuffle 0.80 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 239 -> 135 MB; at 6 GB of input CPU 2988 -> 2170 s, shuffle 9.46 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 12.28 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 621 -> 137 MB; with hot keys, at 0.6 GB of input CPU 448 -> 427 s, shuffle 0.63 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 237 -> 135 MB.

@@ -3,17 +3,19 @@
 The index is a stored table of postings: ``term``, the document's ``key`` and the word's
 ``position``, from 0. Each task writes the postings of the documents that it reads, so building
 needs no shuffle, and the lists of frequent terms lie spread over all files. A search shuffles
-only the lists of rare terms and the postings of documents that those have singled out.
-Everything runs in Spark's built-in functions.
+only the lists of rare terms and the postings of documents that those have singled out. It
+looks the phrases up after these shuffles, so that no posting travels once for each phrase and no
+start once for each word. Everything runs in Spark's built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmroll.functions.measures import count_rows
 from firmroll.llm.corpus import ascii_lower, keyed_texts
 from firmroll.operators.sieve import possibly_among
 from firmroll.operators.skew import lookup_join
+from firmroll.session import shuffle_partitions
 from firmroll.sources.storage import materialize, scratch_path
 
 # All of ASCII but digits and lower-case letters.
@@ -22,6 +24,10 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty. This term follows each document's last word, so its position is the length.
 _END = ""
 
+# Postings meet in blocks of positions, each as long as this many of the longest occurrences.
+# Longer blocks send fewer rows across an edge, but hold more postings to compare each row with.
+_OCCURRENCES_PER_BLOCK = 32
+
 
 def terms_of(text: Column) -> Column:
     """The words of a text: runs of letters, digits and non-ASCII, with A to Z in lower case."""
@@ -62,21 +68,27 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Dat
     Returns ``key``, ``phrase``, the ``first`` and ``last`` position, and whether the occurrence
     is ``exact``, word for word.
     """
+    phrases = phrases.select("phrase", "terms")
     words = phrases.select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
+    # No word of an occurrence stands further than this from its start.
+    reach = (words.agg(F.max("offset")).first()[0] or 0) + slack
     rarest = _rarest_pairs(postings, words)
-    starts = materialize(_candidate_starts(postings, rarest, slack), "starts")
+    starts = materialize(_candidate_starts(postings, rarest, slack, reach), "starts")
 
-    expected = lookup_join(starts, words, ["phrase"]).withColumn("shift", _each_of(0, slack))
-    expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
+    sought = lookup_join(_in_blocks(starts, "start", reach), phrases, ["phrase"])
     nearby = possibly_among(postings, postings["key"], starts.select("key"))
-    found = expected.join(nearby, ["key", "position", "term"], "left_semi")
-
-    occurrence = ["key", "phrase", "start", "length"]
-    nearest = found.repartition(*occurrence).groupBy(*occurrence, "offset")
-    placed = nearest.agg(F.min("shift").alias("shift"), F.min("position").alias("position"))
-    matches = placed.groupBy(*occurrence).agg(
+    # A block also gets the first postings of the next, so it holds all that its starts need.
+    nearby = _without_repeats(_in_blocks(nearby, "position", reach, before=reach))
+    distance = F.col("position") - F.col("start")
+    following = sought.join(nearby, ["key", "block"]).where(distance.between(0, reach))
+
+    fits = F.get("terms", distance - F.col("shift")) == F.col("term")
+    # Of the postings that could serve a word only the first does, so each word is counted once.
+    is_nearest = F.col("gap").isNull() | (F.col("gap") > F.col("shift"))
+    placed = following.withColumn("shift", _each_of(0, slack)).where(fits & is_nearest)
+    matches = placed.groupBy("key", "phrase", "start", F.size("terms").alias("length")).agg(
         ((count_rows() == F.col("length")) & (F.min("shift") == 0)).alias("whole"),
         F.min("position").alias("first"),
         F.max("position").alias("last"),
@@ -102,27 +114,47 @@ def _rarest_pairs(postings: DataFrame, words: DataFrame) -> DataFrame:
     return materialize(pairs, "anchors")
 
 
-def _candidate_starts(postings: DataFrame, pairs: DataFrame, slack: int) -> DataFrame:
+def _candidate_starts(postings: DataFrame, pairs: DataFrame, slack: int, reach: int) -> DataFrame:
     """Where the lists of a phrase's two rarest words agree, once their offsets are taken off."""
     anchors = pairs.select(
         "phrase",
-        "rarest.term",
-        "rarest.offset",
-        F.col("second.term").alias("second_term"),
-        F.col("second.offset").alias("second_offset"),
+        F.col("rarest.term").alias("seed_term"),
+        F.col("rarest.offset").alias("seed_offset"),
+        "second.term",
+        "second.offset",
     )
-    seeds = lookup_join(postings, anchors, ["term"]).withColumn("shift", _each_of(-slack, slack))
-    start = F.col("position") - F.col("offset")
-    expected = seeds.select(
-        "key",
-        "phrase",
-        start.alias("start"),
-        F.col("second_term").alias("term"),
-        (start + F.col("second_offset") + F.col("shift")).alias("position"),
+    rarest_lists, second_lists = (
+        lookup_join(postings, pairs.select(term).distinct(), ["term"], "left_semi")
+        for term in ("rarest.term", "second.term")
     )
-    second_terms = pairs.select("second.term").distinct()
-    second_lists = lookup_join(postings, second_terms, ["term"], "left_semi")
-    agreed = expected.join(second_lists, ["key", "position", "term"], "left_semi")
+    seeds = rarest_lists.select("key", "term", "position").toDF("key", "seed_term", "seed")
+    seeds = _in_blocks(seeds, "seed", reach, before=reach, after=reach)
+    seconds = _without_repeats(_in_blocks(second_lists, "position", reach))
+    in_reach = F.abs(F.col("position") - F.col("seed")) <= reach
+    close = seeds.join(seconds, ["key", "block"]).where(in_reach)
+
+    start = F.col("seed") - F.col("seed_offset")
+    in_place = F.abs(F.col("position") - F.col("offset") - start) <= slack
+    agreed = lookup_join(close, anchors, ["seed_term", "term"]).where(in_place)
     shifted = agreed.withColumn("shift", _each_of(0, slack))
-    earlier = (F.col("start") - F.col("shift")).alias("start")
-    return shifted.select("key", "phrase", earlier).distinct()
+    return shifted.select("key", "phrase", (start - F.col("shift")).alias("start")).distinct()
+
+
+def _in_blocks(rows: DataFrame, at: str, reach: int, before: int = 0, after: int = 0) -> DataFrame:
+    """Deal rows out by ``key`` and by the ``block`` of their position, the column ``at``.
+
+    A row also goes to a block that lies within ``before`` or ``after`` places of it. Blocks spread
+    a long document over the tasks and keep the work on it linear.
+    """
+    width = _OCCURRENCES_PER_BLOCK * (reach + 1)
+    first, last = (((F.col(at) + by) / width).cast("int") for by in (-before, after))
+    blocks = rows.withColumn("block", F.explode(F.sequence(first, last)))
+    # These rows compress so well that Spark, which goes by bytes, would give a task too many.
+    return blocks.repartition(shuffle_partitions(rows.sparkSession), "key", "block")
+
+
+def _without_repeats(postings: DataFrame) -> DataFrame:
+    """Each posting of a block once, with the ``gap`` to the one before it in its term's list."""
+    in_list = Window.partitionBy("key", "block", "term").orderBy("position")
+    gaps = postings.withColumn("gap", F.col("position") - F.lag("position").over(in_list))
+    return gaps.where(F.col("gap").isNull() | (F.col("gap") > 0))

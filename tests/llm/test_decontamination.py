@@ -6,10 +6,11 @@ from random import Random
 
 import pytest
 
-from firmroll.llm import plain_sql, queries
+from firmroll.llm import phrase_index, plain_sql, queries
 from firmroll.llm.decontamination import drop_contaminated, find_contamination
 from firmroll.llm.phrase_index import build_index, find_phrases
 from firmroll.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
+from firmroll.sources.storage import materialize
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.llm.corpora import documents, lower, odd_rows, prose, sample_query
 
@@ -49,6 +50,18 @@ def by_brute_force(text, items, width):
     return len(words), len(hit), len(near), sorted(hit_items - {None}), spans
 
 
+def occurrences(words, phrase, slack):
+    for start in range(-slack, len(words)):
+        shifts = {
+            want: [by for by in range(slack + 1) if words.get(want + by) == word]
+            for want, word in enumerate(phrase, start)
+        }
+        on_the_spot = [0 in found for found in shifts.values()]
+        if all(shifts.values()) and any(on_the_spot):
+            places = [want + found[0] for want, found in shifts.items()]
+            yield min(places), max(places), all(on_the_spot)
+
+
 def test_same_rows_as_sql(spark, corpus_tables):
     expected = sample_query(corpus_tables, plain_sql.BENCHMARK_OVERLAP)
     assert any(row["contaminated"] for row in expected)
@@ -93,6 +106,41 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("slack", [0, 1, 2])
+def test_each_occurrence_is_found_once_in_long_and_repeated_texts(spark, slack):
+    random = Random(slack)
+    texts = {number: random.choices("abc", [3, 2, 1], k=4000) for number in (1, 2, None)}
+    rows = [(number, " ".join(texts[number])) for number in (1, 2, 2, 2, None, None)]
+    phrases = list(enumerate(map(list, ["c", "aa", "cac", "baaac", "caaab"])))
+    found = find_phrases(
+        build_index(documents(spark, [*rows, (1, None), (3, "")])),
+        spark.createDataFrame(phrases, "phrase int, terms array<string>"),
+        slack,
+    )
+    expected = [
+        {"doc_id": number, "phrase": name, "first": first, "last": last, "exact": exact}
+        for number, words in texts.items()
+        for name, phrase in phrases
+        for first, last, exact in occurrences(dict(enumerate(words)), phrase, slack)
+    ]
+    assert_same_rows(found.select("key.doc_id", "*").drop("key"), expected)
+
+
+def test_no_shuffle_carries_a_row_for_each_word_of_each_phrase(spark, monkeypatch, capsys, setting):
+    def explain_and_store(rows, purpose):
+        rows.explain("formatted")
+        return materialize(rows, purpose)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(phrase_index, "materialize", explain_and_store)
+    rows = [(1, prose("item"))]
+    find_contamination(documents(spark, rows), benchmark(spark, rows)).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    of_corpus = [set(re.findall(r"(\w+)#", line)) for line in shuffles if "key#" in line]
+    assert of_corpus
+    assert not [names for names in of_corpus if {"phrase", "position"} <= names]
+
+
 def test_ten_words_contaminate_and_nine_do_not(spark):
     item = prose("item", 30).split()
     rows = [(1, f"x {' '.join(item[5:15]).upper()}!"), (2, " ".join(item[:9])), (None, None)]
