@@ -52,7 +52,8 @@ def with_suffix(lines: DataFrame, suffix: str) -> DataFrame:
 
 def has_files(lines: DataFrame, suffix: str) -> bool:
     """Whether any file ends in ``suffix``; the scan stops at the first of its lines."""
-    return not with_suffix(lines, suffix).isEmpty()
+    # ``isEmpty`` would start a task on every split; ``take`` reads on only while it finds nothing.
+    return bool(with_suffix(lines, suffix).select("file_name").take(1))
 
 
 def count_files(lines: DataFrame, suffix: str) -> int:

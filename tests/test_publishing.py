@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from firmroll.plans import layers
+from firmroll.sources.bronze import has_files
 from firmroll.sources.databases import Catalog, Jdbc
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.tables import frame, record, write_tables
@@ -43,6 +45,24 @@ def test_publishing_again_replaces_the_tables(spark, odd_tables, tmp_path):
     assert values_of(spark.table("again.gold"), "cnpj_basico", "ativo") == [("00000007", True)]
 
 
+def test_the_search_for_a_csv_file_ends_with_the_first_split_that_has_one(spark):
+    name = F.when(F.col("id") == 0, "a.csv").otherwise(F.raise_error("A later split was read."))
+    assert has_files(spark.range(8, numPartitions=8).select(name.alias("file_name")), ".csv")
+
+
+@pytest.mark.parametrize(
+    ("names", "expected"),
+    [
+        ([], False),
+        ([None, "", "a.CSV", "a.csv.tmp"], False),
+        ([None, *["a.txt"] * 30, "z.csv", "z.csv"], True),
+    ],
+)
+def test_a_csv_file_is_found_in_any_split_and_by_its_exact_suffix(spark, names, expected):
+    lines = spark.createDataFrame([(name,) for name in names], "file_name string")
+    assert has_files(lines, ".csv") is expected
+
+
 @pytest.mark.parametrize("copy_layers", [False, True])
 def test_a_stored_layer_is_copied_only_on_request(spark, tmp_path, copy_layers):
     rows = frame(spark, "establishments", [record()])
